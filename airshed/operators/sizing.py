@@ -1,0 +1,30 @@
+"""Choices that depend on how much stored data a DataFrame reads. None of them runs a job."""
+
+from pyspark.sql import DataFrame
+
+from airshed import settings
+
+# Spark reads no less than 4 MiB of files per task, so below this half of the cores stay idle.
+_BYTES_TO_OCCUPY_A_CORE = 2 * 1024 * 1024
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` reads; enormous if Spark cannot tell."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether precautions against skew would cost more than the skew could."""
+    return input_bytes(rows) < settings.small_input_bytes(rows.sparkSession)
+
+
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+    """Share a few well-compressed files among all cores before costly work on each row.
+
+    Larger inputs already have enough splits and are not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(rows) >= cores * _BYTES_TO_OCCUPY_A_CORE:
+        return rows
+    return rows.repartition(cores, unique_column)

@@ -1,0 +1,44 @@
+"""Session setup, and running independent Spark actions side by side."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+RUNTIME_SETTINGS = {
+    # Adaptive execution splits the hot keys of joins and the hot partitions of writes.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default, INT96, carries no min/max statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply the runtime settings that the jobs rely on to an existing session."""
+    for name, value in RUNTIME_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def build_session(name: str = "airshed") -> SparkSession:
+    """Start or join a session; the master and the resources come from ``spark-submit``."""
+    builder = (
+        SparkSession.builder.appName(name)
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+    return configure(builder.getOrCreate())
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at the same time and return their results in order.
+
+    Every action has ended by the time the first failure is raised, so no write is left in flight.
+    """
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inherit(action)) for action in actions]
+    return [future.result() for future in futures]

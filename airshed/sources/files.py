@@ -1,0 +1,24 @@
+"""Paths on any file system that Spark can reach."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it is missing."""
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]

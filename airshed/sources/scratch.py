@@ -1,0 +1,73 @@
+"""Intermediate results, written to the cluster's shared checkpoint folder.
+
+A written table cuts lineage, survives the loss of any executor, does not change when the tables
+it came from do, and tells the optimizer its true size.
+"""
+
+import tempfile
+import uuid
+from typing import Any, Self
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from airshed.operators.sizing import is_small
+from airshed.sources.files import resolve
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="airshed-"))
+    return context.getCheckpointDir()
+
+
+def observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
+    """Attach aggregate expressions that are computed while ``rows`` is written."""
+    observation = Observation()
+    metrics = [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
+    return rows.observe(observation, *metrics), observation
+
+
+class Scratch:
+    """A fresh folder of intermediate tables.
+
+    It is removed at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = f"{shared_folder(spark).rstrip('/')}/airshed-{uuid.uuid4().hex}"
+        self._file_system, self._made = resolve(spark, self.folder)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._file_system.cancelDeleteOnExit(self._made)
+        self._file_system.delete(self._made, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` now and return the written table."""
+        path = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def measure(self, rows: DataFrame, **figures: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``keep``, and compute the named aggregates in the same pass."""
+        rows, observation = observed(rows, **figures)
+        return self.keep(rows), observation.get
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is cheap to read repeatedly; small inputs are simply recomputed."""
+    return rows if is_small(rows) else Scratch(rows.sparkSession).keep(rows)
