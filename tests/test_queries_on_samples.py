@@ -1,0 +1,13 @@
+"""Every query that has SQL beside it gives that SQL's rows on the sample export."""
+
+import pytest
+
+from tests.support import all_queries, assert_matches_sql, sql_for
+
+STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, sample_data, name):
+    result = assert_matches_sql(spark, STATED[name], sample_data / "sf0.01")
+    assert result.num_rows > 0
