@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airshed.analytics.measures import SERIES
 from airshed.functions.calendar import seconds_between
 from airshed.functions.values import is_finite, settled
+from airshed.operators.joins import join_back
 from airshed.operators.quantiles import median, percentile, rank_values
 from airshed.operators.slicing import Slicing, following, number_runs, previous
 from airshed.sources.scratch import reusable
@@ -37,10 +38,8 @@ def outages(facts: DataFrame, cadences: int = 2, min_seconds: int = 7_200) -> Da
         .groupBy(*SERIES)
         .agg(F.expr(f"{percentile('gap_seconds', 50)} AS cadence_seconds"))
     )
-    return (
-        intervals.where(f"gap_seconds >= {min_seconds}")
-        .join(usual, SERIES)
-        .where(f"gap_seconds >= {cadences} * cadence_seconds")
+    return join_back(intervals, usual, SERIES).where(
+        f"gap_seconds >= {min_seconds} AND gap_seconds >= {cadences} * cadence_seconds"
     )
 
 
@@ -73,7 +72,7 @@ def outliers(facts: DataFrame, threshold: float = 3.5, min_readings: int = 20) -
         .groupBy(*SERIES)
         .agg(F.expr(f"{median('value_num')} AS series_median"))
     )
-    centred = finite.join(centres, SERIES).selectExpr(
+    centred = join_back(finite, centres, SERIES).selectExpr(
         "*", "abs(value_num - series_median) AS deviation"
     )
     spreads = (
@@ -86,7 +85,7 @@ def outliers(facts: DataFrame, threshold: float = 3.5, min_readings: int = 20) -
     )
     score = f"try_divide({MAD_OF_NORMAL}D * (value_num - series_median), series_mad)"
     return (
-        finite.join(spreads, SERIES)
+        join_back(finite, spreads, SERIES)
         .selectExpr(*finite.columns, "series_median", "series_mad", f"{score} AS score")
         .where(f"{settled('abs(score)')} > {threshold}D")
     )

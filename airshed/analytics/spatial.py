@@ -9,6 +9,7 @@ from airshed.analytics.measures import hourly_means, means, positions
 from airshed.functions import sphere
 from airshed.functions.statistics import pearson, slope
 from airshed.functions.values import settled
+from airshed.operators.joins import join_back
 from airshed.operators.linkage import link_points
 from airshed.operators.proximity import nearest, pairs_within
 from airshed.sources.scratch import Scratch, reusable
@@ -69,7 +70,7 @@ def with_neighbour_estimate(levels: DataFrame, on: Sequence[str], metres: int =
             F.expr("sum(elsewhere * other.total / (km * km)) AS weighted"),
         )
     )
-    return levels.join(surroundings, spot).selectExpr(
+    return join_back(levels, surroundings, spot).selectExpr(
         *levels.columns,
         "neighbours",
         "try_divide(weighted + (total - mean), weight + beside) AS estimate",
@@ -113,7 +114,7 @@ def sites(locations: DataFrame, metres: int = 200) -> DataFrame:
         F.expr("count(*) AS members"),
         F.expr("count(DISTINCT src) AS sources"),
     )
-    return members.join(summaries, "site").select("location_sk", "site_sk", "members", "sources")
+    return join_back(members, summaries, ["site"]).drop("src", "site")
 
 
 def regional_events(levels: DataFrame, limit: float, metres: int = 25_000) -> DataFrame:

@@ -1,24 +1,27 @@
 """Strict JSON reading.
 
 ``from_json`` stops at the end of the first value, so it accepts a document followed by anything
-at all. Here the text is parsed as the first element of a two-element array whose second element
-is a hash of the text. That element arrives intact only if the text is exactly one JSON value.
+at all. Here the text is parsed as an array element followed by a seal, a hash of the text. The
+seal arrives intact and in its place only if the text is exactly one JSON value.
 """
 
 from collections.abc import Sequence
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_TAG = "s"
+_STRICT = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt'
+)"""
+# Put after every quote, it starts each string and is mere white space after each string's end.
+_STRING_TAG = " "
 
 
 def _seal(text: str) -> str:
     return f"string(xxhash64({text}))"
 
 
-def _parse_sealed(text: str, seal: str, element_type: str) -> str:
-    document = f"""concat('[', {text}, ',{{"_seal":', {seal}, '}}]')"""
-    return f"from_json({document}, 'array<{element_type}>', {_STRICT})"
+def _seal_object(seal: str) -> str:
+    return f"""concat('{{"_seal":', {seal}, '}}')"""
 
 
 def _once(value: str, name: str, body: str) -> str:
@@ -27,16 +30,23 @@ def _once(value: str, name: str, body: str) -> str:
 
 
 def _sole_object(text: str, seal: str, object_type: str) -> str:
-    intact = f"size(items) = 2 AND get(items, 1)['_seal'] = {seal}"
-    parsed = _parse_sealed(text, seal, object_type)
-    return _once(parsed, "items", f"if({intact}, get(items, 0), NULL)")
+    # Inside an object Spark may read past a syntax error. It owns up to that only in the
+    # corrupt-record field of a top-level struct, hence the outer object and a seal on both sides.
+    guard = _seal_object(seal)
+    document = f"""concat('{{"items":[', {guard}, ',', {text}, ',', {guard}, ']}}')"""
+    schema = f"struct<items: array<{object_type}>, corrupt: string>"
+    intact = f"""parsed.corrupt IS NULL AND size(parsed.items) = 3
+        AND get(parsed.items, 0)['_seal'] = {seal}
+        AND get(parsed.items, 2)['_seal'] = get(parsed.items, 0)['_seal']"""
+    parsed = f"from_json({document}, '{schema}', {_STRICT})"
+    return _once(parsed, "parsed", f"if({intact}, get(parsed.items, 1), NULL)")
 
 
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value of any kind; never null."""
-    sealed = f"""concat('{{"_seal":', {_seal(text)}, '}}')"""
-    parsed = _parse_sealed(text, _seal(text), "string")
-    return f"(slice({parsed}, 2, 2) <=> array({sealed}))"
+    guard = _seal_object(_seal(text))
+    parsed = f"from_json(concat('[', {text}, ',', {guard}, ']'), 'array<string>', {_STRICT})"
+    return f"(slice({parsed}, 2, 2) <=> array({guard}))"
 
 
 def object_fields(text: str, keys: Sequence[str]) -> str:
@@ -48,6 +58,10 @@ def object_fields(text: str, keys: Sequence[str]) -> str:
     return _sole_object(text, _seal(text), f"struct<{fields}>")
 
 
+def _escaped_by_number(text: str, character: str) -> str:
+    return f"replace({text}, r'\\{character}', r'\\u{ord(character):04x}')"
+
+
 def tagged_members(text: str) -> str:
     """An array of all top-level ``(key, value)`` pairs; null unless the text is one JSON object.
 
@@ -55,7 +69,9 @@ def tagged_members(text: str) -> str:
     and strings with ``untagged`` and the kind of a value with ``json_type``. Repeated keys all
     appear, in the order written.
     """
-    tagged = f"""regexp_replace({text}, r'{_STRING_LITERAL}', '"{_STRING_TAG}$1"')"""
+    # Escaped backslashes go first; after that, the quotes that remain all delimit strings.
+    no_inner_quotes = _escaped_by_number(_escaped_by_number(text, "\\"), '"')
+    tagged = f"""replace({no_inner_quotes}, '"', '"{_STRING_TAG}')"""
     return f"map_entries({_sole_object(tagged, _seal(text), 'map<string, string>')})"
 
 

@@ -30,7 +30,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_stations(readings: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_stations(readings: DataFrame, clusters: int = 4, seeding_rows: int = 2_000) -> DataFrame:
     """Label each location that has a daily profile with the ``cluster`` of its shape."""
     profiles = Scratch(readings.sparkSession).keep(daily_profiles(readings))
-    return with_clusters(profiles, "profile", clusters).drop("profile")
+    return with_clusters(profiles, "profile", clusters, seeding_rows).drop("profile")

@@ -41,9 +41,10 @@ def score_sensors(
 ) -> DataFrame:
     """One row per sensor with ``min_days`` of usable history before its last ``recent_days``.
 
-    ``score`` is the worst of its ``SYMPTOMS``, ``finding`` names that symptom or is ``ok`` below
-    1, and ``priority`` ranks the sensors of a parameter from 1. ``bias`` is the recent level
-    relative to the expected one, 0.5 meaning half as high again.
+    ``score`` is the worst of its ``SYMPTOMS`` and ``priority`` ranks the sensors of a parameter
+    from 1. ``finding`` is ``ok`` below a score of 1 and else names the symptom; being flat goes
+    first, because it causes the others. ``bias`` is the recent level relative to the expected
+    one, 0.5 meaning half as high again.
     """
     days = _with_surroundings(_sensor_days(facts, recent_days, min_days), locations)
     symptoms = ", ".join(
@@ -62,7 +63,9 @@ def score_sensors(
         "parameter_code",
         "priority",
         "worst.score",
-        "if(worst.score >= 1, worst.symptom, 'ok') AS finding",
+        f"""CASE
+            WHEN worst.score < 1 THEN 'ok' WHEN {SYMPTOMS['flat']} >= 1 THEN 'flat' ELSE worst.symptom
+        END AS finding""",
         "expm1(shift) AS bias",
         "neighbours",
         "coupling",

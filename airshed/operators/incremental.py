@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import join_null_safe
 from airshed.operators.sizing import is_small
 
 # Eight-byte hashes, so at most a few tens of megabytes once they are in a hash table.
@@ -21,16 +22,6 @@ def first_wins(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return rows.groupBy(*keys).agg(F.expr(first)).selectExpr(*keys, "_first.*")
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An equi-join in which null equals null; the key columns are the left side's."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(equal), how)
-    return joined.drop(*renamed.values())
-
-
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Null equals null, so a rerun finds its own rows."""
     return join_null_safe(rows, stored.selectExpr(*keys), keys, "left_anti")

@@ -14,7 +14,7 @@ _MAX_PASSES = 100
 
 
 def with_clusters(
-    rows: DataFrame, vector: str, k: int, seeding_rows: int = 2_000, tolerance: float = 1e-6
+    rows: DataFrame, vector: str, k: int, seeding_rows: int, tolerance: float = 1e-6
 ) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1`` by an array column; fewer if vectors are fewer.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed import settings
 from airshed.functions import sphere
+from airshed.operators.joins import join_back
 from airshed.operators.sizing import is_small
 
 # Wider cells mean fewer lookups per point but more candidates per lookup.
@@ -44,10 +45,10 @@ def pairs_within(rows: DataFrame, reach: float, on: Sequence[str] = ()) -> DataF
     if not is_small(rows):
         blocks = f"least(ceil(pow(count(*), 2) / {settings.task_rows(spark)}), {tasks})"
         crowds = residents.groupBy(*place).agg(F.expr(f"{blocks} AS blocks")).where("blocks > 1")
-        residents = residents.join(crowds, place, "left").selectExpr(
+        residents = join_back(residents, crowds, place, "left").selectExpr(
             "* EXCEPT (blocks)", "pmod(xxhash64(other), coalesce(blocks, 1)) AS block"
         )
-        seekers = seekers.join(crowds, place, "left").selectExpr(
+        seekers = join_back(seekers, crowds, place, "left").selectExpr(
             "* EXCEPT (blocks)", "explode(sequence(0, coalesce(blocks, 1) - 1)) AS block"
         )
         place.append("block")
@@ -88,7 +89,7 @@ def nearest(rows: DataFrame, key: str, count: int, metres: int) -> DataFrame:
         .where(f"distance_m <= {metres}")
     )
     shortlists = _first(found, "point", "distance_m, neighbour", needed).drop("place")
-    offered = rows.join(shortlists, "point").where(f"neighbour != {key}")
+    offered = join_back(rows, shortlists, ["point"]).where(f"neighbour != {key}")
     ranked = _first(offered, key, "distance_m, neighbour", count)
     return ranked.select(key, "place", "neighbour", "distance_m")
 
@@ -113,7 +114,7 @@ def _search_reach(candidates: DataFrame, sides: Sequence[int], needed: int, limi
     )
     reach = f"least(min({sphere.farthest_in_box('point', 'box')}), {limit}) + 1"
     return (
-        placed.join(full_cells, ["side", "cell"], "left")
+        join_back(placed, full_cells, ["side", "cell"], "left")
         .groupBy("point")
         .agg(F.expr(f"{reach} AS reach"))
     )

@@ -19,12 +19,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < settings.small_input_bytes(rows.sparkSession)
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a few well-compressed files among all cores before costly work on each row.
 
-    Larger inputs already have enough splits and are not shuffled.
+    ``key`` identifies a row. Larger inputs already have enough splits and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if input_bytes(rows) >= cores * _BYTES_TO_OCCUPY_A_CORE:
         return rows
-    return rows.repartition(cores, unique_column)
+    return rows.repartition(cores, *key)

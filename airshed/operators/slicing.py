@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from airshed import settings
-from airshed.operators.incremental import join_null_safe
+from airshed.operators.joins import join_null_safe
 from airshed.operators.sizing import is_small
 
 _SLICES_PER_TASK = 4

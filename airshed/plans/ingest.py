@@ -5,15 +5,34 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.calendar import utc_day
 from airshed.functions.json_text import is_json
 from airshed.operators.incremental import with_keys
+from airshed.operators.sizing import spread
 from airshed.plans.ledger import FAILED, INGEST, OK, RUNNING, logged_errors
 from airshed.plans.registry import CHECKSUM, EMPTY_CHECKSUM, loads_with_status
 from airshed.session import concurrently
+from airshed.sources.api_pages import split_pages
 from airshed.sources.landing import Delivery
 from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
-from airshed.tables import RAW, REGISTRY
+from airshed.tables import RAW, REGISTRY, Table, by_month
+
+SET_ASIDE_ANSWERS = Table(
+    "stg",
+    "set_aside_answers",
+    {
+        "load_id": "string",
+        "position": "string",
+        "outcome": "string",
+        "http_status": "int",
+        "retry_after": "int",
+        "payload": "string",
+        "noted_at": "timestamp",
+    },
+    key=("load_id", "position"),
+    partitioning=by_month(utc_day("noted_at")),
+)
 
 
 @dataclass(frozen=True)
@@ -57,11 +76,22 @@ def ingest(warehouse: Warehouse, delivery: Delivery) -> Ingested:
     return Ingested(files["accepted"], files["refused"], staged.rows, highest)
 
 
+def ingest_pages(warehouse: Warehouse, saved: Delivery) -> Ingested:
+    """Like ``ingest`` for files of saved API answers, whose pages are flattened into readings.
+
+    Rate-limit and error answers go to ``SET_ASIDE_ANSWERS``, to be fetched again.
+    """
+    readings, set_aside = split_pages(saved)
+    unnoted = set_aside.join(warehouse.read(SET_ASIDE_ANSWERS), "load_id", "left_anti")
+    warehouse.append(SET_ASIDE_ANSWERS, unnoted.selectExpr("*", "current_timestamp() AS noted_at"))
+    return ingest(warehouse, readings)
+
+
 def inspect(delivery: Delivery, registry: DataFrame) -> DataFrame:
     """The files that are not yet ``ok``, each with ``lines``, ``bad_lines`` and ``checksum``."""
     published = loads_with_status(registry, OK)
     contents = (
-        delivery.lines.join(published, "load_id", "left_anti")
+        spread(delivery.lines.join(published, "load_id", "left_anti"), "load_id", "position")
         .groupBy("load_id")
         .agg(
             F.expr("count(*) AS lines"),

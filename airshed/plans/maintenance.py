@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.incremental import first_wins, join_null_safe
+from airshed.operators.incremental import first_wins
+from airshed.operators.joins import join_null_safe
 from airshed.plans.ledger import FAILED
 from airshed.plans.registry import loads_with_status
 from airshed.sources.scratch import Scratch

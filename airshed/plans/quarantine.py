@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import utc_day
+from airshed.operators.joins import join_back
 from airshed.plans.ledger import Step
 from airshed.plans.normalize import Batch, add_readings
 from airshed.session import concurrently
@@ -61,7 +62,7 @@ def outcomes(batch: Batch) -> DataFrame:
         .groupBy("dedup_key")
         .agg(F.expr("min(raw_id) AS first_raw_id"), F.expr("bool_or(raw_id IS NULL) AS stored"))
     )
-    sound = batch.sound.join(keys, "dedup_key").selectExpr(
+    sound = join_back(batch.sound, keys, ["dedup_key"]).selectExpr(
         "raw_id",
         "load_id",
         """CASE

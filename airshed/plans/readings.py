@@ -56,7 +56,11 @@ def type_fields(fields: DataFrame) -> DataFrame:
     """
     any_fault = " OR ".join(f"({condition})" for _, _, condition in _FAULTS)
     each_fault = ", ".join(
-        f"if({condition}, struct('{field}' AS field, '{reason}' AS reason, {field} AS found), NULL)"
+        f"""if(
+            {condition},
+            array(struct('{field}' AS field, '{reason}' AS reason, {field} AS found)),
+            array()
+        )"""
         for field, reason, condition in _FAULTS
     )
     typed = fields.selectExpr(
@@ -69,7 +73,7 @@ def type_fields(fields: DataFrame) -> DataFrame:
         "parameter AS parameter_code",
         f"{parse_number('value')} AS value_num",
     )
-    faults = f"if(is_reading AND ({any_fault}), array_compact(array({each_fault})), NULL)"
+    faults = f"if(is_reading AND ({any_fault}), concat({each_fault}), NULL)"
     return typed.selectExpr("*", f"{faults} AS faults")
 
 

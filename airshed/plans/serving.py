@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.plans.ledger import current_runs
+from airshed.session import concurrently
+from airshed.sources.records import records
 from airshed.sources.warehouse import Partitions, Warehouse, Written
-from airshed.tables import CORE, DAILY_AGG, DIM_DATE, DIM_LOCATION, DIM_PARAMETER, FACT, RUNS
+from airshed.tables import CORE, DAILY_AGG, DIM_DATE, DIM_LOCATION, DIM_PARAMETER, FACT, RUNS, Table
 
 WIDE_VIEW = "vw_fact_measurement"
 
+# Per month, a digest of the facts from which its part of the rollup was computed.
+ROLLED_UP_MONTHS = Table(
+    "svc", "daily_agg_months", {"month_id": "bigint", "digest": "bigint"}, key=("month_id",)
+)
+
 
 def widen(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Facts with their calendar, location and parameter attributes; orphans are left out."""
@@ -103,6 +110,27 @@ def refresh_daily_rollup(warehouse: Warehouse, months: Partitions | None = None)
     return warehouse.replace(DAILY_AGG, rollup, months)
 
 
+def refresh_stale_months(warehouse: Warehouse) -> set[int]:
+    """Recompute the rollup for just the months whose facts changed since the last such refresh.
+
+    The months are found from the tables, not told by the job that changed them, so late facts,
+    retractions and a stop between loading and refreshing are all caught. Returns the months.
+    """
+    spark = warehouse.spark
+    current = (
+        warehouse.read(FACT)
+        .groupBy(F.expr(f"{FACT.partitioning.expression} AS month_id"))
+        .agg(F.expr("bit_xor(xxhash64(fact_id)) AS digest"))
+    )
+    now, then = concurrently(spark, current.collect, warehouse.read(ROLLED_UP_MONTHS).collect)
+    stale = {month.month_id for month in set(now) ^ set(then)}
+    if stale:
+        refresh_daily_rollup(warehouse, stale)
+        digests = records(spark, ROLLED_UP_MONTHS.columns, [month.asDict() for month in now])
+        warehouse.replace(ROLLED_UP_MONTHS, digests)
+    return stale
+
+
 def describe_months(facts: DataFrame) -> DataFrame:
     """What each month partition holds; its range includes the start and excludes the end."""
     days = facts.groupBy("date_id").agg(

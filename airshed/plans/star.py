@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import utc_day
-from airshed.operators.incremental import first_wins, join_null_safe, narrowed, with_keys
+from airshed.operators.incremental import first_wins, narrowed, with_keys
+from airshed.operators.joins import join_back, join_null_safe
 from airshed.plans import dimensions
 from airshed.plans.ledger import LOAD_STAR, Step, logged_errors
 from airshed.plans.registry import of_load
@@ -32,10 +33,12 @@ from airshed.tables import (
 class Target:
     """The fact table as a number of clean rows find it.
 
-    ``stored`` has at least the facts that those rows already have.
+    ``stored`` has at least the facts that those rows already have. ``may_repeat`` is false if
+    their fingerprints are distinct, as they are unless the clean layer was written by other means.
     """
 
     readings: int
+    may_repeat: bool
     stored: DataFrame
     highest_fact_id: int
 
@@ -75,20 +78,30 @@ def load_dimensions(
 
 def find_target(warehouse: Warehouse, clean: DataFrame) -> Target:
     """Narrow the fact table down to the months and fingerprints of the clean rows."""
-    extent = clean.selectExpr("count(*)", f"collect_set({CLEAN.partitioning.expression})")
-    ((readings, months),), highest = concurrently(
-        warehouse.spark, extent.collect, lambda: warehouse.highest_key(FACT)
+    by_month = clean.groupBy(F.expr(f"{CLEAN.partitioning.expression} AS month_id")).agg(
+        F.expr("count(*) AS readings"), F.expr("count(DISTINCT xxhash64(dedup_key)) AS hashes")
+    )
+    months, highest = concurrently(
+        warehouse.spark, by_month.collect, lambda: warehouse.highest_key(FACT)
+    )
+    readings = sum(month.readings for month in months)
+    stored = warehouse.read(FACT, [month.month_id for month in months])
+    return Target(
+        readings,
+        may_repeat=any(month.hashes < month.readings for month in months),
+        stored=narrowed(stored, clean.selectExpr("dedup_key AS fact_dedup_key"), readings),
+        highest_fact_id=highest,
     )
-    fingerprints = clean.selectExpr("dedup_key AS fact_dedup_key")
-    return Target(readings, narrowed(warehouse.read(FACT, months), fingerprints, readings), highest)
 
 
 def add_facts(
     warehouse: Warehouse, clean: DataFrame, target: Target, turn: Sequence[str] = ()
 ) -> Step:
     """Append the missing facts of those clean rows whose members are stored."""
-    locations, parameters = warehouse.read(DIM_LOCATION), warehouse.read(DIM_PARAMETER)
-    facts = missing_facts(clean, locations, parameters, target.stored, turn)
+    facts = as_facts(clean, warehouse.read(DIM_LOCATION), warehouse.read(DIM_PARAMETER), turn)
+    if target.may_repeat:
+        facts = first_wins(facts, FACT_IDENTITY, [*turn, "clean_id"])
+    facts = facts.join(target.stored, list(FACT_IDENTITY), "left_anti")
     # In time order a task writes to one or two months and a file covers a narrow span. Of the
     # readings at one instant the one loaded last, usually a correction, gets the highest id.
     order = ("measured_at_utc", *turn, "clean_id")
@@ -105,18 +118,14 @@ def with_location_key(clean: DataFrame, locations: DataFrame) -> DataFrame:
 def with_parameter_key(clean: DataFrame, parameters: DataFrame) -> DataFrame:
     """Add ``parameter_sk`` by code alone, whatever the unit; rows without one drop out."""
     members = parameters.groupBy("parameter_code").agg(F.expr("min(parameter_sk) AS parameter_sk"))
-    return clean.join(members, "parameter_code")
+    return join_back(clean, members, ["parameter_code"])
 
 
-def missing_facts(
-    clean: DataFrame,
-    locations: DataFrame,
-    parameters: DataFrame,
-    stored: DataFrame,
-    turn: Sequence[str] = (),
+def as_facts(
+    clean: DataFrame, locations: DataFrame, parameters: DataFrame, turn: Sequence[str] = ()
 ) -> DataFrame:
-    """The facts of the clean rows that ``stored`` lacks, with ``clean_id`` but no id of their own."""
-    facts = with_parameter_key(with_location_key(clean, locations), parameters).selectExpr(
+    """The facts that clean rows stand for, with ``clean_id`` in place of an id of their own."""
+    return with_parameter_key(with_location_key(clean, locations), parameters).selectExpr(
         *turn,
         "clean_id",
         f"{utc_day('measured_at_utc')} AS date_id",
@@ -127,8 +136,6 @@ def missing_facts(
         "load_id",
         "dedup_key AS fact_dedup_key",
     )
-    distinct = first_wins(facts, FACT_IDENTITY, [*turn, "clean_id"])
-    return distinct.join(stored, list(FACT_IDENTITY), "left_anti")
 
 
 def added_facts(warehouse: Warehouse, step: Step) -> DataFrame:

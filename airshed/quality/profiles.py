@@ -30,9 +30,8 @@ def payload_keys(raw: DataFrame) -> DataFrame:
     by_key = "sort_array(transform(shape, (m, i) -> struct(m.key, i, m.type)))"
     last_of_each = "filter(by_key, (m, i) -> NOT m.key <=> get(by_key, i + 1).key)"
     return (
-        shapes.where("shape IS NULL OR size(shape) > 0")
-        .selectExpr("* EXCEPT (shape)", f"{by_key} AS by_key")
-        .selectExpr("* EXCEPT (by_key)", f"explode_outer({last_of_each}) AS member")
+        shapes.selectExpr("*", f"{by_key} AS by_key")
+        .selectExpr("*", f"explode(coalesce({last_of_each}, array(NULL))) AS member")
         .groupBy(
             "src",
             F.expr(f"{untagged('member.key')} AS key_name"),

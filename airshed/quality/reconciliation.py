@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import utc_day
 from airshed.operators.components import components, with_component
+from airshed.operators.joins import join_back
 from airshed.plans.ledger import OK
 from airshed.plans.readings import delivered_readings
 from airshed.sources.scratch import Scratch
@@ -25,7 +26,7 @@ def reconcile_loads(registry: DataFrame, raw: DataFrame) -> DataFrame:
         )
         .where("fetches > 1")
     )
-    repeats = comparable.join(originals, ["src", "checksum"]).where("load_id != repeat_of")
+    repeats = join_back(comparable, originals, ["src", "checksum"]).where("load_id != repeat_of")
     return (
         registry.join(repeats.select("load_id", "repeat_of"), "load_id", "left")
         .join(staged, "load_id", "full")
@@ -110,7 +111,7 @@ def overlapping_loads(raw: DataFrame) -> DataFrame:
         .where("loads > 1")
     )
     ties = scratch.keep(
-        holdings.join(anchors, "dedup_key")
+        join_back(holdings, anchors, ["dedup_key"])
         .groupBy(F.expr("load_id AS a"), F.expr("anchor AS b"))
         .agg(F.expr("count(*) AS shared_keys"))
     )
@@ -124,13 +125,9 @@ def overlapping_loads(raw: DataFrame) -> DataFrame:
     groups = labels.groupBy("component").agg(
         F.expr("min(node) AS group_id"), F.expr("count(*) AS group_loads")
     )
-    return (
-        with_component(loads, labels)
-        .join(groups, "component", "left")
-        .selectExpr(
-            "node AS load_id",
-            "coalesce(group_id, node) AS group_id",
-            "coalesce(group_loads, 1) AS group_loads",
-            "shared_keys",
-        )
+    return join_back(with_component(loads, labels), groups, ["component"], "left").selectExpr(
+        "node AS load_id",
+        "coalesce(group_id, node) AS group_id",
+        "coalesce(group_loads, 1) AS group_loads",
+        "shared_keys",
     )

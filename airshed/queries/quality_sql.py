@@ -127,7 +127,9 @@ WITH used AS (
 )
 SELECT used.*, readings / sum(readings) OVER (PARTITION BY parameter_code) AS share, unit_default,
     coalesce(unit = unit_default, false) AS is_default
-FROM used LEFT JOIN dim_parameter USING (parameter_code)
+FROM used LEFT JOIN (
+    SELECT DISTINCT ON (parameter_code) * FROM dim_parameter ORDER BY parameter_sk
+) USING (parameter_code)
 """
 
 LOAD_DATE_COVERAGE = f"""

@@ -58,8 +58,9 @@ def daily_agg_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_agg_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rollup, load the star, then refresh only the months that gained facts."""
     warehouse = Sandbox(spark, data_dir, [CLEAN, *STAR])
-    serving.refresh_daily_rollup(warehouse)
-    serving.refresh_daily_rollup(warehouse, months=load_star(warehouse).partitions)
+    serving.refresh_stale_months(warehouse)
+    load_star(warehouse)
+    serving.refresh_stale_months(warehouse)
     return warehouse.read(DAILY_AGG)
 
 

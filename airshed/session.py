@@ -28,6 +28,8 @@ def build_session(name: str = "airshed") -> SparkSession:
     builder = (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
+        # Every run repeats the same few hundred generated classes; the default keeps 100.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     return configure(builder.getOrCreate())
@@ -38,7 +40,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Every action has ended by the time the first failure is raised, so no write is left in flight.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        # Each thread gets a copy of its own of the caller's job group and scheduler pool.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,5 +1,7 @@
 """Paths on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -22,3 +24,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def read_number(spark: SparkSession, path: str) -> int | None:
+    """The number that ``write_number`` stored; ``None`` if it never did or was cut short."""
+    file_system, location = resolve(spark, path)
+    if not file_system.exists(location) or file_system.getFileStatus(location).getLen() < 8:
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readLong()
+
+
+def write_number(spark: SparkSession, path: str, number: int) -> None:
+    """Store a 64-bit integer in a file of its own."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.writeLong(number)

@@ -24,8 +24,7 @@ class Delivery:
 def from_bodies(landed: DataFrame) -> Delivery:
     """Files that a fetcher stored as table rows, with their text in ``body``."""
     lines = landed.selectExpr("load_id", r"posexplode(split(body, '\n')) AS (position, line)")
-    # One task splits a body, however long; the lines are then shared out for validation.
-    return Delivery(landed.drop("body"), _payloads(lines).hint("rebalance"))
+    return Delivery(landed.drop("body"), _payloads(lines))
 
 
 def from_folder(spark: SparkSession, folder: str, src: str) -> Delivery:
@@ -36,7 +35,8 @@ def from_folder(spark: SparkSession, folder: str, src: str) -> Delivery:
     """
     file_system, location = resolve(spark, folder)
     prefix = file_system.makeQualified(location).toUri().getRawPath().rstrip("/")
-    src_ref = f"substr(parse_url(_metadata.file_path, 'PATH'), {len(prefix) + 2})"
+    escaped = f"substr(parse_url(_metadata.file_path, 'PATH'), {len(prefix) + 2})"
+    src_ref = f"url_decode(replace({escaped}, '+', '%2B'))"
 
     def identified(rows: DataFrame, *columns: str) -> DataFrame:
         named = rows.selectExpr(f"{src_ref} AS src_ref", *columns).withColumn("src", F.lit(src))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.incremental import absent_from
 from airshed.session import configure
-from airshed.sources.files import child_names, exists
+from airshed.sources.files import child_names, exists, read_number, write_number
 from airshed.sources.scratch import observed
 from airshed.tables import Table
 
@@ -71,11 +71,21 @@ class Warehouse:
         return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
     def highest_key(self, table: Table) -> int:
-        """The greatest value of the table's integer key; 0 if it has no rows."""
+        """The highest key that a serial table has ever held, and at least 0.
+
+        The answer is noted in a small file. That remembers the keys of deleted rows, and lets the
+        next call skip all older data by its Parquet statistics.
+        """
         if not self.has(table):
             return 0
         (key,) = table.key
-        return self._scan(table).agg(F.max(key)).collect()[0][0] or 0
+        note = f"{self.root}/keys/{table.name}"
+        noted = read_number(self.spark, note) or 0
+        (highest,) = self.read(table).where(f"{key} > {noted}").agg(F.max(key)).collect()[0]
+        if highest is None:
+            return noted
+        write_number(self.spark, note, highest)
+        return highest
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, creating partitions as needed. The rows are not shuffled again."""
@@ -93,6 +103,8 @@ class Warehouse:
         """
         if partitions is not None and not partitions:
             return Written()
+        if table.serial:
+            self.highest_key(table)  # noted now, in case the rows that hold it are about to go
         balanced = table.conform(rows).hint("rebalance", table.partitioning.column)
         written = self._write(table, balanced, "overwrite")
         for label in self.partitions(table) - written.partitions:

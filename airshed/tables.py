@@ -32,7 +32,10 @@ BY_BATCH = Partitioning("batch_id", "batch_id")
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table. ``key`` identifies a row and ``sort`` orders the rows within a file."""
+    """A Parquet table. ``key`` identifies a row and ``sort`` orders the rows within a file.
+
+    A ``serial`` table's key is a number that rises with insertion and is never used again.
+    """
 
     layer: str
     name: str
@@ -40,6 +43,7 @@ class Table:
     key: tuple[str, ...]
     partitioning: Partitioning = WHOLE
     sort: tuple[str, ...] = ()
+    serial: bool = False
 
     @property
     def schema(self) -> str:
@@ -90,6 +94,7 @@ RAW = Table(
     key=("raw_id",),
     partitioning=Partitioning("day_id", day_id(utc_day("loaded_at"))),
     sort=("raw_id",),
+    serial=True,
 )
 
 REGISTRY = Table(
@@ -132,6 +137,7 @@ CLEAN = Table(
     key=("clean_id",),
     partitioning=by_month(utc_day("measured_at_utc")),
     sort=("clean_id",),
+    serial=True,
 )
 
 DIM_DATE = Table(
@@ -162,6 +168,7 @@ DIM_LOCATION = Table(
     },
     key=("location_sk",),
     sort=("location_sk",),
+    serial=True,
 )
 
 DIM_PARAMETER = Table(
@@ -169,6 +176,7 @@ DIM_PARAMETER = Table(
     "dim_parameter",
     {"parameter_sk": "bigint", "parameter_code": "string", "unit_default": "string"},
     key=("parameter_sk",),
+    serial=True,
 )
 
 FACT = Table(
@@ -187,6 +195,7 @@ FACT = Table(
     key=("fact_id",),
     partitioning=by_month("date_id"),
     sort=("measured_at_utc",),
+    serial=True,
 )
 
 DAILY_AGG = Table(
@@ -241,6 +250,7 @@ RUN_EVENTS = Table(
     },
     key=("event_id",),
     partitioning=by_month(utc_day("occurred_at")),
+    serial=True,
 )
 
 ERROR_LOG = Table(
@@ -258,6 +268,7 @@ ERROR_LOG = Table(
     },
     key=("error_id",),
     partitioning=by_month(utc_day("occurred_at")),
+    serial=True,
 )
 
 STAR = (DIM_PARAMETER, DIM_LOCATION, DIM_DATE, FACT)

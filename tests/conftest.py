@@ -7,8 +7,11 @@ from pyspark.sql import SparkSession
 
 from airshed import Warehouse, settings
 from airshed.session import configure
+from tests.awkward import write_export
 from tests.support import session_settings
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # What a cluster would decide for itself: nothing is small, and little fits one task.
 LARGE_DATA_SETTINGS = {
     settings.SMALL_INPUT_BYTES: "0",
@@ -22,6 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Tests run many tiny jobs, so quick compilation and small buffers pay off.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -40,6 +47,16 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_export(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_export(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def any_export(request: pytest.FixtureRequest, sample_data: Path, awkward_export: Path) -> Path:
+    return sample_data / "sf0.01" if request.param == "sample" else awkward_export
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -5,7 +5,8 @@ import inspect
 import json
 import math
 import pkgutil
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -122,6 +123,40 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
     assert len(actual) == len(expected)
 
 
+def sets_by(labelled: Iterable[tuple]) -> set[frozenset]:
+    """The sets into which ``(item, label)`` pairs fall, whatever the labels are."""
+    members = defaultdict(set)
+    for item, label in labelled:
+        members[label].add(item)
+    return set(map(frozenset, members.values()))
+
+
+def connected_sets(edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a graph, by merging sets edge by edge."""
+    component: dict[Any, frozenset] = {}
+    for edge in edges:
+        first, second = (component.get(node, frozenset([node])) for node in edge)
+        if first is not second:
+            component |= dict.fromkeys(first | second, first | second)
+    return set(component.values())
+
+
+@contextmanager
+def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def data_files(warehouse: Warehouse, table: Table, partition: str = "*") -> set[Path]:
     return set(Path(warehouse.path(table)).glob(f"{partition}/*.parquet"))
 

@@ -1,0 +1,17 @@
+"""Every stated query also matches its SQL on awkward rows, planned as it would be for big data.
+
+The session is as unhelpful as it can be: a half-hour time zone and no ANSI mode.
+"""
+
+import pytest
+
+from tests.support import all_queries, assert_matches_sql, session_settings, sql_for
+
+STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
+UNHELPFUL = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, as_if_large, awkward_export, name):
+    with session_settings(spark, UNHELPFUL):
+        assert assert_matches_sql(spark, STATED[name], awkward_export).num_rows > 0

@@ -1,0 +1,21 @@
+"""A warehouse without a single row is no special case."""
+
+import pytest
+
+from tests.awkward import write_export
+from tests.support import all_queries, assert_matches_sql, sql_for
+
+QUERIES = all_queries()
+
+
+@pytest.fixture(scope="module")
+def empty_export(spark, tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes(spark, empty_export, name):
+    if sql_for(QUERIES[name]):
+        assert_matches_sql(spark, QUERIES[name], empty_export)
+    else:
+        assert QUERIES[name](spark, str(empty_export)).isEmpty()
