@@ -143,7 +143,8 @@ def most_polluted(daily: DataFrame, places: int = 10, min_days: int = 3) -> Data
         PARTITION BY parameter_code, month_id ORDER BY {settled('monthly_mean')} DESC, location_name
     )"""
     return (
-        daily.groupBy("parameter_code", F.expr(f"{month_id('date_id')} AS month_id"), "location_name")
+        daily.selectExpr("*", f"{month_id('date_id')} AS month_id")
+        .groupBy("parameter_code", "month_id", "location_name")
         .agg(F.expr("int(count(*)) AS days"), F.expr("avg(mean) AS monthly_mean"))
         .where(f"days >= {min_days}")
         .selectExpr("*", f"{place} AS place")

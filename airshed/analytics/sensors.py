@@ -1,14 +1,14 @@
-"""How the sensors behave: outages, stuck values, spikes and moves.
+"""How the sensors behave: outages, stuck values, spikes, moves and completeness.
 
-All of these follow single readings in order, so a station that floods the table is sliced.
+Where single readings are followed in order, a station that floods the table is sliced.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.analytics.measures import SERIES
-from airshed.functions.calendar import seconds_between
-from airshed.functions.values import is_finite, settled
+from airshed.functions.calendar import hour_of_day, month_id, seconds_between
+from airshed.functions.values import is_finite, is_usable, settled
 from airshed.operators.joins import join_back
 from airshed.operators.quantiles import median, percentile, rank_values
 from airshed.operators.slicing import Slicing, following, number_runs, previous
@@ -104,3 +104,24 @@ def position_history(facts: DataFrame, locations: DataFrame) -> DataFrame:
         F.expr("if(every(next_at IS NOT NULL), max(next_at), NULL) AS valid_to"),
         F.expr("count(*) AS facts"),
     )
+
+
+def completeness(facts: DataFrame, full_day_hours: int = 18) -> DataFrame:
+    """Per series and month, how much of it has usable readings, and so how far to trust its means.
+
+    A day is full if usable readings fall in ``full_day_hours`` of its clock hours.
+    """
+    usable = is_usable("value_num")
+    hour_bit = f"if({usable}, shiftleft(1, {hour_of_day('measured_at_utc')}), 0)"
+    days = facts.groupBy(*SERIES, "date_id").agg(
+        F.expr("count(*) AS readings"),
+        F.expr(f"count_if({usable}) AS usable"),
+        F.expr(f"bit_count(bit_or({hour_bit})) AS hours"),
+    )
+    return days.groupBy(*SERIES, F.expr(f"{month_id('date_id')} AS month_id")).agg(
+        F.expr("sum(readings) AS readings"),
+        F.expr("sum(usable) AS usable"),
+        F.expr("count_if(hours > 0) AS days"),
+        F.expr(f"count_if(hours >= {full_day_hours}) AS full_days"),
+        F.expr("sum(hours) / (24 * day(last_day(min(date_id)))) AS hour_coverage"),
+    )

@@ -77,7 +77,9 @@ def trailing_means(facts: DataFrame, hours: int = 24) -> DataFrame:
     )
 
 
-def daily_peak_of_running_mean(readings: DataFrame, hours: int = 8, min_hours: int = 6) -> DataFrame:
+def daily_peak_of_running_mean(
+    readings: DataFrame, hours: int = 8, min_hours: int = 6
+) -> DataFrame:
     """Per location and day, the greatest mean of hourly means over a running window.
 
     Every clock hour ends a window, which is valid if at least ``min_hours`` have a mean and

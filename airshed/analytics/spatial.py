@@ -45,7 +45,9 @@ def station_days(readings: DataFrame, locations: DataFrame) -> DataFrame:
     return means(readings, "location_sk", "date_id").join(positions(locations), "location_sk")
 
 
-def with_neighbour_estimate(levels: DataFrame, on: Sequence[str], metres: int = 25_000) -> DataFrame:
+def with_neighbour_estimate(
+    levels: DataFrame, on: Sequence[str], metres: int = 25_000
+) -> DataFrame:
     """Estimate each row's ``mean`` from the other rows nearby that are equal in ``on``.
 
     Adds ``neighbours`` and their inverse-square weighted ``estimate``; anything closer than a

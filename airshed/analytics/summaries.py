@@ -112,7 +112,8 @@ def update_key_filter(warehouse: Warehouse) -> None:
     )
     if state and keys <= state.blocks * bloom.KEYS_PER_BLOCK:
         blocks = state.blocks
-        fresh = bloom.with_bits(clean.where(f"clean_id > {state.last_clean_id}"), "dedup_key", blocks)
+        added = clean.where(f"clean_id > {state.last_clean_id}")
+        fresh = bloom.with_bits(added, "dedup_key", blocks)
         bits = stored.unionByName(fresh, allowMissingColumns=True)
     else:
         blocks = max(1, math.ceil(2 * keys / bloom.KEYS_PER_BLOCK))

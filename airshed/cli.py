@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from airshed import queries
 from airshed.plans import maintenance, serving
 from airshed.plans.cycle import run_cycle
 from airshed.plans.dimensions import fill_calendar
@@ -21,9 +22,11 @@ from airshed.plans.registry import set_status
 from airshed.quality import checks
 from airshed.session import build_session
 from airshed.sources.export import import_export
-from airshed.sources.landing import from_folder
+from airshed.sources.landing import from_folder, watch_folder
 from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
+from airshed.streaming.batches import drain
+from airshed.streaming.loading import stage_files
 from airshed.tables import CORE
 
 _TABLES = {table.name: table for table in CORE}
@@ -108,6 +111,24 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.spark.sql(args.statement).show(args.rows, truncate=False)
 
 
+def _query(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a report, or a dry run of a job, by name. The warehouse is only read."""
+    result = queries.by_name()[args.name](warehouse.spark, warehouse.root)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _watch(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep staging the files that arrive in a landing folder."""
+    writer = stage_files(warehouse, watch_folder(warehouse.spark, args.folder, args.src), args.src)
+    if args.every is None:
+        drain(writer)
+    else:
+        writer.trigger(processingTime=f"{args.every} seconds").start().awaitTermination()
+
+
 def _show_failures(runs: DataFrame) -> bool:
     runs.groupBy("status").sum().show()
     return _show_any(runs.where(f"status = '{FAILED}'"))
@@ -156,6 +177,11 @@ def _parser() -> ArgumentParser:
     compact.add_argument("partitions", nargs="*", type=int)
     command("ledger", _ledger)
     command("sql", _sql, "statement").add_argument("--rows", type=int, default=20)
+    query = command("query", _query)
+    query.add_argument("name", choices=queries.by_name(), metavar="name", help="%(choices)s")
+    query.add_argument("--output", help="a new folder to write the result to, as Parquet")
+    watch = command("watch", _watch, "folder", "src")
+    watch.add_argument("--every", type=int, help="seconds between looks; else look once")
     return parser
 
 

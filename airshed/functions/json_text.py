@@ -10,6 +10,7 @@ from collections.abc import Sequence
 _STRICT = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
+    'maxStringLen', '2147483647',
     'columnNameOfCorruptRecord', 'corrupt'
 )"""
 # Put after every quote, it starts each string and is mere white space after each string's end.

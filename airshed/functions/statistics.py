@@ -9,7 +9,8 @@ def _if_both_vary(x: str, y: str, result: str) -> str:
 
 def pearson(x: str, y: str) -> str:
     """The correlation coefficient. Spark's ``corr`` raises on a constant column in ANSI mode."""
-    return _if_both_vary(x, y, f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))")
+    spreads = f"stddev_pop({x}) * stddev_pop({y})"
+    return _if_both_vary(x, y, f"try_divide(covar_pop({x}, {y}), {spreads})")
 
 
 def slope(x: str, y: str) -> str:

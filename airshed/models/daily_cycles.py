@@ -25,12 +25,16 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
         )
         .where("size(means) = 24 AND level > 0")
         .selectExpr(
-            "location_sk", "peak_hour", "transform(means, mean -> round(mean / level, 9)) AS profile"
+            "location_sk",
+            "peak_hour",
+            "transform(means, mean -> round(mean / level, 9)) AS profile",
         )
     )
 
 
-def cluster_stations(readings: DataFrame, clusters: int = 4, seeding_rows: int = 2_000) -> DataFrame:
+def cluster_stations(
+    readings: DataFrame, clusters: int = 4, seeding_rows: int = 2_000
+) -> DataFrame:
     """Label each location that has a daily profile with the ``cluster`` of its shape."""
     profiles = Scratch(readings.sparkSession).keep(daily_profiles(readings))
     return with_clusters(profiles, "profile", clusters, seeding_rows).drop("profile")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.analytics.measures import SERIES, positions
 from airshed.analytics.spatial import with_neighbour_estimate
+from airshed.functions.sphere import snapped
 from airshed.functions.values import is_usable, settled
 from airshed.operators.slicing import Slicing, running_sum
 from airshed.plans.serving import with_names
@@ -18,13 +19,16 @@ from airshed.sources.scratch import Scratch
 
 # Scatter below this, on the logarithmic scale, is within the resolution of the instruments.
 _MIN_SCATTER = 0.05
+_USUAL_SCATTER = f"greatest(scatter, {_MIN_SCATTER}D)"
+# Sensors are pooled on this grid, which bounds the work per sensor however dense a town is.
+_GRID_METRES = 4_000
 
 # Each symptom is scaled so that 1 is where a technician should take a look.
 SYMPTOMS = {
     # The level is off by twice the sensor's usual daily scatter.
-    "drifting": f"abs(shift) / (2 * greatest(scatter, {_MIN_SCATTER}D))",
+    "drifting": f"abs(shift) / (2 * {_USUAL_SCATTER})",
     # What the neighbours do not explain scatters three times as much as it used to.
-    "noisy": f"log(3, greatest(recent_scatter, {_MIN_SCATTER}D) / greatest(scatter, {_MIN_SCATTER}D))",
+    "noisy": f"log(3, greatest(recent_scatter, {_MIN_SCATTER}D) / {_USUAL_SCATTER})",
     # The level has lost nine tenths of its usual movement.
     "flat": "(1 - try_divide(recent_swing, swing)) / 0.9D",
     # The share of null, NaN and negative values has risen by a quarter of all readings.
@@ -64,7 +68,9 @@ def score_sensors(
         "priority",
         "worst.score",
         f"""CASE
-            WHEN worst.score < 1 THEN 'ok' WHEN {SYMPTOMS['flat']} >= 1 THEN 'flat' ELSE worst.symptom
+            WHEN worst.score < 1 THEN 'ok'
+            WHEN {SYMPTOMS['flat']} >= 1 THEN 'flat'
+            ELSE worst.symptom
         END AS finding""",
         "expm1(shift) AS bias",
         "neighbours",
@@ -94,7 +100,8 @@ def _sensor_days(facts: DataFrame, recent_days: int, min_days: int) -> DataFrame
 
 
 def _with_surroundings(days: DataFrame, locations: DataFrame) -> DataFrame:
-    placed = days.where("mean IS NOT NULL").join(positions(locations), "location_sk")
+    spots = positions(locations).withColumn("point", F.expr(snapped("point", _GRID_METRES)))
+    placed = days.where("mean IS NOT NULL").join(spots, "location_sk")
     estimated = with_neighbour_estimate(placed, ["parameter_sk", "date_id"])
     day = [*SERIES, "date_id"]
     return days.join(estimated.select(*day, "neighbours", "estimate"), day, "left").fillna(

@@ -32,7 +32,7 @@ def forecast_next_day(
         F.expr("log1p(max_by(value_num, struct(measured_at_utc, fact_id))) AS closing"),
     )
     in_order = "PARTITION BY location_sk ORDER BY unix_date(date_id)"
-    level = "avg(log1p(actual))"
+    level_since = f"avg(log1p(actual)) OVER ({in_order} RANGE BETWEEN {{}} AND 1 PRECEDING)"
     examples = (
         days.selectExpr(
             "location_sk",
@@ -40,16 +40,17 @@ def forecast_next_day(
             "actual",
             f"lag(struct(date_id, actual, typical, closing)) OVER ({in_order}) AS eve",
             f"lag(log1p(actual), 2) OVER ({in_order}) AS earlier",
-            f"{level} OVER ({in_order} RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING) AS week",
-            f"{level} OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS history",
+            f"{level_since.format('7 PRECEDING')} AS week",
+            f"{level_since.format('UNBOUNDED PRECEDING')} AS history",
+            f"unix_date(date_id) > {last_day - test_days} AS held_out",
         )
         .where("eve.date_id = date_id - 1")
-        .selectExpr(
-            "*", "eve.actual AS baseline", f"unix_date(date_id) > {last_day - test_days} AS held_out"
-        )
+        .selectExpr("*", "eve.actual AS baseline")
     )
     return (
         correct_baseline(warehouse, model, examples, FEATURES)
         .where("held_out")
-        .selectExpr("location_sk", "date_id", "baseline AS previous", "actual", "predicted AS forecast")
+        .selectExpr(
+            "location_sk", "date_id", "baseline AS previous", "actual", "predicted AS forecast"
+        )
     )

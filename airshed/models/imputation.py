@@ -38,7 +38,11 @@ FEATURES = {
 
 
 def impute_fine_particles(
-    warehouse: Warehouse, model: str, facts: DataFrame, parameters: DataFrame, every_nth_day: int = 5
+    warehouse: Warehouse,
+    model: str,
+    facts: DataFrame,
+    parameters: DataFrame,
+    every_nth_day: int = 5,
 ) -> DataFrame:
     """An ``estimate`` of PM2.5 for each location and hour that has PM10.
 

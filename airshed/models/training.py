@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.values import settled
 from airshed.operators.regression import fit_huber, prediction
 from airshed.sources.scratch import Scratch, observed
 from airshed.sources.warehouse import Warehouse
@@ -52,8 +53,10 @@ def correct_baseline(
     )
     in_training = "actual IS NOT NULL AND NOT held_out"
     weights = fit_huber(examples.where(in_training), list(features), "miss", _SPIKE)
-    corrected = f"baseline + (1 + baseline) * expm1({prediction(weights)})"
-    predicted = examples.selectExpr("*", f"greatest({corrected}, 0) AS predicted")
+    corrected = settled(f"greatest(expm1(log1p(baseline) + {prediction(weights)}), 0)")
+    predicted = examples.selectExpr(
+        "*", f"{corrected if any(weights.values()) else 'baseline'} AS predicted"
+    )
 
     scores, errors = observed(
         predicted.selectExpr(

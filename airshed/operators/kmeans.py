@@ -20,9 +20,7 @@ def with_clusters(
 
     Passes end when no centre moves by more than ``tolerance``. ``rows`` is read once per pass.
     """
-    sample = (
-        rows.groupBy(vector).count().orderBy(F.xxhash64(vector), vector).limit(seeding_rows).collect()
-    )
+    sample = rows.groupBy(vector).count().orderBy(F.xxhash64(vector), vector).take(seeding_rows)
     if not sample:
         return rows.selectExpr("*", "0 AS cluster")
     vectors, copies = (np.array(column, dtype=float) for column in zip(*sample))

@@ -69,9 +69,10 @@ def nearest(rows: DataFrame, key: str, count: int, metres: int) -> DataFrame:
     work stays near linear however many rows share a town or a single spot.
     """
     needed = count + 1  # a position's list may include the row itself
-    candidates = _first(rows.selectExpr(f"{key} AS neighbour", "point"), "point", "neighbour", needed)
-    candidates = candidates.drop("place")
-    # Cell sides of 1 m, 2 m, 4 m and so on; a position searches the finest grid that spans its reach.
+    # Of the rows at one spot, only those with the lowest keys can be anyone's nearest.
+    keyed = rows.selectExpr(f"{key} AS neighbour", "point")
+    candidates = _first(keyed, "point", "neighbour", needed).drop("place")
+    # Cell sides of 1 m, 2 m, 4 m and so on; a spot searches the finest grid that spans its reach.
     sides = [2**level for level in range(math.ceil(math.log2(metres + 1)) + 1)]
     seekers = _search_reach(candidates, sides, needed, metres).selectExpr(
         "*", "int(pow(2, ceil(log2(reach)))) AS side"
@@ -100,7 +101,9 @@ def _on_grids(rows: DataFrame, sides: Sequence[int]) -> DataFrame:
     )
 
 
-def _search_reach(candidates: DataFrame, sides: Sequence[int], needed: int, limit: int) -> DataFrame:
+def _search_reach(
+    candidates: DataFrame, sides: Sequence[int], needed: int, limit: int
+) -> DataFrame:
     """Per distinct point, a ``reach`` that is sure to hold its ``needed`` nearest candidates.
 
     Any cell around the point with that many candidates bounds it. One metre more covers the

@@ -142,9 +142,8 @@ class Slicing:
         )
 
     def _within(self, rows: DataFrame, partition: list[str], scans: dict[str, Scan]) -> DataFrame:
-        return rows.selectExpr(
-            "*", *(f"{scan.within(partition, self.order)} AS {name}" for name, scan in scans.items())
-        )
+        added = (f"{scan.within(partition, self.order)} AS {name}" for name, scan in scans.items())
+        return rows.selectExpr("*", *added)
 
     def _find_cuts(self, rows: DataFrame) -> None:
         slices = _SLICES_PER_TASK * settings.shuffle_partitions(rows.sparkSession)

@@ -61,6 +61,7 @@ def ingest(warehouse: Warehouse, delivery: Delivery) -> Ingested:
                 inspect(delivery, warehouse.read(REGISTRY)),
                 accepted="count_if(bad_lines = 0)",
                 refused="count_if(bad_lines > 0)",
+                months=REGISTRY.partitioning.labels,
             ),
             lambda: warehouse.highest_key(RAW),
         )
@@ -68,11 +69,11 @@ def ingest(warehouse: Warehouse, delivery: Delivery) -> Ingested:
             return Ingested(0, 0, 0, highest)
         concurrently(
             spark,
-            lambda: warehouse.upsert(REGISTRY, _opened(loads), may_move=True),
+            lambda: warehouse.upsert(REGISTRY, _opened(loads)),
             lambda: warehouse.delete(RAW, loads.select("load_id")),
         )
         staged = warehouse.append(RAW, _raw_rows(delivery.lines, loads, highest))
-        warehouse.upsert(REGISTRY, _closed(loads))
+        warehouse.upsert(REGISTRY, _closed(loads), files["months"])
     return Ingested(files["accepted"], files["refused"], staged.rows, highest)
 
 

@@ -201,5 +201,8 @@ def current_runs(warehouse: Warehouse) -> DataFrame:
 def apply_events(warehouse: Warehouse) -> None:
     """Merge new and changed runs into the run table. Doing it twice changes nothing."""
     with Scratch(warehouse.spark) as scratch:
-        changed = changed_runs(warehouse.read(RUNS), warehouse.read(RUN_EVENTS))
-        warehouse.upsert(RUNS, scratch.keep(changed))
+        changed, figures = scratch.measure(
+            changed_runs(warehouse.read(RUNS), warehouse.read(RUN_EVENTS)),
+            months=RUNS.partitioning.labels,
+        )
+        warehouse.upsert(RUNS, changed, figures["months"])

@@ -33,14 +33,16 @@ def retract_failed_loads(warehouse: Warehouse) -> DataFrame:
     """
     failed = loads_with_status(warehouse.read(REGISTRY), FAILED)
     month = ["table_name", "month_id"]
-    removed = Scratch(warehouse.spark).keep(
+    removed, months = Scratch(warehouse.spark).measure(
         _loads_by_month(warehouse)
         .join(failed, "load_id", "left_semi")
         .groupBy(*month)
-        .agg(F.expr("count(*) AS removed"), F.expr("count(DISTINCT load_id) AS loads_removed"))
+        .agg(F.expr("count(*) AS removed"), F.expr("count(DISTINCT load_id) AS loads_removed")),
+        of_clean=f"collect_set(if(table_name = '{CLEAN.name}', month_id, NULL))",
+        of_facts=f"collect_set(if(table_name = '{FACT.name}', month_id, NULL))",
     )
-    warehouse.delete(CLEAN, failed)
-    warehouse.delete(FACT, failed)
+    warehouse.delete(CLEAN, failed, months["of_clean"])
+    warehouse.delete(FACT, failed, months["of_facts"])
     kept = _loads_by_month(warehouse).groupBy(*month).agg(F.expr("count(*) AS kept"))
     return removed.join(kept, month, "full").fillna(0)
 
@@ -79,7 +81,7 @@ def merge_repeated_locations(warehouse: Warehouse) -> DataFrame:
         warehouse.read(FACT)
         .join(merges, "location_sk")
         .withColumnsRenamed({"location_sk": "former_sk", "survivor_sk": "location_sk"}),
-        months=f"collect_set({FACT.partitioning.expression})",
+        months=FACT.partitioning.labels,
     )
     kept = first_wins(moved, FACT_IDENTITY, ["fact_id"])
     others = warehouse.read(FACT, figures["months"]).join(merges, "location_sk", "left_anti")

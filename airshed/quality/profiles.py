@@ -1,4 +1,4 @@
-"""What the feeds send and when: keys, units, dates and delays."""
+"""What the feeds send and when: keys, units, names, dates and delays."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from airshed.functions.calendar import SECONDS_PER_DAY, month_id, seconds_between, utc_day
 from airshed.functions.json_text import json_type, tagged_members, untagged
 from airshed.operators.incremental import first_wins
+from airshed.operators.joins import join_back
 from airshed.operators.quantiles import percentile, rank_values
 from airshed.operators.sizing import spread
+from airshed.plans.dimensions import named
+from airshed.plans.ledger import FAILED, OK
 
 
 def payload_keys(raw: DataFrame) -> DataFrame:
@@ -95,3 +98,51 @@ def arrival_lags(clean: DataFrame) -> DataFrame:
             F.expr("sum(reopening) AS earlier_month"),
         )
     )
+
+
+def freshness(registry: DataFrame, clean: DataFrame, silent_days: int = 2) -> DataFrame:
+    """Per feed: when it last delivered, the loads that have failed since, and its silent stations.
+
+    A station is silent if its newest row arrived over ``silent_days`` before its feed's newest.
+    """
+    delivered = registry.groupBy("src").agg(
+        F.expr(f"max(started_at) FILTER (WHERE status = '{OK}') AS last_ok_load_at")
+    )
+    failing = (
+        join_back(registry.where(f"status = '{FAILED}'"), delivered, ["src"])
+        .where("last_ok_load_at IS NULL OR started_at > last_ok_load_at")
+        .groupBy("src")
+        .agg(F.expr("count(*) AS failed_since"))
+    )
+    stations = named(clean).groupBy("src", "location_name").agg(F.expr("max(inserted_at) AS seen"))
+    feeds = stations.groupBy("src").agg(F.expr("max(seen) AS last_arrival_at"))
+    silent = f"{seconds_between('seen', 'last_arrival_at')} > {silent_days * SECONDS_PER_DAY}"
+    reporting = (
+        join_back(stations, feeds, ["src"])
+        .groupBy("src", "last_arrival_at")
+        .agg(F.expr("count(*) AS stations"), F.expr(f"count_if({silent}) AS silent_stations"))
+    )
+    return delivered.join(failing, "src", "left").join(reporting, "src", "full").fillna(0)
+
+
+def name_variants(facts: DataFrame, locations: DataFrame) -> DataFrame:
+    """Location names that differ only in case, spacing or Unicode form, and so split the rollup.
+
+    Each comes with its facts and the ``usual_name``, the spelling that has the most.
+    """
+    folded = r"collate(trim(regexp_replace(location_name, r'[\h\v]+', ' ')), 'UNICODE_CI')"
+    names = (
+        locations.join(facts.groupBy("location_sk").count(), "location_sk", "left")
+        .groupBy("location_name")
+        .agg(F.expr("coalesce(sum(count), 0) AS facts"))
+        .selectExpr("*", f"{folded} AS folded")
+    )
+    usual = (
+        names.groupBy("folded")
+        .agg(
+            F.expr("min(struct(-facts, location_name)).location_name AS usual_name"),
+            F.expr("count(*) AS spellings"),
+        )
+        .where("spellings > 1")
+    )
+    return join_back(names, usual, ["folded"]).drop("folded")

@@ -1,6 +1,40 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` is a read-only export with one ``<table>.parquet`` per table. Jobs that write do so
-in a ``Sandbox``, which makes these functions dry runs: they show what a job would do to the
-exported warehouse. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL.
+``data_dir`` is a warehouse, or an export with one ``<table>.parquet`` per table, and is only read.
+Jobs that write do so in a ``Sandbox``, which makes these functions dry runs: they show what a job
+would do. Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from airshed.queries import (
+    estimates,
+    loading,
+    quality,
+    reports,
+    runs,
+    series,
+    serving,
+    spatial,
+    staging,
+    steps,
+    streams,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_JOBS = (staging, loading, runs, steps, serving, streams)
+_REPORTS = (quality, series, reports, spatial, estimates)
+
+
+def by_name() -> dict[str, Query]:
+    """All queries: the public functions of the modules in this package."""
+    return {
+        name: function
+        for module in (*_JOBS, *_REPORTS)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

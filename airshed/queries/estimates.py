@@ -38,7 +38,7 @@ def approx_seen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pm25_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts of each location's daily PM2.5 in the last two weeks, learned from the days before."""
+    """Forecasts of each location's daily PM2.5 in the last two weeks, learned from earlier days."""
     readings = with_codes(*read_export(spark, data_dir, FACT, DIM_PARAMETER), PM25)
     return forecast_next_day(Sandbox(spark, data_dir), "pm25_next_day", readings)
 

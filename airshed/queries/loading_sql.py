@@ -39,7 +39,9 @@ FROM marked WHERE {passes(_PENDING)} GROUP BY load_id
 
 NORMALIZE_WITH_QUARANTINE = f"""
 WITH {parsed()}, {normalized(SOUND_ROWS)},
-faulty AS (SELECT raw_id, string_agg(field, ',' ORDER BY field) AS faulty_fields FROM faults GROUP BY 1)
+faulty AS (
+    SELECT raw_id, string_agg(field, ',' ORDER BY field) AS faulty_fields FROM faults GROUP BY 1
+)
 SELECT raw_id, load_id,
     CASE
         WHEN NOT is_reading THEN 'dropped'

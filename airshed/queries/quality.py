@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.quality import checks, profiles, reconciliation
 from airshed.sources.export import Sandbox, read_export
-from airshed.tables import CLEAN, DIM_PARAMETER, FACT, LOGS, RAW, REGISTRY, STAR
+from airshed.tables import CLEAN, DIM_LOCATION, DIM_PARAMETER, FACT, LOGS, RAW, REGISTRY, STAR
 
 
 def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,13 @@ def load_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each feed's readings arrive, and how often they reopen an earlier month."""
     return profiles.arrival_lags(*read_export(spark, data_dir, CLEAN))
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed last delivered, how many loads failed since, and its silent stations."""
+    return profiles.freshness(*read_export(spark, data_dir, REGISTRY, CLEAN))
+
+
+def location_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one location name that the rollup counts as different places."""
+    return profiles.name_variants(*read_export(spark, data_dir, FACT, DIM_LOCATION))

@@ -23,7 +23,9 @@ CHECK_UNIQUE = " UNION ALL ".join(
     )
 )
 
-_KNOWN_RUNS = "(SELECT run_id FROM etl_run UNION SELECT run_id FROM run_events WHERE kind = 'start')"
+_KNOWN_RUNS = """(
+    SELECT run_id FROM etl_run UNION SELECT run_id FROM run_events WHERE kind = 'start'
+)"""
 
 CHECK_FOREIGN_KEYS = " UNION ALL ".join(
     f"""
@@ -152,3 +154,29 @@ SELECT src, count(*) AS readings,
     count(*) FILTER (WHERE reopens) AS earlier_month
 FROM lags GROUP BY src
 """
+
+FEED_FRESHNESS = """
+WITH entries AS (
+    SELECT *, max(started_at) FILTER (WHERE status = 'ok') OVER (PARTITION BY src) AS last_ok
+    FROM load_registry
+),
+loads AS (
+    SELECT src, last_ok, count(*) FILTER (
+        WHERE status = 'failed' AND coalesce(started_at > last_ok, true)
+    ) AS failures
+    FROM entries GROUP BY ALL
+),
+seen AS (
+    SELECT src, max(inserted_at) AS own, max(max(inserted_at)) OVER (PARTITION BY src) AS newest
+    FROM measurements_clean WHERE location_name IS NOT NULL GROUP BY src, location_name
+),
+reporting AS (
+    SELECT src, newest, count(*) AS known,
+        count(*) FILTER (WHERE (epoch_us(newest) - epoch_us(own)) // 1000000 > 172800) AS silent
+    FROM seen GROUP BY ALL
+)
+SELECT src, last_ok AS last_ok_load_at, coalesce(failures, 0) AS failed_since,
+    newest AS last_arrival_at, coalesce(known, 0) AS stations,
+    coalesce(silent, 0) AS silent_stations
+FROM loads FULL JOIN reporting USING (src)
+"""

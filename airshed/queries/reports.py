@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.analytics import reports
+from airshed.analytics import index, reports
 from airshed.analytics.measures import DAILY_LIMITS, PM25, named_daily_means
 from airshed.sources.export import read_export
 from airshed.tables import CLEAN, DIM_DATE, DIM_LOCATION, DIM_PARAMETER, FACT
@@ -49,3 +49,9 @@ def top_polluted_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def hour_of_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's typical level of each parameter by weekday and hour."""
     return reports.weekly_rhythm(*read_export(spark, data_dir, *_LABELLED_FACTS))
+
+
+def daily_air_quality_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's daily air quality index from PM2.5 and PM10, with its category."""
+    daily = named_daily_means(*read_export(spark, data_dir, *_LABELLED_FACTS), *index.TOP_MEANS)
+    return index.daily_index(daily)

@@ -101,3 +101,29 @@ SELECT src, parameter_code, dow, hour_utc, count(*) AS locations, sum(samples)::
     avg(mean) AS value_avg
 FROM slots GROUP BY ALL
 """
+
+DAILY_AIR_QUALITY_INDEX = f"""
+WITH {_DAILY},
+scales(parameter_code, per_unit, lows, highs) AS (VALUES
+    ('pm25', 10, [0, 91, 355, 555, 1255, 2255], [90, 354, 554, 1254, 2254, 3254]),
+    ('pm10', 1, [0, 55, 155, 255, 355, 425], [54, 154, 254, 354, 424, 604])
+),
+bands AS (
+    SELECT parameter_code, unnest(lows) AS low, unnest(highs) AS high,
+        unnest([0, 51, 101, 151, 201, 301]) AS base, unnest([50, 49, 49, 49, 99, 199]) AS span,
+        unnest([
+            'good', 'moderate', 'unhealthy_for_sensitive_groups', 'unhealthy', 'very_unhealthy',
+            'hazardous'
+        ]) AS category
+    FROM scales
+),
+levels AS (
+    SELECT *, floor(round(mean * per_unit, 6)) AS level
+    FROM daily JOIN scales USING (parameter_code)
+)
+SELECT DISTINCT ON (date_id, location_name) date_id, location_name,
+    (base + round((level - low) * span / (high - low)))::BIGINT AS aqi,
+    l.parameter_code AS dominant_code, category
+FROM levels l ASOF JOIN bands b ON l.parameter_code = b.parameter_code AND level >= low
+ORDER BY aqi DESC, dominant_code DESC
+"""

@@ -67,17 +67,17 @@ def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each data table's row count before the drill, after the recovery and at the end.
     """
     warehouse = Sandbox(spark, data_dir, [RAW, REGISTRY, CLEAN, *STAR])
-    before = _row_counts(warehouse)
+    counts = {"rows_before": _row_counts(warehouse)}
     for stop_after in ("clean", "dimensions", None):
         with suppress(DataError):
             run_etl(warehouse, RUN_NAME, stop_after=stop_after)
-    after = _row_counts(warehouse)
+    counts["rows_after"] = _row_counts(warehouse)
     with suppress(DataError):
         run_etl(warehouse, RUN_NAME)
-    counts = {"rows_before": before, "rows_after": after, "rows_after_rerun": _row_counts(warehouse)}
+    counts["rows_after_rerun"] = _row_counts(warehouse)
     rows = [
         {"table_name": table, **{moment: found[table] for moment, found in counts.items()}}
-        for table in before
+        for table in counts["rows_before"]
     ]
     return records(spark, {"table_name": "string", **dict.fromkeys(counts, "bigint")}, rows)
 
@@ -120,7 +120,10 @@ def etl_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_to_daily_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build clean layer, star and daily rollup from the staged JSON alone; return the rollup."""
+    """Build clean layer, star and daily rollup from the staged JSON alone; return the rollup.
+
+    None of those tables exists at the start. Each is created with its declared schema.
+    """
     warehouse = Sandbox(spark, data_dir, [RAW, REGISTRY])
     with suppress(DataError):
         run_etl(warehouse, RUN_NAME)

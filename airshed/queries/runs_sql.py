@@ -124,7 +124,8 @@ FROM new_facts f JOIN first_units USING (parameter_code)
 RUN_LEDGER = """
 WITH calls AS (SELECT DISTINCT * FROM run_events),
 opened AS (
-    SELECT run_id, pipeline_name, started_at, finished_at, status, rows_in, rows_out, msg FROM etl_run
+    SELECT run_id, pipeline_name, started_at, finished_at, status, rows_in, rows_out, msg
+    FROM etl_run
     UNION ALL (
         SELECT run_id, pipeline_name, occurred_at, NULL, 'running', 0, 0, NULL
         FROM calls ANTI JOIN etl_run USING (run_id) WHERE kind = 'start'
@@ -146,7 +147,8 @@ SELECT run_id, pipeline_name, started_at, coalesce(closed_at, finished_at) AS fi
     (rows_in + coalesce(more_in, 0))::BIGINT AS rows_in,
     (rows_out + coalesce(more_out, 0))::BIGINT AS rows_out,
     list_reduce(
-        [msg] || coalesce(notes, []), lambda so_far, note: concat_ws(' | ', nullif(so_far, ''), note)
+        [msg] || coalesce(notes, []),
+        lambda so_far, note: concat_ws(' | ', nullif(so_far, ''), note)
     ) AS msg
 FROM opened LEFT JOIN steps USING (run_id) LEFT JOIN finishes USING (run_id)
 """

@@ -54,3 +54,8 @@ def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_position_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each station stood, from when to when."""
     return sensors.position_history(*read_export(spark, data_dir, FACT, DIM_LOCATION))
+
+
+def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month each series covers with usable readings."""
+    return sensors.completeness(*read_export(spark, data_dir, FACT))

@@ -1,6 +1,6 @@
 """What the time-series queries return, in DuckDB's SQL."""
 
-from airshed.queries.shared_sql import CODED_FACTS, HOUR, USABLE, day
+from airshed.queries.shared_sql import CODED_FACTS, HOUR, USABLE, day, month
 
 _SERIES = "location_sk, parameter_sk"
 _HOURLY_BY_CODE = f"""hourly AS (
@@ -38,14 +38,17 @@ WINDOW trailing_day AS (
 OZONE_DAILY_MAX_8H = f"""
 WITH {_HOURLY_BY_CODE},
 ozone AS (SELECT * FROM hourly WHERE parameter_code = 'o3'),
-ends AS (SELECT DISTINCT location_sk, hour_start + to_hours(unnest(range(8))) AS last_hour FROM ozone),
+ends AS (
+    SELECT DISTINCT location_sk, hour_start + to_hours(unnest(range(8))) AS last_hour FROM ozone
+),
 windows AS (
     SELECT e.location_sk, last_hour, avg(mean) AS mean
     FROM ends e JOIN ozone o ON o.location_sk = e.location_sk
         AND hour_start BETWEEN last_hour - INTERVAL 7 HOUR AND last_hour
     GROUP BY ALL HAVING count(*) >= 6
 )
-SELECT location_sk, {day('last_hour')} AS date_id, count(*)::INT AS valid_windows, max(mean) AS max_8h
+SELECT location_sk, {day('last_hour')} AS date_id, count(*)::INT AS valid_windows,
+    max(mean) AS max_8h
 FROM windows GROUP BY ALL
 """
 
@@ -72,7 +75,9 @@ WITH steps AS (
         measured_at_utc AS gap_end
     FROM (SELECT DISTINCT {_SERIES}, measured_at_utc FROM fact_measurement)
 ),
-intervals AS (SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds FROM steps)
+intervals AS (
+    SELECT *, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds FROM steps
+)
 SELECT *, quantile_disc(gap_seconds, 0.5) OVER (PARTITION BY {_SERIES}) AS cadence_seconds
 FROM intervals QUALIFY gap_seconds >= greatest(2 * cadence_seconds, 7200)
 """
@@ -127,3 +132,16 @@ SELECT src, location_name, row_number() OVER in_order AS version, latitude, long
     lead(valid_from) OVER in_order AS valid_to, facts
 FROM stays WINDOW in_order AS (PARTITION BY src, location_name ORDER BY n)
 """
+
+SERIES_COMPLETENESS = f"""
+WITH daily AS (
+    SELECT {_SERIES}, date_id, count(*) AS n, count(*) FILTER (WHERE {USABLE}) AS good,
+        count(DISTINCT hour(measured_at_utc AT TIME ZONE 'UTC')) FILTER (WHERE {USABLE}) AS hours
+    FROM fact_measurement GROUP BY ALL
+)
+SELECT {_SERIES}, {month('date_id')} AS month_id, sum(n)::BIGINT AS readings,
+    sum(good)::BIGINT AS usable, count(*) FILTER (WHERE good > 0) AS days,
+    count(*) FILTER (WHERE hours >= 18) AS full_days,
+    sum(hours / 24 / day(last_day(date_id))) AS hour_coverage
+FROM daily GROUP BY ALL
+"""

@@ -26,7 +26,8 @@ def month(of_day: str) -> str:
 def strict_json(text: str) -> str:
     """DuckDB's validity check, less the trailing commas, NaN and Infinity that it tolerates."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
-    return rf"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[]}}]|nan|inf'))"
+    tolerated = r"(?i),\s*[]}]|nan|inf"
+    return f"(json_valid({text}) AND NOT regexp_matches({outside_strings}, '{tolerated}'))"
 
 
 def json_object_or_null(text: str) -> str:
@@ -84,9 +85,10 @@ def parsed(raw: str = "measurements_raw") -> str:
             )) AS dedup_key,
             make_timestamp(
                 epoch_us(TRY_CAST(CASE WHEN t.d >= '0001' THEN t.d END AS DATE))
-                + 1000000 * (('0' || t.h)::BIGINT * 3600 + ('0' || t.m)::INT * 60 + ('0' || t.s)::INT)
-                + rpad(t.f, 6, '0')::INT
-                - 60000000 * if(t.sign = '-', -1, 1) * (('0' || t.zh)::BIGINT * 60 + ('0' || t.zm)::INT)
+                + 60000000 * (('0' || t.h)::BIGINT * 60 + ('0' || t.m)::INT)
+                + 1000000 * ('0' || t.s)::INT + rpad(t.f, 6, '0')::INT
+                - 60000000 * (('0' || t.zh)::BIGINT * 60 + ('0' || t.zm)::INT)
+                    * if(t.sign = '-', -1, 1)
             ) AT TIME ZONE 'UTC' AS measured_at_utc,
             location AS location_name, parameter AS parameter_code,
             {_number('lat')} AS latitude,
@@ -122,7 +124,7 @@ def passes(scope: str) -> str:
 
 
 def normalized(condition: str, order: str = "raw_id") -> str:
-    """After ``parsed``: ``new_clean`` from the readings that meet a condition, and ``all_clean``."""
+    """After ``parsed``: ``new_clean`` from the readings that qualify, and ``all_clean``."""
     return f"""
     new_clean AS (
         SELECT * FROM readings
@@ -141,7 +143,7 @@ SAME_STATION = """l.src = c.src AND l.location_name = c.location_name
 
 
 def starred(clean: str = "measurements_clean") -> str:
-    """``keyed`` clean rows, whose keys are null for new members, and the ``new_facts`` among them."""
+    """``keyed`` clean rows, with null keys for new members, and the ``new_facts`` among them."""
     return f"""
     keyed AS (
         SELECT c.*, {day('measured_at_utc')} AS date_id, dedup_key AS fact_dedup_key,
@@ -207,4 +209,6 @@ LANDED = rf"""
         FROM landed_files LEFT JOIN lines USING (load_id)
         GROUP BY load_id, src, src_ref, landed_at
     ),
-    staged AS (SELECT * FROM lines JOIN files USING (load_id) WHERE NOT skipped AND bad_lines = 0)"""
+    staged AS (
+        SELECT * FROM lines JOIN files USING (load_id) WHERE NOT skipped AND bad_lines = 0
+    )"""

@@ -49,7 +49,9 @@ FROM daily LEFT JOIN around USING (location_sk, date_id) GROUP BY ALL
 
 COLOCATED_CALIBRATION = f"""
 WITH {_DISTANCES},
-hourly AS (SELECT location_sk, {HOUR} AS hour_start, avg(value_num) AS mean FROM {_PM25} GROUP BY ALL),
+hourly AS (
+    SELECT location_sk, {HOUR} AS hour_start, avg(value_num) AS mean FROM {_PM25} GROUP BY ALL
+),
 fits AS (
     SELECT d.location_sk AS sensor_sk, other_sk AS reference_sk, count(*) AS hours,
         avg(s.mean) AS sensor_mean, avg(r.mean) AS reference_mean,
@@ -68,7 +70,8 @@ LOCATION_SITE_GROUPS = f"""
 WITH RECURSIVE {_DISTANCES},
 reached(origin, location_sk) AS (
     SELECT location_sk, location_sk FROM dim_location
-    UNION SELECT origin, other_sk FROM reached JOIN distances USING (location_sk) WHERE metres <= 200
+    UNION
+    SELECT origin, other_sk FROM reached JOIN distances USING (location_sk) WHERE metres <= 200
 ),
 sited AS (SELECT location_sk, min(origin) AS site_sk FROM reached GROUP BY location_sk)
 SELECT location_sk, site_sk, count(*) OVER site AS members, count(DISTINCT src) OVER site AS sources

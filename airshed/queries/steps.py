@@ -170,7 +170,7 @@ def fact_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def affected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star and report how many rows each of its tables gained, as counted while writing."""
+    """Load the star and report the rows that each of its tables gained, counted while writing."""
     warehouse = Sandbox(spark, data_dir, [CLEAN, *STAR])
     clean = warehouse.read(CLEAN)
     added = star.load_dimensions(warehouse, clean)

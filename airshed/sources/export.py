@@ -4,11 +4,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.session import configure
 from airshed.sources.files import exists
 from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Partitions, Warehouse, in_partitions
-from airshed.tables import CORE, Table
+from airshed.tables import CORE, LAYERS, Table
 
 
 def _path(folder: str, table: Table) -> str:
@@ -16,8 +15,13 @@ def _path(folder: str, table: Table) -> str:
 
 
 def read_export(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """The given tables with their declared schemas; a column that the export lacks is null."""
-    configure(spark)
+    """The given tables with their declared schemas; a column that the export lacks is null.
+
+    The root of a warehouse serves as an export of itself.
+    """
+    warehouse = Warehouse(spark, folder)
+    if exists(spark, f"{warehouse.root}/{{{','.join(LAYERS)}}}"):
+        return [warehouse.read(table) for table in tables]
     return [spark.read.schema(table.schema).parquet(_path(folder, table)) for table in tables]
 
 
@@ -44,29 +48,24 @@ class Sandbox(Warehouse):
         self._exported = dict(zip(tables, read_export(spark, folder, *tables)))
 
     def has(self, table: Table) -> bool:
+        """Whether the table is exported or has been written."""
         return table in self._exported or super().has(table)
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
-        if partitions is None and table in self._exported and not super().has(table):
-            return self._exported[table]
-        return super().read(table, partitions)
+        """The exported rows that have not been replaced, and the rows written since."""
+        if table not in self._exported:
+            return super().read(table, partitions)
+        rows = self._exported[table]
+        if partitions is not None:
+            rows = rows.where(in_partitions(table.partitioning.expression, partitions))
+        return rows.unionByName(super().read(table, partitions)) if super().has(table) else rows
 
     def search(self, table: Table, partitions: Partitions | None) -> DataFrame:
-        # An export has no partition folders to skip.
+        """An exported table is searched whole, as it has no partition folders to skip."""
         return self.read(table, None if table in self._exported else partitions)
 
-    def _scan(self, table: Table) -> DataFrame:
-        if table not in self._exported:
-            return super()._scan(table)
-        exported = self._labelled(table)
-        return exported.unionByName(super()._scan(table)) if super().has(table) else exported
-
-    def _labelled(self, table: Table) -> DataFrame:
-        label = table.partitioning
-        return self._exported[table].selectExpr("*", f"{label.expression} AS {label.column}")
-
     def _replaced(self, table: Table, partitions: Partitions | None) -> None:
         if table in self._exported:
-            remaining = self._labelled(table).where(f"NOT ({in_partitions(table, partitions)})")
-            self._exported[table] = remaining.drop(table.partitioning.column)
+            replaced = in_partitions(table.partitioning.expression, partitions)
+            self._exported[table] = self._exported[table].where(f"NOT ({replaced})")
         super()._replaced(table, partitions)

@@ -12,10 +12,10 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = resolve(spark, path)
-    return file_system.exists(location)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path, which may be a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -13,7 +13,7 @@ from airshed.sources.files import resolve
 class Delivery:
     """Files waiting to be staged.
 
-    ``files`` has ``load_id``, ``src``, ``src_ref`` and ``landed_at``, for empty files too.
+    ``files`` has ``load_id``, ``src``, ``src_ref`` and ``landed_at``, also where there is no line.
     ``lines`` has ``load_id``, ``payload`` and a ``position`` that sorts in file order.
     """
 
@@ -31,26 +31,40 @@ def from_folder(spark: SparkSession, folder: str, src: str) -> Delivery:
     """All text files under a folder, plain or compressed; large plain files are read in parallel.
 
     A file's load id derives from ``src`` and its path below ``folder``, so offering the same
-    folder again stages only the files that are new.
+    folder again stages only the files that are new. Spark does not see files of zero bytes.
     """
-    file_system, location = resolve(spark, folder)
-    prefix = file_system.makeQualified(location).toUri().getRawPath().rstrip("/")
-    escaped = f"substr(parse_url(_metadata.file_path, 'PATH'), {len(prefix) + 2})"
-    src_ref = f"url_decode(replace({escaped}, '+', '%2B'))"
-
-    def identified(rows: DataFrame, *columns: str) -> DataFrame:
-        named = rows.selectExpr(f"{src_ref} AS src_ref", *columns).withColumn("src", F.lit(src))
-        return named.selectExpr("*", f"{derived_uuid('src', 'src_ref')} AS load_id")
-
     listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    position = "struct(_metadata.file_block_start, monotonically_increasing_id())"
-    lines = identified(text, f"{position} AS position", "value AS line")
-    return Delivery(identified(listing, "modificationTime AS landed_at"), _payloads(lines))
+    position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
+    lines = _identified(text, folder, src, position, "value AS line")
+    return Delivery(_identified(listing, folder, src), _payloads(lines))
+
+
+def watch_folder(spark: SparkSession, folder: str, src: str) -> DataFrame:
+    """The text files that arrive under a folder, as a stream of rows for ``from_bodies``."""
+    text = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
+    return _identified(text, folder, src, "value AS body")
+
+
+def _identified(scan: DataFrame, folder: str, src: str, *columns: str) -> DataFrame:
+    """The given columns of a file scan, and the load that each row's file stands for."""
+    file_system, location = resolve(scan.sparkSession, folder)
+    prefix = file_system.makeQualified(location).toUri().getRawPath().rstrip("/")
+    escaped = f"substr(parse_url(_metadata.file_path, 'PATH'), {len(prefix) + 2})"
+    return (
+        scan.selectExpr(
+            f"url_decode(replace({escaped}, '+', '%2B')) AS src_ref",
+            "_metadata.file_modification_time AS landed_at",
+            *columns,
+        )
+        .withColumn("src", F.lit(src))
+        .selectExpr(f"{derived_uuid('src', 'src_ref')} AS load_id", "*")
+    )
 
 
 def _payloads(lines: DataFrame) -> DataFrame:
     """Strip the carriage return of a CRLF ending and leave out blank lines."""
     payload = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
-    stripped = lines.selectExpr("load_id", "position", f"{payload} AS payload")
-    return stripped.where(r"btrim(payload, ' \t') != ''")
+    return lines.where(r"line NOT RLIKE r'^[ \t]*+\r?\z'").selectExpr(
+        "load_id", "position", f"{payload} AS payload"
+    )

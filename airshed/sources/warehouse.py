@@ -4,6 +4,7 @@ Each write is one Spark job and shows up only when that job commits. Nothing is
 tables; instead every job orders its writes so that running it again finishes the work.
 """
 
+import logging
 import threading
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from airshed.operators.incremental import absent_from
 from airshed.session import configure
-from airshed.sources.files import child_names, exists, read_number, write_number
+from airshed.sources import files
 from airshed.sources.scratch import observed
 from airshed.tables import Table
 
+log = logging.getLogger(__name__)
+
 Partitions = Collection[int]
 
 
@@ -28,12 +31,20 @@ class Written:
     partitions: frozenset[int] = frozenset()
 
 
-def in_partitions(table: Table, partitions: Partitions | None) -> str:
-    """A predicate on the partition label; ``None`` stands for all partitions."""
+def in_partitions(label: str, partitions: Partitions | None) -> str:
+    """A predicate on a partition label; ``None`` stands for all partitions."""
     if partitions is None:
         return "true"
-    labels = ", ".join(str(int(label)) for label in sorted(partitions))
-    return f"{table.partitioning.column} IN ({labels})" if labels else "false"
+    return f"{label} IN ({_listed(partitions)})" if partitions else "false"
+
+
+def partitions_of(table: Table, rows: DataFrame) -> set[int]:
+    """The partitions of ``table`` that ``rows`` fall into."""
+    return {row[0] for row in rows.selectExpr(table.partitioning.expression).distinct().collect()}
+
+
+def _listed(partitions: Partitions) -> str:
+    return ",".join(f"{label:d}" for label in sorted(partitions))
 
 
 class Warehouse:
@@ -54,22 +65,28 @@ class Warehouse:
 
     def has(self, table: Table) -> bool:
         """Whether the table has ever been written."""
-        return exists(self.spark, self.path(table))
+        return files.exists(self.spark, self.path(table))
+
+    def partitions(self, table: Table) -> set[int]:
+        """The labels of the table's partition folders."""
+        prefix = f"{table.partitioning.column}="
+        names = files.child_names(self.spark, self.path(table))
+        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
-        """The table's rows as of now, all or those of some partitions."""
-        return self._scan(table).where(in_partitions(table, partitions)).selectExpr(*table.columns)
+        """The table's rows as of now. Given ``partitions``, no other folder is even listed."""
+        folder, label = self.path(table), table.partitioning.column
+        pattern = folder if partitions is None else f"{folder}/{label}={{{_listed(partitions)}}}"
+        if not files.exists(self.spark, pattern):
+            return table.empty(self.spark)
+        schema = table.schema if label in table.columns else f"{table.schema}, {label} int"
+        rows = self.spark.read.schema(schema).option("basePath", folder).parquet(pattern)
+        return rows.where(in_partitions(label, partitions)).selectExpr(*table.columns)
 
     def search(self, table: Table, partitions: Partitions | None) -> DataFrame:
         """Like ``read``, for lookups that use ``partitions`` only to save work."""
         return self.read(table, partitions)
 
-    def partitions(self, table: Table) -> set[int]:
-        """The labels of the table's partition folders."""
-        prefix = f"{table.partitioning.column}="
-        names = child_names(self.spark, self.path(table))
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
-
     def highest_key(self, table: Table) -> int:
         """The highest key that a serial table has ever held, and at least 0.
 
@@ -80,11 +97,11 @@ class Warehouse:
             return 0
         (key,) = table.key
         note = f"{self.root}/keys/{table.name}"
-        noted = read_number(self.spark, note) or 0
+        noted = files.read_number(self.spark, note) or 0
         (highest,) = self.read(table).where(f"{key} > {noted}").agg(F.max(key)).collect()[0]
         if highest is None:
             return noted
-        write_number(self.spark, note, highest)
+        files.write_number(self.spark, note, highest)
         return highest
 
     def append(self, table: Table, rows: DataFrame) -> Written:
@@ -98,50 +115,57 @@ class Warehouse:
     ) -> Written:
         """Make ``rows`` the content of the given partitions, or of the whole table.
 
-        ``rows`` must lie in those partitions and may be computed from them: the old files stay
-        until the new ones are complete.
+        ``rows`` may be computed from those partitions: the old files stay until the new ones are
+        complete. A row from any other partition fails the write, as it would wipe that one out.
         """
         if partitions is not None and not partitions:
             return Written()
         if table.serial:
             self.highest_key(table)  # noted now, in case the rows that hold it are about to go
-        balanced = table.conform(rows).hint("rebalance", table.partitioning.column)
+        label = table.partitioning.column
+        stray = f"raise_error('a row lies outside the partitions of {table.name} being replaced')"
+        checked = F.expr(f"if({in_partitions(label, partitions)}, {label}, {stray})")
+        balanced = table.conform(rows).withColumn(label, checked).hint("rebalance", label)
         written = self._write(table, balanced, "overwrite")
-        for label in self.partitions(table) - written.partitions:
-            if partitions is None or label in partitions:
-                self._write_empty(table, label)
+        for emptied in self.partitions(table) - written.partitions:
+            if partitions is None or emptied in partitions:
+                nothing = table.empty(self.spark).drop(label)
+                nothing.write.parquet(f"{self.path(table)}/{label}={emptied}", mode="overwrite")
         self._replaced(table, partitions)
         return written
 
-    def upsert(self, table: Table, rows: DataFrame, may_move: bool = False) -> None:
-        """Insert rows or replace the stored ones with their key, rewriting only their partitions.
+    def upsert(
+        self, table: Table, rows: DataFrame, partitions: Partitions | None = None
+    ) -> Written:
+        """Insert rows or replace the stored ones with their key.
 
-        ``rows`` is read several times, so it should be a stored or scratch table. Set
-        ``may_move`` if a row's stored version can lie in another partition than the new one.
+        Only the ``partitions`` that hold an old or a new version are rewritten. Unless they are
+        given, it takes a pass over the table's keys to find them. ``rows`` is read several times.
         """
         key = list(table.key)
         rows = rows.selectExpr(*table.columns)
         if not self.has(table):
-            self.replace(table, rows)
-            return
-        versions = table.conform(rows)
-        if may_move:
-            versions = versions.unionByName(self._scan(table).join(rows, key, "left_semi"))
-        touched = _labels(table, versions)
-        others = absent_from(self.read(table, touched), rows, key)
-        self.replace(table, others.unionByName(rows), touched)
-
-    def delete(self, table: Table, matches: DataFrame) -> set[int]:
+            return self.replace(table, rows)
+        if partitions is None:
+            outdated = self.read(table).join(rows, key, "left_semi")
+            partitions = partitions_of(table, rows.unionByName(outdated))
+        others = absent_from(self.read(table, partitions), rows, key)
+        return self.replace(table, others.unionByName(rows), partitions)
+
+    def delete(
+        self, table: Table, matches: DataFrame, partitions: Partitions | None = None
+    ) -> Written:
         """Delete the rows that equal a row of ``matches`` in its columns.
 
-        Only partitions that hold such rows are rewritten; their labels are returned.
+        Only the ``partitions`` that hold such rows are rewritten; they are found unless given.
         """
         if not self.has(table):
-            return set()
+            return Written()
         on = matches.columns
-        touched = _labels(table, self._scan(table).join(matches, on, "left_semi"))
-        self.replace(table, self.read(table, touched).join(matches, on, "left_anti"), touched)
-        return touched
+        if partitions is None:
+            partitions = partitions_of(table, self.read(table).join(matches, on, "left_semi"))
+        remaining = self.read(table, partitions).join(matches, on, "left_anti")
+        return self.replace(table, remaining, partitions)
 
     def publish(self, name: str, view: Callable[["Warehouse"], DataFrame]) -> DataFrame:
         """Register a view for SQL users that follows every write through this warehouse."""
@@ -156,13 +180,6 @@ class Warehouse:
             for name, view in self._views.items():
                 view(self).createOrReplaceTempView(name)
 
-    def _scan(self, table: Table) -> DataFrame:
-        if not exists(self.spark, self.path(table)):
-            return table.conform(table.empty(self.spark))
-        label = table.partitioning.column
-        schema = table.schema if label in table.columns else f"{table.schema}, {label} int"
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
     def _write(self, table: Table, rows: DataFrame, mode: str) -> Written:
         label = table.partitioning.column
         # Counted in the stage that writes, where a retried task is counted only once.
@@ -173,22 +190,8 @@ class Warehouse:
             .parquet(self.path(table), mode=mode, partitionBy=label)
         )
         figures = observation.get
+        log.info("%s: %s of %d rows", table.name, mode, figures["written"])
         return Written(figures["written"], frozenset(figures["labels"]))
 
-    def _write_empty(self, table: Table, label: int) -> None:
-        column = table.partitioning.column
-        nothing = table.empty(self.spark).drop(column)
-        nothing.write.parquet(f"{self.path(table)}/{column}={label}", mode="overwrite")
-
     def _replaced(self, table: Table, partitions: Partitions | None) -> None:
         self.refresh_views()
-
-
-def partitions_of(table: Table, rows: DataFrame) -> set[int]:
-    """The partitions of ``table`` that ``rows`` would fall into."""
-    partitioning = table.partitioning
-    return _labels(table, rows.selectExpr(f"{partitioning.expression} AS {partitioning.column}"))
-
-
-def _labels(table: Table, labelled: DataFrame) -> set[int]:
-    return {row[0] for row in labelled.select(table.partitioning.column).distinct().collect()}

@@ -72,11 +72,12 @@ def advance_alerts(warehouse: Warehouse, facts: DataFrame, batch_id: int, rule:
         .select("location_sk", "opened_at", "opening_fact_id", "peak", "readings")
     )
     with Scratch(warehouse.spark) as scratch:
-        alerts = scratch.keep(find_alerts(scratch.keep(readings.union(resumed)), rule))
+        found = find_alerts(scratch.keep(readings.union(resumed)), rule)
+        alerts, figures = scratch.measure(found, months=ALERTS.partitioning.labels)
         still_open = alerts.where("closed_at IS NULL").selectExpr("*", f"{batch_id} AS batch_id")
         concurrently(
             warehouse.spark,
-            lambda: warehouse.upsert(ALERTS, alerts),
+            lambda: warehouse.upsert(ALERTS, alerts, figures["months"]),
             lambda: warehouse.replace(OPEN_ALERTS, still_open, [batch_id % 2]),
         )
 

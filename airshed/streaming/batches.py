@@ -9,7 +9,9 @@ from airshed.sources.warehouse import Warehouse
 from airshed.tables import Table
 
 
-def watch(spark: SparkSession, folder: str, table: Table, max_files: int | None = None) -> DataFrame:
+def watch(
+    spark: SparkSession, folder: str, table: Table, max_files: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive under a folder, as a stream with the table's schema."""
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if max_files is not None:

@@ -18,7 +18,9 @@ from airshed.tables import BY_BATCH, RAW, Table
 
 _PUBLICATION = {"src_ref": "string", "published_at": "timestamp", "batch_id": "int"}
 
-PUBLISHED = Table("stg", "gate_loads", {"load_id": "string", **_PUBLICATION}, ("load_id",), BY_BATCH)
+PUBLISHED = Table(
+    "stg", "gate_loads", {"load_id": "string", **_PUBLICATION}, ("load_id",), BY_BATCH
+)
 HELD = Table("stg", "gate_held", {**RAW.columns, "batch_id": "int"}, RAW.key, BY_BATCH)
 RELEASED = Table("stg", "gate_released", {**RAW.columns, **_PUBLICATION}, RAW.key, BY_BATCH)
 

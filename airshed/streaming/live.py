@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from airshed.analytics.measures import usable
 from airshed.plans.serving import daily_totals, merge_totals, with_names
 from airshed.sources.scratch import Scratch
-from airshed.sources.warehouse import Warehouse, partitions_of
+from airshed.sources.warehouse import Warehouse, in_partitions, partitions_of
 from airshed.streaming.batches import for_each_batch
 from airshed.tables import DAILY_AGG, DIM_LOCATION, DIM_PARAMETER, Table
 
@@ -54,11 +54,11 @@ def add_to_rollup(warehouse: Warehouse, facts: DataFrame, batch_id: int) -> None
     with Scratch(warehouse.spark) as scratch:
         totals, figures = scratch.measure(
             daily_totals(facts, warehouse.read(DIM_LOCATION), warehouse.read(DIM_PARAMETER)),
-            months=f"collect_set({DAILY_AGG.partitioning.expression})",
+            months=DAILY_AGG.partitioning.labels,
         )
         stamped = warehouse.read(LIVE_DAILY_AGG, figures["months"]).where(f"batch_id = {batch_id}")
         months = set(figures["months"]) - partitions_of(LIVE_DAILY_AGG, stamped)
-        due = totals.where(F.expr(DAILY_AGG.partitioning.expression).isin(months))
+        due = totals.where(in_partitions(DAILY_AGG.partitioning.expression, months))
         stored = warehouse.read(LIVE_DAILY_AGG, months).drop("batch_id")
         merged = merge_totals(stored.unionByName(due)).selectExpr("*", f"{batch_id} AS batch_id")
         warehouse.replace(LIVE_DAILY_AGG, merged, months)

@@ -16,14 +16,14 @@ from airshed.streaming.batches import for_each_batch
 from airshed.tables import REGISTRY
 
 
-def stage_files(warehouse: Warehouse, landed: DataFrame) -> DataStreamWriter:
-    """Stage and register each arriving file exactly once."""
+def stage_files(warehouse: Warehouse, landed: DataFrame, feed: str = "all") -> DataStreamWriter:
+    """Stage and register each arriving file exactly once. Each ``feed`` has its own checkpoint."""
 
     def handle(files: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
             ingest(warehouse, from_bodies(scratch.keep(files)))
 
-    return for_each_batch(warehouse, "stage_files", landed, handle)
+    return for_each_batch(warehouse, f"stage_files/{feed}", landed, handle)
 
 
 def normalize_rows(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:

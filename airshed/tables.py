@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.functions.calendar import day_id, month_id, utc_day
 
+LAYERS = ("stg", "proc", "dm", "svc")
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -18,6 +20,11 @@ class Partitioning:
     column: str
     expression: str
 
+    @property
+    def labels(self) -> str:
+        """An aggregate: the partitions that some rows fall into."""
+        return f"collect_set({self.expression})"
+
 
 def by_month(day: str) -> Partitioning:
     """One partition per calendar month, labelled YYYYMM."""

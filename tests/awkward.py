@@ -16,6 +16,7 @@ from airshed import tables
 from tests.support import ABSENT, arrow_table, at, load, payload
 
 START = at("2024-12-27T00:00")
+BEFORE_EPOCH = at("1969-12-31T23:59:59.5")
 
 LOCATIONS = [
     (1, "Mast", 47.3, 8.5, "feed_a"),
@@ -169,7 +170,7 @@ def _clean(rng: random.Random) -> list[tuple]:
     for number in range(300):
         _, name, latitude, longitude, src = rng.choice(LOCATIONS)
         text = f"feed_a|m{number}|2024-12-30T10:00:00Z|North|pm25|{10 + number % 3}"
-        measured_at = at("1969-12-31T23:59:59.5") if number == 0 else _moment(rng, 7)
+        measured_at = BEFORE_EPOCH if number == 0 else _moment(rng, 7)
         rows.append(
             (
                 2 * number + 1,
@@ -204,7 +205,7 @@ def _facts(rng: random.Random, clean: list[tuple]) -> list[tuple]:
                     value = rng.choice(ODD_VALUES) if rng.random() < 0.04 else level
                     instant = START + timedelta(hours=hour, seconds=seconds)
                     readings.append((location, parameter, instant, value, f"k{rng.randrange(3)}"))
-    readings += [(1, 1, at("1969-12-31T23:59:59.5") + timedelta(hours=h), 3.0, "old") for h in (0, 1)]
+    readings += [(1, 1, BEFORE_EPOCH + timedelta(hours=h), 3.0, "old") for h in (0, 1)]
     members = {(row[4], row[1], row[2]): row[0] for row in reversed(LOCATIONS)}
     for _, src, _, key, instant, name, latitude, *_ in clean[::2]:
         readings.append((members.get((src, name, latitude), 7), 1, instant, 12.0, key))
@@ -222,7 +223,8 @@ def _runs(rng: random.Random) -> list[tuple]:
         minutes = rng.choice([None, -5, 0, 0.01, 60, 60, 200])
         finished = None if minutes is None else started + timedelta(minutes=minutes)
         name, status = rng.choice(["hourly"] * 4 + ["Hourly", ""]), rng.choice(["ok", "failed"])
-        rows.append((load(number), name, started, finished, status, 1, 2, rng.choice([None, "", "a"])))
+        message = rng.choice([None, "", "a"])
+        rows.append((load(number), name, started, finished, status, 1, 2, message))
     return rows
 
 

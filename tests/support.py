@@ -1,12 +1,10 @@
 """Builders for test rows, and comparisons of results."""
 
-import importlib
-import inspect
+import importlib.util
 import json
 import math
-import pkgutil
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -18,12 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import airshed.queries
 from airshed import Warehouse
+from airshed.queries import Query
 from airshed.tables import RAW, REGISTRY, Table
 
-Query = Callable[[SparkSession, str], DataFrame]
-
 ABSENT = object()
 
 # New keys, checksums and error wordings, which SQL cannot state. The jobs' own tests cover them.
@@ -174,25 +170,12 @@ def run_sql(export: Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def all_queries() -> dict[str, Query]:
-    """Every public function of the query modules, by name."""
-    names = [module.name for module in pkgutil.iter_modules(airshed.queries.__path__)]
-    modules = [importlib.import_module(f"airshed.queries.{name}") for name in names]
-    return {
-        name: function
-        for module in modules
-        if not module.__name__.endswith("_sql")
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def sql_for(query: Query) -> str | None:
     """The statement that stands beside a query, if its result can be stated exactly."""
     name = f"{query.__module__}_sql"
     if importlib.util.find_spec(name) is None:
         return None
-    return getattr(importlib.import_module(name), query.__name__.upper())
+    return getattr(importlib.import_module(name), query.__name__.upper(), None)
 
 
 def assert_matches_sql(spark: SparkSession, query: Query, export: Path) -> pa.Table:

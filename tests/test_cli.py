@@ -15,6 +15,9 @@ def test_land_load_query_and_withdraw(warehouse, tmp_path, capsys):
     (landing / "sound.jsonl").write_text(f"{payload(value='10')}\n{payload(value='31')}\n")
     (landing / "faulty.jsonl").write_text(payload(value="n/a"))
     assert airshed("stage", landing, "feed_a")[0] == 0
+    (landing / "later.jsonl").write_text("null")
+    assert airshed("watch", landing, "feed_a")[0] == 0
+    assert tuples(warehouse.read(REGISTRY), "rows_ingested") == [(1,), (1,), (2,)]
     loads = dict(tuples(warehouse.read(REGISTRY), "src_ref", "load_id"))
 
     code, output = airshed("run", "hourly")
@@ -25,6 +28,7 @@ def test_land_load_query_and_withdraw(warehouse, tmp_path, capsys):
     assert airshed("check") == (0, "")
     statement = "SELECT value_avg FROM daily_agg JOIN vw_fact_measurement USING (date_id)"
     assert "20.5" in airshed("sql", statement)[1]
+    assert "moderate" in airshed("query", "daily_air_quality_index")[1]
 
     airshed("set-status", loads["sound.jsonl"], "failed")
     assert airshed("retract")[0] == 0

@@ -58,7 +58,8 @@ def stage_deliveries(warehouse):
         for raw_id, (number, text) in enumerate(DELIVERIES, 1)
     ]
     store(warehouse, RAW, rows)
-    store(warehouse, REGISTRY, [(load(n), "feed", None, now, now, s, 0) for n, s in STATUSES.items()])
+    entries = [(load(n), "feed", None, now, now, status, 0) for n, status in STATUSES.items()]
+    store(warehouse, REGISTRY, entries)
 
 
 def affected(warehouse, load_id=None):
@@ -173,7 +174,11 @@ def test_a_fingerprint_stored_twice_still_gets_one_fact(warehouse):
 
 @pytest.mark.parametrize(
     ("fault", "state"),
-    [({"id": "a1", "unit": ABSENT}, "23502"), ({"date_utc": ""}, "22007"), ({"lat": "1,5"}, "22P02")],
+    [
+        ({"id": "a1", "unit": ABSENT}, "23502"),
+        ({"date_utc": ""}, "22007"),
+        ({"lat": "1,5"}, "22P02"),
+    ],
 )
 def test_a_faulty_reading_fails_the_run_and_leaves_only_a_trace(loaded, fault, state):
     stage(loaded, 6, [payload(id="sound"), payload(**fault)])
@@ -244,7 +249,8 @@ def test_running_each_load_at_once_equals_running_them_in_turn(warehouse, tmp_pa
         (1, payload(id="y", parameter="o3", unit="ppm")),
     ]
     now = at("2025-02-02T00:00")
-    store(warehouse, RAW, [(i, load(n), "feed", text, now) for i, (n, text) in enumerate(deliveries)])
+    rows = [(i, load(n), "feed", text, now) for i, (n, text) in enumerate(deliveries)]
+    store(warehouse, RAW, rows)
     in_turn = copy_of(warehouse, tmp_path / "in turn")
     run_etl(in_turn, "replay", load(1))
     with pytest.raises(DataError):
@@ -268,5 +274,6 @@ def test_running_each_load_at_once_equals_running_them_in_turn(warehouse, tmp_pa
 
 def test_the_calendar_takes_any_range_once(warehouse):
     first, last = date(2024, 2, 27), date(2024, 3, 1)
-    ranges = [(last, first), (None, last), (first, None), (first, first), (first, last), (first, last)]
+    invalid = [(last, first), (None, last), (first, None)]
+    ranges = [*invalid, (first, first), (first, last), (first, last)]
     assert [fill_calendar(warehouse, *bounds) for bounds in ranges] == [0, 0, 0, 1, 3, 0]

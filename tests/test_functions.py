@@ -69,7 +69,8 @@ def strictly_parsed(text):
 def damaged_documents():
     # Made-up documents, deliberately corrupted by random edits.
     rng = random.Random(1)
-    sound = ['{"a": "x\\"y\\\\", "b": [1, {"a": "n"}]}', '{"a": 1, "a": " 2"}', "[null]", '"a"', "-1"]
+    sound = ['{"a": "x\\"y\\\\", "b": [1, {"a": "n"}]}', '{"a": 1, "a": " 2"}']
+    sound += ["[null]", '"a"', "-1"]
     pieces = [*"{}[],:\"'\\ \t0.e-", "", "NaN", "true", "//", '],{"_seal":0}]']
     documents = {*sound, "", "{}{}", "{},{}", "{}]", '{}],"items":[{},{}'}
     while len(documents) < 20_000:
@@ -110,7 +111,8 @@ def test_fields_are_read_as_text(spark):
         '{"A": "other case", "b": {"a": "nested"}}': None,
         '[{"a": "in an array"}]': None,
     }
-    assert dict(evaluate(spark, lambda text: f"{object_fields(text, ['a'])}.a", expected)) == expected
+    found = evaluate(spark, lambda text: f"{object_fields(text, ['a'])}.a", expected)
+    assert dict(found) == expected
 
 
 def test_days_hours_and_seconds_count_towards_minus_infinity(spark):

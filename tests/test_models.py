@@ -44,7 +44,8 @@ def test_the_fit_is_not_carried_away_by_spikes(spark):
     rng = random.Random(2)
     xs = [rng.uniform(-1, 1) for _ in range(2000)]
     rows = [(1.0, x, 0.1 + 0.4 * x + (50 if i % 50 == 0 else 0)) for i, x in enumerate(xs)]
-    weights = fit_huber(frame(spark, "bias double, x double, y double", rows), ["bias", "x"], "y", 0.3)
+    examples = frame(spark, "bias double, x double, y double", rows)
+    weights = fit_huber(examples, ["bias", "x"], "y", delta=0.3)
     assert weights == pytest.approx({"bias": 0.1, "x": 0.4}, abs=0.01)
 
 
@@ -68,7 +69,8 @@ def test_the_forecast_beats_repeating_yesterday_without_seeing_today(warehouse,
     previous, actual, forecast = np.array([row[2:] for row in found]).T
     errors = (abs(forecast - actual).mean(), abs(previous - actual).mean())
     assert len(found) >= 200 and errors[0] < errors[1]
-    assert_same_rows(tuples(warehouse.read(MODEL_SCORES), "model_error", "baseline_error"), [errors])
+    reported = tuples(warehouse.read(MODEL_SCORES), "model_error", "baseline_error")
+    assert_same_rows(reported, [errors])
 
     cut = max(row[1] for row in found) - timedelta(5)
     again = tuples(forecast_next_day(warehouse, "probe", tampered(readings, f"date_id >= '{cut}'")))
@@ -117,13 +119,14 @@ def test_stations_cluster_by_shape_whatever_their_level(spark, peaks):
     ]
     unfit = [(1, hour, 0.0) for hour in range(24)] + [(2, hour, 1.0) for hour in range(23)]
     found = tuples(cluster_stations(facts_of(spark, readings + unfit)))
-    assert [row[:2] for row in found] == [(station, peak) for station, (peak, _) in stations.items()]
+    assert [row[:2] for row in found] == [(key, peak) for key, (peak, _) in stations.items()]
     assert sets_by((row[0], row[2]) for row in found) == sets_by(row[:2] for row in found)
     assert {row[2] for row in found} == set(range(len(peaks)))
 
 
 def test_clusters_are_stable_and_each_profile_is_nearest_to_its_own(spark, sample_data):
-    readings = with_codes(*read_export(spark, str(sample_data / "sf0.1"), FACT, DIM_PARAMETER), "pm25")
+    facts, parameters = read_export(spark, str(sample_data / "sf0.1"), FACT, DIM_PARAMETER)
+    readings = with_codes(facts, parameters, "pm25")
     found = tuples(cluster_stations(readings, seeding_rows=20))
     assert found == tuples(cluster_stations(readings.repartition(5), seeding_rows=20))
     labels = np.array([row[2] for row in found])

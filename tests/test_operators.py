@@ -81,7 +81,8 @@ def test_quantiles_are_exact(as_if_large, rows, skewed):
 
 
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, as_if_large):
-    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 3 > 0, 0, id % 5000) AS k", "id")
+    ids = spark.range(0, 200_000, numPartitions=8)
+    rows = ids.selectExpr("if(id % 3 > 0, 0, id % 5000) AS k", "id")
     thresholds = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
@@ -121,7 +122,8 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark, task_rows):
 
 def test_frequent_values_keep_their_error_bound(spark):
     rng = random.Random(9)
-    texts = [rng.choice([None, "", "a\0", f"n{int(rng.paretovariate(0.3))}"]) for _ in range(40_000)]
+    long_tail = [f"n{int(rng.paretovariate(0.3))}" for _ in range(40_000)]
+    texts = [rng.choice([None, "", "a\0", name]) for name in long_tail]
     counts = Counter(text for text in texts if text is not None)
     total = counts.total()
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from tests.support import all_queries, executed_plan
+from airshed import queries
+from tests.support import executed_plan
 
-QUERIES = all_queries()
+QUERIES = queries.by_name()
 READ_ONLY_MODULES = ("quality", "reports", "series", "spatial")
-READ_ONLY = [name for name, query in QUERIES.items() if query.__module__.endswith(READ_ONLY_MODULES)]
+READ_ONLY = [name for name in QUERIES if QUERIES[name].__module__.endswith(READ_ONLY_MODULES)]
 
 
 @pytest.fixture
@@ -29,7 +30,7 @@ def test_a_payload_is_parsed_once(plan_of, name):
 
 
 def test_a_load_id_is_pushed_into_the_scan(plan_of):
-    assert re.search(r"PushedFilters: \[IsNotNull\(load_id\), EqualTo", plan_of("load_scope_filter"))
+    assert "PushedFilters: [IsNotNull(load_id), EqualTo" in plan_of("load_scope_filter")
 
 
 def test_the_rollup_reads_no_text_column_of_the_facts(plan_of):

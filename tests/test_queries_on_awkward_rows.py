@@ -5,9 +5,10 @@ The session is as unhelpful as it can be: a half-hour time zone and no ANSI mode
 
 import pytest
 
-from tests.support import all_queries, assert_matches_sql, session_settings, sql_for
+from airshed import queries
+from tests.support import assert_matches_sql, session_settings, sql_for
 
-STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
+STATED = {name: query for name, query in queries.by_name().items() if sql_for(query)}
 UNHELPFUL = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
 
 

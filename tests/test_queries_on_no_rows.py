@@ -2,10 +2,11 @@
 
 import pytest
 
+from airshed import queries
 from tests.awkward import write_export
-from tests.support import all_queries, assert_matches_sql, sql_for
+from tests.support import assert_matches_sql, sql_for
 
-QUERIES = all_queries()
+QUERIES = queries.by_name()
 
 
 @pytest.fixture(scope="module")

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import all_queries, assert_matches_sql, sql_for
+from airshed import queries
+from tests.support import assert_matches_sql, sql_for
 
-STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
+STATED = {name: query for name, query in queries.by_name().items() if sql_for(query)}
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -54,6 +54,10 @@ def members(warehouse):
     store(warehouse, DIM_PARAMETER, [(1, "pm25")])
 
 
+def landed(number, body):
+    return load(number), "feed_a", None, NOON, body
+
+
 def raw(raw_id, number, text="{}"):
     return raw_id, load(number), "feed_a", text, NOON
 
@@ -69,9 +73,9 @@ def fact(fact_id, hours, value, location=1):
 
 def test_files_are_staged_exactly_once(warehouse, feed):
     files = feed(loading.stage_files, LANDED_FILES)
-    files.send(LANDED_FILES, [(load(1), "a", None, NOON, "1\n2"), (load(2), "a", None, NOON, "{\n[")])
-    files.run()
-    files.send(LANDED_FILES, [(load(3), "a", None, NOON, "3\n3")]).run_with_crash(RAW)
+    # The second file is made up to be malformed.
+    files.send(LANDED_FILES, [landed(1, "1\n2"), landed(2, "{\n[")]).run()
+    files.send(LANDED_FILES, [landed(3, "3\n3")]).run_with_crash(RAW)
     assert tuples(warehouse.read(RAW), "payload") == [("1",), ("2",), ("3",), ("3",)]
     registered = tuples(warehouse.read(REGISTRY), "status", "rows_ingested", "bad_lines")
     assert registered == [("failed", 0, 2), ("ok", 2, 0), ("ok", 2, 0)]
@@ -79,7 +83,8 @@ def test_files_are_staged_exactly_once(warehouse, feed):
 
 def test_the_gate_releases_rows_before_or_after_their_entry(warehouse, feed):
     both = feed(gate.gate_loads, RAW, REGISTRY)
-    both.send(RAW, [raw(1, 1), raw(2, 2), raw(3, 3)]).send(REGISTRY, [entry(4), entry(3, "OK")]).run()
+    both.send(RAW, [raw(1, 1), raw(2, 2), raw(3, 3)])
+    both.send(REGISTRY, [entry(4), entry(3, "OK")]).run()
     assert warehouse.read(gate.RELEASED).isEmpty()
     both.send(RAW, [raw(4, 4), raw(5, 1)]).send(REGISTRY, [entry(1)]).run_with_crash(gate.RELEASED)
     both.send(RAW, [raw(6, 1)]).send(REGISTRY, [entry(1), entry(1)]).run_with_crash(gate.HELD)
@@ -114,7 +119,8 @@ def test_the_live_rollup_counts_no_fact_twice(warehouse, members, feed):
     facts = feed(live.maintain_daily_rollup, FACT)
     facts.send(FACT, [fact(1, 0, 1.0), fact(2, 24, None)]).run()
     facts.send(FACT, [fact(3, 1, 5.0), fact(4, -24 * 40, 7.0)]).run_with_crash(live.LIVE_DAILY_AGG)
-    assert tuples(warehouse.read(live.LIVE_DAILY_AGG), "string(date_id)", "value_avg", "samples") == [
+    rollup = warehouse.read(live.LIVE_DAILY_AGG)
+    assert tuples(rollup, "string(date_id)", "value_avg", "samples") == [
         ("2024-11-21", 7.0, 1),
         ("2024-12-31", 3.0, 2),
         ("2025-01-01", None, 1),
@@ -132,7 +138,7 @@ def test_a_late_reading_never_replaces_a_newer_one_but_a_correction_does(warehou
 
 def test_an_alert_stays_open_across_batches_silence_and_restarts(warehouse, members, feed):
     def stored():
-        return tuples(warehouse.read(alerts.ALERTS), "opening_fact_id", "closed_at", "readings", "peak")
+        return tuples(warehouse.read(alerts.ALERTS).drop("location_sk", "opened_at"))
 
     facts = feed(alerts.raise_alerts, FACT)
     facts.send(FACT, [fact(1, 0, 35.0), fact(2, 1, 36.0), fact(3, 2, 25.0)]).run()

@@ -39,7 +39,8 @@ def test_distinct_estimates_lie_within_five_percent(spark, any_export):
 
 def test_heavy_locations_are_all_found(spark, any_export):
     statement = f"""
-        WITH {parsed()} SELECT location, count(*) FROM parsed WHERE location IS NOT NULL GROUP BY 1"""
+        WITH {parsed()}
+        SELECT location, count(*) FROM parsed WHERE location IS NOT NULL GROUP BY 1"""
     counts = dict(tuples(run_sql(any_export, statement)))
     total = sum(counts.values())
     found = tuples(estimates.approx_heavy_locations(spark, str(any_export)))

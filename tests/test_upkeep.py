@@ -15,13 +15,13 @@ NOVEMBER = "month_id=202411"
 
 
 def fact(fact_id, day, location, value, load_number=1, key=None):
-    instant = at(f"{day}T12:00")
-    return fact_id, instant.date(), location, 1, instant, value, load(load_number), key or str(fact_id)
+    instant, key = at(f"{day}T12:00"), key or str(fact_id)
+    return fact_id, instant.date(), location, 1, instant, value, load(load_number), key
 
 
 @pytest.fixture
 def star(warehouse):
-    locations = [(1, "North", 1.0, 2.0, "a"), (2, "Van", None, None, "a"), (3, "Van", None, None, "a")]
+    locations = [(1, "North", 1.0, 2.0, "a"), *((key, "Van", None, None, "a") for key in (2, 3))]
     facts = [
         fact(1, "2024-11-30", 1, 1.0),
         fact(2, "2024-12-31", 3, 2.0, key="doubled"),
@@ -80,7 +80,8 @@ def test_a_repair_loses_no_reading_even_if_it_is_killed_halfway(star):
 
 def test_corrections_replace_readings_and_merging_again_changes_nothing(spark, star):
     def reading(clean_id, day, name, value):
-        return clean_id, "a", None, "k", at(f"{day}T12:00"), name, None, None, "pm25", "", value, "L"
+        instant = at(f"{day}T12:00")
+        return clean_id, "a", None, "k", instant, name, None, None, "pm25", "", value, "L"
 
     table = corrections.CURRENT_VALUES
     corrections.rebuild_current_values(star)

@@ -55,12 +55,12 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_rows(spark, notes):
 
 
 def test_an_upsert_can_move_the_last_row_out_of_a_partition(spark, notes):
-    notes.upsert(NOTES, frame(spark, NOTES, [(1, JANUARY, "moved")]), may_move=True)
+    notes.upsert(NOTES, frame(spark, NOTES, [(1, JANUARY, "moved")]))
     assert tuples(notes.read(NOTES), "id", "day") == [(1, JANUARY), (2, JANUARY), (3, JANUARY)]
 
 
 def test_the_keys_of_deleted_rows_are_not_used_again(spark, notes):
-    assert notes.delete(NOTES, frame(spark, "id bigint", [(2,), (3,), (9,)])) == {202501}
+    notes.delete(NOTES, frame(spark, "id bigint", [(2,), (3,), (9,)]))
     assert tuples(notes.read(NOTES), "id") == [(1,)]
     assert notes.highest_key(NOTES) == 3
 
@@ -73,6 +73,12 @@ def test_a_failed_replacement_keeps_the_old_rows(notes):
     assert tuples(notes.read(NOTES)) == before
 
 
+def test_a_stray_row_cannot_wipe_out_another_partition(spark, notes):
+    with pytest.raises(Exception, match="outside the partitions"):
+        notes.replace(NOTES, frame(spark, NOTES, [(9, JANUARY, "stray")]), [202412])
+    assert notes.read(NOTES).count() == 3
+
+
 def test_compaction_merges_files_and_keeps_rows(notes):
     store(notes, NOTES, [(4, JANUARY, "d")])
     before = tuples(notes.read(NOTES))
