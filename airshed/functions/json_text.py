@@ -1,12 +1,15 @@
 """Strict JSON reading.
 
 ``from_json`` stops at the end of the first value, so it accepts a document followed by anything
-at all. Here the text is parsed as an array element followed by a seal, a hash of the text. The
-seal arrives intact and in its place only if the text is exactly one JSON value.
+at all. Here the text is parsed as an array element followed by a seal that the text cannot
+guess. The seal arrives as the second element only if the text is exactly one JSON value.
 """
 
+import secrets
 from collections.abc import Sequence
 
+_SECRET = f"seal_{secrets.token_hex(8)}"
+_SEAL = f'{{"{_SECRET}":""}}'
 _STRICT = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -17,12 +20,8 @@ _STRICT = """map(
 _STRING_TAG = " "
 
 
-def _seal(text: str) -> str:
-    return f"string(xxhash64({text}))"
-
-
-def _seal_object(seal: str) -> str:
-    return f"""concat('{{"_seal":', {seal}, '}}')"""
+def _sealed(text: str, before: str = "", after: str = "") -> str:
+    return f"concat('{before}[', {text}, ',{_SEAL}]{after}')"
 
 
 def _once(value: str, name: str, body: str) -> str:
@@ -30,24 +29,20 @@ def _once(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _sole_object(text: str, seal: str, object_type: str) -> str:
+def _sole_object(text: str, object_type: str) -> str:
     # Inside an object Spark may read past a syntax error. It owns up to that only in the
-    # corrupt-record field of a top-level struct, hence the outer object and a seal on both sides.
-    guard = _seal_object(seal)
-    document = f"""concat('{{"items":[', {guard}, ',', {text}, ',', {guard}, ']}}')"""
-    schema = f"struct<items: array<{object_type}>, corrupt: string>"
-    intact = f"""parsed.corrupt IS NULL AND size(parsed.items) = 3
-        AND get(parsed.items, 0)['_seal'] = {seal}
-        AND get(parsed.items, 2)['_seal'] = get(parsed.items, 0)['_seal']"""
+    # corrupt-record field of a top-level struct, hence the outer object.
+    document = _sealed(text, before=f'{{"{_SECRET}":', after="}")
+    schema = f"struct<{_SECRET}: array<{object_type}>, corrupt: string>"
+    items = f"parsed.{_SECRET}"
+    intact = f"parsed.corrupt IS NULL AND get({items}, 1)['{_SECRET}'] IS NOT NULL"
     parsed = f"from_json({document}, '{schema}', {_STRICT})"
-    return _once(parsed, "parsed", f"if({intact}, get(parsed.items, 1), NULL)")
+    return _once(parsed, "parsed", f"if({intact}, get({items}, 0), NULL)")
 
 
 def is_json(text: str) -> str:
     """Whether the text is exactly one JSON value of any kind; never null."""
-    guard = _seal_object(_seal(text))
-    parsed = f"from_json(concat('[', {text}, ',', {guard}, ']'), 'array<string>', {_STRICT})"
-    return f"(slice({parsed}, 2, 2) <=> array({guard}))"
+    return f"(get(from_json({_sealed(text)}, 'array<string>', {_STRICT}), 1) <=> '{_SEAL}')"
 
 
 def object_fields(text: str, keys: Sequence[str]) -> str:
@@ -55,8 +50,8 @@ def object_fields(text: str, keys: Sequence[str]) -> str:
 
     Of repeated keys the last wins. Missing keys and JSON nulls give null fields.
     """
-    fields = ", ".join(f"{key}: string" for key in (*keys, "_seal"))
-    return _sole_object(text, _seal(text), f"struct<{fields}>")
+    fields = ", ".join(f"{key}: string" for key in (*keys, _SECRET))
+    return _sole_object(text, f"struct<{fields}>")
 
 
 def _escaped_by_number(text: str, character: str) -> str:
@@ -73,7 +68,7 @@ def tagged_members(text: str) -> str:
     # Escaped backslashes go first; after that, the quotes that remain all delimit strings.
     no_inner_quotes = _escaped_by_number(_escaped_by_number(text, "\\"), '"')
     tagged = f"""replace({no_inner_quotes}, '"', '"{_STRING_TAG}')"""
-    return f"map_entries({_sole_object(tagged, _seal(text), 'map<string, string>')})"
+    return f"map_entries({_sole_object(tagged, 'map<string, string>')})"
 
 
 def untagged(string: str) -> str:

@@ -5,28 +5,22 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from airshed import Warehouse, settings
+from airshed import Warehouse
 from airshed.session import configure
 from tests.awkward import write_export
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
 
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
-# What a cluster would decide for itself: nothing is small, and little fits one task.
-LARGE_DATA_SETTINGS = {
-    settings.SMALL_INPUT_BYTES: "0",
-    settings.TASK_ROWS: "4",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        # Tests run many tiny jobs, so quick compilation and small buffers pay off.
+        # Tests run many tiny jobs, so quick compilation, small buffers and few files pay off.
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
@@ -64,5 +58,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    with session_settings(spark, LARGE_DATA_SETTINGS):
+    with session_settings(spark, AS_IF_LARGE):
         yield
