@@ -36,7 +36,7 @@ def grid_means(readings: DataFrame, locations: DataFrame, cells_per_degree: int
 
 def nearest_stations(locations: DataFrame, count: int = 3, metres: int = 50_000) -> DataFrame:
     """Each member's nearest other members, for comparisons and fallbacks."""
-    found = nearest(positions(locations), "location_sk", count, metres)
+    found = nearest(reusable(positions(locations)), "location_sk", count, metres)
     return found.withColumnRenamed("neighbour", "neighbour_sk")
 
 
@@ -107,7 +107,7 @@ def calibrations(
 
 def sites(locations: DataFrame, metres: int = 200) -> DataFrame:
     """Resolve members into physical sites, across feeds, renamings and small moves."""
-    linked = link_points(positions(locations), metres, Scratch(locations.sparkSession))
+    linked = link_points(reusable(positions(locations)), metres, Scratch(locations.sparkSession))
     members = locations.join(linked, "location_sk", "left").selectExpr(
         "location_sk", "src", "coalesce(component, string(location_sk)) AS site"
     )

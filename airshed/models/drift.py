@@ -17,6 +17,9 @@ from airshed.operators.slicing import Slicing, running_sum
 from airshed.plans.serving import with_names
 from airshed.sources.scratch import Scratch
 
+# Levels are compared by ratio, and negative ones are invalid, which suits only concentrations.
+WEATHER_CODES = ("temperature", "humidity")
+
 # Scatter below this, on the logarithmic scale, is within the resolution of the instruments.
 _MIN_SCATTER = 0.05
 _USUAL_SCATTER = f"greatest(scatter, {_MIN_SCATTER}D)"
@@ -50,6 +53,8 @@ def score_sensors(
     first, because it causes the others. ``bias`` is the recent level relative to the expected
     one, 0.5 meaning half as high again.
     """
+    pollutants = parameters.where(~F.col("parameter_code").isin(*WEATHER_CODES))
+    facts = facts.join(pollutants, "parameter_sk", "left_semi")
     days = _with_surroundings(_sensor_days(facts, recent_days, min_days), locations)
     symptoms = ", ".join(
         f"struct({settled(f'greatest({size}, 0)')} AS score, '{name}' AS symptom)"

@@ -1,6 +1,7 @@
 """Joins between points that lie close together, as equi-joins on grid cells.
 
-All inputs have a ``point`` column as made by ``functions.sphere.point``.
+All inputs have a ``point`` column as made by ``functions.sphere.point``, and are read several
+times.
 """
 
 import math

@@ -19,6 +19,7 @@ from airshed import settings
 from airshed.operators.joins import join_null_safe
 from airshed.operators.sizing import is_small
 
+# A group is hot if it has more than one task's share of the rows.
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 20
 
@@ -155,7 +156,7 @@ class Slicing:
             positions.sample(samples / total, seed=0)
             .groupBy("position._hash")
             .agg(F.expr("sort_array(collect_list(position)) AS sampled"))
-            .where(f"size(sampled) >= {2 * step}")
+            .where(f"size(sampled) > {_SLICES_PER_TASK * step}")
             .selectExpr("_hash", f"to_json(filter(sampled, (cut, i) -> i > 0 AND i % {step} = 0))")
             .collect()
         )

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 
 from airshed.plans.ingest import ingest
-from airshed.plans.ledger import OK
 from airshed.plans.per_load import run_each_load
-from airshed.plans.registry import loads_with_status, of_ok_loads
 from airshed.sources.landing import Delivery
 from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
-from airshed.tables import REGISTRY
 
 
 def run_cycle(warehouse: Warehouse, name: str, delivery: Delivery) -> DataFrame:
@@ -18,11 +15,6 @@ def run_cycle(warehouse: Warehouse, name: str, delivery: Delivery) -> DataFrame:
     If the cycle stops after staging, ``run_each_load`` loads what it left.
     """
     with Scratch(warehouse.spark) as scratch:
-        published = loads_with_status(warehouse.read(REGISTRY), OK)
-        arrivals = scratch.keep(
-            delivery.files.join(published, "load_id", "left_anti").selectExpr(
-                "load_id", "struct(landed_at, load_id) AS turn"
-            )
-        )
-        ingest(warehouse, delivery)
-        return run_each_load(warehouse, name, of_ok_loads(arrivals, warehouse.read(REGISTRY)))
+        accepted = ingest(warehouse, delivery, scratch).files.where("bad_lines = 0")
+        queue = accepted.selectExpr("load_id", "struct(landed_at, load_id) AS turn")
+        return run_each_load(warehouse, name, queue)

@@ -1,6 +1,6 @@
 """Stage landed files as raw rows and track each one in the registry."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +37,19 @@ SET_ASIDE_ANSWERS = Table(
 
 @dataclass(frozen=True)
 class Ingested:
-    """Files accepted and refused, and the raw rows added, whose ids all exceed ``keys_after``."""
+    """Files accepted and refused, and the raw rows added, whose ids all exceed ``keys_after``.
 
+    ``files`` lists those files as ``inspect`` found them, and lives in the ingest's scratch space.
+    """
+
+    files: DataFrame = field(repr=False)
     accepted: int
     refused: int
     rows: int
     keys_after: int
 
 
-def ingest(warehouse: Warehouse, delivery: Delivery) -> Ingested:
+def ingest(warehouse: Warehouse, delivery: Delivery, scratch: Scratch | None = None) -> Ingested:
     """Stage every file of the delivery whose load is not yet ``ok``.
 
     A file with a malformed line is refused whole and registered as ``failed``. The others go
@@ -54,8 +58,9 @@ def ingest(warehouse: Warehouse, delivery: Delivery) -> Ingested:
     can be repeated from any point without losing or doubling a line.
     """
     spark = warehouse.spark
-    with logged_errors(warehouse, INGEST), Scratch(spark) as scratch:
-        (loads, files), highest = concurrently(
+    scratch = scratch or Scratch(spark)
+    with logged_errors(warehouse, INGEST):
+        (loads, figures), highest = concurrently(
             spark,
             lambda: scratch.measure(
                 inspect(delivery, warehouse.read(REGISTRY)),
@@ -65,16 +70,16 @@ def ingest(warehouse: Warehouse, delivery: Delivery) -> Ingested:
             ),
             lambda: warehouse.highest_key(RAW),
         )
-        if not files["accepted"] and not files["refused"]:
-            return Ingested(0, 0, 0, highest)
+        if not figures["accepted"] and not figures["refused"]:
+            return Ingested(loads, 0, 0, 0, highest)
         concurrently(
             spark,
             lambda: warehouse.upsert(REGISTRY, _opened(loads)),
             lambda: warehouse.delete(RAW, loads.select("load_id")),
         )
         staged = warehouse.append(RAW, _raw_rows(delivery.lines, loads, highest))
-        warehouse.upsert(REGISTRY, _closed(loads), files["months"])
-    return Ingested(files["accepted"], files["refused"], staged.rows, highest)
+        warehouse.upsert(REGISTRY, _closed(loads), figures["months"])
+    return Ingested(loads, figures["accepted"], figures["refused"], staged.rows, highest)
 
 
 def ingest_pages(warehouse: Warehouse, saved: Delivery) -> Ingested:

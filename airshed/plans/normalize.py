@@ -11,9 +11,9 @@ from airshed.functions.identifiers import FINGERPRINT_SEPARATOR, joined
 from airshed.operators.incremental import absent_from, first_wins, narrowed, with_keys
 from airshed.plans.ledger import NORMALIZE, OK, DataError, Step, logged_errors
 from airshed.plans.readings import FINGERPRINTED, parse_readings
-from airshed.plans.registry import loads_with_status, of_load, of_ok_loads
+from airshed.plans.registry import loads_with_status, of_ok_loads, read_load, read_loads
 from airshed.session import concurrently
-from airshed.sources.scratch import Scratch
+from airshed.sources.scratch import Scratch, reusable
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import CLEAN, RAW, REGISTRY
 
@@ -43,14 +43,12 @@ _TIME_IS_AMBIGUOUS = rf"""
 class Batch:
     """Raw rows, parsed once and kept in scratch space, and the clean layer as they found it.
 
-    ``months`` are the clean partitions that can hold the batch's fingerprints, or ``None`` if any
-    can. ``history`` has the ``dedup_key`` of at least the stored readings that the batch repeats.
+    ``history`` has the ``dedup_key`` of at least the stored readings that the batch repeats.
     """
 
     rows: DataFrame
     size: int
     first_fault: Row | None
-    months: set[int] | None
     history: DataFrame
     highest_clean_id: int
 
@@ -75,7 +73,8 @@ def parse_batch(warehouse: Warehouse, raw: DataFrame, scratch: Scratch) -> Batch
         "if(faults IS NULL, NULL, payload) AS payload",
         f"{_TIME_IS_AMBIGUOUS} AS time_is_ambiguous",
     )
-    # A day to either side covers imported rows whose zoneless times were not read as UTC.
+    # A stored copy of a reading lies in the reading's own month. A day to either side covers
+    # imported rows whose zoneless times were not read as UTC.
     day = utc_day("measured_at_utc")
     (rows, figures), highest = concurrently(
         warehouse.spark,
@@ -92,7 +91,7 @@ def parse_batch(warehouse: Warehouse, raw: DataFrame, scratch: Scratch) -> Batch
     months = None if figures["ambiguous"] else {*figures["months_before"], *figures["months_after"]}
     stored = warehouse.search(CLEAN, months).select("dedup_key")
     history = narrowed(stored, rows.select("dedup_key"), figures["size"])
-    return Batch(rows, figures["size"], figures["first_fault"], months, history, highest)
+    return Batch(rows, figures["size"], figures["first_fault"], history, highest)
 
 
 def unseen_readings(
@@ -118,13 +117,6 @@ def added_readings(warehouse: Warehouse, step: Step) -> DataFrame:
     return warehouse.read(CLEAN, step.partitions).where(f"clean_id > {step.keys_after}")
 
 
-def stored_readings(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    """The clean rows that the batch's sound readings have by now, whoever added them."""
-    wanted = batch.sound.select("dedup_key")
-    stored = narrowed(warehouse.search(CLEAN, batch.months), wanted, batch.size)
-    return stored.join(wanted.distinct(), "dedup_key", "left_semi")
-
-
 def normalize(warehouse: Warehouse, load_id: str | None = None, run_id: str | None = None) -> Step:
     """Normalize all ``ok`` loads, or one named load whatever its status; all or nothing.
 
@@ -132,7 +124,7 @@ def normalize(warehouse: Warehouse, load_id: str | None = None, run_id: str | No
     so a reading keeps the load that first brought it.
     """
     with logged_errors(warehouse, NORMALIZE, run_id, load_id), Scratch(warehouse.spark) as scratch:
-        raw = of_load(warehouse.read(RAW), load_id)
+        raw = read_load(warehouse, RAW, load_id)
         if load_id is None:
             raw = of_ok_loads(raw, warehouse.read(REGISTRY))
         batch = parse_batch(warehouse, raw, scratch)
@@ -160,9 +152,8 @@ def normalize_pending(warehouse: Warehouse) -> DataFrame:
     with logged_errors(warehouse, NORMALIZE), Scratch(spark) as scratch:
         normalized = warehouse.read(CLEAN).select("load_id").distinct()
         published = loads_with_status(warehouse.read(REGISTRY), OK)
-        pending = published.join(normalized, "load_id", "left_anti")
-        raw = warehouse.read(RAW).join(pending, "load_id", "left_semi")
-        batch = parse_batch(warehouse, raw, scratch)
+        pending = reusable(published.join(normalized, "load_id", "left_anti"))
+        batch = parse_batch(warehouse, read_loads(warehouse, RAW, pending), scratch)
         batch.require_sound()
         added = added_readings(warehouse, add_readings(warehouse, batch, batch.sound))
         return Scratch(spark).keep(_funnel(batch.rows, added))

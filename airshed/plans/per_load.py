@@ -14,6 +14,7 @@ from airshed.functions.identifiers import derived_uuid
 from airshed.operators.incremental import with_keys
 from airshed.plans.ledger import DONE, FAILED, LOAD_STAR, NORMALIZE, OK, WHOLE_RUN, logged_errors
 from airshed.plans.normalize import FIRST_FAULT, add_readings, added_readings, parse_batch
+from airshed.plans.registry import read_loads
 from airshed.plans.star import added_facts, load_rows
 from airshed.session import concurrently
 from airshed.sources.scratch import Scratch
@@ -30,17 +31,15 @@ def run_each_load(warehouse: Warehouse, name: str, queue: DataFrame | None = Non
     """
     spark = warehouse.spark
     with logged_errors(warehouse, WHOLE_RUN), Scratch(spark) as scratch:
-        raw = warehouse.read(RAW)
-        if queue is not None:
-            raw = raw.join(queue, "load_id", "left_semi")
-        batch = parse_batch(warehouse, raw, scratch)
+        batch = parse_batch(warehouse, read_loads(warehouse, RAW, queue), scratch)
         runs = scratch.keep(_plan_runs(batch.rows, queue).withColumn("name", F.lit(name)))
         _log(warehouse, RUN_EVENTS, runs, [{"kind": "'start'", "pipeline_name": "name"}])
 
         sound = runs.where("fault IS NULL").select("load_id", "turn")
         readings = batch.sound.join(sound, "load_id")
         normalized = add_readings(warehouse, batch, readings, order=("turn", "raw_id"))
-        loaded = load_rows(warehouse, warehouse.read(CLEAN).join(sound, "load_id"), turn=["turn"])
+        clean = read_loads(warehouse, CLEAN, queue).join(sound, "load_id")
+        loaded = load_rows(warehouse, clean, turn=["turn"])
 
         report = Scratch(spark).keep(
             _tally(runs, added_readings(warehouse, normalized), added_facts(warehouse, loaded))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.plans.ledger import OK
 from airshed.sources.warehouse import Warehouse
-from airshed.tables import REGISTRY
+from airshed.tables import REGISTRY, Table
 
 # An aggregate over a load's payloads. Summing their hashes needs no order, so any number of
 # tasks can share one load, and unlike an exclusive or it still notices repeated lines.
@@ -23,9 +23,18 @@ def of_ok_loads(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return rows.join(loads_with_status(registry, OK), "load_id", "left_semi")
 
 
-def of_load(rows: DataFrame, load_id: str | None) -> DataFrame:
-    """The rows of one load, or all rows if none is named."""
-    return rows if load_id is None else rows.where(F.col("load_id") == load_id)
+def read_load(warehouse: Warehouse, table: Table, load_id: str | None) -> DataFrame:
+    """A table's rows of one load, or all its rows if none is named."""
+    if load_id is None:
+        return warehouse.read(table)
+    return warehouse.find(table, lambda rows: rows.where(F.col("load_id") == load_id))
+
+
+def read_loads(warehouse: Warehouse, table: Table, loads: DataFrame | None) -> DataFrame:
+    """A table's rows of the loads listed by ``load_id``, or all its rows if there is no list."""
+    if loads is None:
+        return warehouse.read(table)
+    return warehouse.find(table, lambda rows: rows.join(loads, "load_id", "left_semi"))
 
 
 def largest_load(raw: DataFrame) -> str | None:
@@ -43,7 +52,7 @@ def staged_totals(raw: DataFrame) -> DataFrame:
 
 def set_status(warehouse: Warehouse, load_id: str, status: str) -> None:
     """Publish or withdraw a registered load by hand."""
-    entry = of_load(warehouse.read(REGISTRY), load_id)
+    entry = read_load(warehouse, REGISTRY, load_id)
     if entry.isEmpty():
         raise LookupError(f"load {load_id} is not registered")
     changes = {"status": F.lit(status), "finished_at": F.current_timestamp()}

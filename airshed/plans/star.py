@@ -15,7 +15,7 @@ from airshed.operators.incremental import first_wins, narrowed, with_keys
 from airshed.operators.joins import join_back, join_null_safe
 from airshed.plans import dimensions
 from airshed.plans.ledger import LOAD_STAR, Step, logged_errors
-from airshed.plans.registry import of_load
+from airshed.plans.registry import read_load
 from airshed.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import (
@@ -46,7 +46,7 @@ class Target:
 def load_star(warehouse: Warehouse, load_id: str | None = None, run_id: str | None = None) -> Step:
     """Give a fact to every named clean row that lacks one, in all loads or in one."""
     with logged_errors(warehouse, LOAD_STAR, run_id, load_id):
-        return load_rows(warehouse, of_load(warehouse.read(CLEAN), load_id))
+        return load_rows(warehouse, read_load(warehouse, CLEAN, load_id))
 
 
 def load_rows(warehouse: Warehouse, clean: DataFrame, turn: Sequence[str] = ()) -> Step:

@@ -22,9 +22,9 @@ UNIQUE_RULES = {
 
 def faulty_fields(raw: DataFrame) -> DataFrame:
     """Every missing unit and unreadable time or number that would fail a batch."""
-    return parse_readings(raw).selectExpr("raw_id", "load_id", "inline_outer(faults)").dropna(
-        subset="field"
-    )
+    # A plain inline would add a filter on the faults, which reads every time and number again.
+    listed = parse_readings(raw).selectExpr("raw_id", "load_id", "inline_outer(faults)")
+    return listed.where("field IS NOT NULL")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:

@@ -70,17 +70,18 @@ def repeated_deliveries(raw: DataFrame) -> DataFrame:
 
     Unit and position are not part of the fingerprint, so deduplication hides such conflicts.
     """
-    # Copies differ exactly if their least and greatest do. In a struct, null is a value too.
+    # Copies differ if their least and greatest hash do. The flags tell where the nulls are.
+    unit, position = "xxhash64(unit)", "xxhash64(lat, lat IS NULL, lon, lon IS NULL)"
     by_load = (
         delivered_readings(raw)
         .groupBy("dedup_key", "load_id")
         .agg(
             F.expr("count(*) AS copies"),
             F.expr("min(raw_id) AS raw_id"),
-            F.expr("min(struct(unit)) AS least_unit"),
-            F.expr("max(struct(unit)) AS greatest_unit"),
-            F.expr("min(struct(lat, lon)) AS least_position"),
-            F.expr("max(struct(lat, lon)) AS greatest_position"),
+            F.expr(f"min({unit}) AS least_unit"),
+            F.expr(f"max({unit}) AS greatest_unit"),
+            F.expr(f"min({position}) AS least_position"),
+            F.expr(f"max({position}) AS greatest_position"),
         )
     )
     return (

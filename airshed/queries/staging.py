@@ -15,7 +15,7 @@ from airshed.tables import LANDED_FILES, RAW, REGISTRY
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the landed files that are not yet ``ok`` and return the raw rows added.
 
-    A file with a line that is not strict JSON adds nothing.
+    Each body is read as a text file. One with a line that is not strict JSON adds nothing.
     """
     warehouse = Sandbox(spark, data_dir, [LANDED_FILES, REGISTRY, RAW])
     staged = ingest(warehouse, from_bodies(warehouse.read(LANDED_FILES)))

@@ -6,7 +6,7 @@ from airshed.functions.calendar import month_id, utc_day
 from airshed.operators.incremental import absent_from, first_wins, with_keys
 from airshed.plans import dimensions, readings, star
 from airshed.plans.normalize import add_readings, added_readings, parse_batch
-from airshed.plans.registry import largest_load, of_load, of_ok_loads
+from airshed.plans.registry import largest_load, of_ok_loads, read_load
 from airshed.plans.serving import with_names
 from airshed.sources.export import Sandbox, read_export
 from airshed.sources.records import records
@@ -34,8 +34,8 @@ def ok_load_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_scope_filter(spark: SparkSession, data_dir: str, load_id: str | None = None) -> DataFrame:
     """The raw rows that a run of one load looks at, by default those of the largest load."""
-    (raw,) = read_export(spark, data_dir, RAW)
-    return of_load(raw, load_id or largest_load(raw))
+    warehouse = Sandbox(spark, data_dir, [RAW])
+    return read_load(warehouse, RAW, load_id or largest_load(warehouse.read(RAW)))
 
 
 def payload_extract(spark: SparkSession, data_dir: str) -> DataFrame:

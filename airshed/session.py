@@ -7,9 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-RUNTIME_SETTINGS = {
-    # Adaptive execution splits the hot keys of joins and the hot partitions of writes.
-    "spark.sql.adaptive.enabled": "true",
+RUNTIME_DEFAULTS = {
+    # Split the hot key of a join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default, INT96, carries no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -17,9 +16,10 @@ RUNTIME_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that the jobs rely on to an existing session."""
-    for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Apply the ``RUNTIME_DEFAULTS`` that the session has not decided for itself."""
+    for name, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.incremental import absent_from
+from airshed.operators.sizing import is_small
 from airshed.session import configure
 from airshed.sources import files
 from airshed.sources.scratch import observed
@@ -87,6 +88,17 @@ class Warehouse:
         """Like ``read``, for lookups that use ``partitions`` only to save work."""
         return self.read(table, partitions)
 
+    def find(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that a filter or semi-join picks, such as those of a few loads.
+
+        In a large table, a first pass over just the columns that ``pick`` needs finds the
+        partitions, and only those are read in full.
+        """
+        rows = self.read(table)
+        if not is_small(rows):
+            rows = self.read(table, partitions_of(table, pick(rows)))
+        return pick(rows)
+
     def highest_key(self, table: Table) -> int:
         """The highest key that a serial table has ever held, and at least 0.
 
@@ -125,7 +137,12 @@ class Warehouse:
         label = table.partitioning.column
         stray = f"raise_error('a row lies outside the partitions of {table.name} being replaced')"
         checked = F.expr(f"if({in_partitions(label, partitions)}, {label}, {stray})")
-        balanced = table.conform(rows).withColumn(label, checked).hint("rebalance", label)
+        balanced = (
+            table.conform(rows)
+            .withColumns({label: checked, "_grain": F.expr(table.partitioning.grain)})
+            .hint("rebalance", "_grain")
+            .drop("_grain")
+        )
         written = self._write(table, balanced, "overwrite")
         for emptied in self.partitions(table) - written.partitions:
             if partitions is None or emptied in partitions:

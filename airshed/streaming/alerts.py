@@ -38,7 +38,7 @@ OPEN_ALERTS = Table(
     "open_alerts",
     {**ALERTS.columns, "batch_id": "int"},
     key=("batch_id", "location_sk"),
-    partitioning=Partitioning("slot", "batch_id % 2"),
+    partitioning=Partitioning("slot", "batch_id % 2", grain="location_sk"),
 )
 
 

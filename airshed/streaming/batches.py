@@ -19,13 +19,18 @@ def watch(
     return reader.parquet(folder)
 
 
+def checkpoint(warehouse: Warehouse, name: str) -> str:
+    """The folder in which the named streaming job keeps its progress."""
+    return f"{warehouse.root}/checkpoints/{name}"
+
+
 def for_each_batch(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands each batch and its number to ``handle`` and resumes under ``name``."""
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint(warehouse, name))
         .foreachBatch(handle)
     )
 

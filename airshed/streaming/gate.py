@@ -14,15 +14,19 @@ from airshed.session import concurrently
 from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.batches import for_each_batch
-from airshed.tables import BY_BATCH, RAW, Table
+from airshed.tables import RAW, Partitioning, Table
 
-_PUBLICATION = {"src_ref": "string", "published_at": "timestamp", "batch_id": "int"}
+_PUBLICATION = {"src_ref": "string", "published_at": "timestamp"}
 
-PUBLISHED = Table(
-    "stg", "gate_loads", {"load_id": "string", **_PUBLICATION}, ("load_id",), BY_BATCH
-)
-HELD = Table("stg", "gate_held", {**RAW.columns, "batch_id": "int"}, RAW.key, BY_BATCH)
-RELEASED = Table("stg", "gate_released", {**RAW.columns, **_PUBLICATION}, RAW.key, BY_BATCH)
+
+def _by_batch(name: str, columns: dict[str, str], key: str) -> Table:
+    partitioning = Partitioning("batch_id", "batch_id", grain=key)
+    return Table("stg", name, {**columns, "batch_id": "int"}, (key,), partitioning)
+
+
+PUBLISHED = _by_batch("gate_loads", {"load_id": "string", **_PUBLICATION}, key="load_id")
+HELD = _by_batch("gate_held", RAW.columns, key="raw_id")
+RELEASED = _by_batch("gate_released", {**RAW.columns, **_PUBLICATION}, key="raw_id")
 
 
 def gate_loads(warehouse: Warehouse, raw: DataFrame, registry: DataFrame) -> DataStreamWriter:

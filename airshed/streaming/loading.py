@@ -5,14 +5,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.plans.ingest import ingest
 from airshed.plans.ledger import DONE, LOAD_STAR, NORMALIZE, OK, Run, logged_errors
-from airshed.plans.normalize import parse_batch, stored_readings
+from airshed.plans.normalize import parse_batch
 from airshed.plans.quarantine import add_or_quarantine
 from airshed.plans.registry import of_ok_loads
 from airshed.plans.star import load_rows
+from airshed.sources.files import read_number, write_number
 from airshed.sources.landing import from_bodies
 from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
-from airshed.streaming.batches import for_each_batch
+from airshed.streaming.batches import checkpoint, for_each_batch
 from airshed.tables import REGISTRY
 
 
@@ -21,7 +22,7 @@ def stage_files(warehouse: Warehouse, landed: DataFrame, feed: str = "all") -> D
 
     def handle(files: DataFrame, _: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            ingest(warehouse, from_bodies(scratch.keep(files)))
+            ingest(warehouse, from_bodies(scratch.keep(files)), scratch)
 
     return for_each_batch(warehouse, f"stage_files/{feed}", landed, handle)
 
@@ -44,6 +45,10 @@ def load_continuously(warehouse: Warehouse, name: str, raw: DataFrame) -> DataSt
 
     Rows whose load is not yet published are passed over; put the load gate in front to wait.
     """
+    job = "load_continuously"
+    # The last clean id that is known to be in the star. A repeated batch adds no clean row, but
+    # must still load those that its first attempt added.
+    progress = f"{checkpoint(warehouse, job)}/loaded_clean_id"
 
     def handle(rows: DataFrame, _: int) -> None:
         run = Run(warehouse, name)
@@ -52,9 +57,10 @@ def load_continuously(warehouse: Warehouse, name: str, raw: DataFrame) -> DataSt
                 batch = parse_batch(warehouse, of_ok_loads(rows, warehouse.read(REGISTRY)), scratch)
                 run.log_step(NORMALIZE, add_or_quarantine(warehouse, batch))
             with logged_errors(warehouse, LOAD_STAR, run.id):
-                # Not just the rows added now: a repeated batch finds its clean rows in place.
-                clean = scratch.keep(stored_readings(warehouse, batch))
+                loaded = read_number(warehouse.spark, progress) or 0
+                clean = warehouse.read(CLEAN).where(f"clean_id > {loaded}")
                 run.log_step(LOAD_STAR, load_rows(warehouse, clean))
+                write_number(warehouse.spark, progress, warehouse.highest_key(CLEAN))
         run.finish(OK, DONE)
 
-    return for_each_batch(warehouse, "load_continuously", raw, handle)
+    return for_each_batch(warehouse, job, raw, handle)

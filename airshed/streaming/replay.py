@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from airshed.operators.sizing import spread
 from airshed.sources.scratch import Scratch
 from airshed.streaming.batches import drain, watch
 from airshed.tables import Table
@@ -42,5 +41,5 @@ def replay(job: Callable[..., DataStreamWriter], *backlogs: Backlog, instalments
         inboxes = {backlog.table: f"{scratch.folder}/{backlog.table.name}" for backlog in backlogs}
         for arrivals in zip(*(backlog.instalments(instalments) for backlog in backlogs)):
             for (table, inbox), rows in zip(inboxes.items(), arrivals):
-                spread(rows, *table.key).write.parquet(inbox, mode="append")
+                rows.hint("rebalance", *table.key).write.parquet(inbox, mode="append")
             drain(job(*(watch(spark, inbox, table) for table, inbox in inboxes.items())))

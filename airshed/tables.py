@@ -15,10 +15,14 @@ LAYERS = ("stg", "proc", "dm", "svc")
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An integer folder label and the expression that computes it from a row."""
+    """An integer folder label and the expression that computes it from a row.
+
+    Rows of equal ``grain`` are written together, unless they are too many for one task.
+    """
 
     column: str
     expression: str
+    grain: str
 
     @property
     def labels(self) -> str:
@@ -28,13 +32,12 @@ class Partitioning:
 
 def by_month(day: str) -> Partitioning:
     """One partition per calendar month, labelled YYYYMM."""
-    return Partitioning("month_id", month_id(day))
+    return Partitioning("month_id", month_id(day), grain=day)
 
 
 # Spark replaces a partition only after its new files are complete, but empties an unpartitioned
 # table before it starts to write. So a table without a natural partition still gets one.
-WHOLE = Partitioning("part", "0")
-BY_BATCH = Partitioning("batch_id", "batch_id")
+WHOLE = Partitioning("part", "0", grain="part")
 
 
 @dataclass(frozen=True)
@@ -99,7 +102,7 @@ RAW = Table(
         "loaded_at": "timestamp",
     },
     key=("raw_id",),
-    partitioning=Partitioning("day_id", day_id(utc_day("loaded_at"))),
+    partitioning=Partitioning("day_id", day_id(utc_day("loaded_at")), grain="day_id"),
     sort=("raw_id",),
     serial=True,
 )

@@ -76,6 +76,7 @@ QUIRKS = [
     {"value": "", "Unit": "legacy", 'odd "key" ': [1], "period": {"value": 1}},
 ]
 NOT_READINGS = ["null", "[1, 2]", '"no data"', "{}", '{"value": 1, "value": "2", "flag": false}']
+# Deliberately corrupted lines, made up for the tests.
 NOT_JSON = ["{bad", "{'value': 1}", '{"value": NaN}', '{"a": 1,}', payload() + " x", "1, 2", "<p>"]
 
 

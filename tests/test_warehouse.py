@@ -73,6 +73,12 @@ def test_a_failed_replacement_keeps_the_old_rows(notes):
     assert tuples(notes.read(NOTES)) == before
 
 
+def test_finding_a_few_rows_reads_only_their_partitions_in_full(notes, as_if_large):
+    found = notes.find(NOTES, lambda rows: rows.where("text = 'a'"))
+    assert tuples(found, "id") == [(1,)]
+    assert all("month_id=202412" in path for path in found.inputFiles())
+
+
 def test_a_stray_row_cannot_wipe_out_another_partition(spark, notes):
     with pytest.raises(Exception, match="outside the partitions"):
         notes.replace(NOTES, frame(spark, NOTES, [(9, JANUARY, "stray")]), [202412])
