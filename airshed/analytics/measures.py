@@ -47,7 +47,8 @@ def named_daily_means(
     facts: DataFrame, locations: DataFrame, parameters: DataFrame, *codes: str
 ) -> DataFrame:
     """The ``mean`` of usable values per day, location name and code; equal names merge."""
-    totals = daily_totals(with_codes(facts, parameters, *codes), locations, parameters)
+    readings = with_codes(facts, parameters, *codes) if codes else usable(facts)
+    totals = daily_totals(readings, locations, parameters)
     return totals.selectExpr("date_id", "location_name", "parameter_code", "value_avg AS mean")
 
 

@@ -16,9 +16,12 @@ from airshed.plans.cycle import run_cycle
 from airshed.plans.dimensions import fill_calendar
 from airshed.plans.etl import run_etl
 from airshed.plans.ingest import ingest, ingest_pages
-from airshed.plans.ledger import FAILED, DataError, apply_events
+from airshed.plans.ledger import FAILED, DataError, Run, apply_events
+from airshed.plans.normalize import normalize, normalize_pending
 from airshed.plans.per_load import run_each_load
+from airshed.plans.quarantine import normalize_leniently
 from airshed.plans.registry import set_status
+from airshed.plans.star import load_star
 from airshed.quality import checks
 from airshed.session import build_session
 from airshed.sources.export import import_export
@@ -27,7 +30,7 @@ from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.batches import drain
 from airshed.streaming.loading import stage_files
-from airshed.tables import CORE
+from airshed.tables import CORE, RAW
 
 _TABLES = {table.name: table for table in CORE}
 
@@ -50,6 +53,26 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
     print(run_etl(warehouse, args.name, args.load_id).affected)
 
 
+def _normalize(warehouse: Warehouse, args: Namespace) -> None:
+    """Turn staged rows into clean rows, without loading the star."""
+    if args.pending:
+        normalize_pending(warehouse).groupBy().sum().show()
+    elif args.quarantine:
+        print("added", normalize_leniently(warehouse, warehouse.read(RAW)).rows_out)
+    else:
+        print("added", normalize(warehouse, args.load_id).rows_out)
+
+
+def _load_star(warehouse: Warehouse, args: Namespace) -> None:
+    """Load clean rows into the star."""
+    print("added", load_star(warehouse, args.load_id).rows_out)
+
+
+def _finish_run(warehouse: Warehouse, args: Namespace) -> None:
+    """Close a run that was left running."""
+    Run(warehouse, args.run_id).finish(args.status, args.message)
+
+
 def _run_each(warehouse: Warehouse, args: Namespace) -> bool:
     """Give every staged load a run of its own."""
     return _show_failures(run_each_load(warehouse, args.name))
@@ -75,9 +98,11 @@ def _calendar(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _check(warehouse: Warehouse, _: Namespace) -> bool:
-    """List repeated keys and orphans."""
-    repeats = _show_any(checks.uniqueness_violations(warehouse))
-    return _show_any(checks.foreign_key_violations(warehouse)) or repeats
+    """List missing values, repeated keys and orphans."""
+    missing = _show_any(checks.required_column_nulls(warehouse).where("nulls > 0"))
+    repeated = _show_any(checks.uniqueness_violations(warehouse))
+    orphaned = _show_any(checks.foreign_key_violations(warehouse))
+    return missing or repeated or orphaned
 
 
 def _set_status(warehouse: Warehouse, args: Namespace) -> None:
@@ -159,6 +184,12 @@ def _parser() -> ArgumentParser:
     stage.add_argument("--pages", action="store_true", help="the lines are saved API answers")
     # Load ids are UUIDs, which are stored in lower case.
     command("run", _run, "name").add_argument("--load-id", type=str.lower)
+    scope = command("normalize", _normalize).add_mutually_exclusive_group()
+    scope.add_argument("--load-id", type=str.lower)
+    scope.add_argument("--pending", action="store_true", help="only ok loads with no clean row")
+    scope.add_argument("--quarantine", action="store_true", help="all loads, faulty rows aside")
+    command("load-star", _load_star).add_argument("--load-id", type=str.lower)
+    command("finish-run", _finish_run, "run_id", "status").add_argument("--message")
     command("run-each", _run_each, "name")
     command("cycle", _cycle, "name", "folder", "src")
     refresh = command("refresh", _refresh)

@@ -19,6 +19,11 @@ _STRICT = """map(
 # Put after every quote, it starts each string and is mere white space after each string's end.
 _STRING_TAG = " "
 
+_SPACE = r"[ \t\r\n]*+"
+_END = f"{_SPACE}[,}}]"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_SURVIVES_READING = r"(?:\d+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,6}[1-9]))"
+
 
 def _sealed(text: str, before: str = "", after: str = "") -> str:
     return f"concat('{before}[', {text}, ',{_SEAL}]{after}')"
@@ -54,6 +59,18 @@ def object_fields(text: str, keys: Sequence[str]) -> str:
     return _sole_object(text, f"struct<{fields}>")
 
 
+def quote_number(text: str, key: str) -> str:
+    """JSON text in which a number under ``key`` will be read as written.
+
+    Spark reads a bare number as a double and prints it anew, ``10.50`` as ``10.5`` and ``0.0005``
+    as ``5.0E-4``. The few numbers that this could change are put in quotes.
+    """
+    pattern = f"""r'"{key}"{_SPACE}:{_SPACE}(?!{_SURVIVES_READING}{_END})({_NUMBER})(?={_END})'"""
+    return f"""if(
+        {text} RLIKE {pattern}, regexp_replace({text}, {pattern}, '"{key}":"$1"'), {text}
+    )"""
+
+
 def _escaped_by_number(text: str, character: str) -> str:
     return f"replace({text}, r'\\{character}', r'\\u{ord(character):04x}')"
 

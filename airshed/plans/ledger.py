@@ -10,12 +10,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, Self
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.slicing import Slicing, previous
 from airshed.sources.records import records
 from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
@@ -62,13 +63,19 @@ class DataError(Exception):
 
 
 class Run:
-    """A run in the ledger. Creating one records it as running under a new id."""
+    """A run in the ledger, begun with ``start`` or picked up by its id."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.id = str(uuid.uuid4())
+    def __init__(self, warehouse: Warehouse, run_id: str):
+        self.id = run_id
         self._warehouse = warehouse
-        self._event_id = warehouse.highest_key(RUN_EVENTS)
-        self._record("start", pipeline_name=name)
+        warehouse.highest_key(RUN_EVENTS)  # from here on, the noted key can be relied on
+
+    @classmethod
+    def start(cls, warehouse: Warehouse, name: str) -> Self:
+        """Record a run as running, under a new id."""
+        run = cls(warehouse, str(uuid.uuid4()))
+        run._record("start", pipeline_name=name)
+        return run
 
     def log_step(self, task: Task, step: Step) -> Step:
         """Add a finished task's row counts to the run."""
@@ -90,15 +97,14 @@ class Run:
             raise
 
     def _record(self, kind: str, **details: Any) -> None:
-        self._event_id += 1
+        warehouse = self._warehouse
         event = {
-            "event_id": self._event_id,
+            "event_id": warehouse.noted_key(RUN_EVENTS) + 1,
             "run_id": self.id,
             "kind": kind,
             "occurred_at": datetime.now(UTC),
             **details,
         }
-        warehouse = self._warehouse
         warehouse.append(RUN_EVENTS, records(warehouse.spark, RUN_EVENTS.columns, [event]))
 
 
@@ -206,3 +212,22 @@ def apply_events(warehouse: Warehouse) -> None:
             months=RUNS.partitioning.labels,
         )
         warehouse.upsert(RUNS, changed, figures["months"])
+
+
+def task_log(events: DataFrame) -> DataFrame:
+    """One row per finished step. It began when its run's previous event was recorded."""
+    distinct = events.dropDuplicates(["event_id"])
+    return (
+        Slicing(events, ["run_id"], ["event_id"])
+        .scan(distinct, started_at=previous("occurred_at"))
+        .where("kind = 'step'")
+        .selectExpr(
+            "event_id AS task_id",
+            "run_id",
+            "task_name",
+            "started_at",
+            "occurred_at AS finished_at",
+            "coalesce(rows_in, 0) AS rows_in",
+            "coalesce(rows_out, 0) AS rows_out",
+        )
+    )

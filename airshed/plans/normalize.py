@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import month_id, utc_day
 from airshed.functions.identifiers import FINGERPRINT_SEPARATOR, joined
-from airshed.operators.incremental import absent_from, first_wins, narrowed, with_keys
+from airshed.operators.incremental import first_wins, narrowed, with_keys
 from airshed.plans.ledger import NORMALIZE, OK, DataError, Step, logged_errors
 from airshed.plans.readings import FINGERPRINTED, parse_readings
 from airshed.plans.registry import loads_with_status, of_ok_loads, read_load, read_loads
@@ -99,7 +99,7 @@ def unseen_readings(
 ) -> DataFrame:
     """The first delivery, by ``order``, of each fingerprint that ``history`` lacks."""
     firsts = first_wins(readings.selectExpr(*order, *READING_COLUMNS), ["dedup_key"], order)
-    return absent_from(firsts, history, ["dedup_key"])
+    return firsts.join(history, "dedup_key", "left_anti")
 
 
 def add_readings(

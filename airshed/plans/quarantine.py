@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import utc_day
 from airshed.operators.joins import join_back
-from airshed.plans.ledger import Step
-from airshed.plans.normalize import Batch, add_readings
+from airshed.plans.ledger import NORMALIZE, Step, logged_errors
+from airshed.plans.normalize import Batch, add_readings, parse_batch
 from airshed.session import concurrently
+from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import Table, by_month
 
@@ -28,6 +29,12 @@ QUARANTINE = Table(
 )
 
 
+def normalize_leniently(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> Step:
+    """Parse the given raw rows and ``add_or_quarantine`` them."""
+    with logged_errors(warehouse, NORMALIZE, run_id), Scratch(warehouse.spark) as scratch:
+        return add_or_quarantine(warehouse, parse_batch(warehouse, raw, scratch))
+
+
 def add_or_quarantine(warehouse: Warehouse, batch: Batch) -> Step:
     """Add the batch's unseen sound readings and quarantine its faulty ones, each only once."""
     step, _ = concurrently(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airshed.functions.identifiers import fingerprint
-from airshed.functions.json_text import object_fields
+from airshed.functions.json_text import object_fields, quote_number
 from airshed.functions.literals import parse_instant, parse_number
 from airshed.operators.sizing import spread
 
@@ -29,7 +29,7 @@ _FAULTS = (
 
 def extract_fields(raw: DataFrame) -> DataFrame:
     """Add the payload's ``FIELDS`` as text, ``external_id`` and the fingerprint ``dedup_key``."""
-    parsed = object_fields("payload", ("id", "uuid", *FIELDS))
+    parsed = object_fields(quote_number("payload", "value"), ("id", "uuid", *FIELDS))
     return (
         spread(raw, "raw_id")
         # Filters cannot move below a generator, where each would parse the payload again.

@@ -1,15 +1,26 @@
 """What BI tools read: the wide view and the stored daily rollup."""
 
 from datetime import date
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.plans.ledger import current_runs
+from airshed.plans.ledger import current_runs, task_log
 from airshed.session import concurrently
 from airshed.sources.records import records
 from airshed.sources.warehouse import Partitions, Warehouse, Written
-from airshed.tables import CORE, DAILY_AGG, DIM_DATE, DIM_LOCATION, DIM_PARAMETER, FACT, RUNS, Table
+from airshed.tables import (
+    CORE,
+    DAILY_AGG,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIM_PARAMETER,
+    FACT,
+    RUN_EVENTS,
+    RUNS,
+    Table,
+)
 
 WIDE_VIEW = "vw_fact_measurement"
 
@@ -57,9 +68,14 @@ def wide_view_between(warehouse: Warehouse, first_day: date, last_day: date) ->
 
 
 def publish_views(warehouse: Warehouse) -> None:
-    """Make the core tables, the up-to-date runs and the wide view available to ``spark.sql``."""
-    views = {table.name: lambda source, table=table: source.read(table) for table in CORE}
-    for name, view in {**views, RUNS.name: current_runs, WIDE_VIEW: wide_view}.items():
+    """Offer ``spark.sql`` the core tables, the up-to-date runs, their steps and the wide view."""
+    views = {
+        **{table.name: methodcaller("read", table) for table in CORE},
+        RUNS.name: current_runs,
+        "etl_task_log": lambda source: task_log(source.read(RUN_EVENTS)),
+        WIDE_VIEW: wide_view,
+    }
+    for name, view in views.items():
         warehouse.publish(name, view)
 
 

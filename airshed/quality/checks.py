@@ -10,6 +10,19 @@ from airshed import tables
 from airshed.plans.readings import parse_readings
 from airshed.sources.warehouse import Warehouse
 
+# The columns that may be null; all others are required.
+OPTIONAL_COLUMNS = {
+    tables.RAW: (),
+    tables.REGISTRY: ("src_ref", "finished_at", "checksum", "bad_lines"),
+    tables.CLEAN: ("external_id", "location_name", "latitude", "longitude", "value_num"),
+    tables.DIM_DATE: (),
+    tables.DIM_LOCATION: ("latitude", "longitude", "src"),
+    tables.DIM_PARAMETER: ("unit_default",),
+    tables.FACT: ("value_num",),
+    tables.RUNS: ("finished_at", "msg", "applied_event_id"),
+    tables.ERROR_LOG: ("run_id", "task_name", "phase", "context", "detail"),
+}
+
 UNIQUE_RULES = {
     "clean_key": (tables.CLEAN, ("dedup_key",)),
     "parameter_key": (tables.DIM_PARAMETER, ("parameter_code",)),
@@ -27,6 +40,13 @@ def faulty_fields(raw: DataFrame) -> DataFrame:
     return listed.where("field IS NOT NULL")
 
 
+def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``, its ``nulls`` among the ``checked`` rows, all from one pass."""
+    counts = ", ".join(f"'{name}', count_if({name} IS NULL)" for name in columns)
+    counted = rows.selectExpr(f"map({counts}) AS counts", "count(*) AS checked")
+    return counted.selectExpr("explode(counts) AS (column_name, nulls)", "checked")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """Per key value that several rows share, nulls included: ``first_id`` and ``copies``."""
     return (
@@ -48,6 +68,17 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     )
 
 
+def required_column_nulls(warehouse: Warehouse) -> DataFrame:
+    """``null_counts`` of every required column, by ``table_name``; all are 0 if all is well."""
+    counts = {
+        table.name: null_counts(
+            warehouse.read(table), [name for name in table.columns if name not in optional]
+        )
+        for table, optional in OPTIONAL_COLUMNS.items()
+    }
+    return _by_rule(counts).withColumnRenamed("rule", "table_name")
+
+
 def uniqueness_violations(warehouse: Warehouse) -> DataFrame:
     """``repeated_keys`` for each of the ``UNIQUE_RULES``."""
     return _by_rule(

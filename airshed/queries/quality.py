@@ -12,6 +12,11 @@ def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.faulty_fields(*read_export(spark, data_dir, RAW))
 
 
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of nulls in each required column of each table."""
+    return checks.required_column_nulls(Sandbox(spark, data_dir, checks.OPTIONAL_COLUMNS))
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business keys that more than one row holds."""
     tables = {table for table, _ in checks.UNIQUE_RULES.values()}

@@ -4,6 +4,29 @@ from airshed.queries.shared_sql import day, month, parsed
 
 CHECK_REQUIRED = f"WITH {parsed()} SELECT * FROM faults"
 
+CHECK_NOT_NULL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name,
+        count(*) - count({column}) AS "nulls", count(*) AS checked
+    FROM {table}"""
+    for table, required in {
+        "measurements_raw": "raw_id load_id src payload loaded_at",
+        "load_registry": "load_id src started_at status rows_ingested",
+        "measurements_clean": (
+            "clean_id src dedup_key measured_at_utc parameter_code unit load_id inserted_at"
+        ),
+        "dim_date": "date_id year quarter month day dow iso_week",
+        "dim_location": "location_sk location_name",
+        "dim_parameter": "parameter_sk parameter_code",
+        "fact_measurement": (
+            "fact_id date_id location_sk parameter_sk measured_at_utc load_id fact_dedup_key"
+        ),
+        "etl_run": "run_id pipeline_name started_at status rows_in rows_out",
+        "error_log": "error_id occurred_at message",
+    }.items()
+    for column in required.split()
+)
+
 CHECK_UNIQUE = " UNION ALL ".join(
     f"""
     SELECT '{rule}' AS rule, min({row_id}) AS first_id, count(*) AS copies

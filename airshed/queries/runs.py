@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.plans.cycle import run_cycle
 from airshed.plans.etl import run_etl
-from airshed.plans.ledger import DataError, apply_events, current_runs
+from airshed.plans.ledger import DataError, apply_events, current_runs, task_log
 from airshed.plans.per_load import run_each_load
 from airshed.plans.registry import largest_load
 from airshed.plans.serving import refresh_daily_rollup, widen
@@ -148,7 +148,7 @@ def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_task_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recorded step of every run, with its start, end and row counts."""
-    return health.task_log(*read_export(spark, data_dir, RUN_EVENTS))
+    return task_log(*read_export(spark, data_dir, RUN_EVENTS))
 
 
 def error_log(spark: SparkSession, data_dir: str) -> DataFrame:

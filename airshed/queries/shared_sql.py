@@ -53,6 +53,7 @@ _TIME_PARTS = (
     r"^ *(\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?"
     r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)? *$"
 )
+_AS_WRITTEN = r"""regexp_replace(document, '("value"\s*:\s*)(-?\d[-+.eE\d]*)', '\1"\2"', 'g')"""
 _TEXT_FIELDS = ", ".join(
     f'{last_under(key, "texts")} AS "{key}"'
     for key in ("date_utc", "location", "lat", "lon", "parameter", "unit", "value")
@@ -64,7 +65,7 @@ def parsed(raw: str = "measurements_raw") -> str:
     return f"""
     objects AS (SELECT *, {json_object_or_null('payload')} AS document FROM {raw}),
     listed AS (
-        SELECT *, json_keys(document) AS keys, json_extract_string(document, '$.*') AS texts
+        SELECT *, json_keys(document) AS keys, json_extract_string({_AS_WRITTEN}, '$.*') AS texts
         FROM objects
     ),
     fields AS (

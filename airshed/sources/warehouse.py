@@ -102,19 +102,18 @@ class Warehouse:
     def highest_key(self, table: Table) -> int:
         """The highest key that a serial table has ever held, and at least 0.
 
-        The answer is noted in a small file. That remembers the keys of deleted rows, and lets the
-        next call skip all older data by its Parquet statistics.
+        It is noted in a small file, here and after every write. That remembers the keys of deleted
+        rows, and lets this check skip all older data by its Parquet statistics.
         """
         if not self.has(table):
             return 0
         (key,) = table.key
-        note = f"{self.root}/keys/{table.name}"
-        noted = files.read_number(self.spark, note) or 0
-        (highest,) = self.read(table).where(f"{key} > {noted}").agg(F.max(key)).collect()[0]
-        if highest is None:
-            return noted
-        files.write_number(self.spark, note, highest)
-        return highest
+        newer = self.read(table).where(f"{key} > {self.noted_key(table)}")
+        return self._note_key(table, newer.agg(F.max(key)).collect()[0][0])
+
+    def noted_key(self, table: Table) -> int:
+        """``highest_key`` without a Spark job; too low only if a writer has crashed since."""
+        return files.read_number(self.spark, self._key_note(table)) or 0
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, creating partitions as needed. The rows are not shuffled again."""
@@ -200,15 +199,32 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, mode: str) -> Written:
         label = table.partitioning.column
         # Counted in the stage that writes, where a retried task is counted only once.
-        rows, observation = observed(rows, written="count(*)", labels=f"collect_set({label})")
+        rows, observation = observed(
+            rows,
+            written="count(*)",
+            labels=f"collect_set({label})",
+            highest=f"max({table.key[0] if table.serial else 'NULL'})",
+        )
         (
             rows.sortWithinPartitions(label, *table.sort)
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(table), mode=mode, partitionBy=label)
         )
         figures = observation.get
+        if table.serial:
+            self._note_key(table, figures["highest"])
         log.info("%s: %s of %d rows", table.name, mode, figures["written"])
         return Written(figures["written"], frozenset(figures["labels"]))
 
+    def _key_note(self, table: Table) -> str:
+        return f"{self.root}/keys/{table.name}"
+
+    def _note_key(self, table: Table, key: int | None) -> int:
+        noted = self.noted_key(table)
+        if key is None or key <= noted:
+            return noted
+        files.write_number(self.spark, self._key_note(table), key)
+        return key
+
     def _replaced(self, table: Table, partitions: Partitions | None) -> None:
         self.refresh_views()

@@ -5,8 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.plans.ingest import ingest
 from airshed.plans.ledger import DONE, LOAD_STAR, NORMALIZE, OK, Run, logged_errors
-from airshed.plans.normalize import parse_batch
-from airshed.plans.quarantine import add_or_quarantine
+from airshed.plans.quarantine import normalize_leniently
 from airshed.plans.registry import of_ok_loads
 from airshed.plans.star import load_rows
 from airshed.sources.files import read_number, write_number
@@ -14,7 +13,7 @@ from airshed.sources.landing import from_bodies
 from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.batches import checkpoint, for_each_batch
-from airshed.tables import REGISTRY
+from airshed.tables import CLEAN, REGISTRY
 
 
 def stage_files(warehouse: Warehouse, landed: DataFrame, feed: str = "all") -> DataStreamWriter:
@@ -34,8 +33,7 @@ def normalize_rows(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """
 
     def handle(rows: DataFrame, _: int) -> None:
-        with logged_errors(warehouse, NORMALIZE), Scratch(warehouse.spark) as scratch:
-            add_or_quarantine(warehouse, parse_batch(warehouse, rows, scratch))
+        normalize_leniently(warehouse, rows)
 
     return for_each_batch(warehouse, "normalize_rows", raw, handle)
 
@@ -51,16 +49,15 @@ def load_continuously(warehouse: Warehouse, name: str, raw: DataFrame) -> DataSt
     progress = f"{checkpoint(warehouse, job)}/loaded_clean_id"
 
     def handle(rows: DataFrame, _: int) -> None:
-        run = Run(warehouse, name)
-        with run.failing_on_error(), Scratch(warehouse.spark) as scratch:
-            with logged_errors(warehouse, NORMALIZE, run.id):
-                batch = parse_batch(warehouse, of_ok_loads(rows, warehouse.read(REGISTRY)), scratch)
-                run.log_step(NORMALIZE, add_or_quarantine(warehouse, batch))
+        run = Run.start(warehouse, name)
+        with run.failing_on_error():
+            published = of_ok_loads(rows, warehouse.read(REGISTRY))
+            run.log_step(NORMALIZE, normalize_leniently(warehouse, published, run.id))
             with logged_errors(warehouse, LOAD_STAR, run.id):
                 loaded = read_number(warehouse.spark, progress) or 0
                 clean = warehouse.read(CLEAN).where(f"clean_id > {loaded}")
                 run.log_step(LOAD_STAR, load_rows(warehouse, clean))
-                write_number(warehouse.spark, progress, warehouse.highest_key(CLEAN))
+                write_number(warehouse.spark, progress, warehouse.noted_key(CLEAN))
         run.finish(OK, DONE)
 
     return for_each_batch(warehouse, job, raw, handle)

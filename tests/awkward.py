@@ -126,6 +126,7 @@ def _raw(rng: random.Random) -> list[tuple]:
     ]
     deliveries += [(rng.randint(1, 4), payload(unit=rng.choice("ab"))) for _ in range(150)]
     deliveries += [(2, text) for text in NOT_JSON]
+    deliveries += [(2, payload().replace('"10"', bare)) for bare in ("10.5", "10.50", "0.0005")]
     rng.shuffle(deliveries)
     return [
         (3 * i - 50, load(number), "feed_a", text, _moment(rng))

@@ -8,13 +8,11 @@ import pytest
 
 from airshed import DataError, Warehouse, refresh_daily_rollup, run_each_load, run_etl
 from airshed.plans.dimensions import fill_calendar
-from airshed.plans.ledger import current_runs
-from airshed.plans.normalize import normalize, normalize_pending, parse_batch
-from airshed.plans.quarantine import QUARANTINE, add_or_quarantine
+from airshed.plans.ledger import current_runs, task_log
+from airshed.plans.normalize import normalize, normalize_pending
+from airshed.plans.quarantine import QUARANTINE, normalize_leniently
 from airshed.plans.star import load_star, with_members
 from airshed.quality.checks import foreign_key_violations
-from airshed.quality.health import task_log
-from airshed.sources.scratch import Scratch
 from airshed.tables import (
     CLEAN,
     DAILY_AGG,
@@ -215,11 +213,7 @@ def test_a_faulty_pending_load_adds_nothing(loaded):
 def test_quarantine_takes_each_faulty_row_once(loaded):
     faulty = payload(id="b1", unit=ABSENT, lon="east")
     stage(loaded, 6, [faulty, payload(id="b1")])
-    added = [
-        add_or_quarantine(loaded, parse_batch(loaded, loaded.read(RAW), Scratch(loaded.spark)))
-        for _ in range(2)
-    ]
-    assert [step.rows_out for step in added] == [3, 0]
+    assert [normalize_leniently(loaded, loaded.read(RAW)).rows_out for _ in range(2)] == [3, 0]
     set_aside = tuples(loaded.read(QUARANTINE), "raw_id", "payload", "faults.reason")
     assert set_aside == [(6000, faulty, ["bad_number", "missing"])]
 

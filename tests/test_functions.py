@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from airshed.functions import calendar
-from airshed.functions.json_text import is_json, object_fields, string_member
+from airshed.functions.json_text import is_json, object_fields, quote_number, string_member
 from airshed.functions.literals import parse_instant, parse_number
 from airshed.plans.dimensions import with_calendar
 from tests.support import assert_same_rows, at, frame, session_settings, tuples
@@ -115,6 +115,16 @@ def test_fields_are_read_as_text(spark):
     assert dict(found) == expected
 
 
+def test_a_bare_number_can_be_read_as_written(spark):
+    rng = random.Random(6)
+    numbers = {"-0", "-0.0", "-7", "10.00", "1e2", "1.5E-7", "1e400", "12345678.5", "9" * 30}
+    numbers |= {f"{10 ** rng.uniform(-6, 9):.{rng.randint(1, 18)}f}" for _ in range(5000)}
+    expected = {f'{{"b": {{"a": 1.50}}, "a" : {number} }}': number for number in numbers}
+    expected |= {'{"a": "\\"a\\": 1.50,"}': '"a": 1.50,', '{"a": 01.50}': None, '{"a": 1.e0}': None}
+    found = evaluate(spark, lambda t: f"{object_fields(quote_number(t, 'a'), ['a'])}.a", expected)
+    assert dict(found) == expected
+
+
 def test_days_hours_and_seconds_count_towards_minus_infinity(spark):
     rows = frame(spark, "t timestamp", [(at("1969-12-31T23:59:59.5"),)])
     assert tuples(

@@ -8,7 +8,7 @@ STATE = ("status", "rows_in", "rows_out", "msg")
 
 
 def test_events_count_once_however_often_they_are_applied(warehouse):
-    run = Run(warehouse, "hourly")
+    run = Run.start(warehouse, "hourly")
     run.log_step(NORMALIZE, Step(rows_in=5, rows_out=3, partitions=frozenset(), keys_after=0))
     apply_events(warehouse)
     assert tuples(warehouse.read(RUNS), *STATE) == [("running", 5, 3, None)]
@@ -24,7 +24,15 @@ def test_events_count_once_however_often_they_are_applied(warehouse):
 
 
 def test_a_message_replaces_an_empty_one_and_is_appended_to_any_other(warehouse):
-    run = Run(warehouse, "hourly")
+    run = Run.start(warehouse, "hourly")
     for message in ("", "retried", None, "", "done"):
         run.finish(message=message)
     assert tuples(current_runs(warehouse), *STATE) == [("ok", 0, 0, "retried |  | done")]
+
+
+def test_runs_may_interleave_and_be_closed_by_their_id(warehouse):
+    first, second = Run.start(warehouse, "first"), Run.start(warehouse, "second")
+    first.finish()
+    Run(warehouse, second.id).finish("failed", "abandoned")
+    runs = tuples(current_runs(warehouse), "pipeline_name", "status", "msg")
+    assert runs == [("first", "ok", None), ("second", "failed", "abandoned")]

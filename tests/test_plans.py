@@ -5,6 +5,9 @@ import re
 import pytest
 
 from airshed import queries
+from airshed.plans.normalize import unseen_readings
+from airshed.sources.export import read_export
+from airshed.tables import CLEAN
 from tests.support import executed_plan
 
 QUERIES = queries.by_name()
@@ -19,7 +22,9 @@ def plan_of(spark, sample_data):
 
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_cross_join_single_task_shuffle_or_row_wise_python(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|EvalPython", plan_of(name))
+    # A whole-table total sends one row per task to a single one; nothing else may.
+    unreduced = r"SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])"
+    assert not re.search(f"Cartesian|NestedLoop|{unreduced}|EvalPython", plan_of(name))
 
 
 @pytest.mark.parametrize(
@@ -39,3 +44,10 @@ def test_the_rollup_reads_no_text_column_of_the_facts(plan_of):
 
 def test_no_dimension_is_broadcast_beyond_the_size_threshold(plan_of, as_if_large):
     assert "Broadcast" not in plan_of("fact_wide_view")
+
+
+def test_deduplicating_and_checking_history_share_one_shuffle(spark, sample_data, as_if_large):
+    (clean,) = read_export(spark, str(sample_data / "sf0.001"), CLEAN)
+    readings = clean.withColumnRenamed("clean_id", "raw_id")
+    plan = executed_plan(unseen_readings(readings, history=clean.select("dedup_key")))
+    assert plan.count("Exchange") == 2 and "partial_min_by" in plan

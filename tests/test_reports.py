@@ -4,9 +4,10 @@ from datetime import date
 
 from airshed.analytics.index import daily_index
 from airshed.analytics.series import trailing_means
+from airshed.quality.checks import required_column_nulls
 from airshed.quality.profiles import name_variants
 from airshed.tables import DIM_LOCATION, FACT
-from tests.support import at, frame, tuples
+from tests.support import at, frame, store, tuples
 
 
 def test_the_index_meets_the_published_category_edges(spark):
@@ -28,6 +29,12 @@ def test_spellings_of_one_name_point_to_the_one_with_most_facts(spark):
     assert tuples(name_variants(facts, locations)) == sorted(expected)
 
 
+def test_only_nulls_in_required_columns_are_counted(warehouse):
+    store(warehouse, DIM_LOCATION, [(1, "North"), (2, None), (3, "")])
+    found = tuples(required_column_nulls(warehouse).where("nulls > 0"))
+    assert found == [("dim_location", "location_name", 1, 3)]
+
+
 def test_a_huge_value_leaves_no_trace_once_it_is_24_hours_old(spark):
     readings = {"2025-01-01T06": 1e300, "2025-01-01T06:00:00.000001": 0.25, "2025-01-02T06": 0.5}
     rows = [(n, None, 1, 1, at(time), value) for n, (time, value) in enumerate(readings.items())]
