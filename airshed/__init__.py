@@ -10,7 +10,7 @@ from airshed.plans.ingest import ingest
 from airshed.plans.ledger import DataError
 from airshed.plans.per_load import run_each_load
 from airshed.plans.serving import publish_views, refresh_daily_rollup
-from airshed.session import build_session
+from airshed.runtime.session import build_session
 from airshed.sources.landing import from_bodies, from_folder
 from airshed.sources.warehouse import Warehouse
 

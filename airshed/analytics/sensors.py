@@ -12,7 +12,7 @@ from airshed.functions.values import is_finite, is_usable, settled
 from airshed.operators.joins import join_back
 from airshed.operators.quantiles import median, percentile, rank_values
 from airshed.operators.slicing import Slicing, following, number_runs, previous
-from airshed.sources.scratch import reusable
+from airshed.runtime.scratch import reusable
 
 IN_TIME = ["measured_at_utc", "fact_id"]
 

@@ -12,7 +12,7 @@ from airshed.functions.values import settled
 from airshed.operators.joins import join_back
 from airshed.operators.linkage import link_points
 from airshed.operators.proximity import nearest, pairs_within
-from airshed.sources.scratch import Scratch, reusable
+from airshed.runtime.scratch import Scratch, reusable
 
 
 def grid_means(readings: DataFrame, locations: DataFrame, cells_per_degree: int = 2) -> DataFrame:

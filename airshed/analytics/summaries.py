@@ -9,7 +9,7 @@ from airshed.functions.calendar import month_id, utc_day, week_start
 from airshed.operators import bloom
 from airshed.operators.frequent import frequent_values
 from airshed.plans.readings import delivered_readings, extract_fields
-from airshed.session import concurrently
+from airshed.runtime.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import CLEAN, RAW, Table
 

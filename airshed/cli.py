@@ -23,10 +23,10 @@ from airshed.plans.quarantine import normalize_leniently
 from airshed.plans.registry import set_status
 from airshed.plans.star import load_star
 from airshed.quality import checks
-from airshed.session import build_session
+from airshed.runtime.scratch import Scratch
+from airshed.runtime.session import build_session
 from airshed.sources.export import import_export
 from airshed.sources.landing import from_folder, watch_folder
-from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.batches import drain
 from airshed.streaming.loading import stage_files

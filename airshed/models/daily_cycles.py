@@ -7,7 +7,7 @@ from airshed.analytics.measures import means
 from airshed.functions.calendar import hour_of_day
 from airshed.functions.values import settled
 from airshed.operators.kmeans import with_clusters
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from airshed.functions.sphere import snapped
 from airshed.functions.values import is_usable, settled
 from airshed.operators.slicing import Slicing, running_sum
 from airshed.plans.serving import with_names
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 
 # Levels are compared by ratio, and negative ones are invalid, which suits only concentrations.
 WEATHER_CODES = ("temperature", "humidity")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from airshed.analytics.series import side_by_side
 from airshed.functions.calendar import utc_day
 from airshed.models.training import correct_baseline
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 
 # The usual share of PM10 that is PM2.5, for a network that has never measured both at once.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.values import settled
 from airshed.operators.regression import fit_huber, prediction
-from airshed.sources.scratch import Scratch, observed
+from airshed.runtime.scratch import Scratch, observed
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import Table
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed import settings
-from airshed.sources.scratch import Scratch
+from airshed.runtime import settings
+from airshed.runtime.scratch import Scratch
 
 
 def components(edges: DataFrame, scratch: Scratch) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 
 
 def frequent_values(values: DataFrame, share: float, error: float) -> DataFrame:

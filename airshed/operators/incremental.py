@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import join_null_safe
-from airshed.operators.sizing import is_small
+from airshed.runtime.sizing import is_small
 
 # Eight-byte hashes, so at most a few tens of megabytes once they are in a hash table.
 MAX_BROADCAST_HASHES = 2_000_000

@@ -14,11 +14,12 @@ _MAX_PASSES = 100
 
 
 def with_clusters(
-    rows: DataFrame, vector: str, k: int, seeding_rows: int, tolerance: float = 1e-6
+    rows: DataFrame, vector: str, k: int, seeding_rows: int, tolerance: float = 1e-3
 ) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1`` by an array column; fewer if vectors are fewer.
 
-    Passes end when no centre moves by more than ``tolerance``. ``rows`` is read once per pass.
+    ``rows`` is read once per pass. Passes end when no centre moves by more than ``tolerance``
+    times the distance between the closest two.
     """
     sample = rows.groupBy(vector).count().orderBy(F.xxhash64(vector), vector).take(seeding_rows)
     if not sample:
@@ -31,7 +32,8 @@ def with_clusters(
         moved = centres.copy()
         for label, centre in labelled.groupBy("cluster").agg(F.expr(f"array({mean})")).collect():
             moved[label] = centre
-        if np.abs(moved - centres).max() <= tolerance:
+        gaps = np.sqrt(_squared_distances(centres, centres)[np.triu_indices(len(centres), 1)])
+        if np.linalg.norm(moved - centres, axis=1).max() <= tolerance * gaps.min(initial=np.inf):
             break
         centres = moved.round(9)
     return labelled

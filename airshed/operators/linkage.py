@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from airshed.functions import sphere
 from airshed.operators.components import components, with_component
 from airshed.operators.proximity import pairs_within
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 
 _SUBDIVISION = 8
 # Parts with no more points than this are broken up into their points rather than into cubes.

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed import settings
 from airshed.functions import sphere
 from airshed.operators.joins import join_back
-from airshed.operators.sizing import is_small
+from airshed.runtime import settings
+from airshed.runtime.sizing import is_small
 
 # Wider cells mean fewer lookups per point but more candidates per lookup.
 _CELL_SIDE_IN_REACHES = 4
@@ -43,7 +43,9 @@ def pairs_within(rows: DataFrame, reach: float, on: Sequence[str] = ()) -> DataF
         *on, f"{sphere.grid_cell('point', side)} AS cell", "struct(*) AS other"
     )
     tasks = settings.shuffle_partitions(spark)
-    if not is_small(rows):
+    if is_small(rows):
+        tasks = min(tasks, spark.sparkContext.defaultParallelism)
+    else:
         blocks = f"least(ceil(pow(count(*), 2) / {settings.task_rows(spark)}), {tasks})"
         crowds = residents.groupBy(*place).agg(F.expr(f"{blocks} AS blocks")).where("blocks > 1")
         residents = join_back(residents, crowds, place, "left").selectExpr(

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from airshed import settings
 from airshed.operators.joins import join_null_safe
-from airshed.operators.sizing import is_small
+from airshed.runtime import settings
+from airshed.runtime.sizing import is_small
 
 # A group is hot if it has more than one task's share of the rows.
 _SLICES_PER_TASK = 4

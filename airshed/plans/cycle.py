@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from airshed.plans.ingest import ingest
 from airshed.plans.per_load import run_each_load
+from airshed.runtime.scratch import Scratch
 from airshed.sources.landing import Delivery
-from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from airshed.functions.calendar import utc_day
 from airshed.functions.json_text import is_json
 from airshed.operators.incremental import with_keys
-from airshed.operators.sizing import spread
 from airshed.plans.ledger import FAILED, INGEST, OK, RUNNING, logged_errors
 from airshed.plans.registry import CHECKSUM, EMPTY_CHECKSUM, loads_with_status
-from airshed.session import concurrently
+from airshed.runtime.scratch import Scratch
+from airshed.runtime.session import concurrently
+from airshed.runtime.sizing import spread
 from airshed.sources.api_pages import split_pages
 from airshed.sources.landing import Delivery
-from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import RAW, REGISTRY, Table, by_month
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.slicing import Slicing, previous
+from airshed.runtime.scratch import Scratch
 from airshed.sources.records import records
-from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import ERROR_LOG, RUN_EVENTS, RUNS
 

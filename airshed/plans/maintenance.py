@@ -7,7 +7,7 @@ from airshed.operators.incremental import first_wins
 from airshed.operators.joins import join_null_safe
 from airshed.plans.ledger import FAILED
 from airshed.plans.registry import loads_with_status
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 from airshed.sources.warehouse import Partitions, Warehouse, Written
 from airshed.tables import (
     CLEAN,

@@ -12,8 +12,8 @@ from airshed.operators.incremental import first_wins, narrowed, with_keys
 from airshed.plans.ledger import NORMALIZE, OK, DataError, Step, logged_errors
 from airshed.plans.readings import FINGERPRINTED, parse_readings
 from airshed.plans.registry import loads_with_status, of_ok_loads, read_load, read_loads
-from airshed.session import concurrently
-from airshed.sources.scratch import Scratch, reusable
+from airshed.runtime.scratch import Scratch, reusable
+from airshed.runtime.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import CLEAN, RAW, REGISTRY
 

@@ -16,8 +16,8 @@ from airshed.plans.ledger import DONE, FAILED, LOAD_STAR, NORMALIZE, OK, WHOLE_R
 from airshed.plans.normalize import FIRST_FAULT, add_readings, added_readings, parse_batch
 from airshed.plans.registry import read_loads
 from airshed.plans.star import added_facts, load_rows
-from airshed.session import concurrently
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
+from airshed.runtime.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import CLEAN, ERROR_LOG, RAW, RUN_EVENTS, Table
 

@@ -7,8 +7,8 @@ from airshed.functions.calendar import utc_day
 from airshed.operators.joins import join_back
 from airshed.plans.ledger import NORMALIZE, Step, logged_errors
 from airshed.plans.normalize import Batch, add_readings, parse_batch
-from airshed.session import concurrently
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
+from airshed.runtime.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import Table, by_month
 

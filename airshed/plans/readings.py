@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from airshed.functions.identifiers import fingerprint
 from airshed.functions.json_text import object_fields, quote_number
 from airshed.functions.literals import parse_instant, parse_number
-from airshed.operators.sizing import spread
+from airshed.runtime.sizing import spread
 
 # The payload keys that describe a reading; its identifier comes as "id" or else as "uuid".
 FIELDS = ("date_utc", "location", "lat", "lon", "parameter", "unit", "value")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.plans.ledger import current_runs, task_log
-from airshed.session import concurrently
+from airshed.runtime.session import concurrently
 from airshed.sources.records import records
 from airshed.sources.warehouse import Partitions, Warehouse, Written
 from airshed.tables import (

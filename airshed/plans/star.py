@@ -16,7 +16,7 @@ from airshed.operators.joins import join_back, join_null_safe
 from airshed.plans import dimensions
 from airshed.plans.ledger import LOAD_STAR, Step, logged_errors
 from airshed.plans.registry import read_load
-from airshed.session import concurrently
+from airshed.runtime.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import (
     CLEAN,

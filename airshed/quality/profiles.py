@@ -8,9 +8,9 @@ from airshed.functions.json_text import json_type, tagged_members, untagged
 from airshed.operators.incremental import first_wins
 from airshed.operators.joins import join_back
 from airshed.operators.quantiles import percentile, rank_values
-from airshed.operators.sizing import spread
 from airshed.plans.dimensions import named
 from airshed.plans.ledger import FAILED, OK
+from airshed.runtime.sizing import spread
 
 
 def payload_keys(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from airshed.operators.components import components, with_component
 from airshed.operators.joins import join_back
 from airshed.plans.ledger import OK
 from airshed.plans.readings import delivered_readings
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 
 
 def reconcile_loads(registry: DataFrame, raw: DataFrame) -> DataFrame:

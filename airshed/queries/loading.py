@@ -13,9 +13,9 @@ from airshed.plans.normalize import (
 )
 from airshed.plans.registry import largest_load
 from airshed.plans.star import added_facts, load_star, with_members
+from airshed.runtime.scratch import Scratch
 from airshed.sources.export import Sandbox
 from airshed.sources.records import records
-from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import (
     CLEAN,

@@ -14,7 +14,7 @@ from airshed.plans.registry import largest_load
 from airshed.plans.serving import refresh_daily_rollup, widen
 from airshed.quality import health
 from airshed.quality.checks import faulty_fields
-from airshed.session import concurrently
+from airshed.runtime.session import concurrently
 from airshed.sources.export import Sandbox, read_export
 from airshed.sources.landing import from_bodies
 from airshed.sources.records import records

@@ -8,9 +8,9 @@ from airshed.plans import dimensions, readings, star
 from airshed.plans.normalize import add_readings, added_readings, parse_batch
 from airshed.plans.registry import largest_load, of_ok_loads, read_load
 from airshed.plans.serving import with_names
+from airshed.runtime.scratch import Scratch
 from airshed.sources.export import Sandbox, read_export
 from airshed.sources.records import records
-from airshed.sources.scratch import Scratch
 from airshed.tables import (
     CLEAN,
     DIM_LOCATION,

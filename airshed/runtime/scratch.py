@@ -11,8 +11,8 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.operators.sizing import is_small
-from airshed.sources.files import resolve
+from airshed.runtime.files import resolve
+from airshed.runtime.sizing import is_small
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from airshed import settings
+from airshed.runtime import settings
 
 # Spark reads no less than 4 MiB of files per task, so below this half of the cores stay idle.
 _BYTES_TO_OCCUPY_A_CORE = 2 * 1024 * 1024

@@ -1 +1 @@
-"""Everything that touches storage: the warehouse, exports, landed files and scratch space."""
+"""Where rows come from and go to: the warehouse, exports, landed files and API pages."""

@@ -4,8 +4,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.sources.files import exists
-from airshed.sources.scratch import Scratch
+from airshed.runtime.files import exists
+from airshed.runtime.scratch import Scratch
 from airshed.sources.warehouse import Partitions, Warehouse, in_partitions
 from airshed.tables import CORE, LAYERS, Table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.identifiers import derived_uuid
-from airshed.sources.files import resolve
+from airshed.runtime.files import resolve
 
 
 @dataclass(frozen=True)

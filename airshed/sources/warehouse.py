@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.incremental import absent_from
-from airshed.operators.sizing import is_small
-from airshed.session import configure
-from airshed.sources import files
-from airshed.sources.scratch import observed
+from airshed.runtime import files
+from airshed.runtime.scratch import observed
+from airshed.runtime.session import configure
+from airshed.runtime.sizing import is_small
 from airshed.tables import Table
 
 log = logging.getLogger(__name__)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from airshed.analytics.measures import PM25, with_codes
 from airshed.functions.calendar import utc_day
 from airshed.operators.slicing import Slicing, latest, previous
-from airshed.session import concurrently
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
+from airshed.runtime.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.batches import for_each_batch
 from airshed.tables import DIM_PARAMETER, Partitioning, Table, by_month

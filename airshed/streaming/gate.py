@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.operators.incremental import first_wins
 from airshed.plans.ledger import OK
-from airshed.session import concurrently
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
+from airshed.runtime.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.batches import for_each_batch
 from airshed.tables import RAW, Partitioning, Table

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.analytics.measures import usable
 from airshed.plans.serving import daily_totals, merge_totals, with_names
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 from airshed.sources.warehouse import Warehouse, in_partitions, partitions_of
 from airshed.streaming.batches import for_each_batch
 from airshed.tables import DAILY_AGG, DIM_LOCATION, DIM_PARAMETER, Table

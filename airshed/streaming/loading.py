@@ -8,9 +8,9 @@ from airshed.plans.ledger import DONE, LOAD_STAR, NORMALIZE, OK, Run, logged_err
 from airshed.plans.quarantine import normalize_leniently
 from airshed.plans.registry import of_ok_loads
 from airshed.plans.star import load_rows
-from airshed.sources.files import read_number, write_number
+from airshed.runtime.files import read_number, write_number
+from airshed.runtime.scratch import Scratch
 from airshed.sources.landing import from_bodies
-from airshed.sources.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.batches import checkpoint, for_each_batch
 from airshed.tables import CLEAN, REGISTRY

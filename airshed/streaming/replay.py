@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 from airshed.streaming.batches import drain, watch
 from airshed.tables import Table
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from airshed import Warehouse
-from airshed.session import configure
+from airshed.runtime.session import configure
 from tests.awkward import write_export
 from tests.support import AS_IF_LARGE, session_settings
 

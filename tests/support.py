@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airshed import Warehouse, settings
+from airshed import Warehouse
 from airshed.queries import Query
+from airshed.runtime import settings
 from airshed.tables import RAW, REGISTRY, Table
 
 ABSENT = object()

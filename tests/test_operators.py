@@ -7,14 +7,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from airshed import settings
 from airshed.operators import slicing
 from airshed.operators.components import components
 from airshed.operators.frequent import frequent_values
 from airshed.operators.incremental import MAX_BROADCAST_HASHES, narrowed, with_keys
 from airshed.operators.joins import join_back
 from airshed.operators.quantiles import median, percentile, rank_values
-from airshed.sources.scratch import Scratch
+from airshed.runtime import settings
+from airshed.runtime.scratch import Scratch
 from tests.support import connected_sets, executed_plan, frame, session_settings, sets_by, tuples
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

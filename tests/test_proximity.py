@@ -10,7 +10,7 @@ from airshed.analytics.measures import positions
 from airshed.functions.sphere import EARTH_RADIUS_M, chord_of_arc
 from airshed.operators.linkage import link_points
 from airshed.operators.proximity import nearest, pairs_within
-from airshed.sources.scratch import Scratch
+from airshed.runtime.scratch import Scratch
 from tests.support import connected_sets, frame, sets_by, tuples
 
 METRE = math.degrees(1 / EARTH_RADIUS_M)

@@ -38,6 +38,16 @@ ARBITRARY_COLUMN = {
     "surrogate_keys": "fact_id",
     "etl_failure_audit": "message",
 }
+# Where that column holds nothing but new keys, the table that they were added to.
+NEW_KEYS_OF = {
+    "raw_ingest": "measurements_raw",
+    "normalize_from_raw": "measurements_clean",
+    "normalize_one_load": "measurements_clean",
+    "stream_normalize": "measurements_clean",
+    "dim_location_load": "dim_location",
+    "load_star_from_clean": "fact_measurement",
+    "surrogate_keys": "fact_measurement",
+}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -74,6 +84,10 @@ def test_query(scenario, export, results, name):
         assert scenario != "empty" or actual.num_rows == 0
         return
     expected = run_sql(export, statement)
+    if name in NEW_KEYS_OF:
+        column = ARBITRARY_COLUMN[name]
+        ((highest,),) = tuples(run_sql(export, f"SELECT max({column}) FROM {NEW_KEYS_OF[name]}"))
+        assert len({key for key in actual[column].to_pylist() if key > highest}) == actual.num_rows
     if name in ARBITRARY_COLUMN:
         actual = actual.drop_columns(ARBITRARY_COLUMN[name])
     assert actual.column_names == expected.column_names

@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from airshed.plans.maintenance import compact
+from airshed.runtime.scratch import Scratch, shared_folder
 from airshed.sources.export import Sandbox, import_export
-from airshed.sources.scratch import Scratch, shared_folder
 from airshed.tables import DIM_LOCATION, FACT, Table, by_month
 from tests.support import data_files, frame, store, tuples
 
