@@ -81,7 +81,9 @@ def _run_each(warehouse: Warehouse, args: Namespace) -> bool:
 def _cycle(warehouse: Warehouse, args: Namespace) -> bool:
     """Stage the new files of a landing folder and run each one."""
     delivery = from_folder(warehouse.spark, args.folder, args.src)
-    return _show_failures(run_cycle(warehouse, args.name, delivery))
+    staged, runs = run_cycle(warehouse, args.name, delivery)
+    print(staged)
+    return _show_failures(runs) or staged.refused > 0
 
 
 def _refresh(warehouse: Warehouse, args: Namespace) -> None:

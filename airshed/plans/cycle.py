@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from airshed.plans.ingest import ingest
+from airshed.plans.ingest import Ingested, ingest
 from airshed.plans.per_load import run_each_load
-from airshed.runtime.scratch import Scratch
 from airshed.sources.landing import Delivery
 from airshed.sources.warehouse import Warehouse
 
 
-def run_cycle(warehouse: Warehouse, name: str, delivery: Delivery) -> DataFrame:
-    """Stage the new files, then run each accepted one in landing order and report on the runs.
+def run_cycle(warehouse: Warehouse, name: str, delivery: Delivery) -> tuple[Ingested, DataFrame]:
+    """Stage the new files, then run each accepted one in landing order and report on both.
 
     If the cycle stops after staging, ``run_each_load`` loads what it left.
     """
-    with Scratch(warehouse.spark) as scratch:
-        accepted = ingest(warehouse, delivery, scratch).files.where("bad_lines = 0")
-        queue = accepted.selectExpr("load_id", "struct(landed_at, load_id) AS turn")
-        return run_each_load(warehouse, name, queue)
+    staged = ingest(warehouse, delivery)
+    accepted = staged.files.where("bad_lines = 0")
+    queue = accepted.selectExpr("load_id", "struct(landed_at, load_id) AS turn")
+    return staged, run_each_load(warehouse, name, queue)

@@ -1,23 +1,43 @@
 """A day in the life of the warehouse, from the command line."""
 
+import pytest
+
 from airshed.cli import main
 from airshed.tables import FACT, REGISTRY
 from tests.support import payload, tuples
 
 
-def test_land_load_query_and_withdraw(warehouse, tmp_path, capsys):
-    def airshed(*arguments):
+@pytest.fixture
+def airshed(warehouse, capsys):
+    def run(*arguments):
         code = main([warehouse.root, *map(str, arguments)])
         return code, "".join(capsys.readouterr())
 
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    (landing / "sound.jsonl").write_text(f"{payload(value='10')}\n{payload(value='31')}\n")
-    (landing / "faulty.jsonl").write_text(payload(value="n/a"))
+    return run
+
+
+@pytest.fixture
+def landing(tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "sound.jsonl").write_text(f"{payload(value='10')}\n{payload(value='31')}\n")
+    (folder / "faulty.jsonl").write_text(f"{payload(value='n/a')}\n{payload(value='7')}")
+    return folder
+
+
+def test_a_faulty_file_fails_alone_and_its_sound_rows_can_be_rescued(warehouse, airshed, landing):
+    assert airshed("cycle", "hourly", landing, "feed_a")[0] == 1
+    assert tuples(warehouse.read(FACT), "value_num") == [(10.0,), (31.0,)]
+    assert airshed("normalize", "--pending")[0] == 1
+    assert airshed("normalize", "--quarantine") == (0, "added 1\n")
+    assert airshed("load-star") == (0, "added 1\n")
+
+
+def test_land_load_query_and_withdraw(warehouse, airshed, landing):
     assert airshed("stage", landing, "feed_a")[0] == 0
     (landing / "later.jsonl").write_text("null")
     assert airshed("watch", landing, "feed_a")[0] == 0
-    assert tuples(warehouse.read(REGISTRY), "rows_ingested") == [(1,), (1,), (2,)]
+    assert tuples(warehouse.read(REGISTRY), "rows_ingested") == [(1,), (2,), (2,)]
     loads = dict(tuples(warehouse.read(REGISTRY), "src_ref", "load_id"))
 
     code, output = airshed("run", "hourly")

@@ -101,6 +101,15 @@ def test_keys_rise_with_the_order_across_tasks(spark, rows):
     assert len({row[-1] for row in keyed}) == 8
 
 
+def test_rows_get_the_same_keys_when_a_lost_shuffle_is_recomputed(spark, rows):
+    with session_settings(spark, UNCOALESCED):
+        keyed = with_keys(rows.repartition(5), "id", 0, ["value", "n"])
+        before = tuples(keyed)
+        environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert tuples(keyed) == before
+
+
 def test_history_is_narrowed_only_by_a_batch_of_bounded_size(spark, as_if_large):
     history, batch = spark.range(1000), spark.range(5, 8)
     assert tuples(narrowed(history, batch, 3)) == [(5,), (6,), (7,)]
