@@ -1,13 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.runtime import settings
 from airshed.runtime.scratch import Scratch
 
 
@@ -15,22 +10,22 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each ``node`` on the edges ``(a, b)`` a ``component``, named after one of its nodes.
 
     Node ids are text; a node whose only edge is a loop is left out. In each pass every node merges
-    into the neighbour that hashes lowest. That shrinks any graph by a constant share, so even a
-    long chain needs only logarithmically many passes, and a hub costs no more than its edges.
-    Once the contracted graph is counted to fit a task, one task finishes it.
+    into its lowest neighbour, until no edge is left. The first pass goes by id, which finishes
+    cliques and stars around their least node. Later ones go by a fresh hash. That shrinks any graph
+    by a constant share, so even a long chain needs only logarithmically many passes, and a hub
+    costs no more than its edges.
     """
-    limit = settings.task_rows(edges.sparkSession)
     merges: list[DataFrame] = []
     edges, size = _simplify(edges, scratch)
-    while size > limit:
+    while size:
         merges.append(scratch.keep(_choose_leaders(edges, seed=len(merges))))
         edges, size = _simplify(_relabel(edges, merges[-1]), scratch)
 
-    labels = _label_remainder(edges)
+    labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         labels = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = labels.selectExpr("node", "coalesce(component, leader) AS component")
-    return scratch.keep(labels)
+    return scratch.keep(labels) if merges else labels
 
 
 def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -47,9 +42,10 @@ def _simplify(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    rank = f"xxhash64({seed}, {{}})".format if seed else str
+    lower = f"if({rank('a')} < {rank('b')}, a, b)"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS leader")
-    return offers.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+    return offers.groupBy("node").agg(F.expr(f"min_by(leader, {rank('leader')}) AS leader"))
 
 
 def _relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -57,22 +53,3 @@ def _relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = edges.join(leaders.withColumnRenamed("node", end), end)
         edges = edges.selectExpr(f"leader AS {end}", other)
     return edges
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # Nested, so that it travels with the task and executors need not have this package.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        if not received:
-            return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in received])
-        encoded = ends.dictionary_encode()
-        nodes, pairs = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[pairs[0]] != root[pairs[1]]).any():
-            np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
-
-    return edges.coalesce(1).mapInArrow(label, "node string, component string")
