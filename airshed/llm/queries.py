@@ -4,16 +4,74 @@
 outputs are reduced to digests, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.llm import piece_codec, repeats, token_counts
-from airshed.llm.corpus import read_table
+from airshed.llm.corpus import in_fold, read_table
+from airshed.llm.decontamination import contamination
+from airshed.llm.jaccard import similarity_groups
+from airshed.llm.language import fit_language_model, identify_language
+from airshed.llm.neighbours import nearest_neighbours
+from airshed.llm.piece_codec import encode
+from airshed.llm.pseudonyms import pseudonymize
+from airshed.llm.quality import fit_quality_model, score_quality
+from airshed.llm.repeats import remove_repeats
+from airshed.llm.secret_scan import BASE_RULES, find_secrets
+from airshed.llm.token_counts import count_tokens
 from airshed.llm.vocabulary import Vocabulary
 
+QUALITY_THRESHOLD = 0.3
+PSEUDONYM_SECRET = "spark.airshed.pseudonymSecret"
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    Spans cover whole matches. ``value_sha256`` digests the spans of the secrets alone, without the
+    name to which they are assigned.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found["kind"].isin(*kinds))
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        return F.array_join(spans, ",")
+
+    def as_value(found: Column) -> Column:
+        return F.struct(
+            found["value_start"].alias("start"),
+            F.array_position(F.lit(kinds), found["kind"]),
+            found["kind"].alias("kind"),
+            found["value_end"].alias("end"),
+        )
+
+    kinds = [rule.kind for rule in BASE_RULES]
+    values = F.sort_array(F.transform(of_kinds(*kinds), as_value))
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        F.sha2(listed(values), 256).alias("value_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or edited."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
-    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), 400).selectExpr(
+    return remove_repeats(read_table(spark, data_dir, "documents"), 400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -25,7 +83,7 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids and the text that they decode to."""
     docs = read_table(spark, data_dir, "documents")
-    return piece_codec.encode(docs, Vocabulary.load(), round_trip=True).selectExpr(
+    return encode(docs, Vocabulary.load(), round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(replace(replace(to_json(ids), '['), ']'), 256) AS ids_sha256",
@@ -33,6 +91,37 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by a similarity of 0.85 between sets of four-word shingles."""
+    return similarity_groups(read_table(spark, data_dir, "documents"), n=4, threshold=0.85)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the ``held_out`` quarter of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
+    predictions = identify_language(docs, fit_language_model(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of each document's likeliest segmentation into pieces."""
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.load())
+    return count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.load())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the ``held_out`` fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with pseudonyms for its personal data.
+
+    The key is the session's ``PSEUDONYM_SECRET``. Without one a trial key is used, which anyone who
+    reads this can use to reverse the pseudonyms.
+    """
+    key = spark.conf.get(PSEUDONYM_SECRET, "trial")
+    replaced = pseudonymize(read_table(spark, data_dir, "documents"), key)
+    return replaced.select("doc_id", "text", F.size("kinds").cast("long").alias("n_replaced"), "kinds")
