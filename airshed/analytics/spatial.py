@@ -46,33 +46,37 @@ def station_days(readings: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def with_neighbour_estimate(
-    levels: DataFrame, on: Sequence[str], metres: int = 25_000
+    levels: DataFrame, on: Sequence[str] = (), metres: int = 25_000
 ) -> DataFrame:
-    """Estimate each row's ``mean`` from the other rows nearby that are equal in ``on``.
+    """Estimate each row's ``mean`` from the others nearby that are equal in ``date_id`` and ``on``.
 
     Adds ``neighbours`` and their inverse-square weighted ``estimate``; anything closer than a
-    kilometre weighs 1. Rows at one position act as a single source, so a crowd at one spot costs
-    no more than a lone station.
+    kilometre weighs 1. Positions are paired once, each carrying all its days, which the calendar
+    bounds. Rows at one position act as a single source, so a crowd at one spot costs no more than
+    a lone station.
     """
-    spot = [*on, "point"]
-    levels = reusable(levels)
+    spot, levels = [*on, "point"], reusable(levels)
     spots = reusable(
-        levels.groupBy(*spot).agg(F.expr("count(*) AS stations"), F.expr("sum(mean) AS total"))
+        levels.groupBy(*spot, "date_id")
+        .agg(F.expr("count(*) AS stations"), F.expr("sum(mean) AS total"))
+        .groupBy(*spot)
+        .agg(F.expr("collect_list(struct(date_id, stations, total)) AS days"))
     )
     kilometres = f"greatest({sphere.great_circle('point', 'other.point')} / 1000, 1)"
     surroundings = (
         pairs_within(spots, sphere.chord_of_arc(metres), on)
-        .selectExpr("*", f"{kilometres} AS km", "if(point = other.point, 0, 1) AS elsewhere")
-        .groupBy(*spot)
+        .selectExpr(*spot, "other.days", f"{kilometres} AS km", "point = other.point AS here")
+        .selectExpr(*spot, "here", "if(here, 0, 1 / (km * km)) AS weight", "inline(days)")
+        .groupBy(*spot, "date_id")
         .agg(
-            F.expr("min(stations) - 1 AS beside"),
-            F.expr("min(total) AS total"),
-            F.expr("sum(other.stations) - 1 AS neighbours"),
-            F.expr("sum(elsewhere * other.stations / (km * km)) AS weight"),
-            F.expr("sum(elsewhere * other.total / (km * km)) AS weighted"),
+            F.expr("sum(if(here, stations, 0)) - 1 AS beside"),
+            F.expr("sum(if(here, total, 0)) AS total"),
+            F.expr("sum(stations) - 1 AS neighbours"),
+            F.expr("sum(weight * stations) AS weight"),
+            F.expr("sum(weight * total) AS weighted"),
         )
     )
-    return join_back(levels, surroundings, spot).selectExpr(
+    return join_back(levels, surroundings, [*spot, "date_id"]).selectExpr(
         *levels.columns,
         "neighbours",
         "try_divide(weighted + (total - mean), weight + beside) AS estimate",
@@ -82,24 +86,36 @@ def with_neighbour_estimate(
 def calibrations(
     readings: DataFrame, locations: DataFrame, metres: int = 100, min_hours: int = 24
 ) -> DataFrame:
-    """For sensors that stand side by side, the line that predicts one's hours from the other's."""
-    hours = reusable(
+    """For sensors that stand side by side, the line that predicts one's hours from the other's.
+
+    Sensors are paired once, each carrying all its hourly means, which the calendar bounds.
+    """
+    sensors = reusable(
         hourly_means(readings, "location_sk")
-        .selectExpr("*", "count(*) OVER (PARTITION BY location_sk) AS hours")
-        .where(f"hours >= {min_hours}")
+        .groupBy("location_sk")
+        .agg(F.expr("collect_list(struct(hour, mean)) AS hours"))
+        .where(f"size(hours) >= {min_hours}")
         .join(positions(locations), "location_sk")
-        .select("location_sk", "hour", "mean", "point")
     )
+    by_hour = """map_values(map_zip_with(
+        map_from_entries(hours), map_from_entries(other.hours), (hour, x, y) -> struct(x, y)
+    ))"""
     return (
-        pairs_within(hours, sphere.chord_of_arc(metres), on=["hour"])
+        pairs_within(sensors, sphere.chord_of_arc(metres))
         .where("location_sk != other.location_sk")
-        .groupBy(F.expr("location_sk AS sensor_sk"), F.expr("other.location_sk AS reference_sk"))
+        .selectExpr(
+            "location_sk AS sensor_sk",
+            "other.location_sk AS reference_sk",
+            f"inline_outer({by_hour}) AS (sensor, reference)",
+        )
+        .where("sensor IS NOT NULL AND reference IS NOT NULL")
+        .groupBy("sensor_sk", "reference_sk")
         .agg(
             F.expr("count(*) AS hours"),
-            F.expr("avg(mean) AS sensor_mean"),
-            F.expr("avg(other.mean) AS reference_mean"),
-            F.expr(f"{slope('mean', 'other.mean')} AS slope"),
-            F.expr(f"pow({pearson('mean', 'other.mean')}, 2) AS r_squared"),
+            F.expr("avg(sensor) AS sensor_mean"),
+            F.expr("avg(reference) AS reference_mean"),
+            F.expr(f"{slope('sensor', 'reference')} AS slope"),
+            F.expr(f"pow({pearson('sensor', 'reference')}, 2) AS r_squared"),
         )
         .where(f"hours >= {min_hours}")
     )

@@ -51,12 +51,6 @@ def grid_cell(position: str, side: str) -> str:
     return f"array({', '.join(f'floor({position}.{axis} / {side})' for axis in AXES)})"
 
 
-def snapped(position: str, metres: int) -> str:
-    """The nearest corner of a grid with the given spacing."""
-    corner = (f"rint({position}.{axis} / {metres}) * {metres} AS {axis}" for axis in AXES)
-    return f"struct({', '.join(corner)})"
-
-
 def bounding_box(position: str) -> str:
     """An aggregate: the smallest box around some points, as its corners ``low`` and ``high``."""
     low, high = (

@@ -7,7 +7,7 @@ from airshed.analytics.measures import means
 from airshed.functions.calendar import hour_of_day
 from airshed.functions.values import settled
 from airshed.operators.kmeans import with_clusters
-from airshed.runtime.scratch import Scratch
+from airshed.runtime.scratch import reusable
 
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
@@ -32,9 +32,6 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_stations(
-    readings: DataFrame, clusters: int = 4, seeding_rows: int = 2_000
-) -> DataFrame:
+def cluster_stations(readings: DataFrame, clusters: int = 4) -> DataFrame:
     """Label each location that has a daily profile with the ``cluster`` of its shape."""
-    profiles = Scratch(readings.sparkSession).keep(daily_profiles(readings))
-    return with_clusters(profiles, "profile", clusters, seeding_rows).drop("profile")
+    return with_clusters(reusable(daily_profiles(readings)), "profile", clusters).drop("profile")

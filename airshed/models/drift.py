@@ -2,29 +2,35 @@
 
 Weather moves all the sensors of a town together, so a sensor is judged by what its neighbours do
 not explain. From its earlier days it learns its usual level, how strongly it follows the nearby
-sensors of the same parameter, and how much scatter remains. Its latest days are then held against
-that. A sensor without neighbours is held against its own past alone.
+sensors of the same parameter, and how much scatter remains. The network's latest days are then held
+against that. A sensor without neighbours is held against its own past alone.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.analytics.measures import SERIES, positions
 from airshed.analytics.spatial import with_neighbour_estimate
-from airshed.functions.sphere import snapped
-from airshed.functions.values import is_usable, settled
+from airshed.functions.values import is_finite, is_usable, settled
+from airshed.operators.joins import join_back
 from airshed.operators.slicing import Slicing, running_sum
-from airshed.plans.serving import with_names
-from airshed.runtime.scratch import Scratch
-
-# Levels are compared by ratio, and negative ones are invalid, which suits only concentrations.
-WEATHER_CODES = ("temperature", "humidity")
+from airshed.runtime.scratch import reusable
 
-# Scatter below this, on the logarithmic scale, is within the resolution of the instruments.
+# Scatter below this, on the scale of the levels, is within the resolution of the instruments.
 _MIN_SCATTER = 0.05
 _USUAL_SCATTER = f"greatest(scatter, {_MIN_SCATTER}D)"
-# Sensors are pooled on this grid, which bounds the work per sensor however dense a town is.
-_GRID_METRES = 4_000
+
+# A concentration is compared by ratio and cannot be negative. A parameter that often is, such as a
+# temperature, is compared by difference, and only values below absolute zero are error codes.
+_SIGNED_SHARE = 0.05
+_SIGNED_UNITS_PER_LEVEL = 10
+_ABSOLUTE_ZERO = -273.15
+
+# The network's last day is the last with this share of the sensors of its busiest one, so that a
+# few wrong clocks cannot move it.
+_ACTIVE_SHARE = 0.1
 
 # Each symptom is scaled so that 1 is where a technician should take a look.
 SYMPTOMS = {
@@ -34,8 +40,10 @@ SYMPTOMS = {
     "noisy": f"log(3, greatest(recent_scatter, {_MIN_SCATTER}D) / {_USUAL_SCATTER})",
     # The level has lost nine tenths of its usual movement.
     "flat": "(1 - try_divide(recent_swing, swing)) / 0.9D",
-    # The share of null, NaN and negative values has risen by a quarter of all readings.
-    "invalid": "(recent_unusable - unusable) / 0.25D",
+    # The share of missing and impossible values has risen by a quarter of all readings.
+    "invalid": "(recent_unusable - coalesce(unusable, 0)) / 0.25D",
+    # Nothing has come in all of the recent days.
+    "silent": "silence",
 }
 
 
@@ -46,72 +54,96 @@ def score_sensors(
     recent_days: int = 14,
     min_days: int = 7,
 ) -> DataFrame:
-    """One row per sensor with ``min_days`` of usable history before its last ``recent_days``.
+    """One row for every sensor, judged by the network's last ``recent_days``.
 
     ``score`` is the worst of its ``SYMPTOMS`` and ``priority`` ranks the sensors of a parameter
-    from 1. ``finding`` is ``ok`` below a score of 1 and else names the symptom; being flat goes
-    first, because it causes the others. ``bias`` is the recent level relative to the expected
-    one, 0.5 meaning half as high again.
+    from 1. From a score of 1, ``finding`` names the symptom; being flat goes first, because it
+    causes the others. Below that it is ``ok``, or ``short_history`` for a sensor with fewer than
+    ``min_days`` usable earlier days, of which only silence and invalid values can be judged.
+    ``bias`` is a concentration's recent level relative to the expected one, 0.5 meaning half as
+    high again.
     """
-    pollutants = parameters.where(~F.col("parameter_code").isin(*WEATHER_CODES))
-    facts = facts.join(pollutants, "parameter_sk", "left_semi")
-    days = _with_surroundings(_sensor_days(facts, recent_days, min_days), locations)
+    days = _sensor_days(facts)
+    days = _split_periods(days, _last_day(days), recent_days, min_days)
     symptoms = ", ".join(
         f"struct({settled(f'greatest({size}, 0)')} AS score, '{name}' AS symptom)"
         for name, size in SYMPTOMS.items()
     )
-    scored = Scratch(facts.sparkSession).keep(
-        with_names(_compare_periods(days), locations, parameters)
+    scored = reusable(
+        _compare_periods(_with_surroundings(days, locations))
+        .join(locations.select("location_sk", "location_name"), "location_sk", "left")
+        .join(parameters.select("parameter_sk", "parameter_code"), "parameter_sk", "left")
         .selectExpr("*", f"array_max(array({symptoms})) AS worst")
         .selectExpr("*", "-worst.score AS health")
     )
     ranking = Slicing(scored, ["parameter_sk"], ["health", "location_sk"])
     return ranking.scan(scored, priority=running_sum("1")).selectExpr(
-        "location_sk",
+        *SERIES,
         "location_name",
         "parameter_code",
         "priority",
         "worst.score",
         f"""CASE
-            WHEN worst.score < 1 THEN 'ok'
+            WHEN worst.score < 1 THEN if(has_history, 'ok', 'short_history')
             WHEN {SYMPTOMS['flat']} >= 1 THEN 'flat'
             ELSE worst.symptom
         END AS finding""",
-        "expm1(shift) AS bias",
+        "if(signed, NULL, expm1(shift)) AS bias",
         "neighbours",
         "coupling",
         "last_day",
     )
 
 
-def _sensor_days(facts: DataFrame, recent_days: int, min_days: int) -> DataFrame:
-    """Per sensor and day, its logarithmic level relative to its usual one as ``mean``."""
+def _sensor_days(facts: DataFrame) -> DataFrame:
+    """Per sensor and day, the ``level`` of its valid values and the share that is ``unusable``."""
+    usable, possible = is_usable("value_num"), f"{is_finite('value_num')} AND value_num > {_ABSOLUTE_ZERO}"
+    days = reusable(
+        facts.groupBy(*SERIES, "date_id").agg(
+            F.expr(f"avg(log1p(value_num)) FILTER (WHERE {usable}) AS logarithmic"),
+            F.expr(f"avg(value_num) FILTER (WHERE {possible}) AS linear"),
+            F.expr(f"avg(if({usable}, 1, 0)) AS usable"),
+            F.expr(f"avg(if({possible}, 1, 0)) AS possible"),
+        )
+    )
+    signed = F.expr(f"avg(possible - usable) > {_SIGNED_SHARE} AS signed")
+    return join_back(days, days.groupBy("parameter_sk").agg(signed), ["parameter_sk"]).selectExpr(
+        *SERIES,
+        "date_id",
+        "signed",
+        f"if(signed, linear / {_SIGNED_UNITS_PER_LEVEL}, logarithmic) AS level",
+        "1 - if(signed, possible, usable) AS unusable",
+    )
+
+
+def _last_day(days: DataFrame) -> date | None:
+    sensors = dict(days.groupBy("date_id").count().collect())
+    busiest = max(sensors.values(), default=0)
+    return max((day for day in sensors if sensors[day] >= _ACTIVE_SHARE * busiest), default=None)
+
+
+def _split_periods(days: DataFrame, last_day: date | None, recent_days: int, min_days: int) -> DataFrame:
+    """Mark the ``recent`` days, and give each its level relative to the earlier ones as ``mean``."""
     sensor = f"OVER (PARTITION BY {', '.join(SERIES)})"
     earlier_level = "if(recent, NULL, level)"
-    return Scratch(facts.sparkSession).keep(
-        facts.groupBy(*SERIES, "date_id")
-        .agg(
-            F.expr(f"avg(log1p(value_num)) FILTER (WHERE {is_usable('value_num')}) AS level"),
-            F.expr(f"avg(if({is_usable('value_num')}, 0, 1)) AS unusable"),
-        )
-        .selectExpr("*", f"date_id > max(date_id) {sensor} - {recent_days} AS recent")
+    return reusable(
+        days.withColumn("age", F.datediff(F.lit(last_day), "date_id") / recent_days)
+        .selectExpr("*", "age < 1 AS recent")
         .selectExpr(
             "*",
             f"level - avg({earlier_level}) {sensor} AS mean",
-            f"count({earlier_level}) {sensor} AS history",
+            f"count({earlier_level}) {sensor} >= {min_days} AS has_history",
         )
-        .where(f"history >= {min_days}")
+        .withColumn("mean", F.expr("if(has_history, mean, NULL)"))
     )
 
 
 def _with_surroundings(days: DataFrame, locations: DataFrame) -> DataFrame:
-    spots = positions(locations).withColumn("point", F.expr(snapped("point", _GRID_METRES)))
-    placed = days.where("mean IS NOT NULL").join(spots, "location_sk")
-    estimated = with_neighbour_estimate(placed, ["parameter_sk", "date_id"])
     day = [*SERIES, "date_id"]
-    return days.join(estimated.select(*day, "neighbours", "estimate"), day, "left").fillna(
-        0, ["neighbours", "estimate"]
-    )
+    placed = days.where("mean IS NOT NULL").select(*day, "mean")
+    placed = placed.join(positions(locations), "location_sk")
+    estimated = with_neighbour_estimate(placed, ["parameter_sk"]).select(*day, "neighbours", "estimate")
+    return days.join(estimated, day, "left").fillna(0, ["neighbours", "estimate"])
 
 
 def _compare_periods(days: DataFrame) -> DataFrame:
@@ -124,8 +156,9 @@ def _compare_periods(days: DataFrame) -> DataFrame:
         "*", f"{coupling} AS coupling", f"estimate - avg({earlier}) {sensor} AS surroundings"
     ).selectExpr("*", "mean - coupling * surroundings AS residual")
     figures = {"scatter": "stddev(residual)", "swing": "stddev(mean)", "unusable": "avg(unusable)"}
-    return residuals.groupBy(*SERIES).agg(
+    return residuals.groupBy(*SERIES, "signed", "has_history").agg(
         F.expr("max(date_id) AS last_day"),
+        F.expr("min(age) AS silence"),
         F.expr("max(neighbours) AS neighbours"),
         F.expr("max(coupling) AS coupling"),
         F.expr("avg(residual) FILTER (WHERE recent) AS shift"),

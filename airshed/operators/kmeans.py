@@ -1,79 +1,113 @@
 """K-means whose labels do not depend on how the data is partitioned.
 
-MLlib seeds from per-partition random draws, so the same rows can cluster differently from one
-run to the next. Here the seeds come from the vectors that hash lowest, and Lloyd's passes over
-all the rows then refine them.
+MLlib seeds from per-partition random draws, so the same rows can cluster differently from one run
+to the next. Here each seed is a k-means++ draw among all rows, made by one aggregate with a hash of
+the vector in place of a random number. Several attempts share every pass, and after a few of
+Lloyd's passes the best goes on alone.
 """
 
+import json
+import logging
+from collections import defaultdict
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-_SEEDING_ATTEMPTS = 10
-_MAX_PASSES = 100
+from airshed.runtime.scratch import Scratch
+
+log = logging.getLogger(__name__)
+
+Centres = list[list[float]]
+
+_ATTEMPTS = 8
+_TRIAL_PASSES = 3
 
 
 def with_clusters(
-    rows: DataFrame, vector: str, k: int, seeding_rows: int, tolerance: float = 1e-3
+    rows: DataFrame, vector: str, k: int, tolerance: float = 1e-3, max_passes: int = 300
 ) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1`` by an array column; fewer if vectors are fewer.
 
-    ``rows`` is read once per pass. Passes end when no centre moves by more than ``tolerance``
-    times the distance between the closest two.
+    Passes end when no centre moves by more than ``tolerance`` times the distance between the
+    closest two, or with a logged warning after ``max_passes``.
     """
-    sample = rows.groupBy(vector).count().orderBy(F.xxhash64(vector), vector).take(seeding_rows)
-    if not sample:
-        return rows.selectExpr("*", "0 AS cluster")
-    vectors, copies = (np.array(column, dtype=float) for column in zip(*sample))
-    centres = _seed(vectors, copies, min(k, len(sample)))
-    for _ in range(_MAX_PASSES):
-        labelled = rows.selectExpr("*", f"{_nearest(vector, centres)} AS cluster")
-        mean = ", ".join(f"avg({vector}[{i}])" for i in range(centres.shape[1]))
-        moved = centres.copy()
-        for label, centre in labelled.groupBy("cluster").agg(F.expr(f"array({mean})")).collect():
-            moved[label] = centre
-        gaps = np.sqrt(_squared_distances(centres, centres)[np.triu_indices(len(centres), 1)])
-        if np.linalg.norm(moved - centres, axis=1).max() <= tolerance * gaps.min(initial=np.inf):
-            break
-        centres = moved.round(9)
-    return labelled
-
-
-def _nearest(vector: str, centres: np.ndarray) -> str:
-    distances = ", ".join(
-        f"aggregate(zip_with({vector}, array({', '.join(f'{value}D' for value in centre)}),"
-        " (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square)"
-        for centre in centres.tolist()
+    with Scratch(rows.sparkSession) as scratch:
+        distinct = rows.groupBy(F.col(vector).alias("vector")).agg(F.expr("count(*) AS copies"))
+        vectors = scratch.keep(distinct)
+        attempts = _seed(vectors, k)
+        if not attempts:
+            return rows.selectExpr("*", "0 AS cluster")
+        for _ in range(_TRIAL_PASSES):
+            costs, attempts = zip(*_improve(vectors, attempts))
+        centres = sorted(attempts[costs.index(min(costs))])
+        for _ in range(max_passes):
+            ((_, moved),) = _improve(vectors, [centres])
+            if _has_settled(np.array(centres), np.array(moved), tolerance):
+                break
+            centres = moved
+        else:
+            log.warning("k-means had not settled after %d passes", max_passes)
+    return _assign(rows, vector, [centres]).select(*rows.columns, "cluster")
+
+
+def _assign(rows: DataFrame, vector: str, attempts: list[Centres]) -> DataFrame:
+    """Each row once per ``attempt``, with its nearest ``cluster`` and the ``square`` distance."""
+
+    def square(label: int) -> str:
+        axes = range(len(attempts[0][0]))
+        return " + ".join(f"pow({vector}[{i}] - centres[{label}][{i}], 2)" for i in axes)
+
+    options = (f"struct({square(n)} AS square, {n} AS cluster)" for n in range(len(attempts[0])))
+    # As one value rather than as many literals, so that every pass runs the same generated code.
+    listed = F.from_json(F.lit(json.dumps(attempts)), "array<array<array<double>>>")
+    return (
+        rows.select("*", F.posexplode(listed).alias("attempt", "centres"))
+        .selectExpr("*", f"array_min(array({', '.join(options)})) AS nearest")
+        .selectExpr("* EXCEPT (centres, nearest)", "nearest.*")
     )
-    return f"array_min(transform(array({distances}), (far, i) -> struct(far, i AS label))).label"
-
-
-def _seed(vectors: np.ndarray, copies: np.ndarray, k: int) -> np.ndarray:
-    """The best of several k-means++ starts on a bounded sample, in a fixed order."""
-    random = np.random.default_rng(0)
-    attempts = []
-    for _ in range(_SEEDING_ATTEMPTS):
-        centres, chances = vectors[:0], copies
-        while len(centres) < k:
-            pick = random.choice(len(vectors), p=chances / chances.sum())
-            centres = np.vstack([centres, vectors[pick]])
-            chances = copies * _squared_distances(vectors, centres).min(axis=1)
-        attempts.append(_settle(vectors, copies, centres))
-    best = min(attempts, key=lambda found: copies @ _squared_distances(vectors, found).min(axis=1))
-    return np.array(sorted(best.tolist()))
-
-
-def _settle(vectors: np.ndarray, copies: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_PASSES):
-        labels = _squared_distances(vectors, centres).argmin(axis=1)
-        members = (labels == np.arange(len(centres))[:, None]) * copies
-        moved = members @ vectors / members.sum(axis=1, keepdims=True)
-        in_use = set(_squared_distances(vectors, moved).argmin(axis=1))
-        if np.array_equal(moved, centres) or len(in_use) < len(centres):
-            break
-        centres = moved
-    return centres
-
-
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((vectors[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+
+
+def _seed(vectors: DataFrame, k: int) -> list[Centres]:
+    """Each attempt's seeds. Of exponential clocks with rates as weights, the first wins a draw."""
+
+    def draw(rows: DataFrame, weight: str) -> list[Row]:
+        clock = f"-ln(xxhash64(attempt, drawn, vector) / pow(2, 64) + 0.5D) / ({weight})"
+        winner = F.expr(f"min_by(vector, struct({clock}, vector)) AS vector")
+        drawn = F.lit(len(attempts[0]))
+        return sorted(rows.withColumn("drawn", drawn).groupBy("attempt").agg(winner).collect())
+
+    attempts: list[Centres] = [[] for _ in range(_ATTEMPTS)]
+    everywhere = vectors.selectExpr("*", f"explode(sequence(0, {_ATTEMPTS - 1})) AS attempt")
+    picks = draw(everywhere, "copies")
+    while picks:
+        attempts = [[*centres, pick.vector] for centres, pick in zip(attempts, picks)]
+        elsewhere = _assign(vectors, "vector", attempts).where("square > 0")
+        picks = draw(elsewhere, "copies * square") if len(attempts[0]) < k else []
+    return attempts if attempts[0] else []
+
+
+def _improve(vectors: DataFrame, attempts: list[Centres]) -> list[tuple[float, Centres]]:
+    """One of Lloyd's passes: each attempt's cost before it, and its centres after."""
+    sums = ", ".join(f"sum(copies * vector[{i}])" for i in range(len(attempts[0][0])))
+    figures = _assign(vectors, "vector", attempts).groupBy("attempt", "cluster").agg(
+        F.expr(f"transform(array({sums}), total -> round(total / sum(copies), 9)) AS mean"),
+        F.expr("sum(copies * square) AS cost"),
+        F.expr("max(struct(square, vector)) AS farthest"),
+    )
+    clusters = defaultdict(dict)
+    for found in figures.collect():
+        clusters[found.attempt][found.cluster] = found
+    improved = []
+    for attempt, centres in enumerate(attempts):
+        used = clusters[attempt]
+        # A centre that has lost all its rows starts again at the row that fits worst.
+        spare = max(found.farthest for found in used.values()).vector
+        moved = [used[label].mean if label in used else spare for label in range(len(centres))]
+        improved.append((float(f"{sum(found.cost for found in used.values()):.8g}"), moved))
+    return improved
+
+
+def _has_settled(centres: np.ndarray, moved: np.ndarray, tolerance: float) -> bool:
+    gaps = np.linalg.norm(centres[:, None] - centres, axis=2)[np.triu_indices(len(centres), 1)]
+    return np.linalg.norm(moved - centres, axis=1).max() <= tolerance * gaps.min(initial=np.inf)

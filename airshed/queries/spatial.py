@@ -28,7 +28,7 @@ def nearest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbour_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily PM2.5 beside an estimate from the stations within 25 km."""
     days = spatial.station_days(*_readings_and_locations(spark, data_dir, PM25))
-    return spatial.with_neighbour_estimate(days, ["date_id"]).selectExpr(
+    return spatial.with_neighbour_estimate(days).selectExpr(
         "location_sk", "date_id", "mean AS observed", "neighbours", "estimate"
     )
 

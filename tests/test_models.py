@@ -14,6 +14,7 @@ from airshed.models.drift import score_sensors
 from airshed.models.forecast import forecast_next_day
 from airshed.models.imputation import impute_fine_particles
 from airshed.models.training import MODEL_SCORES
+from airshed.operators.kmeans import with_clusters
 from airshed.operators.regression import fit_huber
 from airshed.queries import estimates
 from airshed.queries.shared_sql import CODED_FACTS, HOUR, USABLE
@@ -127,14 +128,40 @@ def test_stations_cluster_by_shape_whatever_their_level(spark, peaks):
 def test_clusters_are_stable_and_each_profile_is_nearest_to_its_own(spark, sample_data):
     facts, parameters = read_export(spark, str(sample_data / "sf0.1"), FACT, DIM_PARAMETER)
     readings = with_codes(facts, parameters, "pm25")
-    found = tuples(cluster_stations(readings, seeding_rows=20))
-    assert found == tuples(cluster_stations(readings.repartition(5), seeding_rows=20))
+    found = tuples(cluster_stations(readings))
+    assert found == tuples(cluster_stations(readings.repartition(5)))
     labels = np.array([row[2] for row in found])
     profiles = np.array([row[2] for row in tuples(daily_profiles(readings))])
     centres = np.array([profiles[labels == label].mean(axis=0) for label in range(4)])
     assert (np.linalg.norm(profiles[:, None] - centres, axis=2).argmin(axis=1) == labels).all()
 
 
+def test_a_rare_shape_among_many_vectors_gets_its_own_cluster(spark):
+    corner = "if(shape = {0}, if(shape = 3, 20, 5), 0) + pmod(hash(id, {0}), 1000) / 10000"
+    rows = spark.range(40_005).selectExpr("id", "if(id < 40000, id % 3, 3) AS shape")
+    rows = rows.selectExpr("shape", f"array({', '.join(map(corner.format, range(4)))}) AS vector")
+    found = tuples(with_clusters(rows, "vector", 4).drop("vector").distinct())
+    assert sorted(cluster for _, cluster in found) == [0, 1, 2, 3]
+
+
+def test_clustering_says_if_it_was_stopped_early(spark, caplog):
+    with_clusters(spark.range(5000).selectExpr("array(sqrt(id)) AS v"), "v", 6, 1e-9, max_passes=1)
+    assert "had not settled" in caplog.text
+
+
+def test_every_sensor_is_judged_be_it_dead_new_or_below_zero(spark):
+    rng = random.Random(5)
+    spans = {1: range(60), 2: range(30), 3: range(55, 60), 4: range(60)}
+    readings = [
+        (station, 24 * day, rng.gauss(-2, 1) + 9 * (station == 4 and day >= 46))
+        for station, days in spans.items()
+        for day in days
+    ]
+    nobody = frame(spark, DIM_LOCATION, []), frame(spark, DIM_PARAMETER, [(1, "temperature")])
+    found = tuples(score_sensors(facts_of(spark, readings), *nobody), "location_sk", "finding")
+    assert found == [(1, "ok"), (2, "silent"), (3, "short_history"), (4, "drifting")]
+
+
 def test_planted_sensor_faults_rank_first_and_shared_weather_does_not(spark):
     rng = random.Random(4)
     faults = {
@@ -166,4 +193,6 @@ def test_planted_sensor_faults_rank_first_and_shared_weather_does_not(spark):
 
 def test_drift_scores_are_usable_numbers(spark, sample_data):
     scores = tuples(estimates.sensor_drift_scores(spark, str(sample_data / "sf0.01")), "score")
-    assert scores and all(0 <= score < math.inf for (score,) in scores)
+    assert all(0 <= score < math.inf for (score,) in scores)
+    sensors = "SELECT DISTINCT location_sk, parameter_sk FROM fact_measurement"
+    assert len(scores) == run_sql(sample_data / "sf0.01", sensors).num_rows
