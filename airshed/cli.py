@@ -6,31 +6,33 @@ A command exits with 1 if it met bad data, and with a traceback if anything else
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 
 from airshed import queries
-from airshed.plans import maintenance, serving
+from airshed.plans import compaction, maintenance, serving
 from airshed.plans.cycle import run_cycle
 from airshed.plans.dimensions import fill_calendar
 from airshed.plans.etl import run_etl
-from airshed.plans.ingest import ingest, ingest_pages
+from airshed.plans.ingest import ingest
 from airshed.plans.ledger import FAILED, DataError, Run, apply_events
 from airshed.plans.normalize import normalize, normalize_pending
+from airshed.plans.pages import ingest_answers, ingest_pages
 from airshed.plans.per_load import run_each_load
-from airshed.plans.quarantine import normalize_leniently
+from airshed.plans.quarantine import normalize_leniently, release
 from airshed.plans.registry import set_status
+from airshed.plans.retention import archive_loads
 from airshed.plans.star import load_star
 from airshed.quality import checks
 from airshed.runtime.scratch import Scratch
 from airshed.runtime.session import build_session
 from airshed.sources.export import import_export
-from airshed.sources.landing import from_folder, watch_folder
+from airshed.sources.landing import from_folder
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.batches import drain
-from airshed.streaming.loading import stage_files
-from airshed.tables import CORE, RAW
+from airshed.streaming.loading import stage_folder
+from airshed.tables import API_ANSWERS, CORE, PAYLOAD_CORRECTIONS, RAW
 
 _TABLES = {table.name: table for table in CORE}
 
@@ -48,6 +50,12 @@ def _stage(warehouse: Warehouse, args: Namespace) -> bool:
     return staged.refused > 0
 
 
+def _stage_answers(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage the first good page of each load in a Parquet table of saved API answers."""
+    answers = warehouse.spark.read.schema(API_ANSWERS.schema).parquet(args.answers)
+    print(ingest_answers(warehouse, answers))
+
+
 def _run(warehouse: Warehouse, args: Namespace) -> None:
     """Normalize and load all ok loads, or one load; all or nothing."""
     print(run_etl(warehouse, args.name, args.load_id).affected)
@@ -56,16 +64,27 @@ def _run(warehouse: Warehouse, args: Namespace) -> None:
 def _normalize(warehouse: Warehouse, args: Namespace) -> None:
     """Turn staged rows into clean rows, without loading the star."""
     if args.pending:
-        normalize_pending(warehouse).groupBy().sum().show()
+        normalize_pending(warehouse, args.run_id).groupBy().sum().show()
     elif args.quarantine:
-        print("added", normalize_leniently(warehouse, warehouse.read(RAW)).rows_out)
+        print("added", normalize_leniently(warehouse, warehouse.read(RAW), args.run_id).rows_out)
     else:
-        print("added", normalize(warehouse, args.load_id).rows_out)
+        print("added", normalize(warehouse, args.load_id, args.run_id).rows_out)
+
+
+def _release(warehouse: Warehouse, args: Namespace) -> None:
+    """Apply a Parquet table of corrected payloads to the quarantined rows."""
+    corrections = warehouse.spark.read.schema(PAYLOAD_CORRECTIONS.schema).parquet(args.corrections)
+    release(warehouse, corrections).groupBy("outcome").count().show()
 
 
 def _load_star(warehouse: Warehouse, args: Namespace) -> None:
     """Load clean rows into the star."""
-    print("added", load_star(warehouse, args.load_id).rows_out)
+    print("added", load_star(warehouse, args.load_id, args.run_id).rows_out)
+
+
+def _start_run(warehouse: Warehouse, args: Namespace) -> None:
+    """Open a run for steps that are called one by one, and print its id."""
+    print(Run.start(warehouse, args.name).id)
 
 
 def _finish_run(warehouse: Warehouse, args: Namespace) -> None:
@@ -124,7 +143,14 @@ def _repair(warehouse: Warehouse, _: Namespace) -> None:
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the small files of a table, or of some of its partitions."""
-    print(maintenance.compact(warehouse, _TABLES[args.table], args.partitions or None))
+    table, target_bytes = _TABLES[args.table], args.megabytes * 1024 * 1024
+    print("compacted", sorted(compaction.compact(warehouse, table, args.partitions, target_bytes)))
+
+
+def _archive(warehouse: Warehouse, args: Namespace) -> None:
+    """Move the fully normalized loads that arrived before a UTC day out of staging."""
+    cutoff = datetime.combine(args.before, time(), UTC)
+    archive_loads(warehouse, cutoff).groupBy("action").count().show()
 
 
 def _ledger(warehouse: Warehouse, _: Namespace) -> None:
@@ -149,7 +175,7 @@ def _query(warehouse: Warehouse, args: Namespace) -> None:
 
 def _watch(warehouse: Warehouse, args: Namespace) -> None:
     """Keep staging the files that arrive in a landing folder."""
-    writer = stage_files(warehouse, watch_folder(warehouse.spark, args.folder, args.src), args.src)
+    writer = stage_folder(warehouse, args.folder, args.src)
     if args.every is None:
         drain(writer)
     else:
@@ -184,13 +210,18 @@ def _parser() -> ArgumentParser:
     command("import", _import, "export")
     stage = command("stage", _stage, "folder", "src")
     stage.add_argument("--pages", action="store_true", help="the lines are saved API answers")
-    # Load ids are UUIDs, which are stored in lower case.
-    command("run", _run, "name").add_argument("--load-id", type=str.lower)
-    scope = command("normalize", _normalize).add_mutually_exclusive_group()
-    scope.add_argument("--load-id", type=str.lower)
+    command("stage-answers", _stage_answers, "answers")
+    command("run", _run, "name").add_argument("--load-id")
+    normalizing, loading = command("normalize", _normalize), command("load-star", _load_star)
+    scope = normalizing.add_mutually_exclusive_group()
+    scope.add_argument("--load-id")
     scope.add_argument("--pending", action="store_true", help="only ok loads with no clean row")
     scope.add_argument("--quarantine", action="store_true", help="all loads, faulty rows aside")
-    command("load-star", _load_star).add_argument("--load-id", type=str.lower)
+    loading.add_argument("--load-id")
+    for step in (normalizing, loading):
+        step.add_argument("--run-id", help="the open run in which to record the step")
+    command("release", _release, "corrections")
+    command("start-run", _start_run, "name")
     command("finish-run", _finish_run, "run_id", "status").add_argument("--message")
     command("run-each", _run_each, "name")
     command("cycle", _cycle, "name", "folder", "src")
@@ -200,14 +231,14 @@ def _parser() -> ArgumentParser:
     calendar.add_argument("first_day", type=date.fromisoformat)
     calendar.add_argument("last_day", type=date.fromisoformat)
     command("check", _check)
-    status = command("set-status", _set_status)
-    status.add_argument("load_id", type=str.lower)
-    status.add_argument("status")
+    command("set-status", _set_status, "load_id", "status")
     command("retract", _retract)
     command("repair", _repair)
     compact = command("compact", _compact)
     compact.add_argument("table", choices=_TABLES)
     compact.add_argument("partitions", nargs="*", type=int)
+    compact.add_argument("--megabytes", type=int, default=128, help="the file size to aim for")
+    command("archive", _archive).add_argument("before", type=date.fromisoformat)
     command("ledger", _ledger)
     command("sql", _sql, "statement").add_argument("--rows", type=int, default=20)
     query = command("query", _query)

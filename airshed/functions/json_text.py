@@ -14,6 +14,8 @@ _STRICT = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'maxStringLen', '2147483647',
+    'maxNumLen', '2147483647',
+    'maxNestingDepth', '2147483647',
     'columnNameOfCorruptRecord', 'corrupt'
 )"""
 # Put after every quote, it starts each string and is mere white space after each string's end.
@@ -22,7 +24,13 @@ _STRING_TAG = " "
 _SPACE = r"[ \t\r\n]*+"
 _END = f"{_SPACE}[,}}]"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_SURVIVES_READING = r"(?:\d+|-?(?!0\.000)\d{1,7}\.(?:0|\d{0,6}[1-9]))"
+_ZERO = r"0(?:\.0++)?(?:[eE][+-]?\d++)?(?![.\d])"
+_SURVIVES_READING = rf"(?!-{_ZERO})-?(?:\d+|(?!0\.000)\d{{1,7}}\.(?:0|\d{{0,6}}[1-9]))"
+
+# The limits of Spark's parser that no option lifts: the length of a key, and the depth of a value
+# that is returned as text.
+_MAX_KEY_LENGTH = 50_000
+_MAX_TEXT_DEPTH = 1_000
 
 
 def _sealed(text: str, before: str = "", after: str = "") -> str:
@@ -46,8 +54,29 @@ def _sole_object(text: str, object_type: str) -> str:
 
 
 def is_json(text: str) -> str:
-    """Whether the text is exactly one JSON value of any kind; never null."""
-    return f"(get(from_json({_sealed(text)}, 'array<string>', {_STRICT}), 1) <=> '{_SEAL}')"
+    """Whether the text is exactly one JSON value of any kind; never null.
+
+    A text that fails as a sealed element may just be too deep to be copied. It is then skipped
+    over instead, as a member and as an element, and only a single value is valid as both.
+    """
+    copied = f"get(from_json({_sealed(text)}, 'array<string>', {_STRICT}), 1) <=> '{_SEAL}'"
+    twice = f"""concat('{{"member":', {text}, ',"elements":[', {text}, '],{_SEAL[1:]}')"""
+    parsed = f"from_json({twice}, 'struct<{_SECRET}: string, corrupt: string>', {_STRICT})"
+    return f"({copied} OR {parsed} <=> struct('', string(NULL)))"
+
+
+def may_exceed_limits(text: str) -> str:
+    """Whether a text that gave no ``object_fields`` may be an object beyond the parser's limits."""
+    long_key = rf""""[^"]{{{_MAX_KEY_LENGTH},}}+"{_SPACE}:"""
+    return rf"""(
+        {text} RLIKE r'^{_SPACE}\{{'
+        AND (regexp_count({text}, r'[\[{{]') > {_MAX_TEXT_DEPTH} OR {text} RLIKE r'{long_key}')
+    )"""
+
+
+def typed_members(text: str, members: str) -> str:
+    """A struct of ``members``, given as DDL; null unless the text is one object that fits them."""
+    return _sole_object(text, f"struct<{members}, {_SECRET}: string>")
 
 
 def object_fields(text: str, keys: Sequence[str]) -> str:
@@ -55,20 +84,20 @@ def object_fields(text: str, keys: Sequence[str]) -> str:
 
     Of repeated keys the last wins. Missing keys and JSON nulls give null fields.
     """
-    fields = ", ".join(f"{key}: string" for key in (*keys, _SECRET))
-    return _sole_object(text, f"struct<{fields}>")
+    return typed_members(text, ", ".join(f"{key}: string" for key in keys))
 
 
-def quote_number(text: str, key: str) -> str:
-    """JSON text in which a number under ``key`` will be read as written.
+def quote_number(text: str, *keys: str) -> str:
+    """JSON text in which a number under any of the ``keys`` will be read as written.
 
     Spark reads a bare number as a double and prints it anew, ``10.50`` as ``10.5`` and ``0.0005``
-    as ``5.0E-4``. The few numbers that this could change are put in quotes.
+    as ``5.0E-4``. The few numbers that this could change are put in quotes. A negative zero is no
+    other number than zero, and loses its sign.
     """
-    pattern = f"""r'"{key}"{_SPACE}:{_SPACE}(?!{_SURVIVES_READING}{_END})({_NUMBER})(?={_END})'"""
-    return f"""if(
-        {text} RLIKE {pattern}, regexp_replace({text}, {pattern}, '"{key}":"$1"'), {text}
-    )"""
+    changed = f"(?!{_SURVIVES_READING}{_END})(?:-(?={_ZERO}))?({_NUMBER})(?={_END})"
+    pattern = f"""r'"({"|".join(keys)})"{_SPACE}:{_SPACE}{changed}'"""
+    quoted = f"""regexp_replace({text}, {pattern}, '"$1":"$2"')"""
+    return f"if({text} RLIKE r':{_SPACE}(?=[-0-9]){changed}', {quoted}, {text})"
 
 
 def _escaped_by_number(text: str, character: str) -> str:

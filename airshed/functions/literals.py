@@ -9,7 +9,7 @@ from airshed.functions.values import is_finite
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR = r"(?:[01]\d|2[0-3])"
 _TIME = rf"{_HOUR}:[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
-_ZONE = rf"(?:Z|[+-]{_HOUR}(?::?[0-5]\d)?)"
+_ZONE = r"(?:Z|[+-](?:0\d|1[0-5])(?::?[0-5]\d)?)"
 # Group 1 is the text before the zone. A date without a time takes no zone.
 _INSTANT = rf"^ *({_DATE}(?:[T ]{_TIME}|(?= *\z))){_ZONE}? *\z"
 _MIDNIGHT = "0000-00-00T00:00:00"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import join_null_safe
-from airshed.runtime.sizing import is_small
 
 # Eight-byte hashes, so at most a few tens of megabytes once they are in a hash table.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -34,7 +33,7 @@ def narrowed(stored: DataFrame, wanted: DataFrame, wanted_rows: int) -> DataFram
     meets a long history, its hashes are broadcast and the history is filtered as it is scanned,
     not shuffled. Otherwise ``stored`` is returned whole for an ordinary join.
     """
-    if wanted_rows > MAX_BROADCAST_HASHES or is_small(stored):
+    if wanted_rows > MAX_BROADCAST_HASHES:
         return stored
     (column,) = wanted.columns
     hashes = F.broadcast(wanted.selectExpr(f"xxhash64({column}) AS _hash"))

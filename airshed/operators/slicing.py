@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from airshed.operators.joins import join_null_safe
 from airshed.runtime import settings
-from airshed.runtime.sizing import is_small
+from airshed.runtime.scratch import reusable
 
 # A group is hot if it has more than one task's share of the rows.
 _SLICES_PER_TASK = 4
@@ -113,8 +113,7 @@ class Slicing:
         self._position = f"struct({self._hash} AS _hash, {', '.join(order)})"
         self._is_hot: Column | None = None
         self._slice: Column | None = None
-        if not is_small(rows):
-            self._find_cuts(rows)
+        self._find_cuts(rows)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add the named scans as columns. ``order`` must identify a row within its group."""
@@ -190,6 +189,6 @@ def number_runs(
     Null equals null and NaN equals NaN. Further ``scans`` are computed on the way.
     """
     current = f"struct({', '.join(values)})"
-    compared = slicing.scan(rows, earlier=previous(current), **scans)
+    compared = reusable(slicing.scan(rows, earlier=previous(current), **scans))
     changes = running_sum(f"if(earlier <=> {current}, 0, 1)")
     return slicing.scan(compared, run=changes).drop("earlier")

@@ -5,7 +5,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.calendar import utc_day
 from airshed.functions.json_text import is_json
 from airshed.operators.incremental import with_keys
 from airshed.plans.ledger import FAILED, INGEST, OK, RUNNING, logged_errors
@@ -13,26 +12,9 @@ from airshed.plans.registry import CHECKSUM, EMPTY_CHECKSUM, loads_with_status
 from airshed.runtime.scratch import Scratch
 from airshed.runtime.session import concurrently
 from airshed.runtime.sizing import spread
-from airshed.sources.api_pages import split_pages
 from airshed.sources.landing import Delivery
 from airshed.sources.warehouse import Warehouse
-from airshed.tables import RAW, REGISTRY, Table, by_month
-
-SET_ASIDE_ANSWERS = Table(
-    "stg",
-    "set_aside_answers",
-    {
-        "load_id": "string",
-        "position": "string",
-        "outcome": "string",
-        "http_status": "int",
-        "retry_after": "int",
-        "payload": "string",
-        "noted_at": "timestamp",
-    },
-    key=("load_id", "position"),
-    partitioning=by_month(utc_day("noted_at")),
-)
+from airshed.tables import RAW, REGISTRY
 
 
 @dataclass(frozen=True)
@@ -75,24 +57,17 @@ def ingest(warehouse: Warehouse, delivery: Delivery, scratch: Scratch | None = N
         concurrently(
             spark,
             lambda: warehouse.upsert(REGISTRY, _opened(loads)),
-            lambda: warehouse.delete(RAW, loads.select("load_id")),
+            lambda: _unstage(warehouse, loads.select("load_id")),
         )
         staged = warehouse.append(RAW, _raw_rows(delivery.lines, loads, highest))
-        warehouse.upsert(REGISTRY, _closed(loads), figures["months"])
+        concurrently(
+            spark,
+            lambda: warehouse.upsert(REGISTRY, _closed(loads), figures["months"]),
+            lambda: warehouse.index_loads(RAW),
+        )
     return Ingested(loads, figures["accepted"], figures["refused"], staged.rows, highest)
 
 
-def ingest_pages(warehouse: Warehouse, saved: Delivery) -> Ingested:
-    """Like ``ingest`` for files of saved API answers, whose pages are flattened into readings.
-
-    Rate-limit and error answers go to ``SET_ASIDE_ANSWERS``, to be fetched again.
-    """
-    readings, set_aside = split_pages(saved)
-    unnoted = set_aside.join(warehouse.read(SET_ASIDE_ANSWERS), "load_id", "left_anti")
-    warehouse.append(SET_ASIDE_ANSWERS, unnoted.selectExpr("*", "current_timestamp() AS noted_at"))
-    return ingest(warehouse, readings)
-
-
 def inspect(delivery: Delivery, registry: DataFrame) -> DataFrame:
     """The files that are not yet ``ok``, each with ``lines``, ``bad_lines`` and ``checksum``."""
     published = loads_with_status(registry, OK)
@@ -118,6 +93,11 @@ def inspect(delivery: Delivery, registry: DataFrame) -> DataFrame:
     )
 
 
+def _unstage(warehouse: Warehouse, loads: DataFrame) -> None:
+    days = warehouse.locate(RAW, lambda rows: rows.join(loads, "load_id", "left_semi"))
+    warehouse.delete(RAW, loads, days)
+
+
 def _raw_rows(lines: DataFrame, loads: DataFrame, after: int) -> DataFrame:
     accepted = loads.where("bad_lines = 0").select("load_id", "src", "landed_at")
     order = ("landed_at", "load_id", "position")

@@ -6,7 +6,7 @@ A run only ever appends events, each as it happens, so a run that dies still sho
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -14,9 +14,7 @@ from typing import Any, Self
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from airshed.operators.slicing import Slicing, previous
 from airshed.runtime.scratch import Scratch
 from airshed.sources.records import records
 from airshed.sources.warehouse import Warehouse
@@ -66,9 +64,8 @@ class Run:
     """A run in the ledger, begun with ``start`` or picked up by its id."""
 
     def __init__(self, warehouse: Warehouse, run_id: str):
-        self.id = run_id
+        self.id = run_id.lower()
         self._warehouse = warehouse
-        warehouse.highest_key(RUN_EVENTS)  # from here on, the noted key can be relied on
 
     @classmethod
     def start(cls, warehouse: Warehouse, name: str) -> Self:
@@ -77,11 +74,16 @@ class Run:
         run._record("start", pipeline_name=name)
         return run
 
-    def log_step(self, task: Task, step: Step) -> Step:
-        """Add a finished task's row counts to the run."""
-        self._record("step", task_name=task.name, rows_in=step.rows_in, rows_out=step.rows_out)
+    def log_step(self, task: Task, step: Step, started_at: datetime | None = None) -> Step:
+        """Record a finished task, whose row counts are added to the run."""
+        counts = {"rows_in": step.rows_in, "rows_out": step.rows_out}
+        self._record_task(task, started_at, status=OK, msg=DONE, **counts)
         return step
 
+    def log_failure(self, task: Task, error: Exception, started_at: datetime) -> None:
+        """Record a task that failed and so added nothing. The run stays open."""
+        self._record_task(task, started_at, status=FAILED, msg=_message(error))
+
     def finish(self, status: str = OK, message: str | None = None) -> None:
         """Close the run. A message is appended to any that the run already has."""
         self._record("finish", status=status, msg=message)
@@ -96,10 +98,13 @@ class Run:
             self.finish(FAILED, _message(error))
             raise
 
+    def _record_task(self, task: Task, started_at: datetime | None, **details: Any) -> None:
+        self._record("step", task_name=task.name, started_at=started_at, **details)
+
     def _record(self, kind: str, **details: Any) -> None:
         warehouse = self._warehouse
         event = {
-            "event_id": warehouse.noted_key(RUN_EVENTS) + 1,
+            "event_id": warehouse.highest_key(RUN_EVENTS) + 1,
             "run_id": self.id,
             "kind": kind,
             "occurred_at": datetime.now(UTC),
@@ -108,6 +113,25 @@ class Run:
         warehouse.append(RUN_EVENTS, records(warehouse.spark, RUN_EVENTS.columns, [event]))
 
 
+def run_task(
+    warehouse: Warehouse,
+    task: Task,
+    work: Callable[[], Step],
+    run_id: str | None = None,
+    load_id: str | None = None,
+) -> Step:
+    """Do a task's ``work`` and log any error. Under a run, record its times, outcome and counts."""
+    run, started_at = run_id and Run(warehouse, run_id), datetime.now(UTC)
+    try:
+        with logged_errors(warehouse, task, run_id, load_id):
+            step = work()
+    except Exception as error:
+        if run:
+            run.log_failure(task, error, started_at)
+        raise
+    return run.log_step(task, step, started_at) if run else step
+
+
 @contextmanager
 def logged_errors(
     warehouse: Warehouse, task: Task, run_id: str | None = None, load_id: str | None = None
@@ -118,11 +142,11 @@ def logged_errors(
     except Exception as error:
         entry = {
             "error_id": warehouse.highest_key(ERROR_LOG) + 1,
-            "run_id": run_id,
+            "run_id": run_id and run_id.lower(),
             "task_name": task.name,
             "occurred_at": datetime.now(UTC),
             "phase": task.phase,
-            "context": json.dumps({"load_id": load_id}),
+            "context": json.dumps({"load_id": load_id and load_id.lower()}),
             "message": _message(error),
             "detail": _sql_state(error),
         }
@@ -142,92 +166,88 @@ def _sql_state(error: Exception) -> str:
     return INTERNAL_ERROR
 
 
-def changed_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
-    """The new state of each run that has events it has not yet absorbed.
+def _changed_runs(runs: str, events: str) -> str:
+    """A query for the new state of each run that has events it has not yet absorbed.
 
     Events count once each, in the order of their ids, because clocks cannot be trusted. A run
     that is not stored comes into being with its first start; other runs' events are ignored.
+    A message replaces an empty one, so empty messages count only after the first real one.
     """
-    pending = (
-        events.dropDuplicates(["event_id"])
-        .join(runs.select("run_id", "applied_event_id"), "run_id", "left")
-        .where("applied_event_id IS NULL OR event_id > applied_event_id")
-    )
-    calls = pending.groupBy("run_id").agg(
-        F.expr(
-            """struct(
+    return f"""
+        WITH calls AS (
+            SELECT run_id,
                 min(struct(event_id, pipeline_name, occurred_at))
-                    FILTER (WHERE kind = 'start') AS start,
+                    FILTER (WHERE kind = 'start') AS opening,
                 max(struct(event_id, status, occurred_at))
-                    FILTER (WHERE kind = 'finish') AS finish,
-                sum(rows_in) FILTER (WHERE kind = 'step') AS rows_in,
-                sum(rows_out) FILTER (WHERE kind = 'step') AS rows_out,
+                    FILTER (WHERE kind = 'finish') AS closing,
+                sum(rows_in) FILTER (WHERE kind = 'step') AS more_in,
+                sum(rows_out) FILTER (WHERE kind = 'step') AS more_out,
                 collect_list(struct(event_id, msg))
-                    FILTER (WHERE kind = 'finish' AND msg IS NOT NULL) AS notes,
+                    FILTER (WHERE kind = 'finish' AND msg IS NOT NULL) AS messages,
                 max(event_id) AS last_event_id
-            ) AS calls"""
+            FROM (SELECT DISTINCT * FROM {events})
+                LEFT JOIN (SELECT run_id, applied_event_id FROM {runs}) USING (run_id)
+            WHERE applied_event_id IS NULL OR event_id > applied_event_id
+            GROUP BY run_id
+        ),
+        known AS (
+            SELECT *, array_compact(array_prepend(sort_array(messages).msg, msg)) AS notes,
+                int(array_position(transform(notes, note -> note != ''), true)) AS first_real
+            FROM calls LEFT JOIN {runs} USING (run_id)
+            WHERE started_at IS NOT NULL OR opening IS NOT NULL
         )
-    )
-    # A message replaces an empty one, so empty messages count only after the first real one.
-    notes = "array_compact(array_prepend(sort_array(calls.notes).msg, msg))"
-    first_real = "int(array_position(transform(notes, note -> note != ''), true))"
-    return (
-        calls.join(runs, "run_id", "left")
-        .where("started_at IS NOT NULL OR calls.start IS NOT NULL")
-        .selectExpr("*", f"{notes} AS notes", f"{first_real} AS first_real")
-        .selectExpr(
-            "run_id",
-            "coalesce(pipeline_name, calls.start.pipeline_name) AS pipeline_name",
-            "coalesce(started_at, calls.start.occurred_at) AS started_at",
-            "coalesce(calls.finish.occurred_at, finished_at) AS finished_at",
-            f"""if(
-                calls.finish IS NULL,
-                coalesce(status, '{RUNNING}'),
-                coalesce(calls.finish.status, '{OK}')
-            ) AS status""",
-            "coalesce(rows_in, 0) + coalesce(calls.rows_in, 0) AS rows_in",
-            "coalesce(rows_out, 0) + coalesce(calls.rows_out, 0) AS rows_out",
-            f"""if(
+        SELECT run_id,
+            coalesce(pipeline_name, opening.pipeline_name) AS pipeline_name,
+            coalesce(started_at, opening.occurred_at) AS started_at,
+            coalesce(closing.occurred_at, finished_at) AS finished_at,
+            if(closing IS NULL, nvl(status, '{RUNNING}'), nvl(closing.status, '{OK}')) AS status,
+            coalesce(rows_in, 0) + coalesce(more_in, 0) AS rows_in,
+            coalesce(rows_out, 0) + coalesce(more_out, 0) AS rows_out,
+            if(
                 first_real = 0,
                 get(notes, 0),
                 array_join(slice(notes, first_real, size(notes)), '{MESSAGE_SEPARATOR}')
-            ) AS msg""",
-            "calls.last_event_id AS applied_event_id",
-        )
-    )
+            ) AS msg,
+            last_event_id AS applied_event_id
+        FROM known"""
+
+
+def current_runs_query(runs: str, events: str) -> str:
+    """``current_runs`` as SQL over the two named relations."""
+    columns = ", ".join(name for name in RUNS.columns if name != "applied_event_id")
+    return f"""
+        WITH changed AS ({_changed_runs(runs, events)})
+        SELECT {columns} FROM {runs} LEFT ANTI JOIN changed USING (run_id)
+        UNION ALL SELECT {columns} FROM changed"""
+
+
+def task_log_query(events: str) -> str:
+    """``task_log`` as SQL over the named relation."""
+    return f"""
+        SELECT DISTINCT event_id AS task_id, run_id, task_name, started_at,
+            occurred_at AS finished_at, coalesce(status, '{OK}') AS status,
+            coalesce(rows_in, 0) AS rows_in, coalesce(rows_out, 0) AS rows_out, msg
+        FROM {events} WHERE kind = 'step'"""
 
 
 def current_runs(warehouse: Warehouse) -> DataFrame:
     """Every run with all its events applied, whether or not they are stored in the run table."""
-    runs = warehouse.read(RUNS)
-    changed = changed_runs(runs, warehouse.read(RUN_EVENTS))
-    return runs.join(changed, "run_id", "left_anti").unionByName(changed).drop("applied_event_id")
+    return _over_ledger(warehouse, current_runs_query)
 
 
 def apply_events(warehouse: Warehouse) -> None:
     """Merge new and changed runs into the run table. Doing it twice changes nothing."""
     with Scratch(warehouse.spark) as scratch:
-        changed, figures = scratch.measure(
-            changed_runs(warehouse.read(RUNS), warehouse.read(RUN_EVENTS)),
-            months=RUNS.partitioning.labels,
-        )
+        changed = _over_ledger(warehouse, _changed_runs)
+        changed, figures = scratch.measure(changed, months=RUNS.partitioning.labels)
         warehouse.upsert(RUNS, changed, figures["months"])
 
 
 def task_log(events: DataFrame) -> DataFrame:
-    """One row per finished step. It began when its run's previous event was recorded."""
-    distinct = events.dropDuplicates(["event_id"])
-    return (
-        Slicing(events, ["run_id"], ["event_id"])
-        .scan(distinct, started_at=previous("occurred_at"))
-        .where("kind = 'step'")
-        .selectExpr(
-            "event_id AS task_id",
-            "run_id",
-            "task_name",
-            "started_at",
-            "occurred_at AS finished_at",
-            "coalesce(rows_in, 0) AS rows_in",
-            "coalesce(rows_out, 0) AS rows_out",
-        )
-    )
+    """One row per step, finished or failed. An imported step recorded no start, so that is null."""
+    return events.sparkSession.sql(task_log_query("{events}"), events=events)
+
+
+def _over_ledger(warehouse: Warehouse, query: Callable[[str, str], str]) -> DataFrame:
+    runs, events = warehouse.read(RUNS), warehouse.read(RUN_EVENTS)
+    return warehouse.spark.sql(query("{runs}", "{events}"), runs=runs, events=events)

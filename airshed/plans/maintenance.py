@@ -8,21 +8,8 @@ from airshed.operators.joins import join_null_safe
 from airshed.plans.ledger import FAILED
 from airshed.plans.registry import loads_with_status
 from airshed.runtime.scratch import Scratch
-from airshed.sources.warehouse import Partitions, Warehouse, Written
-from airshed.tables import (
-    CLEAN,
-    DIM_LOCATION,
-    FACT,
-    FACT_IDENTITY,
-    LOCATION_IDENTITY,
-    REGISTRY,
-    Table,
-)
-
-
-def compact(warehouse: Warehouse, table: Table, partitions: Partitions | None = None) -> Written:
-    """Rewrite the many small files that frequent runs leave as few sorted ones."""
-    return warehouse.replace(table, warehouse.read(table, partitions), partitions)
+from airshed.sources.warehouse import Warehouse
+from airshed.tables import CLEAN, DIM_LOCATION, FACT, FACT_IDENTITY, LOCATION_IDENTITY, REGISTRY
 
 
 def retract_failed_loads(warehouse: Warehouse) -> DataFrame:

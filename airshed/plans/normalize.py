@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airshed.functions.calendar import month_id, utc_day
 from airshed.functions.identifiers import FINGERPRINT_SEPARATOR, joined
 from airshed.operators.incremental import first_wins, narrowed, with_keys
-from airshed.plans.ledger import NORMALIZE, OK, DataError, Step, logged_errors
+from airshed.plans.ledger import NORMALIZE, OK, DataError, Step, run_task
 from airshed.plans.readings import FINGERPRINTED, parse_readings
 from airshed.plans.registry import loads_with_status, of_ok_loads, read_load, read_loads
 from airshed.runtime.scratch import Scratch, reusable
@@ -121,15 +121,19 @@ def normalize(warehouse: Warehouse, load_id: str | None = None, run_id: str | No
     """Normalize all ``ok`` loads, or one named load whatever its status; all or nothing.
 
     One faulty reading raises ``DataError`` before anything is written. Stored rows never change,
-    so a reading keeps the load that first brought it.
+    so a reading keeps the load that first brought it. Given a run, the step is recorded in it.
     """
-    with logged_errors(warehouse, NORMALIZE, run_id, load_id), Scratch(warehouse.spark) as scratch:
+
+    def work() -> Step:
         raw = read_load(warehouse, RAW, load_id)
         if load_id is None:
             raw = of_ok_loads(raw, warehouse.read(REGISTRY))
-        batch = parse_batch(warehouse, raw, scratch)
-        batch.require_sound()
-        return add_readings(warehouse, batch, batch.sound)
+        with Scratch(warehouse.spark) as scratch:
+            batch = parse_batch(warehouse, raw, scratch)
+            batch.require_sound()
+            return add_readings(warehouse, batch, batch.sound)
+
+    return run_task(warehouse, NORMALIZE, work, run_id, load_id)
 
 
 FUNNEL_COLUMNS = {
@@ -142,21 +146,27 @@ FUNNEL_COLUMNS = {
 }
 
 
-def normalize_pending(warehouse: Warehouse) -> DataFrame:
+def normalize_pending(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Like ``normalize``, but parse only the ``ok`` loads that have no clean row yet.
 
     Returns what became of each such load's rows. ``unnamed`` counts the added rows that have no
     location and so will never be facts.
     """
-    spark = warehouse.spark
-    with logged_errors(warehouse, NORMALIZE), Scratch(spark) as scratch:
+    funnels = []
+
+    def work() -> Step:
         normalized = warehouse.read(CLEAN).select("load_id").distinct()
         published = loads_with_status(warehouse.read(REGISTRY), OK)
-        pending = reusable(published.join(normalized, "load_id", "left_anti"))
-        batch = parse_batch(warehouse, read_loads(warehouse, RAW, pending), scratch)
-        batch.require_sound()
-        added = added_readings(warehouse, add_readings(warehouse, batch, batch.sound))
-        return Scratch(spark).keep(_funnel(batch.rows, added))
+        with Scratch(warehouse.spark) as scratch:
+            pending = scratch.keep(published.join(normalized, "load_id", "left_anti"))
+            batch = parse_batch(warehouse, read_loads(warehouse, RAW, pending), scratch)
+            batch.require_sound()
+            step = add_readings(warehouse, batch, batch.sound)
+            funnels.append(reusable(_funnel(batch.rows, added_readings(warehouse, step))))
+        return step
+
+    run_task(warehouse, NORMALIZE, work, run_id)
+    return funnels.pop()
 
 
 def _funnel(parsed: DataFrame, added: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ earliest sound load that delivers it. The number of Spark jobs does not grow wit
 """
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from airshed.functions.identifiers import derived_uuid
 from airshed.operators.incremental import with_keys
 from airshed.plans.ledger import DONE, FAILED, LOAD_STAR, NORMALIZE, OK, WHOLE_RUN, logged_errors
-from airshed.plans.normalize import FIRST_FAULT, add_readings, added_readings, parse_batch
+from airshed.plans.normalize import FIRST_FAULT, add_readings, parse_batch
 from airshed.plans.registry import read_loads
 from airshed.plans.star import added_facts, load_rows
 from airshed.runtime.scratch import Scratch
@@ -29,7 +30,7 @@ def run_each_load(warehouse: Warehouse, name: str, queue: DataFrame | None = Non
     has a ``load_id`` and a distinct, sortable ``turn`` for each. The report has the ``status``
     of each load's run, its ``rows_in``, ``clean_added`` and ``facts_added``.
     """
-    spark = warehouse.spark
+    spark, times = warehouse.spark, [_now()]
     with logged_errors(warehouse, WHOLE_RUN), Scratch(spark) as scratch:
         batch = parse_batch(warehouse, read_loads(warehouse, RAW, queue), scratch)
         runs = scratch.keep(_plan_runs(batch.rows, queue).withColumn("name", F.lit(name)))
@@ -38,14 +39,17 @@ def run_each_load(warehouse: Warehouse, name: str, queue: DataFrame | None = Non
         sound = runs.where("fault IS NULL").select("load_id", "turn")
         readings = batch.sound.join(sound, "load_id")
         normalized = add_readings(warehouse, batch, readings, order=("turn", "raw_id"))
+        times.append(_now())
         clean = read_loads(warehouse, CLEAN, queue).join(sound, "load_id")
         loaded = load_rows(warehouse, clean, turn=["turn"])
+        times.append(_now())
 
-        report = Scratch(spark).keep(
-            _tally(runs, added_readings(warehouse, normalized), added_facts(warehouse, loaded))
-        )
+        tally = _tally(runs, clean, normalized.keys_after, added_facts(warehouse, loaded))
+        report = Scratch(spark).keep(tally)
         concurrently(
-            spark, lambda: _log_errors(warehouse, report), lambda: _close_runs(warehouse, report)
+            spark,
+            lambda: _log_errors(warehouse, report),
+            lambda: _close_runs(warehouse, report, times),
         )
     return report.select("load_id", "status", "rows_in", "clean_added", "facts_added")
 
@@ -63,13 +67,16 @@ def _plan_runs(parsed: DataFrame, queue: DataFrame | None) -> DataFrame:
     return loads.join(faults, "load_id", "left").selectExpr("*", f"{run_id} AS run_id")
 
 
-def _tally(runs: DataFrame, clean: DataFrame, facts: DataFrame) -> DataFrame:
-    clean_added = clean.groupBy("load_id").agg(F.expr("count(*) AS clean_added"))
+def _tally(runs: DataFrame, clean: DataFrame, stored_up_to: int, facts: DataFrame) -> DataFrame:
+    clean_added = clean.groupBy("load_id").agg(
+        F.expr("count(*) AS clean_rows"),
+        F.expr(f"count_if(clean_id > {stored_up_to}) AS clean_added"),
+    )
     facts_added = facts.groupBy("load_id").agg(F.expr("count(*) AS facts_added"))
     return (
         runs.join(clean_added, "load_id", "left")
         .join(facts_added, "load_id", "left")
-        .fillna(0, ["rows_in", "clean_added", "facts_added"])
+        .fillna(0, ["rows_in", "clean_rows", "clean_added", "facts_added"])
         .selectExpr("*", f"if(fault IS NULL, '{OK}', '{FAILED}') AS status")
     )
 
@@ -88,17 +95,25 @@ def _log_errors(warehouse: Warehouse, report: DataFrame) -> None:
     _log(warehouse, ERROR_LOG, report.where("fault IS NOT NULL"), errors)
 
 
-def _close_runs(warehouse: Warehouse, report: DataFrame) -> None:
+def _now() -> str:
+    return f"timestamp'{datetime.now(UTC).isoformat()}'"
+
+
+def _close_runs(warehouse: Warehouse, report: DataFrame, times: list[str]) -> None:
+    """Record each run's steps, which lie between the given ``times``, and its end."""
+    outcome = {"status": "status", "msg": f"coalesce(fault.message, '{DONE}')"}
+    counts = {
+        NORMALIZE: {"rows_in": "if(fault IS NULL, rows_in, 0)", "rows_out": "clean_added"},
+        LOAD_STAR: {"rows_in": "clean_rows", "rows_out": "facts_added"},
+    }
     steps = [
-        {"kind": "'step'", "task_name": f"'{task.name}'", "rows_in": read, "rows_out": added}
-        for task, read, added in (
-            (NORMALIZE, "rows_in", "clean_added"),
-            (LOAD_STAR, "clean_added", "facts_added"),
-        )
+        {"kind": "'step'", "task_name": f"'{task.name}'", "started_at": start, "occurred_at": end}
+        | counts[task]
+        | outcome
+        for task, start, end in zip(counts, times, times[1:])
     ]
-    finish = {"kind": "'finish'", "status": "status", "msg": f"coalesce(fault.message, '{DONE}')"}
-    happened = "fault IS NULL OR entry.kind = 'finish'"
-    _log(warehouse, RUN_EVENTS, report, [*steps, finish], happened)
+    happened = f"fault IS NULL OR entry.task_name IS DISTINCT FROM '{LOAD_STAR.name}'"
+    _log(warehouse, RUN_EVENTS, report, [*steps, {"kind": "'finish'", **outcome}], happened)
 
 
 def _log(

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import utc_day
 from airshed.operators.joins import join_back
-from airshed.plans.ledger import NORMALIZE, Step, logged_errors
+from airshed.plans.ledger import NORMALIZE, Step, logged_errors, run_task
 from airshed.plans.normalize import Batch, add_readings, parse_batch
-from airshed.runtime.scratch import Scratch
+from airshed.runtime.scratch import Scratch, reusable
 from airshed.runtime.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import Table, by_month
@@ -31,8 +31,12 @@ QUARANTINE = Table(
 
 def normalize_leniently(warehouse: Warehouse, raw: DataFrame, run_id: str | None = None) -> Step:
     """Parse the given raw rows and ``add_or_quarantine`` them."""
-    with logged_errors(warehouse, NORMALIZE, run_id), Scratch(warehouse.spark) as scratch:
-        return add_or_quarantine(warehouse, parse_batch(warehouse, raw, scratch))
+
+    def work() -> Step:
+        with Scratch(warehouse.spark) as scratch:
+            return add_or_quarantine(warehouse, parse_batch(warehouse, raw, scratch))
+
+    return run_task(warehouse, NORMALIZE, work, run_id)
 
 
 def add_or_quarantine(warehouse: Warehouse, batch: Batch) -> Step:
@@ -84,3 +88,54 @@ def outcomes(batch: Batch) -> DataFrame:
         "array_join(faults.field, ',') AS faulty_fields",
     )
     return sound.unionByName(rejected, allowMissingColumns=True)
+
+
+def release(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
+    """Normalize quarantined rows again, each with the payload of its latest correction.
+
+    Returns every quarantined row's outcome: ``uncorrected`` and ``still_faulty`` rows stay, with
+    their current faults. ``released`` rows join the clean layer before they leave the quarantine,
+    so a stop loses none. ``dropped``, ``stored`` and ``repeat`` rows, as in ``outcomes``, just leave.
+    """
+    latest = corrections.groupBy("raw_id").agg(
+        F.expr("max(correction_id) AS correction_id"),
+        F.expr("max_by(payload, correction_id) AS payload"),
+    )
+    with logged_errors(warehouse, NORMALIZE), Scratch(warehouse.spark) as scratch:
+        waiting, figures = scratch.measure(
+            warehouse.read(QUARANTINE).drop("payload").join(latest, "raw_id", "left"),
+            months=f"collect_set(nvl2(correction_id, {QUARANTINE.partitioning.expression}, NULL))",
+        )
+        corrected = waiting.where("correction_id IS NOT NULL").drop("faults")
+        batch = parse_batch(warehouse, corrected, scratch)
+        report = reusable(_release_report(waiting, batch))
+        add_readings(warehouse, batch, batch.sound)
+
+        since = corrected.select("raw_id", "quarantined_at")
+        faulty = batch.rows.where("faults IS NOT NULL").join(since, "raw_id")
+        others = warehouse.read(QUARANTINE, figures["months"]).join(since, "raw_id", "left_anti")
+        staying = others.unionByName(faulty.select(*QUARANTINE.columns))
+        warehouse.replace(QUARANTINE, staying, figures["months"])
+    return report
+
+
+def _release_report(waiting: DataFrame, batch: Batch) -> DataFrame:
+    typed = batch.sound.select("raw_id", "measured_at_utc", "value_num")
+    return (
+        waiting.join(outcomes(batch).drop("load_id"), "raw_id", "left")
+        .join(typed, "raw_id", "left")
+        .selectExpr(
+            "raw_id",
+            "load_id",
+            "correction_id",
+            """CASE outcome
+                WHEN 'added' THEN 'released'
+                WHEN 'quarantined' THEN 'still_faulty'
+                ELSE coalesce(outcome, 'uncorrected')
+            END AS outcome""",
+            "dedup_key",
+            "measured_at_utc",
+            "value_num",
+            "nvl2(correction_id, faulty_fields, array_join(faults.field, ',')) AS faulty_fields",
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airshed.functions.identifiers import fingerprint
-from airshed.functions.json_text import object_fields, quote_number
+from airshed.functions.json_text import may_exceed_limits, object_fields, quote_number
 from airshed.functions.literals import parse_instant, parse_number
 from airshed.runtime.sizing import spread
 
@@ -28,8 +28,12 @@ _FAULTS = (
 
 
 def extract_fields(raw: DataFrame) -> DataFrame:
-    """Add the payload's ``FIELDS`` as text, ``external_id`` and the fingerprint ``dedup_key``."""
-    parsed = object_fields(quote_number("payload", "value"), ("id", "uuid", *FIELDS))
+    """Add the payload's ``FIELDS`` as text, ``external_id`` and the fingerprint ``dedup_key``.
+
+    ``too_complex`` marks the rare payload that has no fields because the parser gave up on it.
+    """
+    keys = ("id", "uuid", *FIELDS)
+    parsed = object_fields(quote_number("payload", *keys), keys)
     return (
         spread(raw, "raw_id")
         # Filters cannot move below a generator, where each would parse the payload again.
@@ -38,6 +42,7 @@ def extract_fields(raw: DataFrame) -> DataFrame:
             "* EXCEPT (_parsed)",
             "coalesce(_parsed.id, _parsed.uuid) AS external_id",
             *(f"_parsed.{name}" for name in FIELDS),
+            f"_parsed IS NULL AND {may_exceed_limits('payload')} IS TRUE AS too_complex",
         )
         .selectExpr("*", f"{fingerprint(*FINGERPRINTED)} AS dedup_key")
     )
@@ -52,7 +57,8 @@ def type_fields(fields: DataFrame) -> DataFrame:
     """Add the typed columns of a clean row, ``is_reading`` and ``faults``.
 
     ``faults`` is null unless a reading lacks its unit or has an unreadable time or number; then
-    it lists the ``field``, the ``reason`` and the text ``found``.
+    it lists the ``field``, the ``reason`` and the text ``found``. A payload that is too complex to
+    read counts as a faulty reading, so that it is never dropped unnoticed.
     """
     any_fault = " OR ".join(f"({condition})" for _, _, condition in _FAULTS)
     each_fault = ", ".join(
@@ -65,7 +71,7 @@ def type_fields(fields: DataFrame) -> DataFrame:
     )
     typed = fields.selectExpr(
         "*",
-        f"{IS_READING} AS is_reading",
+        f"{IS_READING} OR too_complex AS is_reading",
         f"{parse_instant('date_utc')} AS measured_at_utc",
         "location AS location_name",
         f"{parse_number('lat')} AS latitude",
@@ -73,7 +79,11 @@ def type_fields(fields: DataFrame) -> DataFrame:
         "parameter AS parameter_code",
         f"{parse_number('value')} AS value_num",
     )
-    faults = f"if(is_reading AND ({any_fault}), concat({each_fault}), NULL)"
+    faults = f"""CASE
+        WHEN too_complex
+            THEN array(struct('payload' AS field, 'too_complex' AS reason, string(NULL) AS found))
+        WHEN is_reading AND ({any_fault}) THEN concat({each_fault})
+    END"""
     return typed.selectExpr("*", f"{faults} AS faults")
 
 

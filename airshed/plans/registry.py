@@ -23,11 +23,16 @@ def of_ok_loads(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return rows.join(loads_with_status(registry, OK), "load_id", "left_semi")
 
 
+def of_load(rows: DataFrame, load_id: str) -> DataFrame:
+    """The rows of one load. Its id is a UUID, stored in lower case and given in any."""
+    return rows.where(F.col("load_id") == load_id.lower())
+
+
 def read_load(warehouse: Warehouse, table: Table, load_id: str | None) -> DataFrame:
     """A table's rows of one load, or all its rows if none is named."""
     if load_id is None:
         return warehouse.read(table)
-    return warehouse.find(table, lambda rows: rows.where(F.col("load_id") == load_id))
+    return warehouse.find(table, lambda rows: of_load(rows, load_id))
 
 
 def read_loads(warehouse: Warehouse, table: Table, loads: DataFrame | None) -> DataFrame:
@@ -52,7 +57,7 @@ def staged_totals(raw: DataFrame) -> DataFrame:
 
 def set_status(warehouse: Warehouse, load_id: str, status: str) -> None:
     """Publish or withdraw a registered load by hand."""
-    entry = read_load(warehouse, REGISTRY, load_id)
+    entry = of_load(warehouse.read(REGISTRY), load_id)
     if entry.isEmpty():
         raise LookupError(f"load {load_id} is not registered")
     changes = {"status": F.lit(status), "finished_at": F.current_timestamp()}

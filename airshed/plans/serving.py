@@ -1,14 +1,13 @@
 """What BI tools read: the wide view and the stored daily rollup."""
 
+from collections.abc import Callable
 from datetime import date
-from operator import methodcaller
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.plans.ledger import current_runs, task_log
-from airshed.runtime.session import concurrently
-from airshed.sources.records import records
+from airshed.functions.calendar import month_id
+from airshed.plans.ledger import current_runs_query, task_log_query
 from airshed.sources.warehouse import Partitions, Warehouse, Written
 from airshed.tables import (
     CORE,
@@ -24,59 +23,56 @@ from airshed.tables import (
 
 WIDE_VIEW = "vw_fact_measurement"
 
-# Per month, a digest of the facts from which its part of the rollup was computed.
-ROLLED_UP_MONTHS = Table(
-    "svc", "daily_agg_months", {"month_id": "bigint", "digest": "bigint"}, key=("month_id",)
-)
 
+def wide_query(source: Callable[[Table], str]) -> str:
+    """SQL for facts with their calendar, location and parameter attributes, orphans left out.
 
-def widen(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Facts with their calendar, location and parameter attributes; orphans are left out."""
-    return (
-        facts.join(warehouse.read(DIM_DATE), "date_id")
-        .join(warehouse.read(DIM_PARAMETER), "parameter_sk")
-        .join(warehouse.read(DIM_LOCATION), "location_sk")
-        .selectExpr(
-            "measured_at_utc",
-            "value_num",
-            "date_id",
-            "year",
-            "month",
-            "day",
-            "location_sk",
-            "location_name",
-            "latitude",
-            "longitude",
-            "parameter_code",
-            "unit_default",
-            "load_id",
-        )
-    )
+    ``source`` names each table's relation. The month in the calendar's join changes no result, but
+    lets Spark turn a filter on the date, year or month into one on the facts' partitions.
+    """
+    return f"""
+        SELECT measured_at_utc, value_num, d.date_id, year, month, day, location_sk, location_name,
+            latitude, longitude, parameter_code, unit_default, load_id
+        FROM {source(FACT)} f
+        JOIN {source(DIM_DATE)} d ON f.date_id = d.date_id AND f.month_id = {month_id("d.date_id")}
+        JOIN {source(DIM_PARAMETER)} USING (parameter_sk)
+        JOIN {source(DIM_LOCATION)} USING (location_sk)"""
 
 
-def wide_view(warehouse: Warehouse) -> DataFrame:
-    """Every fact, widened."""
-    return widen(warehouse, warehouse.read(FACT))
+def widen(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """The wide view of just the given facts."""
+    frames = {table.name: warehouse.read(table) for table in (DIM_DATE, DIM_PARAMETER, DIM_LOCATION)}
+    frames[FACT.name] = facts.selectExpr(*FACT.conformed)
+    return warehouse.spark.sql(wide_query(lambda table: f"{{{table.name}}}"), **frames)
 
 
 def wide_view_between(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
-    """The wide view for an inclusive range of days, reading only the months that overlap it."""
+    """The wide view for an inclusive range of days, listing only the months that overlap it."""
     first, last = (day.year * 12 + day.month - 1 for day in (first_day, last_day))
     months = [index // 12 * 100 + index % 12 + 1 for index in range(first, last + 1)]
     facts = warehouse.read(FACT, months).where(F.col("date_id").between(first_day, last_day))
     return widen(warehouse, facts)
 
 
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Define a session view as text, so that each use of it finds the files as they then are."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+
+
 def publish_views(warehouse: Warehouse) -> None:
-    """Offer ``spark.sql`` the core tables, the up-to-date runs, their steps and the wide view."""
-    views = {
-        **{table.name: methodcaller("read", table) for table in CORE},
-        RUNS.name: current_runs,
-        "etl_task_log": lambda source: task_log(source.read(RUN_EVENTS)),
-        WIDE_VIEW: wide_view,
-    }
-    for name, view in views.items():
-        warehouse.publish(name, view)
+    """Offer ``spark.sql`` the core tables, the up-to-date runs, their steps and the wide view.
+
+    The views follow every later write, whoever makes it. Missing tables are created empty.
+    """
+    source, views = warehouse.as_sql, {}
+    for table in CORE:
+        warehouse.create(table)
+        views[table.name] = f"SELECT {', '.join(table.columns)} FROM {source(table)}"
+    views[RUNS.name] = current_runs_query(source(RUNS), source(RUN_EVENTS))
+    views["etl_task_log"] = task_log_query(source(RUN_EVENTS))
+    views[WIDE_VIEW] = wide_query(source)
+    for name, query in views.items():
+        define_view(warehouse.spark, name, query)
 
 
 def with_names(rows: DataFrame, locations: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -118,33 +114,28 @@ def daily_rollup(facts: DataFrame, locations: DataFrame, parameters: DataFrame)
     return daily_totals(facts, locations, parameters).selectExpr(*DAILY_AGG.columns)
 
 
-def refresh_daily_rollup(warehouse: Warehouse, months: Partitions | None = None) -> Written:
-    """Recompute the stored rollup, all of it or only the given YYYYMM months."""
-    rollup = daily_rollup(
-        warehouse.read(FACT, months), warehouse.read(DIM_LOCATION), warehouse.read(DIM_PARAMETER)
-    )
-    return warehouse.replace(DAILY_AGG, rollup, months)
+def refresh_daily_rollup(warehouse: Warehouse) -> Written:
+    """Recompute the whole stored rollup."""
+    with warehouse.changes(FACT, DAILY_AGG):
+        return _roll_up(warehouse, None)
 
 
 def refresh_stale_months(warehouse: Warehouse) -> set[int]:
-    """Recompute the rollup for just the months whose facts changed since the last such refresh.
+    """Recompute the rollup for just the months whose facts were written since the last refresh.
 
-    The months are found from the tables, not told by the job that changed them, so late facts,
-    retractions and a stop between loading and refreshing are all caught. Returns the months.
+    Every write notes its months, so late facts, retractions, repairs and a stop between loading
+    and refreshing are all caught without reading any other month. Returns the months.
     """
-    spark = warehouse.spark
-    current = (
-        warehouse.read(FACT)
-        .groupBy(F.expr(f"{FACT.partitioning.expression} AS month_id"))
-        .agg(F.expr("bit_xor(xxhash64(fact_id)) AS digest"))
+    with warehouse.changes(FACT, DAILY_AGG) as months:
+        _roll_up(warehouse, months)
+    return warehouse.partitions(DAILY_AGG) if months is None else months
+
+
+def _roll_up(warehouse: Warehouse, months: Partitions | None) -> Written:
+    rollup = daily_rollup(
+        warehouse.read(FACT, months), warehouse.read(DIM_LOCATION), warehouse.read(DIM_PARAMETER)
     )
-    now, then = concurrently(spark, current.collect, warehouse.read(ROLLED_UP_MONTHS).collect)
-    stale = {month.month_id for month in set(now) ^ set(then)}
-    if stale:
-        refresh_daily_rollup(warehouse, stale)
-        digests = records(spark, ROLLED_UP_MONTHS.columns, [month.asDict() for month in now])
-        warehouse.replace(ROLLED_UP_MONTHS, digests)
-    return stale
+    return warehouse.replace(DAILY_AGG, rollup, months)
 
 
 def describe_months(facts: DataFrame) -> DataFrame:

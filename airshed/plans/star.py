@@ -6,6 +6,7 @@ that stopped halfway is finished by the next one.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from airshed.functions.calendar import utc_day
 from airshed.operators.incremental import first_wins, narrowed, with_keys
 from airshed.operators.joins import join_back, join_null_safe
 from airshed.plans import dimensions
-from airshed.plans.ledger import LOAD_STAR, Step, logged_errors
+from airshed.plans.ledger import LOAD_STAR, Step, run_task
 from airshed.plans.registry import read_load
+from airshed.runtime.scratch import Scratch
 from airshed.runtime.session import concurrently
 from airshed.sources.warehouse import Warehouse
 from airshed.tables import (
@@ -26,41 +28,61 @@ from airshed.tables import (
     FACT,
     FACT_IDENTITY,
     LOCATION_IDENTITY,
+    STAR,
 )
 
 
 @dataclass(frozen=True)
-class Target:
-    """The fact table as a number of clean rows find it.
+class Outline:
+    """The number and the months of some clean rows.
 
-    ``stored`` has at least the facts that those rows already have. ``may_repeat`` is false if
-    their fingerprints are distinct, as they are unless the clean layer was written by other means.
+    ``extremes`` are far fewer rows that need the same parameters, locations and days.
     """
 
     readings: int
-    may_repeat: bool
-    stored: DataFrame
-    highest_fact_id: int
+    months: list[int]
+    extremes: DataFrame
 
 
 def load_star(warehouse: Warehouse, load_id: str | None = None, run_id: str | None = None) -> Step:
-    """Give a fact to every named clean row that lacks one, in all loads or in one."""
-    with logged_errors(warehouse, LOAD_STAR, run_id, load_id):
+    """Give a fact to every named clean row that lacks one, in all loads or in one.
+
+    Given a run, the step is recorded in it.
+    """
+
+    def work() -> Step:
         return load_rows(warehouse, read_load(warehouse, CLEAN, load_id))
 
+    return run_task(warehouse, LOAD_STAR, work, run_id, load_id)
+
 
 def load_rows(warehouse: Warehouse, clean: DataFrame, turn: Sequence[str] = ()) -> Step:
-    """Load the given clean rows.
+    """Load the given clean rows, which are scanned for an outline, their hashes and the facts.
 
     With ``turn`` columns, the outcome is that of loading the rows of each turn by themselves,
     one turn after another.
     """
-    _, target = concurrently(
-        warehouse.spark,
-        lambda: load_dimensions(warehouse, clean, turn),
-        lambda: find_target(warehouse, clean),
+    with Scratch(warehouse.spark) as scratch:
+        scope, *_ = concurrently(
+            warehouse.spark,
+            lambda: outline(clean, scratch, turn),
+            *(partial(warehouse.highest_key, table) for table in STAR if table.serial),
+        )
+        load_dimensions(warehouse, scope.extremes, turn)
+    return add_facts(warehouse, clean, scope, turn)
+
+
+def outline(clean: DataFrame, scratch: Scratch, turn: Sequence[str] = ()) -> Outline:
+    """Sum up clean rows in one pass, by station, code, unit and month."""
+    month = F.expr(f"{CLEAN.partitioning.expression} AS month_id")
+    groups = clean.groupBy(*LOCATION_IDENTITY, "parameter_code", "unit", *turn, month).agg(
+        F.expr("min(clean_id) AS clean_id"),
+        F.expr("array(min(measured_at_utc), max(measured_at_utc)) AS times"),
+        F.expr("count(*) AS readings"),
     )
-    return add_facts(warehouse, clean, target, turn)
+    groups, figures = scratch.measure(groups, size="sum(readings)", months="collect_set(month_id)")
+    extremes = groups.selectExpr("*", "explode(times) AS measured_at_utc")
+    return Outline(figures["size"] or 0, figures["months"], extremes)
 
 
 def load_dimensions(
@@ -76,37 +98,23 @@ def load_dimensions(
     return dict(zip((DIM_PARAMETER.name, DIM_LOCATION.name, DIM_DATE.name), added))
 
 
-def find_target(warehouse: Warehouse, clean: DataFrame) -> Target:
-    """Narrow the fact table down to the months and fingerprints of the clean rows."""
-    by_month = clean.groupBy(F.expr(f"{CLEAN.partitioning.expression} AS month_id")).agg(
-        F.expr("count(*) AS readings"), F.expr("count(DISTINCT xxhash64(dedup_key)) AS hashes")
-    )
-    months, highest = concurrently(
-        warehouse.spark, by_month.collect, lambda: warehouse.highest_key(FACT)
-    )
-    readings = sum(month.readings for month in months)
-    stored = warehouse.read(FACT, [month.month_id for month in months])
-    return Target(
-        readings,
-        may_repeat=any(month.hashes < month.readings for month in months),
-        stored=narrowed(stored, clean.selectExpr("dedup_key AS fact_dedup_key"), readings),
-        highest_fact_id=highest,
-    )
-
-
 def add_facts(
-    warehouse: Warehouse, clean: DataFrame, target: Target, turn: Sequence[str] = ()
+    warehouse: Warehouse, clean: DataFrame, scope: Outline, turn: Sequence[str] = ()
 ) -> Step:
-    """Append the missing facts of those clean rows whose members are stored."""
+    """Append the missing facts of those clean rows whose members are stored.
+
+    Of the stored facts, only those with the rows' months and fingerprints are compared.
+    """
+    fingerprints = clean.selectExpr("dedup_key AS fact_dedup_key")
+    stored = narrowed(warehouse.read(FACT, scope.months), fingerprints, scope.readings)
     facts = as_facts(clean, warehouse.read(DIM_LOCATION), warehouse.read(DIM_PARAMETER), turn)
-    if target.may_repeat:
-        facts = first_wins(facts, FACT_IDENTITY, [*turn, "clean_id"])
-    facts = facts.join(target.stored, list(FACT_IDENTITY), "left_anti")
+    facts = first_wins(facts, FACT_IDENTITY, [*turn, "clean_id"])
+    facts = facts.join(stored, list(FACT_IDENTITY), "left_anti")
     # In time order a task writes to one or two months and a file covers a narrow span. Of the
     # readings at one instant the one loaded last, usually a correction, gets the highest id.
-    order = ("measured_at_utc", *turn, "clean_id")
-    written = warehouse.append(FACT, with_keys(facts, "fact_id", target.highest_fact_id, order))
-    return Step(target.readings, written.rows, written.partitions, target.highest_fact_id)
+    order, highest = ("measured_at_utc", *turn, "clean_id"), warehouse.highest_key(FACT)
+    written = warehouse.append(FACT, with_keys(facts, "fact_id", highest, order))
+    return Step(scope.readings, written.rows, written.partitions, highest)
 
 
 def with_location_key(clean: DataFrame, locations: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ from airshed.sources.warehouse import Warehouse
 
 # The columns that may be null; all others are required.
 OPTIONAL_COLUMNS = {
+    tables.LANDED_FILES: ("src_ref",),
+    tables.API_ANSWERS: ("http_status", "headers", "body"),
+    tables.PAYLOAD_CORRECTIONS: ("note",),
+    tables.LOGGER_READINGS: ("value_num",),
     tables.RAW: (),
     tables.REGISTRY: ("src_ref", "finished_at", "checksum", "bad_lines"),
     tables.CLEAN: ("external_id", "location_name", "latitude", "longitude", "value_num"),
@@ -20,6 +24,15 @@ OPTIONAL_COLUMNS = {
     tables.DIM_PARAMETER: ("unit_default",),
     tables.FACT: ("value_num",),
     tables.RUNS: ("finished_at", "msg", "applied_event_id"),
+    tables.RUN_EVENTS: (
+        "pipeline_name",
+        "task_name",
+        "rows_in",
+        "rows_out",
+        "status",
+        "msg",
+        "started_at",
+    ),
     tables.ERROR_LOG: ("run_id", "task_name", "phase", "context", "detail"),
 }
 
@@ -57,14 +70,22 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame
     )
 
 
-def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Per non-null key that the parent lacks: the ``missing_key`` as text and its ``orphans``."""
+def orphans(child: DataFrame, **rules: tuple[DataFrame, str]) -> DataFrame:
+    """Per ``rule`` and non-null key that its parent lacks: ``missing_key`` as text and ``orphans``.
+
+    Each rule names a parent and the key column. The child is read once for all of them.
+    """
+    keys = ", ".join(f"'{rule}', string({key})" for rule, (_, key) in rules.items())
+    known = {
+        rule: parent.selectExpr(f"string({key}) AS missing_key")
+        for rule, (parent, key) in rules.items()
+    }
     return (
-        child.where(f"{key} IS NOT NULL")
-        .groupBy(key)
+        child.selectExpr(f"explode(map({keys})) AS (rule, missing_key)")
+        .where("missing_key IS NOT NULL")
+        .groupBy("rule", "missing_key")
         .agg(F.expr("count(*) AS orphans"))
-        .join(parent.select(key), key, "left_anti")
-        .selectExpr(f"string({key}) AS missing_key", "orphans")
+        .join(_by_rule(known), ["rule", "missing_key"], "left_anti")
     )
 
 
@@ -95,18 +116,20 @@ def foreign_key_violations(warehouse: Warehouse) -> DataFrame:
     facts, registry, events = read(tables.FACT), read(tables.REGISTRY), read(tables.RUN_EVENTS)
     started = events.where("kind = 'start'").select("run_id")
     runs = read(tables.RUNS).select("run_id").unionByName(started)
-    return _by_rule(
-        {
-            "fact_date": orphans(facts, read(tables.DIM_DATE), "date_id"),
-            "fact_location": orphans(facts, read(tables.DIM_LOCATION), "location_sk"),
-            "fact_parameter": orphans(facts, read(tables.DIM_PARAMETER), "parameter_sk"),
-            "raw_load": orphans(read(tables.RAW), registry, "load_id"),
-            "clean_load": orphans(read(tables.CLEAN), registry, "load_id"),
-            "fact_load": orphans(facts, registry, "load_id"),
-            "task_run": orphans(events.where("kind = 'step'"), runs, "run_id"),
-            "error_run": orphans(read(tables.ERROR_LOG), runs, "run_id"),
-        }
-    )
+    violations = [
+        orphans(
+            facts,
+            fact_date=(read(tables.DIM_DATE), "date_id"),
+            fact_location=(read(tables.DIM_LOCATION), "location_sk"),
+            fact_parameter=(read(tables.DIM_PARAMETER), "parameter_sk"),
+            fact_load=(registry, "load_id"),
+        ),
+        orphans(read(tables.RAW), raw_load=(registry, "load_id")),
+        orphans(read(tables.CLEAN), clean_load=(registry, "load_id")),
+        orphans(events.where("kind = 'step'"), task_run=(runs, "run_id")),
+        orphans(read(tables.ERROR_LOG), error_run=(runs, "run_id")),
+    ]
+    return reduce(DataFrame.unionByName, violations)
 
 
 def _by_rule(violations: dict[str, DataFrame]) -> DataFrame:

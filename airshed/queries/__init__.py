@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.queries import (
     estimates,
     loading,
+    pages,
     quality,
     reports,
     runs,
@@ -26,7 +27,7 @@ from airshed.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_JOBS = (staging, loading, runs, steps, serving, streams)
+_JOBS = (staging, pages, loading, runs, steps, serving, streams)
 _REPORTS = (quality, series, reports, spatial, estimates)
 
 

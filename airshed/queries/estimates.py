@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.analytics import summaries
 from airshed.analytics.measures import PM25, with_codes
+from airshed.functions.calendar import utc_day
 from airshed.models.daily_cycles import cluster_stations
 from airshed.models.drift import score_sensors
 from airshed.models.forecast import forecast_next_day
 from airshed.models.imputation import impute_fine_particles
 from airshed.sources.export import Sandbox, read_export
-from airshed.tables import CLEAN, DIM_LOCATION, DIM_PARAMETER, FACT, RAW
+from airshed.tables import CLEAN, DIM_LOCATION, DIM_PARAMETER, FACT, LOGGER_READINGS, RAW
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +58,12 @@ def daily_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors ranked for maintenance, against their neighbours and their own past."""
     return score_sensors(*read_export(spark, data_dir, FACT, DIM_LOCATION, DIM_PARAMETER))
+
+
+def logger_drift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same ranking for the weeks that so far only the stations' own data loggers cover."""
+    facts, logged = read_export(spark, data_dir, FACT, LOGGER_READINGS)
+    downloads = logged.drop("reading_id").distinct()
+    downloads = downloads.selectExpr("*", f"{utc_day('measured_at_utc')} AS date_id")
+    readings = facts.select(downloads.columns).union(downloads)
+    return score_sensors(readings, *read_export(spark, data_dir, DIM_LOCATION, DIM_PARAMETER))

@@ -23,6 +23,7 @@ from airshed.tables import (
     DIM_LOCATION,
     DIM_PARAMETER,
     LOCATION_IDENTITY,
+    PAYLOAD_CORRECTIONS,
     RAW,
     REGISTRY,
     STAR,
@@ -64,6 +65,13 @@ def normalize_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.outcomes(batch)
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the faulty staged rows, then apply their corrections; each one's outcome."""
+    warehouse = Sandbox(spark, data_dir, [RAW, CLEAN, PAYLOAD_CORRECTIONS])
+    quarantine.normalize_leniently(warehouse, warehouse.read(RAW))
+    return quarantine.release(warehouse, warehouse.read(PAYLOAD_CORRECTIONS))
+
+
 def load_star_from_clean(
     spark: SparkSession, data_dir: str, load_id: str | None = None
 ) -> DataFrame:

@@ -55,6 +55,39 @@ SELECT raw_id, load_id,
 FROM parsed LEFT JOIN faulty USING (raw_id)
 """
 
+QUARANTINE_RELEASE = f"""
+WITH first_run AS MATERIALIZED ({NORMALIZE_WITH_QUARANTINE}),
+latest AS (
+    SELECT raw_id, max(correction_id) AS correction_id, arg_max(payload, correction_id) AS corrected
+    FROM payload_corrections GROUP BY raw_id
+),
+held AS (
+    SELECT * REPLACE (coalesce(corrected, payload) AS payload)
+    FROM measurements_raw LEFT JOIN latest USING (raw_id)
+    WHERE raw_id IN (SELECT raw_id FROM first_run WHERE outcome = 'quarantined')
+),
+{parsed('held')},
+judged AS (
+    SELECT *, (SELECT string_agg(field, ',' ORDER BY field) FROM faults f WHERE f.raw_id = p.raw_id)
+        AS faulty_fields
+    FROM parsed p LEFT JOIN latest USING (raw_id)
+),
+sound AS (SELECT * FROM judged WHERE is_reading AND faulty_fields IS NULL)
+SELECT raw_id, j.load_id, j.correction_id,
+    CASE
+        WHEN j.correction_id IS NULL THEN 'uncorrected'
+        WHEN NOT j.is_reading THEN 'dropped'
+        WHEN j.faulty_fields IS NOT NULL THEN 'still_faulty'
+        WHEN s.dedup_key IN (
+            SELECT dedup_key FROM measurements_clean UNION ALL SELECT dedup_key FROM first_run
+        ) THEN 'stored'
+        WHEN raw_id = min(raw_id) OVER (PARTITION BY s.dedup_key) THEN 'released'
+        ELSE 'repeat'
+    END AS outcome,
+    s.dedup_key, s.measured_at_utc, s.value_num, j.faulty_fields
+FROM judged j LEFT JOIN sound s USING (raw_id)
+"""
+
 LOAD_STAR_FROM_CLEAN = f"WITH {starred()} SELECT {FACT_WITH_MEMBERS} FROM new_facts"
 
 DIM_PARAMETER_LOAD = """

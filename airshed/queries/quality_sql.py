@@ -10,6 +10,11 @@ CHECK_NOT_NULL = " UNION ALL ".join(
         count(*) - count({column}) AS "nulls", count(*) AS checked
     FROM {table}"""
     for table, required in {
+        "landed_files": "load_id src landed_at body",
+        "api_answers": "answer_id load_id src request page fetched_at",
+        "payload_corrections": "correction_id raw_id payload corrected_at",
+        "logger_readings": "reading_id location_sk parameter_sk measured_at_utc",
+        "run_events": "event_id run_id kind occurred_at",
         "measurements_raw": "raw_id load_id src payload loaded_at",
         "load_registry": "load_id src started_at status rows_ingested",
         "measurements_clean": (

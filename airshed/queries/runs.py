@@ -4,14 +4,15 @@ from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.plans.cycle import run_cycle
 from airshed.plans.etl import run_etl
-from airshed.plans.ledger import DataError, apply_events, current_runs, task_log
+from airshed.plans.ledger import DONE, OK, DataError, Run, apply_events, current_runs, task_log
+from airshed.plans.normalize import normalize
 from airshed.plans.per_load import run_each_load
 from airshed.plans.registry import largest_load
 from airshed.plans.serving import refresh_daily_rollup, widen
+from airshed.plans.star import load_star
 from airshed.quality import health
 from airshed.quality.checks import faulty_fields
 from airshed.runtime.session import concurrently
@@ -25,6 +26,7 @@ from airshed.tables import (
     ERROR_LOG,
     FACT,
     LANDED_FILES,
+    LOGS,
     RAW,
     REGISTRY,
     RUN_EVENTS,
@@ -61,6 +63,44 @@ def etl_per_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_each_load(Sandbox(spark, data_dir, [RAW, CLEAN, *STAR]), RUN_NAME)
 
 
+def etl_separate_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call single steps under one run, as a scheduler would, and return their task log.
+
+    The largest load is normalized and loaded, then the first faulty one is tried, and at last all
+    clean rows are loaded. ``run_rows_out`` is what the ledger says of the run after each call.
+    """
+    warehouse = Sandbox(spark, data_dir, [RAW, CLEAN, *STAR])
+    raw = warehouse.read(RAW)
+    largest, fault = concurrently(
+        spark, lambda: largest_load(raw), faulty_fields(raw).orderBy("raw_id").first
+    )
+    calls = {4: (load_star, None)}
+    if largest is not None:
+        calls |= {1: (normalize, largest.upper()), 2: (load_star, largest.upper())}
+    if fault:
+        calls[3] = (normalize, fault.load_id.upper())
+
+    run, progress = Run.start(warehouse, RUN_NAME), []
+    for call_no, (step, load_id) in sorted(calls.items()):
+        with suppress(DataError):
+            step(warehouse, load_id, run.id)
+        (state,) = current_runs(warehouse).collect()
+        task_id = warehouse.highest_key(RUN_EVENTS)
+        progress.append({"call_no": call_no, "task_id": task_id, "run_rows_out": state.rows_out})
+    run.finish("partial" if fault else OK, DONE)
+    made = records(spark, dict.fromkeys(progress[0], "bigint"), progress)
+    return made.join(task_log(warehouse.read(RUN_EVENTS)), "task_id").selectExpr(
+        "int(call_no)",
+        "task_name",
+        "status",
+        "rows_out",
+        "run_rows_out",
+        "started_at",
+        "finished_at",
+        "msg",
+    )
+
+
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a run twice between writes, let it finish, then run once more.
 
@@ -147,15 +187,15 @@ def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_task_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every recorded step of every run, with its start, end and row counts."""
+    """Every recorded step of every run, with its start, end, status, row counts and message."""
     return task_log(*read_export(spark, data_dir, RUN_EVENTS))
 
 
 def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged error with the load that its context names and the state of its run."""
-    errors, runs = read_export(spark, data_dir, ERROR_LOG, RUNS)
-    states = runs.select("run_id", "pipeline_name", F.expr("status AS run_status"))
-    traced = health.with_logged_load(errors).drop("context")
+    warehouse = Sandbox(spark, data_dir, LOGS)
+    states = current_runs(warehouse).selectExpr("run_id", "pipeline_name", "status AS run_status")
+    traced = health.with_logged_load(warehouse.read(ERROR_LOG)).drop("context")
     return traced.join(states, "run_id", "left").select(*traced.columns, *states.columns[1:])
 
 

@@ -3,6 +3,7 @@
 from airshed.queries.shared_sql import (
     LANDED,
     LARGEST_LOAD,
+    LOAD_BY_LOAD,
     OK_LOADS,
     day,
     json_object_or_null,
@@ -32,13 +33,6 @@ ETL_END_TO_END = _affected(OK_LOADS, "true")
 
 ETL_ONE_LOAD = _affected(LARGEST_LOAD, LARGEST_LOAD)
 
-_SOUND_LOADS = "load_id IN (SELECT load_id FROM turns WHERE sound)"
-_BY_TURN = "(SELECT turn FROM turns t WHERE t.load_id = readings.load_id), raw_id"
-_LOAD_BY_LOAD = f"""
-{normalized(_SOUND_LOADS, _BY_TURN)},
-loaded AS (SELECT * FROM all_clean JOIN turns USING (load_id) WHERE sound),
-{starred('loaded')}"""
-
 ETL_PER_LOAD = f"""
 WITH {parsed()},
 turns AS (
@@ -46,13 +40,28 @@ turns AS (
         load_id NOT IN (SELECT load_id FROM faults) AS sound
     FROM parsed GROUP BY load_id
 ),
-{_LOAD_BY_LOAD}
+{LOAD_BY_LOAD}
 SELECT load_id, if(sound, 'ok', 'failed') AS status, rows_in,
     (SELECT count(*) FROM new_clean c WHERE c.load_id = t.load_id) AS clean_added,
     (SELECT count(*) FROM new_facts f WHERE f.load_id = t.load_id) AS facts_added
 FROM turns t
 """
 
+ETL_SEPARATE_STEPS = f"""
+WITH {parsed()}, {normalized(f'{LARGEST_LOAD} AND {passes(LARGEST_LOAD)}')}, {starred('all_clean')},
+calls(call_no, task_name, status, rows_out, made) AS (
+    SELECT 1, 'normalize_from_raw', if({passes(LARGEST_LOAD)}, 'ok', 'failed'), count(*),
+        EXISTS (FROM measurements_raw) FROM new_clean
+    UNION ALL SELECT 2, 'load_star_from_clean', 'ok', count(*), EXISTS (FROM measurements_raw)
+        FROM new_facts WHERE {LARGEST_LOAD}
+    UNION ALL SELECT 3, 'normalize_from_raw', 'failed', 0, EXISTS (FROM faults)
+    UNION ALL SELECT 4, 'load_star_from_clean', 'ok', count(*), true
+        FROM new_facts WHERE ({LARGEST_LOAD}) IS NOT TRUE
+)
+SELECT * EXCLUDE (made), (sum(rows_out) OVER (ORDER BY call_no))::BIGINT AS run_rows_out
+FROM calls WHERE made
+"""
+
 ETL_RESTART_AFTER_STOP = f"""
 WITH {parsed()}, {normalized(OK_LOADS)}, {starred('all_clean')},
 growth(table_name, stored, added) AS (
@@ -106,7 +115,7 @@ turns AS (
         load_id NOT IN (SELECT load_id FROM faults) AS sound
     FROM files WHERE NOT skipped AND bad_lines = 0
 ),
-{_LOAD_BY_LOAD},
+{LOAD_BY_LOAD},
 first_units AS (
     SELECT parameter_code, first(unit ORDER BY turn, generation, clean_id) AS first_unit
     FROM loaded GROUP BY parameter_code
@@ -154,10 +163,10 @@ FROM opened LEFT JOIN steps USING (run_id) LEFT JOIN finishes USING (run_id)
 """
 
 ETL_TASK_LOG = """
-SELECT event_id AS task_id, run_id, task_name,
-    lag(occurred_at) OVER (PARTITION BY run_id ORDER BY event_id) AS started_at,
-    occurred_at AS finished_at, coalesce(rows_in, 0) AS rows_in, coalesce(rows_out, 0) AS rows_out
-FROM (SELECT DISTINCT * FROM run_events) QUALIFY kind = 'step'
+SELECT event_id AS task_id, run_id, task_name, started_at, occurred_at AS finished_at,
+    coalesce(status, 'ok') AS status, coalesce(rows_in, 0) AS rows_in,
+    coalesce(rows_out, 0) AS rows_out, msg
+FROM (FROM run_events UNION BY NAME SELECT NULL::TIMESTAMPTZ AS started_at) WHERE kind = 'step'
 """
 
 _TRACED_ERRORS = f"""
@@ -178,7 +187,7 @@ ERROR_LOG = f"""
 WITH {_TRACED_ERRORS}
 SELECT error_id, run_id, task_name, occurred_at, phase, message, detail, load_id, pipeline_name,
     status AS run_status
-FROM traced LEFT JOIN etl_run USING (run_id)
+FROM traced LEFT JOIN ({RUN_LEDGER}) USING (run_id)
 """
 
 ERROR_DIGEST = f"""

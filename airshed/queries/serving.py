@@ -1,12 +1,21 @@
 """What BI tools read, and the upkeep of the tables behind it."""
 
+from dataclasses import replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.plans import corrections, maintenance, serving
+from airshed.functions.identifiers import fingerprint
+from airshed.functions.values import is_usable
+from airshed.plans import compaction, corrections, maintenance, serving
 from airshed.plans.star import load_star
-from airshed.sources.export import Sandbox, read_export
+from airshed.runtime.scratch import reusable
+from airshed.runtime.session import concurrently
+from airshed.sources.export import Sandbox, export_as_sql, read_export
+from airshed.sources.records import records
+from airshed.sources.warehouse import Warehouse
 from airshed.tables import (
     CLEAN,
     DAILY_AGG,
@@ -14,8 +23,11 @@ from airshed.tables import (
     DIM_LOCATION,
     DIM_PARAMETER,
     FACT,
+    RAW,
     REGISTRY,
     STAR,
+    Table,
+    by_month,
 )
 
 
@@ -28,7 +40,45 @@ def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the view of each fact with its calendar, location and parameter."""
-    return Sandbox(spark, data_dir, STAR).publish(serving.WIDE_VIEW, serving.wide_view)
+    query = serving.wide_query(partial(export_as_sql, spark, data_dir))
+    serving.define_view(spark, serving.WIDE_VIEW, query)
+    return spark.table(serving.WIDE_VIEW)
+
+
+def wide_view_across_writes(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2024, 12, 25),
+    last_day: date = date(2025, 1, 20),
+) -> DataFrame:
+    """A report on a date range through one view, as another writer loads, retracts and compacts."""
+    writer, view = Sandbox(spark, data_dir, [REGISTRY, CLEAN]), f"{serving.WIDE_VIEW}_dry_run"
+    stored = zip(STAR, read_export(spark, data_dir, *STAR))
+    concurrently(spark, *(partial(writer.replace, table, rows) for table, rows in stored))
+    reader = Warehouse(spark, writer.root)
+    for table in STAR:
+        reader.create(table)
+    serving.define_view(spark, view, serving.wide_query(reader.as_sql))
+
+    def report(stage: str) -> DataFrame:
+        return reusable(
+            spark.table(view)
+            .where(F.col("date_id").between(first_day, last_day))
+            .groupBy(F.lit(stage).alias("stage"), "date_id", "parameter_code")
+            .agg(
+                F.expr("count(*) AS readings"),
+                F.expr("count(DISTINCT location_name) AS locations"),
+                F.expr(f"avg(value_num) FILTER (WHERE {is_usable('value_num')}) AS value_avg"),
+            )
+        )
+
+    reports = [report("stored")]
+    load_star(writer)
+    reports.append(report("loaded"))
+    maintenance.retract_failed_loads(writer)
+    reports.append(report("retracted"))
+    compaction.compact(writer, FACT)
+    return reduce(DataFrame.union, [*reports, report("compacted")])
 
 
 def wide_view_date_range(
@@ -69,6 +119,42 @@ def load_retraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.retract_failed_loads(Sandbox(spark, data_dir, [REGISTRY, CLEAN, FACT]))
 
 
+def table_compaction(
+    spark: SparkSession, data_dir: str, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Store raw rows, clean rows and facts a file per day, and merge each month's files.
+
+    Returns each month's files before and after, and a count and checksum of the rows afterwards.
+    """
+    warehouse = Sandbox(spark, data_dir)
+
+    def drill(table: Table, content: str) -> DataFrame:
+        (rows,) = read_export(spark, data_dir, table)
+        table = replace(table, partitioning=by_month(table.partitioning.grain))
+        compaction.append_by_day(warehouse, table, rows)
+        before = compaction.file_sizes(warehouse, table)
+        compaction.compact(warehouse, table, target_bytes=target_bytes)
+        after = compaction.file_sizes(warehouse, table)
+        names = ("month_id", "files_before", "bytes_before", "files_after")
+        sizes = [dict(zip(names, (month, *before[month], after[month][0]))) for month in before]
+        digest = fingerprint(f"string({table.key[0]})", "load_id", content)
+        contents = (
+            warehouse.read(table)
+            .groupBy(F.expr(f"{table.partitioning.expression} AS month_id"))
+            .agg(
+                F.expr("count(*) AS row_count"),
+                F.expr(f"size(collect_set({table.partitioning.grain})) AS days"),
+                F.expr(f"sum(bigint(conv(left({digest}, 8), 16, 10))) AS checksum"),
+            )
+        )
+        both = contents.join(records(spark, dict.fromkeys(names, "bigint"), sizes), "month_id")
+        return both.selectExpr(f"'{table.name}' AS table_name", *names, *contents.columns[1:])
+
+    checked = {RAW: "payload", CLEAN: "dedup_key", FACT: "fact_dedup_key"}
+    reports = concurrently(spark, *(partial(drill, *entry) for entry in checked.items()))
+    return reduce(DataFrame.union, reports)
+
+
 def location_member_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge repeated location members and drop the facts that they doubled; a row per member."""
     return maintenance.merge_repeated_locations(Sandbox(spark, data_dir, [DIM_LOCATION, FACT]))

@@ -1,6 +1,6 @@
 """What the serving and upkeep queries return, in DuckDB's SQL."""
 
-from airshed.queries.shared_sql import LABELLED_FACTS, day, month, rollup, starred
+from airshed.queries.shared_sql import LABELLED_FACTS, USABLE, day, month, rollup, spine, starred
 
 FACT_MONTH_PARTITIONS = f"""
 SELECT {month('date_id')} AS month_id, date_trunc('month', date_id)::DATE AS range_start,
@@ -17,6 +17,36 @@ FROM {LABELLED_FACTS} JOIN dim_date USING (date_id)
 
 WIDE_VIEW_DATE_RANGE = f"{FACT_WIDE_VIEW} WHERE date_id BETWEEN '2024-12-25' AND '2025-01-05'"
 
+WIDE_VIEW_ACROSS_WRITES = f"""
+WITH {starred()},
+loaded AS (
+    SELECT * FROM (FROM {LABELLED_FACTS} UNION ALL BY NAME FROM new_facts)
+    WHERE date_id IN (SELECT date_id FROM dim_date UNION {spine()})
+),
+stages AS (
+    SELECT 'stored' AS stage, * FROM ({FACT_WIDE_VIEW})
+    UNION ALL BY NAME SELECT 'loaded' AS stage, * FROM loaded
+    UNION ALL BY NAME SELECT unnest(['retracted', 'compacted']) AS stage, * FROM loaded
+        WHERE load_id NOT IN (SELECT load_id FROM load_registry WHERE status = 'failed')
+)
+SELECT stage, date_id, parameter_code, count(*) AS readings,
+    count(DISTINCT location_name) AS locations, avg(value_num) FILTER (WHERE {USABLE}) AS value_avg
+FROM stages WHERE date_id BETWEEN '2024-12-25' AND '2025-01-20' GROUP BY ALL
+"""
+
+TABLE_COMPACTION = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {month(of_day)} AS month_id, count(*) AS row_count,
+        count(DISTINCT {of_day})::INT AS days,
+        sum(('0x' || md5(concat_ws('|', {key}, load_id, {text}))[:8])::BIGINT)::BIGINT AS checksum
+    FROM {table} GROUP BY month_id"""
+    for table, key, text, of_day in [
+        ("measurements_raw", "raw_id", "payload", day("loaded_at")),
+        ("measurements_clean", "clean_id", "dedup_key", day("measured_at_utc")),
+        ("fact_measurement", "fact_id", "fact_dedup_key", "date_id"),
+    ]
+)
+
 DAILY_AGG = rollup(LABELLED_FACTS)
 
 DAILY_AGG_REFRESH = DAILY_AGG

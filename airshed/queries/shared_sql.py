@@ -40,6 +40,14 @@ def last_under(key: str, values: str) -> str:
     return f"list_reverse({values})[list_position(list_reverse(keys), '{key}')]"
 
 
+def as_written(document: str) -> str:
+    """JSON text with its members' bare numbers in quotes, and no sign on a zero."""
+    unsigned = rf"""regexp_replace(
+        {document}, '([a-z]"\s*:\s*)-(0(\.0+)?([eE][-+]?\d+)?\s*[,}}])', '\1\2', 'g'
+    )"""
+    return rf"""regexp_replace({unsigned}, '([a-z]"\s*:\s*)(-?\d[-+.eE\d]*)', '\1"\2"', 'g')"""
+
+
 def _number(text: str) -> str:
     cast = f"TRY_CAST(trim({text}) AS DOUBLE)"
     return rf"""CASE
@@ -51,9 +59,8 @@ def _number(text: str) -> str:
 
 _TIME_PARTS = (
     r"^ *(\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?"
-    r"(?:Z|([+-])([01]\d|2[0-3])(?::?([0-5]\d))?)?)? *$"
+    r"(?:Z|([+-])(0\d|1[0-5])(?::?([0-5]\d))?)?)? *$"
 )
-_AS_WRITTEN = r"""regexp_replace(document, '("value"\s*:\s*)(-?\d[-+.eE\d]*)', '\1"\2"', 'g')"""
 _TEXT_FIELDS = ", ".join(
     f'{last_under(key, "texts")} AS "{key}"'
     for key in ("date_utc", "location", "lat", "lon", "parameter", "unit", "value")
@@ -65,7 +72,8 @@ def parsed(raw: str = "measurements_raw") -> str:
     return f"""
     objects AS (SELECT *, {json_object_or_null('payload')} AS document FROM {raw}),
     listed AS (
-        SELECT *, json_keys(document) AS keys, json_extract_string({_AS_WRITTEN}, '$.*') AS texts
+        SELECT *, json_keys(document) AS keys,
+            json_extract_string({as_written('document')}, '$.*') AS texts
         FROM objects
     ),
     fields AS (
@@ -159,6 +167,15 @@ def starred(clean: str = "measurements_clean") -> str:
     )"""
 
 
+# After ``parsed`` and ``turns``: what running the sound loads one by one adds.
+_SOUND_LOADS = "load_id IN (SELECT load_id FROM turns WHERE sound)"
+_BY_TURN = "(SELECT turn FROM turns t WHERE t.load_id = readings.load_id), raw_id"
+LOAD_BY_LOAD = f"""
+{normalized(_SOUND_LOADS, _BY_TURN)},
+loaded AS (SELECT * FROM all_clean JOIN turns USING (load_id) WHERE sound),
+{starred('loaded')}"""
+
+
 def new_stations(clean: str = "measurements_clean") -> str:
     """A query for the stations that the location dimension lacks."""
     return f"""

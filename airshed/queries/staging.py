@@ -1,15 +1,18 @@
 """From landed files to raw rows and registry entries."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.plans.ingest import ingest
 from airshed.plans.ledger import OK
 from airshed.plans.registry import EMPTY_CHECKSUM, staged_totals
+from airshed.plans.retention import RAW_ARCHIVE, archive_loads
 from airshed.sources.export import Sandbox, read_export
 from airshed.sources.landing import from_bodies
 from airshed.sources.warehouse import Warehouse
-from airshed.tables import LANDED_FILES, RAW, REGISTRY
+from airshed.tables import CLEAN, LANDED_FILES, RAW, REGISTRY
 
 
 def raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,15 @@ def load_registry(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(staged, 0) AS staged",
         f"coalesce(staged_checksum, {EMPTY_CHECKSUM}) AS staged_checksum",
     )
+
+
+def staging_retention(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 2, 15, tzinfo=UTC)
+) -> DataFrame:
+    """Archive the old loads that are fully normalized; per load, why and where its rows now are."""
+    warehouse = Sandbox(spark, data_dir, [RAW, REGISTRY, CLEAN])
+    report = archive_loads(warehouse, cutoff)
+    for table, name in ((RAW_ARCHIVE, "rows_archived"), (RAW, "rows_left")):
+        counts = warehouse.read(table).groupBy("load_id").agg(F.expr(f"count(*) AS {name}"))
+        report = report.join(counts, "load_id", "left")
+    return report.fillna(0)

@@ -1,6 +1,6 @@
 """What the staging queries return, in DuckDB's SQL."""
 
-from airshed.queries.shared_sql import LANDED
+from airshed.queries.shared_sql import LANDED, OK_LOADS, parsed
 
 RAW_INGEST = f"WITH {LANDED} SELECT load_id, src, payload FROM staged"
 
@@ -31,3 +31,22 @@ SELECT load_id, src, src_ref, status,
     (SELECT count(*) FROM measurements_raw r WHERE r.load_id = g.load_id) AS staged
 FROM load_registry g
 """
+
+STAGING_RETENTION = f"""
+WITH {parsed()},
+loads AS (
+    SELECT load_id, count(*) AS staged,
+        CASE
+            WHEN max(loaded_at) >= TIMESTAMPTZ '2025-02-15 00:00:00+00' THEN 'recent'
+            WHEN NOT {OK_LOADS} THEN 'not_ok'
+            WHEN load_id IN (
+                SELECT load_id FROM readings ANTI JOIN measurements_clean USING (dedup_key)
+            ) THEN 'pending'
+            ELSE 'archived'
+        END AS action
+    FROM measurements_raw GROUP BY load_id
+)
+SELECT load_id, action, if(action = 'archived', staged, 0) AS rows_archived,
+    staged - rows_archived AS rows_left
+FROM loads
+"""

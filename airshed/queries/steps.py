@@ -164,17 +164,18 @@ def fact_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the missing facts that need no new location or parameter, and list them."""
     warehouse = Sandbox(spark, data_dir, [CLEAN, *STAR])
     clean = warehouse.read(CLEAN)
-    dimensions.load_days(warehouse, dimensions.day_ranges(clean))
-    step = star.add_facts(warehouse, clean, star.find_target(warehouse, clean))
-    return star.added_facts(warehouse, step).drop("fact_id")
+    scope = star.outline(clean, Scratch(spark))
+    dimensions.load_days(warehouse, dimensions.day_ranges(scope.extremes))
+    return star.added_facts(warehouse, star.add_facts(warehouse, clean, scope)).drop("fact_id")
 
 
 def affected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star and report the rows that each of its tables gained, counted while writing."""
     warehouse = Sandbox(spark, data_dir, [CLEAN, *STAR])
     clean = warehouse.read(CLEAN)
-    added = star.load_dimensions(warehouse, clean)
-    added[FACT.name] = star.add_facts(warehouse, clean, star.find_target(warehouse, clean)).rows_out
+    scope = star.outline(clean, Scratch(spark))
+    added = star.load_dimensions(warehouse, scope.extremes)
+    added[FACT.name] = star.add_facts(warehouse, clean, scope).rows_out
     rows = [{"table_name": table, "affected": count} for table, count in added.items()]
     return records(spark, {"table_name": "string", "affected": "bigint"}, rows)
 

@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can reach."""
 
+import json
 from contextlib import closing
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -26,17 +28,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def read_number(spark: SparkSession, path: str) -> int | None:
-    """The number that ``write_number`` stored; ``None`` if it never did or was cut short."""
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that ``write_note`` stored; ``None`` if it never did or was cut short."""
     file_system, location = resolve(spark, path)
-    if not file_system.exists(location) or file_system.getFileStatus(location).getLen() < 8:
+    if not file_system.exists(location) or not file_system.getFileStatus(location).getLen():
         return None
     with closing(file_system.open(location)) as stream:
-        return stream.readLong()
+        content = stream.readAllBytes()
+    return json.loads(content) if content.endswith(b"\n") else None
 
 
-def write_number(spark: SparkSession, path: str, number: int) -> None:
-    """Store a 64-bit integer in a file of its own."""
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value as one line of JSON in a file of its own."""
     file_system, location = resolve(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.writeLong(number)
+        stream.write(f"{json.dumps(value)}\n".encode())

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.runtime.files import resolve
-from airshed.runtime.sizing import is_small
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -69,5 +68,5 @@ class Scratch:
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` in a form that is cheap to read repeatedly; small inputs are simply recomputed."""
-    return rows if is_small(rows) else Scratch(rows.sparkSession).keep(rows)
+    """``rows`` written now, to be read repeatedly for as long as the application runs."""
+    return Scratch(rows.sparkSession).keep(rows)

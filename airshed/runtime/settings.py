@@ -5,17 +5,11 @@ None of them changes a result; they only decide when work is split up.
 
 from pyspark.sql import SparkSession
 
-SMALL_INPUT_BYTES = "spark.airshed.smallInputBytes"
 TASK_ROWS = "spark.airshed.taskRows"
 
 
-def small_input_bytes(spark: SparkSession) -> int:
-    """Stored size below which an input is not worth examining for hot keys."""
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(8 * 1024 * 1024)))
-
-
 def task_rows(spark: SparkSession) -> int:
-    """Number of graph edges, or of compared pairs, that may be left to a single task."""
+    """Number of compared pairs that may be left to a single task."""
     return int(spark.conf.get(TASK_ROWS, "100000"))
 
 

@@ -1,9 +1,7 @@
-"""Choices that depend on how much stored data a DataFrame reads. None of them runs a job."""
+"""How much stored data a DataFrame reads, found without running a job."""
 
 from pyspark.sql import DataFrame
 
-from airshed.runtime import settings
-
 # Spark reads no less than 4 MiB of files per task, so below this half of the cores stay idle.
 _BYTES_TO_OCCUPY_A_CORE = 2 * 1024 * 1024
 
@@ -14,11 +12,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether precautions against skew would cost more than the skew could."""
-    return input_bytes(rows) < settings.small_input_bytes(rows.sparkSession)
-
-
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a few well-compressed files among all cores before costly work on each row.
 

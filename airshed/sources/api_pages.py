@@ -1,93 +1,169 @@
-"""Saved answers of a paged measurement API, one answer per line of a landed file.
+"""Saved answers of a paged measurement API, and the flat reading payloads in them.
 
-A fetcher saves an answer as ``{"status": 200, "headers": {...}, "body": ...}``, or just its body.
-The body of a page is ``{"results": [...]}``, and a result nests its time and position::
+The body of a page is ``{"meta": {"pages": 3}, "results": [...]}``. A result nests its fields::
 
-    {"id": 7, "location": "North", "parameter": "pm25", "unit": "µg/m³", "value": 12.5,
-     "date": {"utc": "2025-03-03T10:00:00Z"}, "coordinates": {"latitude": 50.4, "longitude": 30.5}}
+    {"id": 7, "value": 12.5, "time": {"utc": "2025-03-03T10:00:00Z"},
+     "station": {"name": "North", "position": {"lat": 50.4, "lon": 30.5}},
+     "parameter": {"code": "pm25", "unit": "µg/m³"}}
+
+Answers come as rows of ``API_ANSWERS``, one load per page, or as the lines of landed files, one
+load per file. Such a line is ``{"status": 200, "headers": {...}, "body": ...}`` or just a body, and
+its results are laid out as in ``LINE_PATHS``.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airshed.functions.json_text import is_json
-from airshed.sources.landing import Delivery
+from airshed.functions.calendar import MICROS_PER_SECOND
+from airshed.functions.json_text import object_fields, quote_number, typed_members
+from airshed.operators.joins import join_back
+from airshed.runtime.scratch import reusable
+from airshed.runtime.sizing import spread
 
-PAGE = "page"
+PAGE, FLATTENED, REPEAT = "page", "flattened", "repeat"
+MAX_PAGES = 100_000
 
 # Each key of a flat payload, and where a result keeps its value.
-RESULT_PATHS = {
+ANSWER_PATHS = {
     "id": "id",
     "uuid": "uuid",
+    "date_utc": "time.utc",
+    "location": "station.name",
+    "lat": "station.position.lat",
+    "lon": "station.position.lon",
+    "parameter": "parameter.code",
+    "unit": "parameter.unit",
+    "value": "value",
+}
+LINE_PATHS = {key: key for key in ANSWER_PATHS} | {
     "date_utc": "date.utc",
-    "location": "location",
     "lat": "coordinates.latitude",
     "lon": "coordinates.longitude",
-    "parameter": "parameter",
-    "unit": "unit",
-    "value": "value",
 }
 
-_BODY = """retry_after: string, results: array<struct<
-    id: string, uuid: string, location: string, parameter: string, unit: string, value: string,
-    date: struct<utc: string>, coordinates: struct<latitude: string, longitude: string>>>"""
-_ANSWER = f"struct<status: int, headers: map<string, string>, body: struct<{_BODY}>, {_BODY}>"
 
+def read_answers(answers: DataFrame) -> DataFrame:
+    """Add each saved answer's ``results`` as JSON texts, ``pages``, ``retry_after`` and ``outcome``.
 
-def read_answers(lines: DataFrame) -> DataFrame:
-    """Add each line's ``outcome``, ``http_status``, ``retry_after`` in seconds and ``results``.
-
-    The outcome is ``page``, ``rate_limited``, ``server_error`` (a 5xx status, or a gateway's
-    markup in place of JSON), ``refused`` (any other failure status) or ``unreadable``.
+    The outcome is ``page`` for a success whose body is one strict JSON object with a results array.
+    Otherwise it is ``timeout``, ``rate_limited``, ``server_error``, ``refused`` or ``unreadable``.
     """
-    header = "get(filter(map_entries(answer.headers), h -> lower(h.key) = 'retry-after'), 0).value"
+    body = typed_members(_as_written("body", ANSWER_PATHS), "meta: string, results: array<string>")
+    pages = f"{typed_members('parsed.meta', 'pages: int')}.pages"
+    wait = "get(filter(headers, header -> lower(header.name) = 'retry-after'), 0).value"
     return (
-        lines.selectExpr(
-            "*", f"if({is_json('payload')}, from_json(payload, '{_ANSWER}'), NULL) AS answer"
+        spread(answers, "answer_id")
+        .selectExpr("*", f"explode(array({body})) AS parsed")
+        .selectExpr(
+            "* EXCEPT (parsed)",
+            "parsed.results",
+            f"{pages} AS pages",
+            rf"try_cast(regexp_substr({wait}, r'^[0-9]{{1,6}}\z') AS int) AS retry_after",
         )
+        .selectExpr("*", _outcome(before="WHEN http_status IS NULL THEN 'timeout'"))
+    )
+
+
+def choose_pages(read: DataFrame) -> DataFrame:
+    """Of the pages that ``read_answers`` found, a load's first is ``flattened``, others ``repeat``."""
+    pages = read.where(f"outcome = '{PAGE}'")
+    firsts = pages.groupBy("load_id").agg(F.expr("min(answer_id) AS first_page"))
+    chosen = f"if(answer_id = first_page, '{FLATTENED}', '{REPEAT}')"
+    outcome = F.expr(f"if(outcome = '{PAGE}', {chosen}, outcome)")
+    joined = join_back(read, firsts, ["load_id"], "left")
+    return joined.withColumn("outcome", outcome).drop("first_page")
+
+
+def read_lines(lines: DataFrame) -> DataFrame:
+    """Like ``read_answers``, for the ``payload`` of landed lines; adds their ``http_status`` too.
+
+    Where no status was saved, markup is a gateway's error and a ``retry_after`` key a rate limit.
+    """
+    saved = object_fields("quoted", ["status", "headers", "body"])
+    body = typed_members("nvl(saved.body, quoted)", "retry_after: string, results: array<string>")
+    entries = "map_entries(from_json(saved.headers, 'map<string, string>'))"
+    wait = "get(filter(headers, header -> lower(header.name) = 'retry-after'), 0).value"
+    return (
+        lines.selectExpr("*", f"{_as_written('payload', LINE_PATHS)} AS quoted")
+        .selectExpr("*", f"explode(array({saved})) AS saved")
+        .selectExpr("*", f"explode(array({body})) AS parsed")
         .selectExpr(
-            "* EXCEPT (answer)",
-            "answer.status AS http_status",
-            f"""try_cast(
-                coalesce({header}, answer.body.retry_after, answer.retry_after) AS int
-            ) AS retry_after""",
-            "coalesce(answer.body.results, answer.results) AS results",
+            *lines.columns,
+            "try_cast(saved.status AS int) AS http_status",
+            f"CAST({entries} AS array<struct<name: string, value: string>>) AS headers",
+            "parsed.results",
+            f"try_cast(coalesce({wait}, parsed.retry_after) AS int) AS retry_after",
         )
         .selectExpr(
             "*",
-            f"""CASE
-                WHEN http_status = 429 THEN 'rate_limited'
-                WHEN http_status >= 500 OR startswith(ltrim(payload), '<') THEN 'server_error'
-                WHEN http_status NOT BETWEEN 200 AND 299 THEN 'refused'
-                WHEN results IS NOT NULL THEN '{PAGE}'
-                WHEN retry_after IS NOT NULL THEN 'rate_limited'
-                ELSE 'unreadable'
-            END AS outcome""",
+            _outcome(
+                before="WHEN startswith(ltrim(payload), '<') THEN 'server_error'",
+                after="WHEN retry_after IS NOT NULL THEN 'rate_limited'",
+            ),
         )
     )
 
 
-def flatten_answers(lines: DataFrame) -> DataFrame:
-    """One row per result of a page, numbered as ``item``, with its flat ``payload``.
+def flatten(pages: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """One row per entry of ``results``, numbered as ``item``, with its flat ``payload``.
 
-    An answer that is no page keeps a single row with its own text, so that it can be fetched again.
+    Numbers keep their spelling. A field is left out if it, or anything on its path, is missing or
+    no object, so a result that is no object gives an empty payload.
     """
-    fields = ", ".join(f"result.{path} AS {key}" for key, path in RESULT_PATHS.items())
-    results = f"posexplode(if(outcome = '{PAGE}', results, array(NULL))) AS (item, result)"
-    return (
-        read_answers(lines)
-        .selectExpr("*", results)
-        .selectExpr(
-            "* EXCEPT (item, result, results, payload)",
-            f"if(outcome = '{PAGE}', item, NULL) AS item",
-            f"if(outcome = '{PAGE}', to_json(struct({fields})), payload) AS payload",
+    nested: dict[str, set[str]] = {}
+    for path in paths.values():
+        column = "_result"
+        for key in path.split("."):
+            nested.setdefault(column, set()).add(key)
+            column = f"{column}_{key}"
+    rows = pages.selectExpr("* EXCEPT (results)", "posexplode(results) AS (item, _result)")
+    kept = rows.drop("_result", "payload").columns
+    for column, keys in nested.items():
+        rows = rows.selectExpr("*", f"explode(array({object_fields(column, sorted(keys))})) AS _of")
+        rows = rows.selectExpr("* EXCEPT (_of)", *(f"_of.{key} AS {column}_{key}" for key in keys))
+    fields = (f"_result_{path.replace('.', '_')} AS {key}" for key, path in paths.items())
+    return rows.selectExpr(*kept, f"to_json(struct({', '.join(fields)})) AS payload")
+
+
+def refetch_plan(answers: DataFrame) -> DataFrame:
+    """The pages of each request that still lack a usable answer, and when to ask for them again.
+
+    A request needs the pages that were asked for and those that its usable answers announce.
+    ``retry_at`` honours the last answer's ``Retry-After``, and is null for a page never asked for.
+    """
+    request, usable = ["src", "request"], f"outcome = '{PAGE}'"
+    retry_at = f"unix_micros(fetched_at) + coalesce(retry_after, 0) * {MICROS_PER_SECOND}L"
+    asked = reusable(
+        read_answers(answers)
+        .groupBy(*request, "page")
+        .agg(
+            F.expr("count(*) AS attempts"),
+            F.expr("max_by(http_status, answer_id) AS last_status"),
+            F.expr(f"timestamp_micros(max_by({retry_at}, answer_id)) AS retry_at"),
+            F.expr(f"bool_or({usable}) AS answered"),
+            F.expr(f"max(if({usable} AND pages BETWEEN 1 AND {MAX_PAGES}, pages, NULL)) AS pages"),
         )
     )
+    last = asked.where("pages IS NOT NULL").groupBy(*request).agg(F.expr("max(pages) AS pages"))
+    announced = last.selectExpr(*request, "explode(sequence(1, pages)) AS page")
+    return (
+        asked.join(announced, [*request, "page"], "full")
+        .where("answered IS NOT TRUE")
+        .selectExpr(*request, "page", "nvl(attempts, 0) AS attempts", "last_status", "retry_at")
+    )
 
 
-def split_pages(saved: Delivery) -> tuple[Delivery, DataFrame]:
-    """The readings of saved answers as a delivery to stage, and the answers that are set aside."""
-    flat = flatten_answers(saved.lines)
-    readings = flat.where("item IS NOT NULL").selectExpr(
-        "load_id", "struct(position, item) AS position", "payload"
-    )
-    return Delivery(saved.files, readings), flat.where("item IS NULL").drop("item")
+def _as_written(text: str, paths: dict[str, str]) -> str:
+    return quote_number(text, *(path.rpartition(".")[2] for path in paths.values()))
+
+
+def _outcome(before: str, after: str = "") -> str:
+    return f"""CASE
+        {before}
+        WHEN http_status = 429 THEN 'rate_limited'
+        WHEN http_status >= 500 THEN 'server_error'
+        WHEN http_status NOT BETWEEN 200 AND 299 THEN 'refused'
+        WHEN results IS NOT NULL THEN '{PAGE}'
+        {after}
+        ELSE 'unreadable'
+    END AS outcome"""

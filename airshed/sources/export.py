@@ -6,33 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.runtime.files import exists
 from airshed.runtime.scratch import Scratch
-from airshed.sources.warehouse import Partitions, Warehouse, in_partitions
-from airshed.tables import CORE, LAYERS, Table
+from airshed.sources.warehouse import Partitions, Pick, Warehouse, in_partitions, partitions_of
+from airshed.tables import CLEAN, CORE, INPUTS, LAYERS, RAW, Table
 
 
 def _path(folder: str, table: Table) -> str:
     return f"{folder.rstrip('/')}/{table.name}.parquet"
 
 
+def _is_warehouse(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder.rstrip('/')}/{{{','.join(LAYERS)}}}")
+
+
 def read_export(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
     """The given tables with their declared schemas; a column that the export lacks is null.
 
     The root of a warehouse serves as an export of itself.
     """
     warehouse = Warehouse(spark, folder)
-    if exists(spark, f"{warehouse.root}/{{{','.join(LAYERS)}}}"):
+    if _is_warehouse(spark, folder):
         return [warehouse.read(table) for table in tables]
     return [spark.read.schema(table.schema).parquet(_path(folder, table)) for table in tables]
 
 
+def export_as_sql(spark: SparkSession, folder: str, table: Table) -> str:
+    """Like ``Warehouse.as_sql``, for an export or a warehouse that must not be written to."""
+    warehouse, source = Warehouse(spark, folder), f"parquet.`{_path(folder, table)}`"
+    if _is_warehouse(spark, folder):
+        if warehouse.partitions(table):
+            return warehouse.as_sql(table)
+        source = f"({table.no_rows})"
+    return f"(SELECT {', '.join(table.conformed)} FROM {source})"
+
+
 def import_export(warehouse: Warehouse, folder: str) -> dict[str, int]:
     """Move into a warehouse: copy each exported table that it lacks, and count the rows."""
     spark = warehouse.spark
-    return {
-        table.name: warehouse.replace(table, *read_export(spark, folder, table)).rows
-        for table in CORE
+    copied = {
+        table: warehouse.replace(table, *read_export(spark, folder, table)).rows
+        for table in (*CORE, *INPUTS)
         if exists(spark, _path(folder, table)) and not warehouse.partitions(table)
     }
+    for table in copied.keys() & {RAW, CLEAN}:
+        warehouse.index_loads(table)
+    return {table.name: rows for table, rows in copied.items()}
 
 
 class Sandbox(Warehouse):
@@ -64,8 +81,22 @@ class Sandbox(Warehouse):
         """An exported table is searched whole, as it has no partition folders to skip."""
         return self.read(table, None if table in self._exported else partitions)
 
+    def find(self, table: Table, loads: Pick) -> DataFrame:
+        """Likewise for the rows of some loads."""
+        return loads(self.read(table)) if table in self._exported else super().find(table, loads)
+
+    def locate(self, table: Table, loads: Pick) -> set[int]:
+        """An exported table has no index of its loads, and making one would take the same pass."""
+        if table in self._exported:
+            return partitions_of(table, self.find(table, loads))
+        return super().locate(table, loads)
+
+    def index_loads(self, table: Table) -> None:
+        """Only tables that are wholly the sandbox's own are indexed."""
+        if table not in self._exported:
+            super().index_loads(table)
+
     def _replaced(self, table: Table, partitions: Partitions | None) -> None:
         if table in self._exported:
             replaced = in_partitions(table.partitioning.expression, partitions)
             self._exported[table] = self._exported[table].where(f"NOT ({replaced})")
-        super()._replaced(table, partitions)

@@ -1,5 +1,7 @@
 """Landed JSON-lines files, each of which is one load."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from airshed.functions.identifiers import derived_uuid
 from airshed.runtime.files import resolve
 
+_GLOB_SYNTAX = re.compile(r"[\\*?{}\[\]]")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -27,23 +31,29 @@ def from_bodies(landed: DataFrame) -> Delivery:
     return Delivery(landed.drop("body"), _payloads(lines))
 
 
-def from_folder(spark: SparkSession, folder: str, src: str) -> Delivery:
+def from_folder(
+    spark: SparkSession, folder: str, src: str, only: Sequence[str] | None = None
+) -> Delivery:
     """All text files under a folder, plain or compressed; large plain files are read in parallel.
 
     A file's load id derives from ``src`` and its path below ``folder``, so offering the same
     folder again stages only the files that are new. Spark does not see files of zero bytes.
+    ``only`` names some of the files by their full paths.
     """
-    listing = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    paths = folder if only is None else [_GLOB_SYNTAX.sub(r"\\\g<0>", path) for path in only]
+    listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
     lines = _identified(text, folder, src, position, "value AS line")
     return Delivery(_identified(listing, folder, src), _payloads(lines))
 
 
-def watch_folder(spark: SparkSession, folder: str, src: str) -> DataFrame:
-    """The text files that arrive under a folder, as a stream of rows for ``from_bodies``."""
-    text = spark.readStream.text(folder, wholetext=True, recursiveFileLookup=True)
-    return _identified(text, folder, src, "value AS body")
+def watch_folder(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    """The ``path`` of each file that arrives under a folder, at most ``max_files`` to a batch."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.load(
+        folder, "binaryFile", schema, recursiveFileLookup=True, maxFilesPerTrigger=max_files
+    ).select("path")
 
 
 def _identified(scan: DataFrame, folder: str, src: str, *columns: str) -> DataFrame:

@@ -5,8 +5,8 @@ tables; instead every job orders its writes so that running it again finishes th
 """
 
 import logging
-import threading
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,16 @@ from airshed.operators.incremental import absent_from
 from airshed.runtime import files
 from airshed.runtime.scratch import observed
 from airshed.runtime.session import configure
-from airshed.runtime.sizing import is_small
-from airshed.tables import Table
+from airshed.sources.notes import Notes
+from airshed.tables import Partitioning, Table
 
 log = logging.getLogger(__name__)
 
 Partitions = Collection[int]
+Pick = Callable[[DataFrame], DataFrame]
+
+# The label of the folder that holds the schema of a table without rows.
+_NO_ROWS = -1
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,13 @@ def partitions_of(table: Table, rows: DataFrame) -> set[int]:
     return {row[0] for row in rows.selectExpr(table.partitioning.expression).distinct().collect()}
 
 
+def load_index(table: Table) -> Table:
+    """The table that lists the loads in each partition of ``table``."""
+    label = table.partitioning.column
+    columns, partitioning = {"load_id": "string", label: "int"}, Partitioning(label, label, label)
+    return Table("svc", f"{table.name}_loads", columns, (*columns,), partitioning, ("load_id",))
+
+
 def _listed(partitions: Partitions) -> str:
     return ",".join(f"{label:d}" for label in sorted(partitions))
 
@@ -57,8 +68,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
-        self._views: dict[str, Callable[[Warehouse], DataFrame]] = {}
-        self._views_lock = threading.Lock()
 
     def path(self, table: Table) -> str:
         """The table's folder."""
@@ -72,7 +81,8 @@ class Warehouse:
         """The labels of the table's partition folders."""
         prefix = f"{table.partitioning.column}="
         names = files.child_names(self.spark, self.path(table))
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        labels = {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        return labels - {_NO_ROWS}
 
     def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
         """The table's rows as of now. Given ``partitions``, no other folder is even listed."""
@@ -88,65 +98,75 @@ class Warehouse:
         """Like ``read``, for lookups that use ``partitions`` only to save work."""
         return self.read(table, partitions)
 
-    def find(self, table: Table, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that a filter or semi-join picks, such as those of a few loads.
+    def as_sql(self, table: Table) -> str:
+        """A relation for SQL text that lists the table's files anew whenever it is queried."""
+        return f"parquet.`{self.path(table)}`"
 
-        In a large table, a first pass over just the columns that ``pick`` needs finds the
-        partitions, and only those are read in full.
-        """
-        rows = self.read(table)
-        if not is_small(rows):
-            rows = self.read(table, partitions_of(table, pick(rows)))
-        return pick(rows)
+    def create(self, table: Table) -> None:
+        """Give a table without partitions a file with its schema, which ``as_sql`` needs."""
+        if not files.exists(self.spark, f"{self.path(table)}/{table.partitioning.column}=*"):
+            self._clear(table, _NO_ROWS)
 
-    def highest_key(self, table: Table) -> int:
-        """The highest key that a serial table has ever held, and at least 0.
+    def locate(self, table: Table, loads: Pick) -> set[int]:
+        """The partitions of a serial table that hold the loads which a filter or semi-join picks.
 
-        It is noted in a small file, here and after every write. That remembers the keys of deleted
-        rows, and lets this check skip all older data by its Parquet statistics.
+        They are looked up in its ``load_index``, so no other partition is listed or opened.
         """
-        if not self.has(table):
-            return 0
-        (key,) = table.key
-        newer = self.read(table).where(f"{key} > {self.noted_key(table)}")
-        return self._note_key(table, newer.agg(F.max(key)).collect()[0][0])
+        self.index_loads(table)
+        return partitions_of(load_index(table), loads(self.read(load_index(table))))
+
+    def index_loads(self, table: Table) -> None:
+        """Bring a serial table's ``load_index`` up to date, from the partitions that changed."""
+        index, label = load_index(table), table.partitioning
+        with self.changes(table, index) as changed:
+            rows = self.read(table, changed)
+            entries = rows.selectExpr("load_id", f"{label.expression} AS {label.column}")
+            self.replace(index, entries.distinct(), changed)
+
+    def find(self, table: Table, loads: Pick) -> DataFrame:
+        """The rows of the loads that a filter or semi-join picks, read only where they lie."""
+        return loads(self.read(table, self.locate(table, loads)))
+
+    @contextmanager
+    def changes(self, table: Table, derived: Table) -> Iterator[set[int] | None]:
+        """The partitions of a serial table that were written since ``derived`` last caught up.
+
+        ``None`` stands for all. Unless the block raises, ``derived`` counts as caught up after it.
+        """
+        with self._notes(table).catching_up(derived.name) as changed:
+            yield changed
 
-    def noted_key(self, table: Table) -> int:
-        """``highest_key`` without a Spark job; too low only if a writer has crashed since."""
-        return files.read_number(self.spark, self._key_note(table)) or 0
+    def highest_key(self, table: Table) -> int:
+        """The highest key that a serial table has ever held, deleted rows too, and at least 0."""
+        return self._notes(table).highest_key
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, creating partitions as needed. The rows are not shuffled again."""
-        written = self._write(table, table.conform(rows), "append")
-        self.refresh_views()
-        return written
+        return self._store(table, rows.selectExpr(*table.conformed), "append", ())
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Partitions | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Partitions | None = None,
+        balance: bool = True,
     ) -> Written:
         """Make ``rows`` the content of the given partitions, or of the whole table.
 
         ``rows`` may be computed from those partitions: the old files stay until the new ones are
         complete. A row from any other partition fails the write, as it would wipe that one out.
+        Without ``balance``, each task writes the rows that the caller has dealt to it.
         """
         if partitions is not None and not partitions:
             return Written()
-        if table.serial:
-            self.highest_key(table)  # noted now, in case the rows that hold it are about to go
         label = table.partitioning.column
         stray = f"raise_error('a row lies outside the partitions of {table.name} being replaced')"
         checked = F.expr(f"if({in_partitions(label, partitions)}, {label}, {stray})")
-        balanced = (
-            table.conform(rows)
-            .withColumns({label: checked, "_grain": F.expr(table.partitioning.grain)})
-            .hint("rebalance", "_grain")
-            .drop("_grain")
-        )
-        written = self._write(table, balanced, "overwrite")
-        for emptied in self.partitions(table) - written.partitions:
-            if partitions is None or emptied in partitions:
-                nothing = table.empty(self.spark).drop(label)
-                nothing.write.parquet(f"{self.path(table)}/{label}={emptied}", mode="overwrite")
+        rows = rows.selectExpr(*table.conformed).withColumn(label, checked)
+        if balance:
+            grain = F.expr(table.partitioning.grain or f"xxhash64({', '.join(table.key)})")
+            rows = rows.withColumn("_grain", grain).hint("rebalance", "_grain").drop("_grain")
+        written = self._store(table, rows, "overwrite", partitions)
         self._replaced(table, partitions)
         return written
 
@@ -183,20 +203,24 @@ class Warehouse:
         remaining = self.read(table, partitions).join(matches, on, "left_anti")
         return self.replace(table, remaining, partitions)
 
-    def publish(self, name: str, view: Callable[["Warehouse"], DataFrame]) -> DataFrame:
-        """Register a view for SQL users that follows every write through this warehouse."""
-        with self._views_lock:
-            self._views[name] = view
-            view(self).createOrReplaceTempView(name)
-        return self.spark.table(name)
-
-    def refresh_views(self) -> None:
-        """List the views' files anew; needed by hand only after another application's writes."""
-        with self._views_lock:
-            for name, view in self._views.items():
-                view(self).createOrReplaceTempView(name)
+    def _store(
+        self, table: Table, rows: DataFrame, mode: str, replaced: Partitions | None
+    ) -> Written:
+        """Write the rows, empty the ``replaced`` partitions that got none, and note both."""
+        notes = self._notes(table) if table.serial else None
+        if notes:
+            notes.begin_write()
+        written, highest = self._write(table, rows, mode)
+        emptied = self.partitions(table) - written.partitions if mode == "overwrite" else set()
+        if replaced is not None:
+            emptied &= set(replaced)
+        for partition in emptied:
+            self._clear(table, partition)
+        if notes:
+            notes.end_write(written.partitions | emptied, highest)
+        return written
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> Written:
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> tuple[Written, int | None]:
         label = table.partitioning.column
         # Counted in the stage that writes, where a retried task is counted only once.
         rows, observation = observed(
@@ -211,20 +235,22 @@ class Warehouse:
             .parquet(self.path(table), mode=mode, partitionBy=label)
         )
         figures = observation.get
-        if table.serial:
-            self._note_key(table, figures["highest"])
         log.info("%s: %s of %d rows", table.name, mode, figures["written"])
-        return Written(figures["written"], frozenset(figures["labels"]))
+        return Written(figures["written"], frozenset(figures["labels"])), figures["highest"]
 
-    def _key_note(self, table: Table) -> str:
-        return f"{self.root}/keys/{table.name}"
-
-    def _note_key(self, table: Table, key: int | None) -> int:
-        noted = self.noted_key(table)
-        if key is None or key <= noted:
-            return noted
-        files.write_number(self.spark, self._key_note(table), key)
-        return key
+    def _clear(self, table: Table, partition: int) -> None:
+        label = table.partitioning.column
+        nothing = table.empty(self.spark).drop(label)
+        nothing.write.parquet(f"{self.path(table)}/{label}={partition}", mode="overwrite")
+
+    def _notes(self, table: Table) -> Notes:
+        """A serial table's notes. Only if they are missing or void is the table itself read."""
+        notes = Notes(self.spark, f"{self.root}/notes/{table.name}")
+        if notes.are_void:
+            (key,) = table.key
+            newer = self.read(table).where(f"{key} > {notes.highest_key}").agg(F.max(key))
+            notes.end_write((), newer.collect()[0][0] if self.has(table) else None)
+        return notes
 
     def _replaced(self, table: Table, partitions: Partitions | None) -> None:
-        self.refresh_views()
+        """Called once the given partitions, or all, have been replaced."""

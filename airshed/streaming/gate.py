@@ -1,32 +1,31 @@
 """Hold raw rows back until their load is published, however long that takes.
 
 A stream-to-stream join would keep every row in its state for ever, and a whole load in one task.
-Here only rows that are actually waiting are kept, in a table. All three tables are partitioned by
-batch, and a batch overwrites its own partitions from those before it, so it can be repeated.
+Here only rows that are actually waiting are kept, in a table. It and the list of published loads
+are bucketed by a hash of the load id, and a batch touches only the buckets of its own loads. Rows
+carry the batch that wrote them, so a repeated batch adds only what its first attempt did not.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.operators.incremental import first_wins
 from airshed.plans.ledger import OK
 from airshed.runtime.scratch import Scratch
 from airshed.runtime.session import concurrently
-from airshed.sources.warehouse import Warehouse
+from airshed.sources.warehouse import Partitions, Warehouse
 from airshed.streaming.batches import for_each_batch
 from airshed.tables import RAW, Partitioning, Table
 
+BUCKETS = 64
+_BY_LOAD = Partitioning("bucket", f"pmod(xxhash64(load_id), {BUCKETS})", grain="bucket")
 _PUBLICATION = {"src_ref": "string", "published_at": "timestamp"}
+_STAMPED_ROW = {**RAW.columns, "batch_id": "int"}
 
-
-def _by_batch(name: str, columns: dict[str, str], key: str) -> Table:
-    partitioning = Partitioning("batch_id", "batch_id", grain=key)
-    return Table("stg", name, {**columns, "batch_id": "int"}, (key,), partitioning)
-
-
-PUBLISHED = _by_batch("gate_loads", {"load_id": "string", **_PUBLICATION}, key="load_id")
-HELD = _by_batch("gate_held", RAW.columns, key="raw_id")
-RELEASED = _by_batch("gate_released", {**RAW.columns, **_PUBLICATION}, key="raw_id")
+PUBLISHED = Table("stg", "gate_loads", {"load_id": "string"} | _PUBLICATION, ("load_id",), _BY_LOAD)
+HELD = Table("stg", "gate_held", _STAMPED_ROW, RAW.key, _BY_LOAD)
+RELEASED = Table("stg", "gate_released", _STAMPED_ROW | _PUBLICATION, RAW.key, RAW.partitioning)
 
 
 def gate_loads(warehouse: Warehouse, raw: DataFrame, registry: DataFrame) -> DataStreamWriter:
@@ -37,37 +36,45 @@ def gate_loads(warehouse: Warehouse, raw: DataFrame, registry: DataFrame) -> Dat
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
         with Scratch(warehouse.spark) as scratch:
-            arrivals = scratch.keep(arrivals)
-            rows = arrivals.where("raw_id IS NOT NULL").select(*RAW.columns)
-            news = arrivals.where("raw_id IS NULL").select(*entries.columns)
-            pass_batch(warehouse, rows, news, batch_id)
+            _pass_batch(warehouse, arrivals, batch_id, scratch)
 
     both = raw.unionByName(entries, allowMissingColumns=True)
     return for_each_batch(warehouse, "gate_loads", both, handle)
 
 
-def pass_batch(warehouse: Warehouse, rows: DataFrame, news: DataFrame, batch_id: int) -> None:
+def _pass_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int, scratch: Scratch) -> None:
     """Record the newly published loads, release what they free, and hold the rest."""
 
-    def earlier(table: Table) -> DataFrame:
-        return warehouse.read(table).where(f"batch_id < {batch_id}").drop("batch_id")
+    def labels(table: Table, condition: str) -> str:
+        return f"collect_set(if({condition}, {table.partitioning.expression}, NULL))"
 
-    def store(table: Table, content: DataFrame) -> None:
-        warehouse.replace(table, content.selectExpr("*", f"{batch_id} AS batch_id"), [batch_id])
+    def add_once(table: Table, rows: DataFrame, partitions: Partitions) -> None:
+        if partitions:
+            added = warehouse.read(table, partitions).where(f"batch_id = {batch_id}")
+            stamps = {"batch_id": F.lit(batch_id), "label": F.expr(table.partitioning.expression)}
+            missing = rows.join(added, "raw_id", "left_anti").withColumns(stamps)
+            warehouse.append(table, missing.hint("rebalance", "label"))
 
-    known = earlier(PUBLISHED)
+    arrivals, buckets = scratch.measure(
+        arrivals, touched=_BY_LOAD.labels, with_news=labels(PUBLISHED, "raw_id IS NULL")
+    )
+    known = warehouse.read(PUBLISHED, buckets["with_news"])
+    news = arrivals.where("raw_id IS NULL").select(*PUBLISHED.columns)
     fresh = first_wins(news, ["load_id"], ["published_at"]).join(known, "load_id", "left_anti")
-    concurrently(
-        warehouse.spark,
-        lambda: store(PUBLISHED, fresh),
-        # The previous batch is committed, so the rows that it released need no longer be held.
-        lambda: warehouse.delete(HELD, warehouse.read(PUBLISHED, [batch_id - 1]).select("load_id")),
+    warehouse.replace(PUBLISHED, known.unionByName(fresh), buckets["with_news"])
+
+    held = warehouse.read(HELD, buckets["with_news"]).where(f"batch_id < {batch_id}")
+    rows = arrivals.where("raw_id IS NOT NULL").selectExpr(*RAW.columns, f"{batch_id} AS batch_id")
+    published = warehouse.read(PUBLISHED, buckets["touched"]).withColumn("free", F.lit(True))
+    judged, found = scratch.measure(
+        rows.unionByName(held).join(published, "load_id", "left"),
+        days=labels(RELEASED, "free"),
+        waiting=labels(HELD, "free IS NULL"),
+        freed=labels(HELD, f"free AND batch_id < {batch_id}"),
     )
-    fresh = warehouse.read(PUBLISHED, [batch_id]).drop("batch_id")
-    published = known.unionByName(fresh)
-    released = rows.join(published, "load_id").unionByName(earlier(HELD).join(fresh, "load_id"))
     concurrently(
         warehouse.spark,
-        lambda: store(RELEASED, released),
-        lambda: store(HELD, rows.join(published, "load_id", "left_anti")),
+        lambda: add_once(RELEASED, judged.where("free"), found["days"]),
+        lambda: add_once(HELD, judged.where("free IS NULL"), found["waiting"]),
     )
+    warehouse.delete(HELD, published.select("load_id"), found["freed"])

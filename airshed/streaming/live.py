@@ -9,15 +9,14 @@ from airshed.plans.serving import daily_totals, merge_totals, with_names
 from airshed.runtime.scratch import Scratch
 from airshed.sources.warehouse import Warehouse, in_partitions, partitions_of
 from airshed.streaming.batches import for_each_batch
-from airshed.tables import DAILY_AGG, DIM_LOCATION, DIM_PARAMETER, Table
+from airshed.tables import DAILY_AGG, DIM_LOCATION, DIM_PARAMETER, Table, by_day
 
 LIVE_DAILY_AGG = Table(
     "svc",
     "live_daily_agg",
     {**DAILY_AGG.columns, "value_sum": "double", "value_count": "bigint", "batch_id": "int"},
     DAILY_AGG.key,
-    DAILY_AGG.partitioning,
-    DAILY_AGG.sort,
+    by_day("date_id"),
 )
 
 LATEST_READINGS = Table(
@@ -46,22 +45,22 @@ def maintain_daily_rollup(warehouse: Warehouse, facts: DataFrame) -> DataStreamW
 
 
 def add_to_rollup(warehouse: Warehouse, facts: DataFrame, batch_id: int) -> None:
-    """Merge a batch's totals into the months that it touches.
+    """Merge a batch's totals into the days that it touches.
 
-    A month is replaced as a whole and stamped with the batch, so a repeated batch skips the
-    months that it has already been added to.
+    A day is replaced as a whole and stamped with the batch, so a repeated batch skips the days
+    that it has already been added to.
     """
+    table = LIVE_DAILY_AGG
     with Scratch(warehouse.spark) as scratch:
         totals, figures = scratch.measure(
             daily_totals(facts, warehouse.read(DIM_LOCATION), warehouse.read(DIM_PARAMETER)),
-            months=DAILY_AGG.partitioning.labels,
+            days=table.partitioning.labels,
         )
-        stamped = warehouse.read(LIVE_DAILY_AGG, figures["months"]).where(f"batch_id = {batch_id}")
-        months = set(figures["months"]) - partitions_of(LIVE_DAILY_AGG, stamped)
-        due = totals.where(in_partitions(DAILY_AGG.partitioning.expression, months))
-        stored = warehouse.read(LIVE_DAILY_AGG, months).drop("batch_id")
-        merged = merge_totals(stored.unionByName(due)).selectExpr("*", f"{batch_id} AS batch_id")
-        warehouse.replace(LIVE_DAILY_AGG, merged, months)
+        stored = warehouse.read(table, figures["days"])
+        days = set(figures["days"]) - partitions_of(table, stored.where(f"batch_id = {batch_id}"))
+        due = in_partitions(table.partitioning.expression, days)
+        merged = merge_totals(stored.drop("batch_id").unionByName(totals).where(due))
+        warehouse.replace(table, merged.selectExpr("*", f"{batch_id} AS batch_id"), days)
 
 
 def maintain_latest_readings(warehouse: Warehouse, facts: DataFrame) -> DataStreamWriter:

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.plans.ingest import ingest
-from airshed.plans.ledger import DONE, LOAD_STAR, NORMALIZE, OK, Run, logged_errors
+from airshed.plans.ledger import DONE, LOAD_STAR, OK, Run, Step, run_task
 from airshed.plans.quarantine import normalize_leniently
 from airshed.plans.registry import of_ok_loads
 from airshed.plans.star import load_rows
-from airshed.runtime.files import read_number, write_number
+from airshed.runtime.files import read_note, write_note
 from airshed.runtime.scratch import Scratch
-from airshed.sources.landing import from_bodies
+from airshed.sources.landing import from_bodies, from_folder, watch_folder
 from airshed.sources.warehouse import Warehouse
 from airshed.streaming.batches import checkpoint, for_each_batch
-from airshed.tables import CLEAN, REGISTRY
+from airshed.tables import CLEAN, FACT, REGISTRY
 
 
 def stage_files(warehouse: Warehouse, landed: DataFrame, feed: str = "all") -> DataStreamWriter:
@@ -26,6 +26,23 @@ def stage_files(warehouse: Warehouse, landed: DataFrame, feed: str = "all") -> D
     return for_each_batch(warehouse, f"stage_files/{feed}", landed, handle)
 
 
+def stage_folder(
+    warehouse: Warehouse, folder: str, src: str, max_files: int = 10_000
+) -> DataStreamWriter:
+    """Like ``stage_files`` for a landing folder.
+
+    Only names are streamed, ``max_files`` at a time, so a large file is read by many tasks.
+    """
+
+    def handle(arrivals: DataFrame, _: int) -> None:
+        if paths := [arrival.path for arrival in arrivals.collect()]:
+            with Scratch(warehouse.spark) as scratch:
+                ingest(warehouse, from_folder(warehouse.spark, folder, src, paths), scratch)
+
+    names = watch_folder(warehouse.spark, folder, max_files)
+    return for_each_batch(warehouse, f"stage_folder/{src}", names, handle)
+
+
 def normalize_rows(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     """Add arriving raw rows to the clean layer, checked against all of its history.
 
@@ -48,16 +65,18 @@ def load_continuously(warehouse: Warehouse, name: str, raw: DataFrame) -> DataSt
     # must still load those that its first attempt added.
     progress = f"{checkpoint(warehouse, job)}/loaded_clean_id"
 
+    def load_new_rows() -> Step:
+        loaded = read_note(warehouse.spark, progress) or 0
+        with warehouse.changes(CLEAN, FACT) as months:
+            step = load_rows(warehouse, warehouse.read(CLEAN, months).where(f"clean_id > {loaded}"))
+            write_note(warehouse.spark, progress, warehouse.highest_key(CLEAN))
+        return step
+
     def handle(rows: DataFrame, _: int) -> None:
         run = Run.start(warehouse, name)
         with run.failing_on_error():
-            published = of_ok_loads(rows, warehouse.read(REGISTRY))
-            run.log_step(NORMALIZE, normalize_leniently(warehouse, published, run.id))
-            with logged_errors(warehouse, LOAD_STAR, run.id):
-                loaded = read_number(warehouse.spark, progress) or 0
-                clean = warehouse.read(CLEAN).where(f"clean_id > {loaded}")
-                run.log_step(LOAD_STAR, load_rows(warehouse, clean))
-                write_number(warehouse.spark, progress, warehouse.noted_key(CLEAN))
+            normalize_leniently(warehouse, of_ok_loads(rows, warehouse.read(REGISTRY)), run.id)
+            run_task(warehouse, LOAD_STAR, load_new_rows, run.id)
         run.finish(OK, DONE)
 
     return for_each_batch(warehouse, job, raw, handle)

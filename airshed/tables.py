@@ -17,12 +17,13 @@ LAYERS = ("stg", "proc", "dm", "svc")
 class Partitioning:
     """An integer folder label and the expression that computes it from a row.
 
-    Rows of equal ``grain`` are written together, unless they are too many for one task.
+    Rows of equal ``grain`` are written together, unless they are too many for one task. Without a
+    grain, rows are dealt out by the table's key.
     """
 
     column: str
     expression: str
-    grain: str
+    grain: str | None = None
 
     @property
     def labels(self) -> str:
@@ -35,9 +36,14 @@ def by_month(day: str) -> Partitioning:
     return Partitioning("month_id", month_id(day), grain=day)
 
 
+def by_day(day: str) -> Partitioning:
+    """One partition per calendar day, labelled YYYYMMDD."""
+    return Partitioning("day_id", day_id(day), grain=day)
+
+
 # Spark replaces a partition only after its new files are complete, but empties an unpartitioned
 # table before it starts to write. So a table without a natural partition still gets one.
-WHOLE = Partitioning("part", "0", grain="part")
+WHOLE = Partitioning("part", "0")
 
 
 @dataclass(frozen=True)
@@ -60,22 +66,23 @@ class Table:
         """The columns as a DDL string."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def empty(self, spark: SparkSession) -> DataFrame:
-        """No rows, in a form that lets the optimizer drop joins against them."""
+    @property
+    def no_rows(self) -> str:
+        """A query for no rows, in a form that lets the optimizer drop joins against them."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
-        return spark.sql(f"SELECT {nulls} WHERE false")
+        return f"SELECT {nulls} WHERE false"
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns of ``rows`` in their declared types, with the partition label."""
+    @property
+    def conformed(self) -> list[str]:
+        """Expressions for the declared columns in their declared types, and the partition label."""
         label = self.partitioning
-        return rows.selectExpr(
-            *(
-                f"CAST({name} AS {kind}) AS {name}"
-                for name, kind in self.columns.items()
-                if name != label.column
-            ),
-            f"int({label.expression}) AS {label.column}",
-        )
+        stored = {name: kind for name, kind in self.columns.items() if name != label.column}
+        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in stored.items()]
+        return [*casts, f"int({label.expression}) AS {label.column}"]
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows."""
+        return spark.sql(self.no_rows)
 
 
 LANDED_FILES = Table(
@@ -91,6 +98,49 @@ LANDED_FILES = Table(
     key=("load_id",),
 )
 
+API_ANSWERS = Table(
+    "stg",
+    "api_answers",
+    {
+        "answer_id": "bigint",
+        "load_id": "string",
+        "src": "string",
+        "request": "string",
+        "page": "int",
+        "fetched_at": "timestamp",
+        "http_status": "int",
+        "headers": "array<struct<name: string, value: string>>",
+        "body": "string",
+    },
+    key=("answer_id",),
+)
+
+PAYLOAD_CORRECTIONS = Table(
+    "stg",
+    "payload_corrections",
+    {
+        "correction_id": "bigint",
+        "raw_id": "bigint",
+        "payload": "string",
+        "corrected_at": "timestamp",
+        "note": "string",
+    },
+    key=("correction_id",),
+)
+
+LOGGER_READINGS = Table(
+    "stg",
+    "logger_readings",
+    {
+        "reading_id": "bigint",
+        "location_sk": "bigint",
+        "parameter_sk": "bigint",
+        "measured_at_utc": "timestamp",
+        "value_num": "double",
+    },
+    key=("reading_id",),
+)
+
 RAW = Table(
     "stg",
     "measurements_raw",
@@ -102,7 +152,7 @@ RAW = Table(
         "loaded_at": "timestamp",
     },
     key=("raw_id",),
-    partitioning=Partitioning("day_id", day_id(utc_day("loaded_at")), grain="day_id"),
+    partitioning=by_day(utc_day("loaded_at")),
     sort=("raw_id",),
     serial=True,
 )
@@ -257,6 +307,7 @@ RUN_EVENTS = Table(
         "rows_out": "bigint",
         "status": "string",
         "msg": "string",
+        "started_at": "timestamp",
     },
     key=("event_id",),
     partitioning=by_month(utc_day("occurred_at")),
@@ -281,6 +332,7 @@ ERROR_LOG = Table(
     serial=True,
 )
 
+INPUTS = (LANDED_FILES, API_ANSWERS, PAYLOAD_CORRECTIONS, LOGGER_READINGS)
 STAR = (DIM_PARAMETER, DIM_LOCATION, DIM_DATE, FACT)
 LOGS = (RUNS, RUN_EVENTS, ERROR_LOG)
 CORE = (RAW, REGISTRY, CLEAN, *STAR, DAILY_AGG, *LOGS)

@@ -97,6 +97,15 @@ def write_export(folder: Path, empty: bool = False) -> Path:
         tables.RUN_EVENTS: _events(rng),
         tables.ERROR_LOG: _errors(rng),
     }
+    later = random.Random(8)
+    contents |= {
+        tables.API_ANSWERS: _answers(later),
+        tables.PAYLOAD_CORRECTIONS: _corrections(later, contents[tables.RAW]),
+        tables.LOGGER_READINGS: [
+            (number, location, parameter, instant + timedelta(13), value)
+            for number, _, location, parameter, instant, value, *_ in contents[tables.FACT]
+        ],
+    }
     for table, rows in contents.items():
         shuffled = [] if empty else rng.sample(rows, len(rows))
         pq.write_table(arrow_table(table, shuffled), folder / f"{table.name}.parquet")
@@ -149,6 +158,46 @@ def _landed_files(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _result(text: str) -> str:
+    """A flat payload as the API would nest it."""
+    flat = json.loads(text)
+    if not isinstance(flat, dict):
+        return text
+    position = {"lat": flat.get("lat"), "lon": flat.get("lon")} if "lat" in flat else [0, 0]
+    nested = flat | {
+        "time": {"utc": flat.get("date_utc")},
+        "station": {"name": flat.get("location"), "position": position},
+        "parameter": {"code": flat.get("parameter"), "unit": flat.get("unit")},
+    }
+    return json.dumps(nested).replace('"value": 10.0', '"value": 1, "value": 10.50')
+
+
+def _answers(rng: random.Random) -> list[tuple]:
+    def page(faulty: bool) -> str:
+        results = ", ".join(map(_result, _payloads(rng, 6, faulty)))
+        pages = rng.choice(["1", "3", "14", "0", "100001", '"20"', "20.0", "null"])
+        return f'{{"meta": {{"pages": {pages}}}, "results": [{results}]}}'
+
+    # Deliberately corrupted bodies, made up for the tests.
+    broken = [None, "", "<p>", '{"results": {}}', '{"results": "[]"}', "[]", page(False) * 2]
+    waits = [("Retry-After", "30"), ("retry-after", "soon"), ("RETRY-AFTER", "1234567"), ("a", "1")]
+    rows = []
+    for answer_id in range(90):
+        number = rng.choice([41, rng.randrange(1, 12), rng.randrange(60, 90), rng.randrange(60, 90)])
+        request = ("feed_a", f"/readings?day={number % 5}", number // 5)
+        status = rng.choice([200] * 7 + [None, 404, 429, 503])
+        headers = rng.choice([None, *(rng.sample(waits, count) for count in (0, 2, 2))])
+        body = rng.choice([page(answer_id % 9 == 0)] * 4 + ['{"results": []}', rng.choice(broken)])
+        rows.append((answer_id, load(number), *request, _moment(rng), status, headers, body))
+    return rows
+
+
+def _corrections(rng: random.Random, raw: list[tuple]) -> list[tuple]:
+    texts = [payload(id="mended")] * 3 + [payload(), payload(value="n/a", unit=None), "{}"]
+    targets = rng.choices([9999, *(raw_id for raw_id, *_ in raw)], k=2 * len(raw))
+    return [(n, raw_id, rng.choice(texts), _moment(rng)) for n, raw_id in enumerate(targets)]
+
+
 def _registry(rng: random.Random) -> list[tuple]:
     statuses = {3: "running", 5: "failed", 6: "OK", 7: "failed"}
     return [

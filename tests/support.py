@@ -23,9 +23,8 @@ from airshed.tables import RAW, REGISTRY, Table
 
 ABSENT = object()
 
-# What a cluster would decide for itself: nothing is small, and little fits one task.
+# What a cluster would decide for itself: nothing is broadcast, and little fits one task.
 AS_IF_LARGE = {
-    settings.SMALL_INPUT_BYTES: "0",
     settings.TASK_ROWS: "4",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -153,6 +152,20 @@ def data_files(warehouse: Warehouse, table: Table, partition: str = "*") -> set[
     return set(Path(warehouse.path(table)).glob(f"{partition}/*.parquet"))
 
 
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Deliberately corrupt some files for the length of a block, so that opening one would fail."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path in contents:
+        path.write_text("not parquet")
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

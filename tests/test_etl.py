@@ -8,11 +8,12 @@ import pytest
 
 from airshed import DataError, Warehouse, refresh_daily_rollup, run_each_load, run_etl
 from airshed.plans.dimensions import fill_calendar
-from airshed.plans.ledger import current_runs, task_log
+from airshed.plans.ledger import Run, current_runs, task_log
 from airshed.plans.normalize import normalize, normalize_pending
-from airshed.plans.quarantine import QUARANTINE, normalize_leniently
+from airshed.plans.quarantine import QUARANTINE, normalize_leniently, release
 from airshed.plans.star import load_star, with_members
 from airshed.quality.checks import foreign_key_violations
+from airshed.queries.runs import error_log
 from airshed.tables import (
     CLEAN,
     DAILY_AGG,
@@ -21,6 +22,7 @@ from airshed.tables import (
     DIM_PARAMETER,
     ERROR_LOG,
     FACT,
+    PAYLOAD_CORRECTIONS,
     RAW,
     REGISTRY,
     RUN_EVENTS,
@@ -192,6 +194,49 @@ def test_a_faulty_reading_fails_the_run_and_leaves_only_a_trace(loaded, fault, s
         ("overall", *logged),
         ("transform", *logged),
     ]
+    states = tuples(error_log(loaded.spark, loaded.root), "pipeline_name", "run_status")
+    assert states == [("doomed", "failed")] * 2
+    steps = task_log(loaded.read(RUN_EVENTS)).where(f"run_id = '{run.run_id}'")
+    assert tuples(steps, "status", "msg", "started_at < finished_at") == [("failed", run.msg, True)]
+
+
+def test_steps_called_singly_add_to_their_run_whatever_the_case_of_the_ids(warehouse):
+    load_id = "abcdef00-0000-4000-8000-000000000000"
+    store(warehouse, RAW, [(1, load_id, "feed_a", payload(), at("2025-01-03T00:00"))])
+    run = Run.start(warehouse, "by hand")
+    for step, total in ((normalize, 1), (load_star, 2)):
+        step(warehouse, load_id.upper(), run.id.upper())
+        assert tuples(current_runs(warehouse), "status", "rows_out") == [("running", total)]
+    first, second = tuples(task_log(warehouse.read(RUN_EVENTS)), "started_at", "finished_at")
+    assert first[0] < first[1] < second[0] < second[1]
+
+
+def test_extreme_payloads_are_read_or_reported_but_never_dropped(warehouse):
+    def with_extra(number, member):
+        return f"{payload(id=number)[:-1]}, {member}}}"
+
+    deep = "[" * 1001 + "]" * 1001
+    members = [f'"x": {"9" * 1200}', f'"x": {deep}', f'"location": {deep}', f'"{"k" * 60_000}": 1']
+    stage(warehouse, 1, [with_extra(*entry) for entry in enumerate(members)])
+    with pytest.raises(DataError, match="too_complex"):
+        normalize(warehouse)
+    normalize_leniently(warehouse, warehouse.read(RAW))
+    assert tuples(warehouse.read(CLEAN), "external_id") == [("0",), ("1",)]
+    assert tuples(warehouse.read(QUARANTINE), "raw_id") == [(1002,), (1003,)]
+
+
+def test_corrected_rows_leave_the_quarantine_once_even_after_a_stop(spark, warehouse):
+    stage(warehouse, 1, [payload(id=number, unit=ABSENT) for number in range(3)])
+    normalize_leniently(warehouse, warehouse.read(RAW))
+    corrected = [(1, 1000, "{}"), (2, 1000, payload(id=0)), (3, 1001, payload(lat="north"))]
+    store(warehouse, PAYLOAD_CORRECTIONS, corrected)
+    with pytest.raises(Killed):
+        release(DoomedWarehouse(warehouse, QUARANTINE), warehouse.read(PAYLOAD_CORRECTIONS))
+    for _ in range(2):
+        release(warehouse, warehouse.read(PAYLOAD_CORRECTIONS))
+        assert tuples(warehouse.read(CLEAN), "external_id", "load_id") == [("0", load(1))]
+        left = tuples(warehouse.read(QUARANTINE), "raw_id", "faults.field")
+        assert left == [(1001, ["lat"]), (1002, ["unit"])]
 
 
 def test_a_failing_star_load_logs_a_load_error(loaded):
@@ -245,6 +290,7 @@ def test_running_each_load_at_once_equals_running_them_in_turn(warehouse, tmp_pa
     now = at("2025-02-02T00:00")
     rows = [(i, load(n), "feed", text, now) for i, (n, text) in enumerate(deliveries)]
     store(warehouse, RAW, rows)
+    store(warehouse, CLEAN, [(1, "feed", None, "old", now, None, 0, 0, "co", "", 1, load(3), now)])
     in_turn = copy_of(warehouse, tmp_path / "in turn")
     run_etl(in_turn, "replay", load(1))
     with pytest.raises(DataError):
@@ -261,6 +307,9 @@ def test_running_each_load_at_once_equals_running_them_in_turn(warehouse, tmp_pa
     assert contents(warehouse) == contents(in_turn)
     run = ("pipeline_name", "status", "rows_in", "rows_out", "msg")
     assert tuples(current_runs(warehouse), *run) == tuples(current_runs(in_turn), *run)
+    step = ("task_name", "status", "rows_in", "rows_out", "msg", "started_at < finished_at")
+    logs = [tuples(task_log(source.read(RUN_EVENTS)), *step) for source in (warehouse, in_turn)]
+    assert logs[0] == logs[1]
     error = ("task_name", "phase", "get_json_object(context, '$.load_id')", "message", "detail")
     assert tuples(warehouse.read(ERROR_LOG), *error) == tuples(in_turn.read(ERROR_LOG), *error)
     assert foreign_key_violations(warehouse).where("NOT endswith(rule, '_load')").isEmpty()

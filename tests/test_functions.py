@@ -21,7 +21,7 @@ INSTANTS = {
     "2024-12-31T23:30:00-02:00": "2025-01-01T01:30",
     "2024-12-30T10:00:00+0530": "2024-12-30T04:30",
     "2024-12-30T10:00-00:30": "2024-12-30T10:30",
-    "2024-12-30 10:00:00+23": "2024-12-29T11:00",
+    "2024-12-30 10:00:00+15": "2024-12-29T19:00",
     "2024-12-30T10:00:00.1234569": "2024-12-30T10:00:00.123456",
     "1969-12-31T23:59:59.5Z": "1969-12-31T23:59:59.5",
 }
@@ -30,7 +30,7 @@ NOT_INSTANTS = [
     *("2025-02-29", "2024-12-30Z", "2024-12-30T", "2024-12-30T10", "2024-12-30t10:00"),
     *("2024-12-30T24:00", "2024-12-30T10:00:60", "2024-12-30T10:00:00.", "2024-12-30T10:00.5"),
     *("2024-12-30T10:00 Z", "2024-12-30T10:00+5", "2024-12-30T10:00 UTC", "2024-12-30\n"),
-    "\N{FULLWIDTH DIGIT TWO}024-12-30",
+    *("\N{FULLWIDTH DIGIT TWO}024-12-30", "2024-12-30T10:00+16"),
 ]
 NUMBERS = ["10", "-0.5", "+.5", "5.", " 1E+3 ", "007", "1e-400", "NaN", "nan", "-INF", " Infinity"]
 NOT_NUMBERS = ["", " ", ".", "1,5", "7.5f", "1d", "1e", "1e400", "0x10", "1_0", "\t1", "1\n", "٣"]
@@ -87,6 +87,12 @@ def test_json_validity_agrees_with_python(spark, damaged_documents):
     assert dict(evaluate(spark, is_json, expected)) == expected
 
 
+def test_long_numbers_and_deep_nesting_are_valid_json(spark):
+    deep = "[" * 2000 + "]" * 2000
+    expected = {"9" * 2000: True, deep: True, f'{{"a": {deep}}}': True, deep[1:]: False}
+    assert dict(evaluate(spark, is_json, expected)) == expected
+
+
 def test_only_whole_objects_have_fields(spark, damaged_documents):
     expected = {text: isinstance(value, dict) for text, value in damaged_documents.items()}
     found = evaluate(spark, lambda text: f"{object_fields(text, ['a'])} IS NOT NULL", expected)
@@ -117,10 +123,11 @@ def test_fields_are_read_as_text(spark):
 
 def test_a_bare_number_can_be_read_as_written(spark):
     rng = random.Random(6)
-    numbers = {"-0", "-0.0", "-7", "10.00", "1e2", "1.5E-7", "1e400", "12345678.5", "9" * 30}
+    numbers = {"-0.50", "-0.05", "-7", "10.00", "1e2", "1.5E-7", "1e400", "12345678.5", "9" * 30}
     numbers |= {f"{10 ** rng.uniform(-6, 9):.{rng.randint(1, 18)}f}" for _ in range(5000)}
     expected = {f'{{"b": {{"a": 1.50}}, "a" : {number} }}': number for number in numbers}
     expected |= {'{"a": "\\"a\\": 1.50,"}': '"a": 1.50,', '{"a": 01.50}': None, '{"a": 1.e0}': None}
+    expected |= {f'{{"a": -{zero}}}': zero for zero in ("0", "0.0", "0.00", "0e1")}
     found = evaluate(spark, lambda t: f"{object_fields(quote_number(t, 'a'), ['a'])}.a", expected)
     assert dict(found) == expected
 

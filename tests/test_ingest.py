@@ -6,11 +6,22 @@ import json
 import pytest
 
 from airshed import from_bodies, from_folder, ingest, run_etl
-from airshed.plans.ingest import SET_ASIDE_ANSWERS, ingest_pages
+from airshed.plans.pages import SET_ASIDE_ANSWERS, ingest_answers, ingest_pages
 from airshed.plans.registry import staged_totals
-from airshed.tables import CLEAN, LANDED_FILES, RAW, REGISTRY
+from airshed.sources.export import import_export
+from airshed.tables import API_ANSWERS, CLEAN, FACT, LANDED_FILES, RAW, REGISTRY
 from tests.crashes import DoomedWarehouse, Killed
-from tests.support import at, data_files, frame, load, session_settings, stage, tuples
+from tests.support import (
+    at,
+    data_files,
+    frame,
+    load,
+    payload,
+    session_settings,
+    stage,
+    tuples,
+    unreadable,
+)
 
 
 def delivery(spark, bodies):
@@ -122,3 +133,39 @@ def test_api_pages_become_readings_and_other_answers_are_set_aside(spark, wareho
         ("server_error", 503, None),
         ("unreadable", None, None),
     ]
+
+
+def test_a_refused_page_is_staged_once_it_is_fetched_and_has_one_fingerprint(spark, warehouse):
+    reading = '"id": 1.50, "value": 10.50, "unit": "ppm"'
+    flat = f'{{{reading}, "parameter": "o3", "date_utc": "2025-03-03"}}'
+    line = f'{{"results": [{{{reading}, "parameter": "o3", "date": {{"utc": "2025-03-03"}}}}]}}'
+    body = line.replace('"date"', '"time"').replace('"o3"', '{"code": "o3", "unit": "ppm"}')
+    request = (load(2), "feed_a", "/readings", 1, at("2025-03-03T00:00"))
+    answers = [(1, *request, 429, [("Retry-After", "9")], body), (2, *request, 200, None, body)]
+
+    ingest_pages(warehouse, delivery(spark, {1: '{"status": 429}'}))
+    ingest_answers(warehouse, frame(spark, API_ANSWERS, answers[:1]))
+    assert warehouse.read(REGISTRY).isEmpty()
+    assert ingest_pages(warehouse, delivery(spark, {1: line})).rows == 1
+    assert [ingest_answers(warehouse, frame(spark, API_ANSWERS, answers)).rows for _ in "ab"] == [1, 0]
+    ingest(warehouse, delivery(spark, {3: flat}))
+
+    step = run_etl(warehouse, "pages").steps["normalize_from_raw"]
+    assert (step.rows_in, step.rows_out) == (3, 1)
+    set_aside = tuples(warehouse.read(SET_ASIDE_ANSWERS), "load_id", "http_status", "headers.value")
+    assert set_aside == [(load(1), 429, None), (load(2), 429, ["9"])]
+
+
+def test_staging_and_running_one_load_open_no_unrelated_partition(spark, warehouse, sample_data):
+    import_export(warehouse, str(sample_data / "sf0.001"))
+    history = set().union(*(data_files(warehouse, table) for table in (RAW, CLEAN, FACT)))
+    with unreadable(history):
+        ingest(warehouse, delivery(spark, {1: payload(date_utc="2026-06-15")}))
+        assert list(run_etl(warehouse, "hourly", load(1)).affected.values()) == [1, 1]
+
+
+def test_half_staged_rows_of_an_unregistered_load_are_replaced(spark, warehouse):
+    ingest(warehouse, delivery(spark, {2: "2"}))
+    stage(warehouse, 1, ["1"], status=None)
+    ingest(warehouse, delivery(spark, {1: "1\n3"}))
+    assert staged(warehouse) == [(load(2), "2"), (load(1), "1"), (load(1), "3")]

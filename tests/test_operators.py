@@ -13,7 +13,6 @@ from airshed.operators.frequent import frequent_values
 from airshed.operators.incremental import MAX_BROADCAST_HASHES, narrowed, with_keys
 from airshed.operators.joins import join_back
 from airshed.operators.quantiles import median, percentile, rank_values
-from airshed.runtime import settings
 from airshed.runtime.scratch import Scratch
 from tests.support import connected_sets, executed_plan, frame, session_settings, sets_by, tuples
 
@@ -116,16 +115,14 @@ def test_history_is_narrowed_only_by_a_batch_of_bounded_size(spark, as_if_large)
     assert narrowed(history, batch, MAX_BROADCAST_HASHES + 1) is history
 
 
-@pytest.mark.parametrize("task_rows", ["0", "60", "100000"])
-def test_components_of_a_chain_a_hub_and_a_random_graph(spark, task_rows):
+def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     rng = random.Random(5)
     edges = [
         *((f"chain {n}", f"chain {n + 1}") for n in range(150)),
         *(("hub", f"spoke {n}") for n in range(150)),
         *((str(rng.randrange(100)), str(rng.randrange(100, 200))) for _ in range(110)),
     ]
-    with session_settings(spark, {settings.TASK_ROWS: task_rows}):
-        labels = components(frame(spark, "a string, b string", edges * 2), Scratch(spark))
+    labels = components(frame(spark, "a string, b string", edges * 2), Scratch(spark))
     assert sets_by(tuples(labels, "node", "component")) == connected_sets(edges)
 
 

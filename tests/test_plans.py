@@ -51,3 +51,7 @@ def test_deduplicating_and_checking_history_share_one_shuffle(spark, sample_data
     readings = clean.withColumnRenamed("clean_id", "raw_id")
     plan = executed_plan(unseen_readings(readings, history=clean.select("dedup_key")))
     assert plan.count("Exchange") == 2 and "partial_min_by" in plan
+
+
+def test_the_foreign_key_check_reads_the_facts_once(plan_of):
+    assert len(re.findall("FileScan.*fact_measurement", plan_of("check_foreign_keys"))) == 1

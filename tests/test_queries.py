@@ -22,7 +22,7 @@ from tests.support import (
 QUERIES = queries.by_name()
 UNHELPFUL = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.ansi.enabled": "false"}
 
-# New keys, checksums and error wordings, which SQL cannot state. The jobs' own tests cover them.
+# New keys, checksums, wordings, times and file sizes, which the jobs' own tests cover instead.
 ARBITRARY_COLUMN = {
     "raw_ingest": "raw_id",
     "load_registration": "checksum",
@@ -37,6 +37,8 @@ ARBITRARY_COLUMN = {
     "stream_end_to_end": "fact_id",
     "surrogate_keys": "fact_id",
     "etl_failure_audit": "message",
+    "etl_separate_steps": ["started_at", "finished_at", "msg"],
+    "table_compaction": ["files_before", "bytes_before", "files_after"],
 }
 # Where that column holds nothing but new keys, the table that they were added to.
 NEW_KEYS_OF = {

@@ -13,7 +13,7 @@ from airshed.streaming import alerts, gate, live, loading
 from airshed.streaming.batches import drain, watch
 from airshed.tables import CLEAN, DIM_LOCATION, DIM_PARAMETER, FACT, LANDED_FILES, RAW, REGISTRY
 from tests.crashes import DoomedWarehouse
-from tests.support import arrow_table, at, load, payload, store, tuples
+from tests.support import arrow_table, at, data_files, load, payload, store, tuples, unreadable
 
 NOON = at("2024-12-31T12:00")
 
@@ -87,10 +87,30 @@ def test_the_gate_releases_rows_before_or_after_their_entry(warehouse, feed):
     both.send(REGISTRY, [entry(4), entry(3, "OK")]).run()
     assert warehouse.read(gate.RELEASED).isEmpty()
     both.send(RAW, [raw(4, 4), raw(5, 1)]).send(REGISTRY, [entry(1)]).run_with_crash(gate.RELEASED)
-    both.send(RAW, [raw(6, 1)]).send(REGISTRY, [entry(1), entry(1)]).run_with_crash(gate.HELD)
+    both.send(RAW, [raw(6, 1), raw(7, 2)]).send(REGISTRY, [entry(1)] * 2).run_with_crash(gate.HELD)
     released = tuples(warehouse.read(gate.RELEASED), "raw_id", "src_ref")
     assert released == [(1, "file 1"), (4, "file 4"), (5, "file 1"), (6, "file 1")]
-    assert tuples(warehouse.read(gate.HELD), "raw_id") == [(2,), (3,)]
+    assert tuples(warehouse.read(gate.HELD), "raw_id") == [(2,), (3,), (7,)]
+
+
+def test_a_batch_of_the_gate_touches_only_the_buckets_of_its_loads(warehouse, feed):
+    both = feed(gate.gate_loads, RAW, REGISTRY)
+    both.send(RAW, [raw(1, 1)]).send(REGISTRY, [entry(2)]).run()
+    with unreadable(data_files(warehouse, gate.HELD) | data_files(warehouse, gate.PUBLISHED)):
+        for raw_id in range(2, 6):
+            both.send(RAW, [raw(raw_id, 3)]).send(REGISTRY, [entry(3)] * (raw_id == 4)).run()
+    assert tuples(warehouse.read(gate.RELEASED), "raw_id") == [(2,), (3,), (4,), (5,)]
+    folders = [len(warehouse.partitions(t)) for t in (gate.HELD, gate.PUBLISHED, gate.RELEASED)]
+    assert folders == [2, 2, 1]
+
+
+def test_a_watched_folder_is_staged_by_name_in_bounded_batches(warehouse, tmp_path):
+    names = ["a [1] {x,y}*.jsonl", "b%20+ü.jsonl", "c.jsonl"]
+    (folder := tmp_path / "landing").mkdir()
+    for name in names:
+        (folder / name).write_text("1\n2\n")
+    drain(loading.stage_folder(warehouse, str(folder), "feed_a", max_files=2))
+    assert tuples(warehouse.read(REGISTRY), "src_ref", "rows_ingested") == [(n, 2) for n in names]
 
 
 def test_normalizing_remembers_all_history_and_survives_faults(warehouse, feed):
@@ -127,6 +147,15 @@ def test_the_live_rollup_counts_no_fact_twice(warehouse, members, feed):
     ]
 
 
+def test_a_batch_of_facts_reads_and_rewrites_only_its_own_days(warehouse, members, feed):
+    facts = feed(live.maintain_daily_rollup, FACT)
+    facts.send(FACT, [fact(1, 0, 1.0)]).run()
+    for day in range(1, 4):
+        with unreadable(data_files(warehouse, live.LIVE_DAILY_AGG)):
+            facts.send(FACT, [fact(1 + day, -24 * day, 1.0)]).run()
+    assert tuples(warehouse.read(live.LIVE_DAILY_AGG), "samples") == [(1,)] * 4
+
+
 def test_a_late_reading_never_replaces_a_newer_one_but_a_correction_does(warehouse, members, feed):
     facts = feed(live.maintain_latest_readings, FACT)
     facts.send(FACT, [fact(1, 5, 1.0), fact(2, 5, 2.0, location=2)]).run()

@@ -4,12 +4,16 @@ from datetime import date
 
 import pytest
 
+from airshed import Warehouse
 from airshed.plans import corrections, serving
+from airshed.plans.compaction import append_by_day, compact, file_sizes
 from airshed.plans.dimensions import fill_calendar
 from airshed.plans.maintenance import merge_repeated_locations, retract_failed_loads
-from airshed.tables import CLEAN, DAILY_AGG, DIM_LOCATION, DIM_PARAMETER, FACT, REGISTRY
+from airshed.plans.normalize import normalize
+from airshed.plans.retention import RAW_ARCHIVE, archive_loads
+from airshed.tables import CLEAN, DAILY_AGG, DIM_LOCATION, DIM_PARAMETER, FACT, RAW, REGISTRY
 from tests.crashes import DoomedWarehouse, Killed
-from tests.support import at, data_files, frame, load, store, tuples
+from tests.support import at, data_files, frame, load, payload, stage, store, tuples, unreadable
 
 NOVEMBER = "month_id=202411"
 
@@ -49,6 +53,80 @@ def test_only_months_that_changed_are_refreshed(star):
     assert tuples(star.read(DAILY_AGG)) == tuples(fresh)
 
 
+def rollup_is_fresh(warehouse):
+    fresh = serving.daily_rollup(*map(warehouse.read, (FACT, DIM_LOCATION, DIM_PARAMETER)))
+    return tuples(warehouse.read(DAILY_AGG)) == tuples(fresh)
+
+
+def test_a_retraction_after_a_full_refresh_is_not_overlooked(star):
+    retract_failed_loads(star)
+    serving.refresh_stale_months(star)
+    store(star, FACT, [fact(6, "2024-12-31", 2, 1000.0, load_number=2)])
+    serving.refresh_daily_rollup(star)
+    assert serving.refresh_stale_months(star) == set()
+    retract_failed_loads(star)
+    with unreadable(data_files(star, FACT, NOVEMBER)):
+        assert serving.refresh_stale_months(Warehouse(star.spark, star.root)) == {202412}
+    assert rollup_is_fresh(star)
+
+
+def test_the_rollup_catches_up_after_a_killed_load_and_a_killed_refresh(star):
+    serving.refresh_stale_months(star)
+    with pytest.raises(Killed):
+        store(DoomedWarehouse(star, FACT, after=True), FACT, [fact(9, "2024-12-31", 2, 4.0)])
+    with pytest.raises(Killed):
+        serving.refresh_stale_months(DoomedWarehouse(star, DAILY_AGG))
+    assert 202412 in serving.refresh_stale_months(star)
+    assert rollup_is_fresh(star) and star.highest_key(FACT) == 9
+
+
+def test_the_view_follows_another_writer_and_a_date_filter_skips_months(spark, star):
+    def values():
+        in_range = "date_id BETWEEN '2024-12-31' AND '2025-01-01'"
+        return [v for (v,) in tuples(spark.table(serving.WIDE_VIEW).where(in_range), "value_num")]
+
+    serving.publish_views(Warehouse(spark, star.root))
+    assert values() == []
+    fill_calendar(star, date(2024, 11, 1), date(2025, 1, 31))
+    store(star, FACT, [fact(6, "2024-12-31", 2, 4.0)])
+    assert values() == [2.0, 2.0, 4.0, 5.0, 8.0]
+    assert compact(star, FACT) == {202412}
+    # The first file of a table is opened for its schema.
+    store(star, FACT, [fact(7, "2024-10-01", 1, 0.0)])
+    with unreadable(data_files(star, FACT, NOVEMBER)):
+        assert values() == [2.0, 2.0, 4.0, 5.0, 8.0]
+
+
+def test_compaction_aims_at_the_target_size_and_leaves_compact_months_alone(spark, warehouse):
+    facts = [fact(n, f"2024-12-{1 + n % 30:02}", n, n / 7) for n in range(30_000)]
+    facts.append(fact(-1, "2024-11-30", 1, None))
+    append_by_day(warehouse, FACT, frame(spark, FACT, facts), file_rows=600)
+    november, (files, size) = data_files(warehouse, FACT, NOVEMBER), file_sizes(warehouse, FACT)[202412]
+    assert files == 60
+
+    assert compact(warehouse, FACT, target_bytes=size // 3 + 1) == {202412}
+    assert file_sizes(warehouse, FACT)[202412][0] == 3
+    assert compact(warehouse, FACT, target_bytes=size // 3 + 1) == set()
+    assert data_files(warehouse, FACT, NOVEMBER) == november
+    assert tuples(warehouse.read(FACT)) == sorted(facts)
+
+
+def test_archiving_moves_whole_loads_once_even_if_it_is_killed(warehouse):
+    stage(warehouse, 1, [payload(), payload(), "[]"])
+    normalize(warehouse)
+    stage(warehouse, 2, [payload(), payload(id="new")])
+    stage(warehouse, 3, [payload()], status="running")
+    staged, arrival = tuples(warehouse.read(RAW)), at("2025-01-05T00:00")
+    assert set(tuples(archive_loads(warehouse, arrival), "action")) == {("recent",)}
+
+    with pytest.raises(Killed):
+        archive_loads(DoomedWarehouse(warehouse, RAW), at("2025-01-06T00:00"))
+    actions = tuples(archive_loads(warehouse, at("2025-01-06T00:00")))
+    assert actions == [(load(1), "archived"), (load(2), "pending"), (load(3), "not_ok")]
+    assert tuples(warehouse.read(RAW_ARCHIVE)) + tuples(warehouse.read(RAW)) == staged
+    assert archive_loads(warehouse, at("2025-01-06T00:00")).count() == 2
+
+
 def test_a_date_range_opens_no_file_of_another_month(star):
     fill_calendar(star, date(2024, 11, 1), date(2025, 1, 31))
     # Deliberately corrupted for the test: reading November would fail.

@@ -1,12 +1,14 @@
 """Reads and writes of tables, sandboxes and scratch space."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from airshed.plans.maintenance import compact
+from airshed.plans.compaction import compact
+from airshed.plans.serving import define_view
 from airshed.runtime.scratch import Scratch, shared_folder
 from airshed.sources.export import Sandbox, import_export
 from airshed.tables import DIM_LOCATION, FACT, Table, by_month
@@ -73,8 +75,10 @@ def test_a_failed_replacement_keeps_the_old_rows(notes):
     assert tuples(notes.read(NOTES)) == before
 
 
-def test_finding_a_few_rows_reads_only_their_partitions_in_full(notes, as_if_large):
-    found = notes.find(NOTES, lambda rows: rows.where("text = 'a'"))
+def test_finding_a_load_reads_only_its_partitions(warehouse):
+    table = replace(NOTES, columns={"id": "bigint", "day": "date", "load_id": "string"})
+    store(warehouse, table, [(1, DECEMBER, "a"), (2, JANUARY, "b")])
+    found = warehouse.find(table, lambda rows: rows.where("load_id = 'a'"))
     assert tuples(found, "id") == [(1,)]
     assert all("month_id=202412" in path for path in found.inputFiles())
 
@@ -94,7 +98,8 @@ def test_compaction_merges_files_and_keeps_rows(notes):
 
 
 def test_a_published_view_follows_writes(spark, warehouse):
-    warehouse.publish("all_notes", lambda source: source.read(NOTES))
+    warehouse.create(NOTES)
+    define_view(spark, "all_notes", f"SELECT * FROM {warehouse.as_sql(NOTES)}")
     store(warehouse, NOTES, [(1, DECEMBER, "a")])
     assert tuples(spark.sql("SELECT text FROM all_notes")) == [("a",)]
     warehouse.replace(NOTES, frame(spark, NOTES, [(2, JANUARY, "b")]))
