@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame with an integer ``doc_id`` and a ``text``. Other columns are ignored, or passed
-through unchanged by the functions that return documents, whatever their names. Nothing else in
-the library depends on this package.
+They take a DataFrame with an integer ``doc_id`` and a ``text``. Other columns are ignored, or
+passed through unchanged by the functions that return documents, whatever their names. Nothing else
+in the library depends on this package.
 """
 
 import sys

@@ -1,6 +1,7 @@
 """Arrow columns as flat NumPy arrays, for the work that is done inside one task.
 
-A ragged array is a pair of ``values`` and ``offsets``: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
+A ragged array is all its rows' ``values`` end to end, and the ``offsets`` at which rows begin and
+end.
 """
 
 from collections.abc import Iterable, Iterator

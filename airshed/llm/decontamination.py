@@ -1,8 +1,8 @@
 """Finding test items in training text, even edited: seed by rare n-grams, then align.
 
 A *seed* is an n-gram of a test item whose words are so rare in the corpus that they would hardly
-meet by chance. Rarity goes by the words, not by how often the n-gram itself occurs, so an item stays
-findable however widely it has leaked. Passages around seeds are joined to the items that have
+meet by chance. Rarity goes by the words, not by how often the n-gram itself occurs, so an item
+stays findable however widely it has leaked. Passages around seeds are joined to the items that have
 them, and Smith-Waterman alignment over words scores each pair.
 
 Tasks are sent two tables of fixed size, word counts and a filter of the seeds. The benchmark itself
@@ -29,7 +29,7 @@ _FILTER_WORDS = 1 << 20
 _ASCII_SEPARATORS = b" " + bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # A Han character is a word by itself; other non-ASCII marks separate words.
 _OTHER_SEPARATORS = r"(\p{Han})|[^\x00-\x7f\pL\pM\pN]"
-_ALIGNMENT = "score long, similarity double, start long, end long"
+_ALIGNMENT = "item_id long, score long, similarity double, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -47,16 +47,19 @@ class Criteria:
     """A score worth fewer is chance, unless it is the whole item's."""
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
+) -> DataFrame:
     """Whether each row is ``contaminated``, by how many items (``n_items``), and its best leak.
 
-    That leak has the ``item_id``, alignment ``score``, ``similarity`` from 0 to 1, and the ``start``
-    and exclusive ``end`` among the document's words; ties go to the least item, then the first
-    place. A clean row has zero scores and nulls. Words are letters and digits in any case.
+    That leak has the ``item_id``, alignment ``score``, ``similarity`` from 0 to 1, and the
+    ``start`` and exclusive ``end`` among the document's words; ties go to the least item, then the
+    first place. A clean row has zero scores and nulls. Words are letters and digits in any case.
 
-    Null and empty texts are clean, and items with fewer than ``seed_words`` words match only a whole
-    text. Each row is judged by its own text where ids repeat or are null. Repeated items count once,
-    and an item without an id still counts. No documents give no rows; no items leave all clean.
+    Null and empty texts are clean, and items with fewer than ``seed_words`` words match only a
+    whole text. Each row is judged by its own text where ids repeat or are null. Repeated items
+    count once, and an item without an id still counts. No documents give no rows; no items leave
+    all clean.
     """
     best = "struct(item_id, score, similarity, start, end), struct(-score, item_id, start, item)"
     leaks = _leaks(docs, benchmark, criteria).groupBy(*ROW_KEY).agg(
@@ -67,7 +70,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Cr
     return found.fillna(0, ["n_items", "score", "similarity"])
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
+) -> DataFrame:
     """The documents in which ``contamination`` finds nothing."""
     leaked = keep_lookup(_leaks(docs, benchmark, criteria).select(*ROW_KEY).distinct())
     return packed(docs, *row_key()).join(leaked, ROW_KEY, "left_anti").select("doc.*")
@@ -112,16 +117,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
         hits = distinct.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
         pairs = hits.join(seeds, "seed").select("passage", "item").distinct()
         pairs = pairs.join(items, "item").join(distinct.drop("seeds"), "passage")
-        aligned = pairs.repartition(settings.shuffle_partitions(spark), "passage", "item").mapInArrow(
-            _align_pairs, f"passage string, item long, item_id long, {_ALIGNMENT}"
-        )
+        # Aligning is costly for its bytes, so these partitions must not be merged by size.
+        pairs = pairs.repartition(settings.shuffle_partitions(spark), "passage", "item")
+        aligned = pairs.mapInArrow(_align_pairs, f"passage string, item long, {_ALIGNMENT}")
         score, similarity = F.col("score"), F.col("similarity")
         is_leak = (
             (similarity == 1)
             | (score >= MATCH * criteria.long_words)
             | (score >= MATCH * criteria.min_words) & (similarity >= criteria.min_similarity)
         )
-        leaks = passages.select(*ROW_KEY, "passage", "offset").join(aligned.where(is_leak), "passage")
+        leaks = passages.drop("words", "seeds").join(aligned.where(is_leak), "passage")
         placed = {name: F.col(name) + F.col("offset") for name in ("start", "end")}
         return Scratch(spark).keep(leaks.withColumns(placed).drop("passage", "offset"))
 

@@ -45,7 +45,7 @@ class BidirectionalGru:
         return self._read_out(self._unroll(_both_ways(windows)))
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, list[np.ndarray]]:
-        """The mean cross-entropy of all real positions, and its gradient for each of ``weights``."""
+        """The mean cross-entropy of all real positions, and its gradients for the ``weights``."""
         symbols, trace = _both_ways(windows), []
         states = self._unroll(symbols, trace)
         errors, lanes = self._read_out(states), np.arange(len(labels))
@@ -74,12 +74,14 @@ class BidirectionalGru:
             d_state = d_state * (1 - update) + (d_carried @ self.recurrent.mT).sum(axis=0)
 
         by_unit = d_sums.transpose(1, 4, 0, 2, 3).reshape(3, states.shape[-1], -1)
-        d_inputs = [[np.bincount(symbols.ravel(), d, 2 * _SYMBOLS) for d in gate] for gate in by_unit]
-        return float(loss), [np.array(d_inputs).mT, d_recurrent, d_outputs, errors[:, 0].sum((0, 1))]
+        read = symbols.ravel()
+        d_inputs = np.array([[np.bincount(read, d, 2 * _SYMBOLS) for d in by] for by in by_unit]).mT
+        return float(loss), [d_inputs, d_recurrent, d_outputs, errors[:, 0].sum(axis=(0, 1))]
 
     def _unroll(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
         """The states before the first symbol and after each; ``trace`` collects the gates."""
-        states = np.empty((len(symbols) + 1, *symbols.shape[1:], self.inputs.shape[-1]), self.bias.dtype)
+        shape = (len(symbols) + 1, *symbols.shape[1:], self.inputs.shape[-1])
+        states = np.empty(shape, self.inputs.dtype)
         states[0] = 0
         for read, previous, state in zip(symbols, states, states[1:]):
             gates, carried = self.inputs.take(read, axis=1), previous @ self.recurrent

@@ -16,7 +16,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
 from hashlib import blake2b
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -88,11 +87,15 @@ def _groups(
         share = min(1, 2 * (1 - threshold))
         sets, ordered = _ordered(_shingle_sets(docs, n, share), threshold, scratch)
         rows = results.keep(sets.drop("shingles"))
-        candidates = keep_lookup(ordered.groupBy("digest").agg(F.min("id").alias("id")).select("id"))
+        representatives = ordered.groupBy("digest").agg(F.min("id").alias("id"))
+        candidates = keep_lookup(representatives.select("id"))
 
     with Scratch(spark) as scratch:
-        classes = rows.where("size > 0").groupBy("digest")
-        classes = scratch.keep(classes.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first")))
+        classes = scratch.keep(
+            rows.where("size > 0")
+            .groupBy("digest")
+            .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
+        )
         whole = _shingle_sets(among(docs, candidates), n, 1).dropDuplicates(["digest"])
         ordered = scratch.keep(_ordered(whole, threshold, scratch)[1])
         homes = _homes(ordered, threshold).join(classes.drop("first"), "digest")
@@ -122,14 +125,15 @@ def _groups(
 
 
 def _shingle_sets(docs: DataFrame, n: int, share: Fraction | int) -> DataFrame:
-    """Each row's set: its ``digest``, ``size``, and ``shingles`` in the lowest ``share`` of hashes."""
+    """Each row's set: ``digest``, ``size``, and ``shingles`` in the lowest ``share`` of hashes."""
     highest = int((share * (2**64 - 1)) - 2**63)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
             hashes = words.word_hashes(pc.ascii_lower(batch["text"]))
             shingles, _, offsets = words.tally(*words.ngram_hashes(*hashes, n))
-            digests = [blake2b(shingles[a:b], digest_size=16).hexdigest() for a, b in pairwise(offsets)]
+            sets = np.split(shingles, offsets[1:-1])
+            digests = [blake2b(elements, digest_size=16).hexdigest() for elements in sets]
             inside = shingles <= highest
             listed = arrays.as_lists(shingles[inside], arrays.offsets_of(inside)[offsets])
             yield pa.record_batch(
@@ -149,7 +153,7 @@ def _ordered(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> tuple[Da
 
 
 def _homes(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's ``homes``: for each shingle of its prefix, the least set whose prefix has it too."""
+    """Each set's ``homes``: per shingle of its prefix, the least set whose prefix has it too."""
     top, bottom = threshold.as_integer_ratio()
     least_overlap = f"(size * {top} + {bottom - 1}) div {bottom}"
     prefix = f"slice(shingles, 1, int(size(shingles) - {least_overlap} + 1))"
@@ -186,9 +190,10 @@ def _spanning_links(
     )
     within_parts = scratch.keep(_search(tiles, threshold))
 
-    crowded = members.join(keep_lookup(homes.where("parts > 1").select("home")), "home", "left_semi")
-    crowded = scratch.keep(crowded)
-    loose = scratch.keep(crowded.join(within_parts.where("settled"), ["home", "digest"], "left_anti"))
+    divided = keep_lookup(homes.where("parts > 1").select("home"))
+    crowded = scratch.keep(members.join(divided, "home", "left_semi"))
+    settled = within_parts.where("settled")
+    loose = scratch.keep(crowded.join(settled, ["home", "digest"], "left_anti"))
     return within_parts.union(_search(_grid(loose, crowded, tile_sets), threshold))
 
 
@@ -256,6 +261,6 @@ def _similar_members(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int,
         tree.insert(member, ranks[offsets[member] : offsets[member + 1]], sizes[member])
     probes = np.flatnonzero(tile["probes"].to_numpy())
     lengths = np.diff(offsets)[probes]
-    elements = ranks[arrays.ranges(offsets[probes], lengths)]
-    for member, similar in tree.join(elements, arrays.offsets_of(lengths), sizes[probes], threshold):
+    elements, bounds = ranks[arrays.ranges(offsets[probes], lengths)], arrays.offsets_of(lengths)
+    for member, similar in tree.join(elements, bounds, sizes[probes], threshold):
         yield member, probes[similar]

@@ -40,8 +40,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows that have a label and a letter.
 
-    The training sample is bounded: up to ``per_language`` texts of each label and ``sample_size`` in
-    all, chosen by a hash of the text, and ``excerpt`` characters from a hashed place in each.
+    The training sample is bounded: up to ``per_language`` texts of each label and ``sample_size``
+    in all, chosen by a hash of the text, and ``excerpt`` characters from a hashed place in each.
     """
     prepare(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), whole_text())
@@ -89,7 +89,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _windows(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All bytes of the texts as padded windows, a bounded number at a time, with each one's text."""
+    """All bytes of the texts as padded windows, a bounded number at a time, with their rows."""
     data, offsets = arrays.flat_bytes(column)
     counts = -(-np.diff(offsets) // WINDOW)
     owners = np.repeat(np.arange(len(counts)), counts)

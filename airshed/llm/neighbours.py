@@ -43,9 +43,9 @@ def nearest_neighbours(
 
     Both inputs have ``vec_id`` and ``embedding``. The score is the cosine of the given vectors in
     double precision, and ties go to the smaller id. A query's candidates are the vectors of its
-    length with another id; if there are no more than ``k``, all are returned. Rows without an id, and
-    vectors that are null, empty, zero or hold a null or non-finite component take no part. Where an
-    id repeats, on either side, it counts once with its best score. No rows give no rows.
+    length with another id; if there are no more than ``k``, all are returned. Rows without an id,
+    and vectors that are null, empty, zero or hold a null or non-finite component take no part.
+    Where an id repeats, on either side, it counts once with its best score. No rows give no rows.
     """
     spark = prepare(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
@@ -72,7 +72,8 @@ def nearest_neighbours(
             "query_id long, vec_id long, score double",
         )
     )
-    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
+    best = pairs.agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -131,8 +132,8 @@ class _Shard:
         for at in np.argsort(-scores):
             if len(best) >= self._k and scores[at] < worst:
                 break
-            worst, row = scores[at], rows[at]
-            for vec_id in self._ids[self._id_offsets[row] : self._id_offsets[row + 1]][: self._k + 1]:
+            worst, (first, end) = scores[at], self._id_offsets[rows[at] : rows[at] + 2]
+            for vec_id in self._ids[first:end][: self._k + 1]:
                 if vec_id != query_id:
                     best.setdefault(vec_id, (-worst, vec_id, at))
         chosen = np.array([entry[1:] for entry in sorted(best.values())[: self._k]], np.int64)
@@ -157,8 +158,10 @@ def _search(rows: pa.Table, block: pa.Table, k: int, options: SearchOptions) ->
         return _FOUND.empty_table()
     shard, (query_ids, queries) = _Shard(rows, k, options), _matrix(block)
     _, distinct = np.unique(queries, axis=0, return_index=True)
-    trials = np.random.default_rng(options.seed).permutation(distinct)[: options.calibration_queries]
+    random = np.random.default_rng(options.seed)
+    trials = random.permutation(distinct)[: options.calibration_queries]
     needed = [n for trial in trials for n in shard.leaves_needed(query_ids[trial], queries[trial])]
-    n_leaves = max(options.n_trees, int(np.quantile(needed or [0], options.recall, method="higher")))
+    enough = int(np.quantile(needed or [0], options.recall, method="higher"))
+    n_leaves = max(options.n_trees, enough)
     found = [shard.search(query_id, query, n_leaves) for query_id, query in zip(query_ids, queries)]
     return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)

@@ -24,15 +24,15 @@ from airshed.llm.vocabulary import Vocabulary
 _CACHE_ENTRIES = 1 << 17
 _SLICE_BYTES = 1 << 21
 # Python decodes each stray byte to one of these surrogates; SentencePiece to a replacement mark.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of each row, without begin or end ids. Nothing is shuffled.
 
-    With ``round_trip`` the ids are also ``decoded`` again in the same pass. A null or empty text has
-    no ids. Equal scores merge from the left, as in SentencePiece. Rows are independent, so null and
-    repeated ids pass through, and no rows give no rows.
+    With ``round_trip`` the ids are also ``decoded`` again in the same pass. A null or empty text
+    has no ids. Equal scores merge from the left, as in SentencePiece. Rows are independent, so null
+    and repeated ids pass through, and no rows give no rows.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +69,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._scores = {piece: vocabulary.scores[number] for piece, number in vocabulary.ids.items()}
+        self._scores = vocabulary.scores
         self._automaton = ahocorasick.Automaton()
         for piece in vocabulary.ids:
             self._automaton.add_word(piece, piece)
@@ -145,7 +145,8 @@ class Decoder:
     def __init__(self, vocabulary: Vocabulary):
         self._surfaces = pa.array(vocabulary.surfaces, pa.large_binary())
         self._opens_word = np.zeros(len(vocabulary.surfaces), bool)
-        self._opens_word[[number for piece, number in vocabulary.ids.items() if piece[0] == " "]] = True
+        for piece, number in vocabulary.ids.items():
+            self._opens_word[number] = piece.startswith(" ")
 
     def decode(self, column: pa.Array) -> pa.Array:
         """The text of each list of ids, without the space that encoding puts in front."""

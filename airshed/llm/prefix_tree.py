@@ -55,9 +55,10 @@ class PrefixTree:
     ) -> Iterator[tuple[int, np.ndarray]]:
         """Each stored set's number with the probes whose Jaccard similarity reaches ``threshold``.
 
-        The probes, a ragged array, walk down together. The overlap of a probe with a path is counted
-        once for all sets below. A probe leaves a subtree as soon as the elements that remain, of its
-        own or of the longest path, could not lift the overlap enough for even the smallest set.
+        The probes, a ragged array, walk down together. The overlap of a probe with a path is
+        counted once for all sets below. A probe leaves a subtree as soon as the elements that
+        remain, of its own or of the longest path, could not lift the overlap enough for even the
+        smallest set.
         """
         keys = arrays.owners(offsets) << 32 | elements
 

@@ -29,9 +29,7 @@ class ProjectionForest:
                 bounds = np.arange(2**level + 1) * size >> level
                 for node, (start, end) in enumerate(pairwise(bounds), 2**level):
                     inside = units[members[start:end]]
-                    first, second = inside[random.integers(len(inside), size=2)]
-                    line = first - second if (first != second).any() else random.normal(size=dimension)
-                    normals[node] = line / np.linalg.norm(line.astype(float))
+                    normals[node] = _direction(inside, random)
                     heights = inside @ normals[node]
                     order = heights.argsort(kind="stable")
                     middle = ((2 * (node - 2**level) + 1) * size >> level + 1) - start
@@ -54,3 +52,10 @@ class ProjectionForest:
                 heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
             leaf = node - self._n_leaves
             yield self._members[tree, self._bounds[leaf] : self._bounds[leaf + 1]]
+
+
+def _direction(units: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """From one random vector to another, or any direction if the two are equal."""
+    first, second = units[random.integers(len(units), size=2)].astype(float)
+    line = first - second if (first != second).any() else random.normal(size=len(first))
+    return line / np.linalg.norm(line)

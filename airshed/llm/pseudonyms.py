@@ -64,19 +64,21 @@ def pseudonymize(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
 
     def parsed(found: Column) -> Column:
         value = found["value"]
+        symbols = by_format(found, lambda form: form.symbols(value).cast("array<long>"))
         return (
             found.withField("kind", by_format(found, lambda form: F.lit(form.kind)))
-            .withField("symbols", by_format(found, lambda form: form.symbols(value).cast("array<long>")))
+            .withField("symbols", symbols)
             .withField("radices", by_format(found, lambda form: form.radices(value)))
         )
 
     def permuted(found: Column) -> Column:
         tweak = F.concat(F.lit(secret), found["kind"])
-        return found.withField("symbols", feistel(found["symbols"], found["radices"], tweak, reverse))
+        symbols = feistel(found["symbols"], found["radices"], tweak, reverse)
+        return found.withField("symbols", symbols)
 
     def rendered(found: Column) -> Column:
-        value = found["value"]
-        return F.coalesce(by_format(found, lambda form: form.render(value, found["symbols"])), value)
+        value, symbols = found["value"], found["symbols"]
+        return F.coalesce(by_format(found, lambda form: form.render(value, symbols)), value)
 
     found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(anywhere), 0))
     for step in (classified, parsed, permuted):
@@ -112,7 +114,8 @@ def feistel(symbols: Column, radices: Column, key: Column, reverse: bool = False
 
 def _weave(gaps: Column, values: Column) -> Column:
     """The text with ``values`` between the ``gaps``, of which there is one more."""
-    return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
+    pairs = F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value))
+    return F.array_join(pairs, "")
 
 
 def _all(value: Column, pattern: str) -> Column:
@@ -155,7 +158,7 @@ def _email() -> Format:
         return F.when(character < "A", ord("0")).when(character < "a", ord("A")).otherwise(ord("a"))
 
     def render(value: Column, symbols: Column) -> Column:
-        written = F.zip_with(characters(value), symbols, lambda old, new: F.char(first_code(old) + new))
+        written = F.zip_with(characters(value), symbols, lambda c, n: F.char(first_code(c) + n))
         gaps = F.split(F.regexp_replace(value, top_level, ""), _ALPHANUMERIC)
         return F.concat(_weave(gaps, written), F.regexp_extract(value, top_level, 0))
 
@@ -169,13 +172,13 @@ def _email() -> Format:
 
 
 def _iban() -> Format:
-    shape = r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4})(?: [0-9]{4}){2,6}(?: [0-9]{1,3})?)"
+    shape = r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: [0-9]{4}){2,6}(?: [0-9]{1,3})?)"
     plain = _decimal("iban", shape, fixed="....")
 
     def remainder(value: Column) -> Column:
         rotated = _all(F.regexp_replace(value, "^(....)(.*)", "$2$1"), _ALPHANUMERIC)
         numbers = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
-        return F.aggregate(numbers, F.lit(0), lambda r, n: (r * F.when(n > 9, 100).otherwise(10) + n) % 97)
+        return F.aggregate(numbers, F.lit(0), lambda rest, n: F.concat(rest, n).cast("int") % 97)
 
     def render(value: Column, digits: Column) -> Column:
         unchecked = F.overlay(plain.render(value, digits), F.lit("00"), 3)
@@ -238,7 +241,8 @@ def _long_number(kind: str, passes_luhn: bool) -> Format:
 
     def remainder(digits: Column) -> Column:
         doubled = F.transform(F.reverse(digits), lambda digit, place: digit * (1 + place % 2))
-        return F.aggregate(doubled, F.lit(0).cast("long"), lambda r, d: (r + d + F.floor(d / 10)) % 10)
+        zero = F.lit(0).cast("long")
+        return F.aggregate(doubled, zero, lambda rest, n: (rest + n + F.floor(n / 10)) % 10)
 
     def render(value: Column, body: Column) -> Column:
         check = F.pmod(remainder(_digits(value)) - remainder(F.array_append(body, 0)), F.lit(10))

@@ -67,8 +67,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Each row's ``doc_id`` and ``score``, the probability of label 1. Nothing is shuffled.
 
-    A null text is scored as an empty one. Rows are independent, so equal texts score alike, null and
-    repeated ids pass through, and no rows give no rows.
+    A null text is scored as an empty one. Rows are independent, so equal texts score alike, null
+    and repeated ids pass through, and no rows give no rows.
     """
     prepare(docs.sparkSession)
     measured = docs.select(F.col("doc_id").cast("long"), text_statistics())

@@ -25,7 +25,7 @@ PSEUDONYM_SECRET = "spark.airshed.pseudonymSecret"
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credentials as ``kind:start:end``, with counts and a digest of the base kinds.
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
 
     Spans cover whole matches. ``value_sha256`` digests the spans of the secrets alone, without the
     name to which they are assigned.
@@ -109,11 +109,12 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, by a model that has not seen the ``held_out`` fifth of the labels."""
+    """Each document's quality, by a model that has not seen the ``held_out`` fifth's labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +125,4 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get(PSEUDONYM_SECRET, "trial")
     replaced = pseudonymize(read_table(spark, data_dir, "documents"), key)
-    return replaced.select("doc_id", "text", F.size("kinds").cast("long").alias("n_replaced"), "kinds")
+    return replaced.selectExpr("doc_id", "text", "bigint(size(kinds)) AS n_replaced", "kinds")

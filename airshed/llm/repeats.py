@@ -2,8 +2,8 @@
 
 No task could index the whole corpus, so Spark first brings equal strings together:
 
-1. Every *window* of ``min_length`` bytes picks an *anchor*, a substring chosen by its content alone.
-   Equal windows pick equal anchors, so a window whose anchor is unique is not repeated.
+1. Every *window* of ``min_length`` bytes picks an *anchor*, a substring chosen by its content
+   alone. Equal windows pick equal anchors, so a window whose anchor is unique is not repeated.
 2. Each shared anchor has a *home*, the first place where it occurs. Neighbouring windows with one
    home travel there as one passage, so a copied text is moved about once.
 3. Tasks index the passages of a few homes at a time, stream their matching statistics and mark the
@@ -53,12 +53,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, crowd: int = 256) ->
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     rows = docs.select(F.col("doc_id").cast("long"), *row_key(), content)
     spans = _repeated_spans(rows.drop("doc_id"), min_length, crowd)
-    return (
-        rows.join(spans, ROW_KEY, "left")
-        .select("doc_id", "text", "spans")
-        .mapInArrow(
-            _cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-        )
+    marked = rows.join(spans, ROW_KEY, "left").select("doc_id", "text", "spans")
+    return marked.mapInArrow(
+        _cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )
 
 
@@ -80,10 +77,11 @@ def _repeated_spans(rows: DataFrame, length: int, crowd: int) -> DataFrame:
                 )
                 found, figures = results.measure(found, waiting="count(text)")
             marks.append(found.where("text IS NULL"))
-            pending = found.where("text IS NOT NULL").selectExpr(*ROW_KEY, "start AS offset", "text")
+            pending = found.where("text IS NOT NULL")
+            pending = pending.selectExpr(*ROW_KEY, "start AS offset", "text")
             choices, waiting = max(1, choices // 17), figures["waiting"]
         merged = _islands(reduce(DataFrame.union, marks), ROW_KEY).groupBy(*ROW_KEY, "island")
-        spans = merged.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+        spans = merged.agg(F.expr("struct(min(start) AS start, max(end) AS end) AS span"))
         listed = spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
         return Scratch(spark).keep(listed)
 
@@ -137,7 +135,7 @@ def _route(pending: DataFrame, anchors: DataFrame, length: int, crowd: int) -> D
 def _anchors(
     batches: Iterable[pa.RecordBatch], length: int, choices: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per run of windows ``[start, end)`` with one anchor, which occurs ``n`` times in it."""
+    """One row per run of windows ``[start, end)`` with one anchor, found ``n`` times in it."""
     width = length - choices + 1
     gram_bytes = min(width, 8)
     for batch in batches:

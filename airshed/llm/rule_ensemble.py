@@ -46,8 +46,10 @@ class RuleEnsemble:
 
     def probability(self, statistics: Column) -> Column:
         """The model as a column expression over a struct of statistics."""
-        terms = [F.when(_fires(rule, statistics), w).otherwise(0.0) for rule, w in self.weights.items()]
-        terms.append(F.lit(self.intercept))
+        terms = [F.lit(self.intercept)]
+        for rule, weight in self.weights.items():
+            terms.append(F.when(_fires(rule, statistics), weight).otherwise(0.0))
+        # Summed in pairs, which keeps the expression shallow however many rules there are.
         while len(terms) > 1:
             terms = [*terms[2:], terms[0] + terms[1]]
         return 1 / (1 + F.exp(-terms[0]))
@@ -68,9 +70,10 @@ def fit_rules(
 ) -> RuleEnsemble:
     """Learn the odds of label 1. Without both labels, the model is just their smoothed ratio."""
     prior = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
-    proposed = _propose(statistics, labels, prior, n_trees, depth, seed) if np.ptp([*labels] or 0) else []
+    if len(set(labels)) < 2:
+        return RuleEnsemble(prior, {})
     distinct: dict[bytes, Rule] = {}
-    for rule in sorted(proposed, key=len):
+    for rule in sorted(_propose(statistics, labels, prior, n_trees, depth, seed), key=len):
         distinct.setdefault(np.packbits(_fires(rule, statistics)).tobytes(), rule)
     if not distinct:
         return RuleEnsemble(prior, {})
@@ -79,7 +82,9 @@ def fit_rules(
     return RuleEnsemble(intercept, {r: float(w) for r, w in zip(distinct.values(), weights) if w})
 
 
-def lasso_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+def lasso_logistic(
+    features: np.ndarray, labels: np.ndarray, penalty: float
+) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimize mean log loss plus ``penalty`` times their L1 norm.
 
     Each Newton step is solved by coordinate descent, and halved until the objective falls.
@@ -89,7 +94,8 @@ def lasso_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) ->
 
     def objective(weights: np.ndarray) -> float:
         odds = design @ weights.astype(np.float32)
-        return np.mean(np.logaddexp(0, odds) - labels * odds, dtype=float) + penalties @ abs(weights)
+        loss = np.mean(np.logaddexp(0, odds) - labels * odds, dtype=float)
+        return loss + penalties @ abs(weights)
 
     weights = np.zeros(design.shape[1])
     for _ in range(30):
@@ -175,7 +181,7 @@ def _propose(
 
 def _best_split(bins: np.ndarray, errors: np.ndarray, spreads: np.ndarray) -> tuple[float, int]:
     """The greatest second-order gain of a cut between bins, and the last bin below it."""
-    count, error, spread = (np.bincount(bins, weights).cumsum() for weights in (None, errors, spreads))
+    count, error, spread = (np.bincount(bins, of).cumsum() for of in (None, errors, spreads))
     gains = error**2 / (spread + 1) + (error[-1] - error) ** 2 / (spread[-1] - spread + 1)
     gains = np.where(np.minimum(count, count[-1] - count) >= _MIN_LEAF, gains - gains[-1], 0)
     return float(gains.max()), int(gains.argmax())

@@ -14,7 +14,7 @@ from airshed.llm.corpus import join_id, keep_lookup, packed, whole_text
 
 PLACEHOLDER = "<SECRET>"
 _POSITIONS = ("start", "end", "value_start", "value_end")
-_FINDINGS = pa.list_(pa.struct([("kind", pa.string()), *((name, pa.int64()) for name in _POSITIONS)]))
+_FINDINGS = pa.list_(pa.struct({"kind": pa.string()} | dict.fromkeys(_POSITIONS, pa.int64())))
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=6,
         group=2,
     ),
@@ -65,8 +66,8 @@ def find_secrets(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
-            findings = [found for _, found in _verify(batch, rules, unindexed)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "findings": pa.array(findings, _FINDINGS)})
+            findings = pa.array([found for _, found in _verify(batch, rules, unindexed)], _FINDINGS)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "findings": findings})
 
     candidates, unindexed = _candidates(docs, rules, index)
     rows = docs.select(F.col("doc_id").cast("long"), join_id(), whole_text())
@@ -99,7 +100,7 @@ def redact_secrets(
 def _candidates(
     docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None
 ) -> tuple[DataFrame, list[int]]:
-    """The ids with the numbers of the rules that may match them, and the rules that all must face."""
+    """The ids with the numbers of the rules that may match them, and the rules for every text."""
     queries = {number: trigrams.query_for(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != trigrams.EVERY_TEXT}
     if index is None:

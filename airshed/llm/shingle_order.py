@@ -63,7 +63,8 @@ def order_shared(sets: DataFrame, total_shingles: int, threshold: Fraction) -> D
     block = F.pmod(F.xxhash64("digest"), F.lit(n)).alias("block")
     blocks = sets.select("digest", "id", "size", "shingles", block).groupBy("block")
     asked = blocks.applyInArrow(ask, "bucket long, asker long, keys binary, counts binary")
-    answered = asked.groupBy("bucket").applyInArrow(_answer, "bucket long, asker long, rarity binary")
+    buckets = asked.groupBy("bucket")
+    answered = buckets.applyInArrow(_answer, "bucket long, asker long, rarity binary")
     return blocks.cogroup(answered.groupBy("asker")).applyInArrow(
         arrange, "digest string, id long, size long, shingles array<long>, rarity binary"
     )

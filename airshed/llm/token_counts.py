@@ -30,7 +30,7 @@ def piece_log_probabilities(vocabulary: Vocabulary) -> dict[str, float]:
     A unigram file holds log probabilities. A merge-type file holds only ranks, as whole numbers;
     its pieces get the probabilities that Zipf's law gives their ranks.
     """
-    scores = {piece: vocabulary.scores[number] for piece, number in vocabulary.ids.items()}
+    scores = vocabulary.scores
     if not all(score.is_integer() for score in scores.values()):
         return scores
     ranked = sorted(scores, key=scores.get, reverse=True)
@@ -71,7 +71,7 @@ class ForwardTrie:
 
     def __init__(self, log_probabilities: dict[str, float], max_nodes: int):
         # Endings of pieces are listed at no step, so a search for longer pieces knows to go on.
-        self._steps = {piece[cut:]: 0 for piece in log_probabilities for cut in range(1, len(piece))}
+        self._steps = {piece[at:]: 0 for piece in log_probabilities for at in range(1, len(piece))}
         self._steps |= {piece: _cost(score) + 1 for piece, score in log_probabilities.items()}
         self._unknown = _cost(min(log_probabilities.values()) - UNKNOWN_PENALTY)
         self._max_nodes = max_nodes

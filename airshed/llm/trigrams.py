@@ -30,7 +30,9 @@ class Query:
     terms: tuple["Query | str", ...] = ()
 
     def trigrams(self) -> set[str]:
-        return {t for term in self.terms for t in ({term} if isinstance(term, str) else term.trigrams())}
+        """Every trigram that the query mentions."""
+        parts = ({term} if isinstance(term, str) else term.trigrams() for term in self.terms)
+        return set().union(*parts)
 
 
 EVERY_TEXT = Query(needs_all=True)
@@ -150,4 +152,6 @@ def _combine(needs_all: bool, terms: Iterable[Query | str]) -> Query:
     if EVERY_TEXT in terms and not needs_all:
         return EVERY_TEXT
     terms = [term for term in terms if term != EVERY_TEXT]
-    return terms[0] if len(terms) == 1 and isinstance(terms[0], Query) else Query(needs_all, (*terms,))
+    if len(terms) == 1 and isinstance(terms[0], Query):
+        return terms[0]
+    return Query(needs_all, tuple(terms))

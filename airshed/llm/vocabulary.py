@@ -22,7 +22,7 @@ class Vocabulary:
 
     ids: dict[str, int]
     """The id of each ordinary piece, spelled with plain spaces."""
-    scores: list[float]
+    scores: dict[str, float]
     byte_ids: list[int]
     """The ids that spell, byte by byte, a character without a piece."""
     surfaces: list[bytes]
@@ -36,7 +36,8 @@ class Vocabulary:
 
         The model must fall back to bytes, and leave text as it is but for a leading space.
         """
-        model = SentencePieceProcessor(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        model = SentencePieceProcessor(path)
         ids, byte_ids, surfaces = {}, [], []
         for number in range(len(model)):
             if model.is_byte(number):
@@ -48,7 +49,7 @@ class Vocabulary:
                 piece = model.id_to_piece(number).replace(SPACE_MARK, " ")
                 surfaces.append(piece.encode())
                 ids[piece] = number
-        if len(byte_ids) != 256 or model.normalize(" A  ﬁ\t") != "▁▁A▁▁ﬁ\t":
+        if len(byte_ids) != 256 or model.normalize(" A  \ufb01\t") != "▁▁A▁▁\ufb01\t":
             raise ValueError("the model must have byte fallback and the identity normalizer")
         if not set("".join(ids)) <= ids.keys():
             raise ValueError("every character of a piece must itself be a piece")
@@ -57,7 +58,7 @@ class Vocabulary:
         separable[:, 0x80:0xC0] = False
         for pair in {pair for piece in ids for pair in pairwise(piece.encode())}:
             separable[pair] = False
-        scores = [model.get_score(number) for number in range(len(model))]
+        scores = {piece: model.get_score(number) for piece, number in ids.items()}
         return cls(ids, scores, byte_ids, surfaces, separable)
 
     def pre_tokens(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ def word_hashes(texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[np.nda
 
 
 def word_spans(texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[np.ndarray, ...]:
-    """The texts' bytes, where each word starts and ends in them, and each text's offset in words."""
+    """The texts' bytes, where each word starts and ends, and each text's offset in words."""
     data, offsets = arrays.flat_bytes(pc.binary_join_element_wise(texts, "", chr(separators[0])))
     table = bytes(byte not in separators for byte in range(256))
     starts, ends = arrays.stretches(np.frombuffer(data.tobytes().translate(table), bool))

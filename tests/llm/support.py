@@ -37,7 +37,7 @@ def odd_rows(long_words: int = 60_000) -> list[tuple[int | None, str | None]]:
         (9004, prose(902, 90)),
         (9005, prose(903, 90)),
         (9005, prose(904, 90)),
-        (-9006, "ÄÖ 漢字 🙂 \x00 á ▁x"),
+        (-9006, "ÄÖ 漢字 🙂 \x00 a\u0301 ▁x"),
         (9007, prose(905, long_words)),
         (9008, "z" * long_words),
     ]

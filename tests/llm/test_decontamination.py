@@ -7,7 +7,8 @@ from airshed.llm import queries
 from airshed.llm.decontamination import GAP, MATCH, MISMATCH, align, contamination, decontaminate
 from tests.llm.support import documents, edited, odd_rows, prose, same_rows
 
-ITEMS = [(1, prose(1, 40)), (2, prose(2, 200)), (3, "of the of the " + prose(3, 20)), (4, "天地玄黄宇宙")]
+ITEMS = [(1, prose(1, 40)), (2, prose(2, 200)), (3, "of the of the " + prose(3, 20))]
+ITEMS += [(4, "天地玄黄宇宙")]
 
 
 def benchmark(spark, items):
@@ -41,14 +42,17 @@ def test_finds_verbatim_edited_and_partial_copies_and_nothing_else(spark):
         5: " ".join(long_item[50:65]),
         6: "甲天地玄黄宇宙乙",
     }
-    clean = {10: " ".join(long_item[50:58]), 11: "of the " * 300, 12: " ".join(sorted(item.split()))}
-    rows = [(n, f"{prose(n + 50, 300)} {text} {prose(n + 90, 300)}") for n, text in (leaks | clean).items()]
+    clean = {10: " ".join(long_item[50:58]), 11: "of the " * 300}
+    clean[12] = " ".join(sorted(item.split()))
+    planted = (leaks | clean).items()
+    rows = [(n, f"{prose(n + 50, 300)} {text} {prose(n + 90, 300)}") for n, text in planted]
     rows += [*odd_rows(), (7, f"{prose(7, 200_000)} {item}")]
     found = contamination(documents(spark, rows), benchmark(spark, ITEMS)).collect()
 
     assert len(found) == len(rows)
     by_id = {row.doc_id: row for row in found if row.contaminated}
-    assert {n: row.item_id for n, row in by_id.items()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 2, 6: 4, 7: 1}
+    items = {n: row.item_id for n, row in by_id.items()}
+    assert items == {1: 1, 2: 1, 3: 1, 4: 1, 5: 2, 6: 4, 7: 1}
     assert by_id[1][1:] == by_id[2][1:] == (True, 1, 1, 80, 1.0, 300, 340)
     assert by_id[3].score == best_score(item.split(), dict(rows)[3].split())
 

@@ -49,7 +49,8 @@ def test_the_whole_text_counts(spark, model):
 
 def test_odd_rows(spark, model):
     rows = [*odd_rows(), (1, "12 - 3!"), (2, "漢")]
-    for row, (doc_id, text) in zip(identify_language(documents(spark, rows), model).collect(), rows):
+    found = identify_language(documents(spark, rows), model).collect()
+    for row, (doc_id, text) in zip(found, rows, strict=True):
         assert row.doc_id == doc_id
         if any(map(str.isalpha, text or "")):
             assert row.lang_pred in LANGUAGES and 0.5 <= row.score <= 1

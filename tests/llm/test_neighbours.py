@@ -43,13 +43,15 @@ def test_recall_over_several_shards_and_blocks(spark):
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     others = np.random.default_rng(2).normal(size=(900, 3)).tolist()
     frame = embeddings(spark, [(n, others[n] if n % 3 else [1.0, 2.0, 3.0]) for n in range(900)])
-    found = nearest_neighbours(frame, frame.where("vec_id = 6"), 5, SearchOptions(shard_components=900))
+    options = SearchOptions(shard_components=900)
+    found = nearest_neighbours(frame, frame.where("vec_id = 6"), 5, options)
     assert [row.vec_id for row in sorted(found.collect())] == [0, 3, 9, 12, 15]
 
 
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [-inf, 1.0], [1.0, 0.0, 0.0]]
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 1e-300]), (2, [1e300, 0.0]), (2, [-1.0, 0.0])]
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [0.0, 1e-300])]
+    rows += [(2, [1e300, 0.0]), (2, [-1.0, 0.0])]
     frame = embeddings(spark, [*rows, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
     found = nearest_neighbours(frame, frame.where("vec_id = 0 OR vec_id >= 10"))
     assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 1.0), (0, 2, 1, 0.0)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airshed.llm import queries
 from airshed.llm.pseudonyms import feistel, pseudonymize
 from tests.llm.support import documents, odd_rows, prose, same_rows
+from tests.support import executed_plan
 
 # All personal data here is made up for the test, or a published example number.
 VALUES = {
@@ -29,7 +30,7 @@ VALUES = {
     "3782-822463-10005": "card",
     "4111111111111112": "account",
 }
-LOOK_ALIKES = "2023-02-29 1850-01-01 999.1.1.1 1.2.3.4.5 000-12-3456 DE00370400440532013000 v2.0 a@b"
+LOOK_ALIKES = "2023-02-29 1850-01-01 999.1.1.1 1.2.3.4.5 000-12-3456 DE00370400440532013000 a@b"
 
 
 def digits(text):
@@ -46,7 +47,7 @@ def pseudonym(spark):
     rows = [(n, f"é {value}, x") for n, value in enumerate(VALUES)]
     found = pseudonymize(documents(spark, rows), "key").collect()
     assert [row.kinds for row in found] == [[kind] for kind in VALUES.values()]
-    return {value: row.text.removeprefix("é ").removesuffix(", x") for value, row in zip(VALUES, found)}
+    return dict(zip(VALUES, (row.text.removeprefix("é ").removesuffix(", x") for row in found)))
 
 
 def test_the_network_permutes_its_whole_domain(spark):
@@ -68,7 +69,8 @@ def test_pseudonyms_differ_and_keep_layout_and_validity(pseudonym):
         if kind in ("card", "account"):
             assert passes_luhn(new) == (kind == "card")
         if kind == "iban":
-            assert int("".join(str(int(c, 36)) for c in new[4:].replace(" ", "") + new[:4])) % 97 == 1
+            rotated = new[4:].replace(" ", "") + new[:4]
+            assert int("".join(str(int(c, 36)) for c in rotated)) % 97 == 1
     assert pseudonym["+44 20 7946 0958"].startswith("+44 ")
 
 
@@ -90,11 +92,11 @@ def test_the_key_restores_the_texts(spark):
 
 
 def test_look_alikes_and_odd_rows_stay_and_no_python_runs(spark, tmp_path):
-    rows = [*odd_rows(), (1, LOOK_ALIKES)]
+    rows = [*odd_rows(), (1, LOOK_ALIKES), (2, "v2.0")]
     documents(spark, rows).write.parquet(path := str(tmp_path / "docs"))
     found = pseudonymize(spark.read.parquet(path), "key")
     assert same_rows(found.collect(), [(*row, []) for row in rows])
-    assert not re.search("Python|Arrow|Exchange", found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow|Exchange", executed_plan(found))
     assert pseudonymize(documents(spark, []), "key").collect() == []
 
 

@@ -31,13 +31,14 @@ def test_lasso_meets_its_optimality_conditions():
 def test_few_rules_learn_a_conjunction_and_compile_to_the_same_scores(spark):
     values = np.random.default_rng(1).random((3000, 4))
     statistics, truth = dict(zip("abcd", values.T)), (values[:, 0] > 0.6) & (values[:, 1] < 0.5)
-    model = fit_rules({name: column[:2000] for name, column in statistics.items()}, truth[:2000] * 1.0)
+    model = fit_rules(dict(zip("abcd", values[:2000].T)), truth[:2000] * 1.0)
     odds = model.intercept + sum(
         weight * np.all([condition.holds(statistics) for condition in rule], axis=0)
         for rule, weight in model.weights.items()
     )
     assert len(model.weights) < 20 and np.mean((odds > 0)[2000:] == truth[2000:]) > 0.98
-    scored = spark.createDataFrame(values.tolist(), [*"abcd"]).select(model.probability(F.struct("*")))
+    frame = spark.createDataFrame(values.tolist(), [*"abcd"])
+    scored = frame.select(model.probability(F.struct("*")))
     assert [score for (score,) in scored.collect()] == pytest.approx(1 / (1 + np.exp(-odds)))
 
 
@@ -45,7 +46,8 @@ def test_statistics_by_hand(spark):
     docs = documents(spark, [(1, "Go go GO go\n$12.\n$12."), (2, None)])
     filled, empty = (row.statistics for row in docs.select(text_statistics()).collect())
     shares = [3 / 21, 4 / 21, 5 / 21, 2 / 21, 2 / 21]
-    assert filled == pytest.approx([*shares, log1p(6), 16 / 6, 4 / 6, 3 / 6, 4 / 6, 1 / 4, log1p(2), 1 / 3])
+    words = [log1p(6), 16 / 6, 4 / 6, 3 / 6, 4 / 6, 1 / 4]
+    assert filled == pytest.approx([*shares, *words, log1p(2), 1 / 3])
     assert set(empty) == {0}
 
 
@@ -63,7 +65,9 @@ def test_odd_rows_and_labels(spark):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize(("known", "score"), [([], 1 / 2), ([(1, 1)], 2 / 3), ([(1, 0), (1, 1)], 1 / 2)])
+@pytest.mark.parametrize(
+    ("known", "score"), [([], 1 / 2), ([(1, 1)], 2 / 3), ([(1, 0), (1, 1)], 1 / 2)]
+)
 def test_too_few_labels_give_their_ratio(spark, known, score):
     docs = documents(spark, [(1, "text")])
     model = fit_quality_model(docs, labels(spark, known))

@@ -90,4 +90,5 @@ def test_query_on_the_sample(spark, sample_data):
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, size, spans, kept in brute_force(list(zip(table["doc_id"], table["text"])), 400)
     ]
-    assert same_rows(queries.repeat_removal(spark, str(sample_data / "sf0.001")).collect(), expected)
+    found = queries.repeat_removal(spark, str(sample_data / "sf0.001"))
+    assert same_rows(found.collect(), expected)

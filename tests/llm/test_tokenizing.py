@@ -19,7 +19,7 @@ from airshed.llm.token_counts import (
 from airshed.llm.vocabulary import DEFAULT_MODEL, Vocabulary
 from tests.llm.support import documents, odd_rows, prose, same_rows
 
-HARD = ["<s>a</s><unk><0x41>", "a\r\n\r\nb", "▁ ▁▁a", "�﻿", "𝔘 😀😀", "=" * 77, "1234.50"]
+HARD = ["<s>a</s><unk><0x41>", "a\r\n\r\nb", "▁ ▁▁a", "\ufffd\ufeff", "𝔘 😀😀", "=" * 77, "1234.50"]
 HARD += [" " * n + tail for n in range(40) for tail in ("", "the", "\n")]
 
 
@@ -40,7 +40,8 @@ def test_every_piece_and_random_joins_encode_as_in_the_library(vocabulary, libra
         texts += ["".join(draw.choices(pool, k=draw.randint(2, 30))) for _ in range(3000)]
     ids = Encoder(vocabulary).encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
-    assert Decoder(vocabulary).decode(ids).to_pylist() == [library.decode(i) for i in ids.to_pylist()]
+    decoded = Decoder(vocabulary).decode(ids)
+    assert decoded.to_pylist() == list(map(library.decode, ids.to_pylist()))
 
 
 def test_any_ids_decode_as_in_the_library(vocabulary, library):
@@ -70,7 +71,8 @@ def test_round_trip_query(spark, sample_data, library):
         ids = library.encode(row["text"])
         digests = digest(",".join(map(str, ids))), digest(library.decode(ids))
         expected.append((row["doc_id"], len(ids), *digests))
-    assert same_rows(queries.piece_round_trip(spark, str(sample_data / "sf0.01")).collect(), expected)
+    found = queries.piece_round_trip(spark, str(sample_data / "sf0.01"))
+    assert same_rows(found.collect(), expected)
 
 
 def viterbi(text, scores):
@@ -116,4 +118,5 @@ def test_no_rows_and_only_empty_texts(spark, vocabulary):
     for rows in ([], [(1, None), (2, "")]):
         docs = documents(spark, rows)
         assert same_rows(encode(docs, vocabulary, True).collect(), [(n, [], "") for n, _ in rows])
-        assert same_rows(count_tokens(docs, vocabulary).collect(), [(n, 0, 0, 0.0) for n, _ in rows])
+        counts = count_tokens(docs, vocabulary).collect()
+        assert same_rows(counts, [(n, 0, 0, 0.0) for n, _ in rows])
