@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the ``STAGES`` to the documents, storing each result in the shared checkpoint folder."""
+    """Apply the ``STAGES`` to the documents, storing each result in the checkpoint folder."""
     docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
         docs = scratch.keep(stage(spark, docs, sf_dir))
