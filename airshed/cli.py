@@ -144,7 +144,8 @@ def _repair(warehouse: Warehouse, _: Namespace) -> None:
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the small files of a table, or of some of its partitions."""
     table, target_bytes = _TABLES[args.table], args.megabytes * 1024 * 1024
-    print("compacted", sorted(compaction.compact(warehouse, table, args.partitions, target_bytes)))
+    merged = compaction.compact(warehouse, table, args.partitions or None, target_bytes)
+    print("compacted", sorted(merged))
 
 
 def _archive(warehouse: Warehouse, args: Namespace) -> None:

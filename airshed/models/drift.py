@@ -97,7 +97,8 @@ def score_sensors(
 
 def _sensor_days(facts: DataFrame) -> DataFrame:
     """Per sensor and day, the ``level`` of its valid values and the share that is ``unusable``."""
-    usable, possible = is_usable("value_num"), f"{is_finite('value_num')} AND value_num > {_ABSOLUTE_ZERO}"
+    usable = is_usable("value_num")
+    possible = f"{is_finite('value_num')} AND value_num > {_ABSOLUTE_ZERO}"
     days = reusable(
         facts.groupBy(*SERIES, "date_id").agg(
             F.expr(f"avg(log1p(value_num)) FILTER (WHERE {usable}) AS logarithmic"),
@@ -122,8 +123,10 @@ def _last_day(days: DataFrame) -> date | None:
     return max((day for day in sensors if sensors[day] >= _ACTIVE_SHARE * busiest), default=None)
 
 
-def _split_periods(days: DataFrame, last_day: date | None, recent_days: int, min_days: int) -> DataFrame:
-    """Mark the ``recent`` days, and give each its level relative to the earlier ones as ``mean``."""
+def _split_periods(
+    days: DataFrame, last_day: date | None, recent_days: int, min_days: int
+) -> DataFrame:
+    """Mark the ``recent`` days; ``mean`` is a day's level relative to the earlier ones."""
     sensor = f"OVER (PARTITION BY {', '.join(SERIES)})"
     earlier_level = "if(recent, NULL, level)"
     return reusable(
@@ -142,7 +145,7 @@ def _with_surroundings(days: DataFrame, locations: DataFrame) -> DataFrame:
     day = [*SERIES, "date_id"]
     placed = days.where("mean IS NOT NULL").select(*day, "mean")
     placed = placed.join(positions(locations), "location_sk")
-    estimated = with_neighbour_estimate(placed, ["parameter_sk"]).select(*day, "neighbours", "estimate")
+    estimated = with_neighbour_estimate(placed, ["parameter_sk"]).drop("mean", "point")
     return days.join(estimated, day, "left").fillna(0, ["neighbours", "estimate"])
 
 

@@ -17,7 +17,9 @@ def file_sizes(
 ) -> dict[int, tuple[int, int]]:
     """The number of data files and their bytes in each partition. No file is opened."""
     folder, label = warehouse.path(table), table.partitioning.column
-    stored = [found for found in warehouse.partitions(table) if not partitions or found in partitions]
+    stored = warehouse.partitions(table)
+    if partitions is not None:
+        stored &= set(partitions)
     if not stored:
         return {}
     paths = [f"{folder}/{label}={partition}" for partition in stored]

@@ -35,7 +35,7 @@ SET_ASIDE_ANSWERS = Table(
 
 
 def ingest_answers(warehouse: Warehouse, answers: DataFrame) -> Ingested:
-    """``ingest`` the first page of each load in ``API_ANSWERS``; its files keep their ``answer_id``."""
+    """``ingest`` each load's first page in ``API_ANSWERS``; the files keep their ``answer_id``."""
     with Scratch(warehouse.spark) as scratch:
         text = f"if(outcome = '{PAGE}', NULL, body) AS payload"
         read = scratch.keep(api_pages.read_answers(answers).selectExpr("* EXCEPT (body)", text))

@@ -95,7 +95,8 @@ def release(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
 
     Returns every quarantined row's outcome: ``uncorrected`` and ``still_faulty`` rows stay, with
     their current faults. ``released`` rows join the clean layer before they leave the quarantine,
-    so a stop loses none. ``dropped``, ``stored`` and ``repeat`` rows, as in ``outcomes``, just leave.
+    so a stop loses none. ``dropped``, ``stored`` and ``repeat`` rows, as in ``outcomes``, just
+    leave.
     """
     latest = corrections.groupBy("raw_id").agg(
         F.expr("max(correction_id) AS correction_id"),

@@ -18,11 +18,11 @@ RAW_ARCHIVE = replace(RAW, name="measurements_raw_archive", serial=False)
 
 
 def archive_loads(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
-    """Move to ``RAW_ARCHIVE``, whole, each old ``ok`` load whose readings are all in the clean layer.
+    """Move to ``RAW_ARCHIVE``, whole, each old ``ok`` load whose readings are all normalized.
 
-    Returns each staged load's ``action``: it stays if it is ``recent``, having a row from the cutoff
-    on, ``not_ok`` or ``pending``, and else is ``archived``. Rows are archived before they are deleted
-    and never twice, so running again finishes a stopped move.
+    Returns each staged load's ``action``: it stays if it is ``recent``, having a row from the
+    cutoff on, ``not_ok`` or ``pending``, and else is ``archived``. Rows are archived before they
+    are deleted and never twice, so running again finishes a stopped move.
     """
     decisions = _decide(warehouse, cutoff)
     moving = decisions.where("action = 'archived'").select("load_id")

@@ -18,6 +18,7 @@ from airshed.tables import (
     FACT,
     RUN_EVENTS,
     RUNS,
+    STAR,
     Table,
 )
 
@@ -41,7 +42,7 @@ def wide_query(source: Callable[[Table], str]) -> str:
 
 def widen(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """The wide view of just the given facts."""
-    frames = {table.name: warehouse.read(table) for table in (DIM_DATE, DIM_PARAMETER, DIM_LOCATION)}
+    frames = {table.name: warehouse.read(table) for table in STAR if table != FACT}
     frames[FACT.name] = facts.selectExpr(*FACT.conformed)
     return warehouse.spark.sql(wide_query(lambda table: f"{{{table.name}}}"), **frames)
 

@@ -43,11 +43,13 @@ answers AS (
     FROM bodies
 ),
 first_pages AS (
-    SELECT * FROM answers WHERE usable QUALIFY answer_id = min(answer_id) OVER (PARTITION BY load_id)
+    SELECT * FROM answers WHERE usable
+    QUALIFY answer_id = min(answer_id) OVER (PARTITION BY load_id)
 ),
 results AS (
     SELECT answer_id, generate_subscripts(listed, 1) - 1 AS item, unnest(listed) AS result
-    FROM (SELECT *, json_extract({as_written('document')}, '$.results[*]') AS listed FROM first_pages)
+    FROM (SELECT *, json_extract({as_written('document')}, '$.results[*]') AS listed
+        FROM first_pages)
 ),
 parts AS (
     SELECT *, {_member('result', 'time')} AS instant, {_member('result', 'station')} AS station,

@@ -43,7 +43,7 @@ LINE_PATHS = {key: key for key in ANSWER_PATHS} | {
 
 
 def read_answers(answers: DataFrame) -> DataFrame:
-    """Add each saved answer's ``results`` as JSON texts, ``pages``, ``retry_after`` and ``outcome``.
+    """Add each answer's ``results`` as JSON texts, ``pages``, ``retry_after`` and ``outcome``.
 
     The outcome is ``page`` for a success whose body is one strict JSON object with a results array.
     Otherwise it is ``timeout``, ``rate_limited``, ``server_error``, ``refused`` or ``unreadable``.
@@ -65,7 +65,7 @@ def read_answers(answers: DataFrame) -> DataFrame:
 
 
 def choose_pages(read: DataFrame) -> DataFrame:
-    """Of the pages that ``read_answers`` found, a load's first is ``flattened``, others ``repeat``."""
+    """Of the pages in ``read_answers``, a load's first is ``flattened`` and others ``repeat``."""
     pages = read.where(f"outcome = '{PAGE}'")
     firsts = pages.groupBy("load_id").agg(F.expr("min(answer_id) AS first_page"))
     chosen = f"if(answer_id = first_page, '{FLATTENED}', '{REPEAT}')"

@@ -183,7 +183,8 @@ def _answers(rng: random.Random) -> list[tuple]:
     waits = [("Retry-After", "30"), ("retry-after", "soon"), ("RETRY-AFTER", "1234567"), ("a", "1")]
     rows = []
     for answer_id in range(90):
-        number = rng.choice([41, rng.randrange(1, 12), rng.randrange(60, 90), rng.randrange(60, 90)])
+        stored = [41, rng.randrange(1, 12)]
+        number = rng.choice([*stored, rng.randrange(60, 90), rng.randrange(60, 90)])
         request = ("feed_a", f"/readings?day={number % 5}", number // 5)
         status = rng.choice([200] * 7 + [None, 404, 429, 503])
         headers = rng.choice([None, *(rng.sample(waits, count) for count in (0, 2, 2))])

@@ -147,7 +147,8 @@ def test_a_refused_page_is_staged_once_it_is_fetched_and_has_one_fingerprint(spa
     ingest_answers(warehouse, frame(spark, API_ANSWERS, answers[:1]))
     assert warehouse.read(REGISTRY).isEmpty()
     assert ingest_pages(warehouse, delivery(spark, {1: line})).rows == 1
-    assert [ingest_answers(warehouse, frame(spark, API_ANSWERS, answers)).rows for _ in "ab"] == [1, 0]
+    for added in (1, 0):
+        assert ingest_answers(warehouse, frame(spark, API_ANSWERS, answers)).rows == added
     ingest(warehouse, delivery(spark, {3: flat}))
 
     step = run_etl(warehouse, "pages").steps["normalize_from_raw"]

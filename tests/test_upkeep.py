@@ -101,7 +101,8 @@ def test_compaction_aims_at_the_target_size_and_leaves_compact_months_alone(spar
     facts = [fact(n, f"2024-12-{1 + n % 30:02}", n, n / 7) for n in range(30_000)]
     facts.append(fact(-1, "2024-11-30", 1, None))
     append_by_day(warehouse, FACT, frame(spark, FACT, facts), file_rows=600)
-    november, (files, size) = data_files(warehouse, FACT, NOVEMBER), file_sizes(warehouse, FACT)[202412]
+    november = data_files(warehouse, FACT, NOVEMBER)
+    files, size = file_sizes(warehouse, FACT)[202412]
     assert files == 60
 
     assert compact(warehouse, FACT, target_bytes=size // 3 + 1) == {202412}
