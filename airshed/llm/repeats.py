@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from airshed.llm import arrays
 from airshed.llm.corpus import ROW_KEY, prepare, row_key
 from airshed.llm.run_length_index import RunLengthIndex, join_passages
+from airshed.operators.joins import join_back
 from airshed.runtime import settings
 from airshed.runtime.scratch import Scratch
 
@@ -35,7 +36,7 @@ _HOME_BYTES = 1 << 12
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, crowd: int = 256) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_length: int = 400, crowd: int = 48) -> DataFrame:
     """Remove each byte covered by a ``min_length``-byte string that also starts anywhere else.
 
     Returns per row ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (byte ``start`` and
@@ -107,7 +108,7 @@ def _route(pending: DataFrame, anchors: DataFrame, length: int, crowd: int) -> D
         .where("n > 1")
         .drop("n")
     )
-    windows = anchors.drop("n").join(shared, "anchor")
+    windows = join_back(anchors.drop("n"), shared, ["anchor"])
     windows = windows.selectExpr("*", "shards > 1 AS crowded", f"start div {_SHARD_BYTES} AS part")
     together = [*_PASSAGE_KEY, "home", "crowded", "part"]
     cuts = (

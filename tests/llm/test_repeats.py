@@ -54,7 +54,7 @@ def test_index_holds_the_transform_and_finds_the_longest_other_match(passages):
     assert np.maximum(*index.matching_statistics(symbols)).tolist() == longest
 
 
-@pytest.mark.parametrize("crowd", [4, 256])
+@pytest.mark.parametrize("crowd", [4, 48, 256])
 def test_matches_brute_force_however_crowds_are_split(spark, crowd):
     base, passage = prose(1, 300), prose(2, 30)
     texts = [edited(base, seed, 4) for seed in range(25)] + [base] * 12
