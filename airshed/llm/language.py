@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm import arrays, gru
@@ -40,19 +40,25 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows that have a label and a letter.
 
-    The training sample is bounded: up to ``per_language`` texts of each label and ``sample_size``
-    in all, chosen by a hash of the text, and ``excerpt`` characters from a hashed place in each.
+    The training sample is bounded: about ``per_language`` distinct texts of each label and at most
+    ``sample_size`` in all, chosen by their hashes, and ``excerpt`` characters from a hashed place
+    in each. Of more than ``sample_size`` labels, the most frequent are learned.
     """
     prepare(labelled.sparkSession)
-    rows = labelled.select(F.col("lang").cast("string"), whole_text())
-    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    rows = (
+        labelled.select(F.col("lang").cast("string"), whole_text())
+        .where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+        .withColumn("draw", F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5)
+    )
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+    sizes = F.broadcast(sizes.orderBy(F.desc("texts"), "lang").limit(sample_size))
+    # A uniform draw times the number of texts estimates a text's rank, with no sort by label.
     start = f"1 + pmod(hash(text), greatest(1, length(text) - {excerpt - 1}))"
-    drawn = rows.selectExpr(
-        "lang", f"xxhash64({seed}, text) AS draw", f"substring(text, {start}, {excerpt}) AS text"
+    drawn = rows.join(sizes, "lang").selectExpr(
+        "lang", "draw * texts AS turn", f"substring(text, {start}, {excerpt}) AS text"
     )
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = drawn.distinct().withColumn("turn", turn).where(F.col("turn") <= per_language)
-    sample = sample.orderBy("turn", "draw", "lang").limit(sample_size).toArrow()
+    sample = drawn.where(F.col("turn") < per_language).distinct()
+    sample = sample.orderBy("turn", "lang").limit(sample_size).toArrow()
     if not len(sample):
         return LanguageModel([], None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
