@@ -19,6 +19,7 @@ from airshed.llm.corpus import prepare
 from airshed.llm.projection_forest import ProjectionForest
 from airshed.runtime import settings
 
+_FEWEST_COMPONENTS = 1 << 16
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -32,7 +33,7 @@ class SearchOptions:
     """The share of a shard's true nearest neighbours that the search is calibrated to find."""
     calibration_queries: int = 96
     shard_components: int = 1 << 21
-    """About how many vector components a shard, or a block of queries, holds."""
+    """About the most vector components that a shard, or a block of queries, holds."""
     seed: int = 0
 
 
@@ -85,8 +86,10 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _n_parts(rows: DataFrame, components: int) -> int:
+    """Enough parts to bound each one, and up to a part per core while they stay worth indexing."""
     total = rows.agg(F.sum(F.size("embedding"))).first()[0] or 1
-    return -(-total // components)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(-(-total // components), min(cores, total // _FEWEST_COMPONENTS))
 
 
 class _Shard:
