@@ -20,7 +20,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm import arrays, words
@@ -28,9 +28,12 @@ from airshed.llm.corpus import ROW_KEY, among, keep_lookup, packed, prepare, row
 from airshed.llm.prefix_tree import PrefixTree
 from airshed.llm.shingle_order import order_shared
 from airshed.operators.components import components
+from airshed.operators.joins import join_back
+from airshed.runtime import settings
 from airshed.runtime.scratch import Scratch
 
 _SHINGLES_PER_TILE_SET = 2048
+_TILE = ["home", "row", "column"]
 _MEMBER = ["home", "digest", "size", "shingles", "rarity", "copies", "homes"]
 
 
@@ -64,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
         F.min(F.struct(F.isnull("doc_id"), *ROW_KEY)).alias("winner")
     )
     stays = "id = winner.id AND version = winner.version AS stays"
-    verdicts = groups.join(winners, "component").selectExpr(*ROW_KEY, stays).distinct()
+    verdicts = join_back(groups, winners, ["component"]).selectExpr(*ROW_KEY, stays).distinct()
     verdicts = Scratch(docs.sparkSession).keep(verdicts)
     contested = keep_lookup(verdicts.select("id").distinct())
     decided = (
@@ -112,7 +115,7 @@ def _groups(
         totals = classes.groupBy("component").agg(
             F.min("first").alias("component_id"), F.sum("copies").alias("group_size")
         )
-        classes = classes.join(totals.where("group_size > 1"), "component")
+        classes = join_back(classes, totals.where("group_size > 1"), ["component"])
         if count_links:
             partners = links.groupBy("digest").agg(F.sum("partners").alias("partners"))
             classes = classes.join(partners, "digest", "left")
@@ -161,14 +164,13 @@ def _homes(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     shared = postings.groupBy("shingle").agg(
         F.min(F.xxhash64("digest")).alias("home"), F.count("*").alias("n")
     )
-    housed = postings.join(shared.where("n > 1"), "shingle")
+    housed = join_back(postings, shared.where("n > 1"), ["shingle"])
     return housed.groupBy("digest").agg(F.collect_set("home").alias("homes"))
 
 
-def _parts(members: DataFrame, tile_sets: int, name: str) -> DataFrame:
-    """Into how many parts each home's members must be dealt; a long set counts as several."""
-    weight = f"1 + size(shingles) div {_SHINGLES_PER_TILE_SET}"
-    return members.groupBy("home").agg(F.expr(f"ceil(sum({weight}) / {tile_sets}) AS {name}"))
+def _parts(tile_sets: int) -> Column:
+    """An aggregate: into how many parts some sets must be dealt. A long one counts as several."""
+    return F.expr(f"ceil(sum(1 + size(shingles) div {_SHINGLES_PER_TILE_SET}) / {tile_sets})")
 
 
 def _spanning_links(
@@ -177,8 +179,10 @@ def _spanning_links(
     """Enough links to connect all that the links within each home connect."""
     # The set whose shingles are all common is the nearest thing to a crowd's original.
     centrality = "struct(size(shingles) - size, substring(rarity, 1, 1), digest)"
-    pivots = members.groupBy("home").agg(F.expr(f"max_by(digest, {centrality}) AS pivot"))
-    homes = scratch.keep(_parts(members, tile_sets, "parts").join(pivots, "home"))
+    homes = members.groupBy("home").agg(
+        _parts(tile_sets).alias("parts"), F.expr(f"max_by(digest, {centrality}) AS pivot")
+    )
+    homes, figures = scratch.measure(homes, crowded="count_if(parts > 1)")
     part = "if(digest = pivot, sequence(0, parts - 1), array(pmod(xxhash64(digest, home), parts)))"
     tiles = members.join(homes, "home").selectExpr(
         *_MEMBER,
@@ -189,6 +193,8 @@ def _spanning_links(
         "digest = pivot AS pivot",
     )
     within_parts = scratch.keep(_search(tiles, threshold))
+    if not figures["crowded"]:
+        return within_parts
 
     divided = keep_lookup(homes.where("parts > 1").select("home"))
     crowded = scratch.keep(members.join(divided, "home", "left_semi"))
@@ -199,7 +205,9 @@ def _spanning_links(
 
 def _grid(stored: DataFrame, probes: DataFrame, tile_sets: int) -> DataFrame:
     """Tiles in which each set of ``stored`` meets each of its home's ``probes`` exactly once."""
-    shape = _parts(stored, tile_sets, "rows").join(_parts(probes, tile_sets, "columns"), "home")
+    rows = stored.groupBy("home").agg(_parts(tile_sets).alias("rows"))
+    columns = probes.groupBy("home").agg(_parts(tile_sets).alias("columns"))
+    shape = keep_lookup(rows.join(columns, "home"))
 
     def side(members: DataFrame, own: str, other: str, is_stored: bool) -> DataFrame:
         return members.join(shape, "home").selectExpr(
@@ -245,7 +253,9 @@ def _search(tiles: DataFrame, threshold: Fraction) -> DataFrame:
         found = pa.table(columns, names=["home", "digest", "root", "partners", "settled"])
         return found.filter(settled | (np.bincount(roots)[roots] > 1))
 
-    return tiles.groupBy("home", "row", "column").applyInArrow(
+    # Left to itself, Spark would reuse a shuffle by home and give all its tiles to one task.
+    tiles = tiles.repartition(settings.shuffle_partitions(tiles.sparkSession), *_TILE)
+    return tiles.groupBy(*_TILE).applyInArrow(
         run, "home long, digest string, root string, partners long, settled boolean"
     )
 

@@ -60,7 +60,7 @@ def order_shared(sets: DataFrame, total_shingles: int, threshold: Fraction) -> D
             .append_column("rarity", arrays.as_binary(levels[kept], offsets))
         )
 
-    block = F.pmod(F.xxhash64("digest"), F.lit(n)).alias("block")
+    block = F.pmod(F.xxhash64("digest", "id"), F.lit(n)).alias("block")
     blocks = sets.select("digest", "id", "size", "shingles", block).groupBy("block")
     asked = blocks.applyInArrow(ask, "bucket long, asker long, keys binary, counts binary")
     buckets = asked.groupBy("bucket")
