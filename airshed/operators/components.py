@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.runtime import settings
 from airshed.runtime.scratch import Scratch
 
 
@@ -15,11 +16,14 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     by a constant share, so even a long chain needs only logarithmically many passes, and a hub
     costs no more than its edges.
     """
-    merges: list[DataFrame] = []
-    edges, size = _simplify(edges, scratch)
-    while size:
-        merges.append(scratch.keep(_choose_leaders(edges, seed=len(merges))))
-        edges, size = _simplify(_relabel(edges, merges[-1]), scratch)
+    spark, merges = edges.sparkSession, []
+    edges, figures = scratch.measure(_simplify(edges), size="count(*)")
+    while size := figures["size"]:
+        # The graph shrinks fast, and so does the number of files worth writing.
+        tasks = max(spark.sparkContext.defaultParallelism, size // settings.task_rows(spark))
+        merges.append(scratch.keep(_choose_leaders(edges, seed=len(merges)).coalesce(tasks)))
+        contracted = _simplify(_relabel(edges, merges[-1])).coalesce(tasks)
+        edges, figures = scratch.measure(contracted, size="count(*)")
 
     labels = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
@@ -35,10 +39,8 @@ def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _simplify(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    proper = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    kept, figures = scratch.measure(proper.distinct(), size="count(*)")
-    return kept, figures["size"]
+def _simplify(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

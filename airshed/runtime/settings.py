@@ -9,7 +9,7 @@ TASK_ROWS = "spark.airshed.taskRows"
 
 
 def task_rows(spark: SparkSession) -> int:
-    """Number of compared pairs that may be left to a single task."""
+    """Number of graph edges, or of compared pairs, that is worth a task."""
     return int(spark.conf.get(TASK_ROWS, "100000"))
 
 
