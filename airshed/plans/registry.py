@@ -24,8 +24,8 @@ def of_ok_loads(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def of_load(rows: DataFrame, load_id: str) -> DataFrame:
-    """The rows of one load. Its id is a UUID, stored in lower case and given in any."""
-    return rows.where(F.col("load_id") == load_id.lower())
+    """The rows of one load. A UUID is stored in lower case, and may be given in any."""
+    return rows.where(F.col("load_id").isin(load_id, load_id.lower()))
 
 
 def read_load(warehouse: Warehouse, table: Table, load_id: str | None) -> DataFrame:

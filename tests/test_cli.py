@@ -1,10 +1,12 @@
 """A day in the life of the warehouse, from the command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from airshed.cli import main
-from airshed.tables import FACT, REGISTRY
-from tests.support import payload, tuples
+from airshed.plans.ledger import current_runs
+from airshed.tables import API_ANSWERS, FACT, PAYLOAD_CORRECTIONS, RAW, REGISTRY
+from tests.support import arrow_table, at, load, payload, stage, tuples
 
 
 @pytest.fixture
@@ -53,3 +55,22 @@ def test_land_load_query_and_withdraw(warehouse, airshed, landing):
     airshed("set-status", loads["sound.jsonl"], "failed")
     assert airshed("retract")[0] == 0
     assert warehouse.read(FACT).isEmpty()
+
+
+def test_single_steps_corrections_and_housekeeping(warehouse, airshed, tmp_path):
+    def saved(table, row):
+        pq.write_table(arrow_table(table, [row]), tmp_path / table.name)
+        return tmp_path / table.name
+
+    stage(warehouse, 1, [payload(), payload(value="n/a")])
+    run_id = airshed("start-run", "by hand")[1].strip()
+    assert airshed("normalize", "--quarantine", "--run-id", run_id) == (0, "added 1\n")
+    assert "released" in airshed("release", saved(PAYLOAD_CORRECTIONS, (1, 1001, payload(id=2))))[1]
+    airshed("finish-run", run_id, "ok")
+    assert tuples(current_runs(warehouse), "status", "rows_out") == [("ok", 1)]
+
+    assert airshed("compact", "measurements_clean") == (0, "compacted [202412]\n")
+    assert "pending" in airshed("archive", "2025-02-01")[1]
+    answer = (1, load(2), "feed_a", "/", 1, at("2025-03-03T00:00"), 200, None, '{"results": [{}]}')
+    assert airshed("stage-answers", saved(API_ANSWERS, answer))[0] == 0
+    assert warehouse.read(RAW).count() == 3
