@@ -30,7 +30,7 @@ from airshed.llm.shingle_order import order_shared
 from airshed.operators.components import components
 from airshed.operators.joins import join_back
 from airshed.runtime import settings
-from airshed.runtime.scratch import Scratch
+from airshed.runtime.scratch import Scratch, reusable
 
 _SHINGLES_PER_TILE_SET = 2048
 _TILE = ["home", "row", "column"]
@@ -82,44 +82,25 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
 def _groups(
     docs: DataFrame, n: int, threshold: Fraction, count_links: bool = False, tile_sets: int = 256
 ) -> DataFrame:
+    """The ``similarity_groups``, with row keys and each linked row's ``component`` and its size."""
     if n < 1 or not 0 < threshold <= 1 or threshold.denominator > 10**6:
         raise ValueError("n must be positive, and threshold in (0, 1] with at most six decimals")
-    spark = prepare(docs.sparkSession)
-    results = Scratch(spark)
-    with Scratch(spark) as scratch:
-        share = min(1, 2 * (1 - threshold))
-        sets, ordered = _ordered(_shingle_sets(docs, n, share), threshold, scratch)
-        rows = results.keep(sets.drop("shingles"))
-        representatives = ordered.groupBy("digest").agg(F.min("id").alias("id"))
-        candidates = keep_lookup(representatives.select("id"))
-
-    with Scratch(spark) as scratch:
+    rows, candidates = _screen(docs, n, threshold)
+    with Scratch(docs.sparkSession) as scratch:
         classes = scratch.keep(
             rows.where("size > 0")
             .groupBy("digest")
             .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
         )
         whole = _shingle_sets(among(docs, candidates), n, 1).dropDuplicates(["digest"])
-        ordered = scratch.keep(_ordered(whole, threshold, scratch)[1])
-        homes = _homes(ordered, threshold).join(classes.drop("first"), "digest")
-        members = ordered.join(homes, "digest").withColumn("home", F.explode("homes"))
-        members = scratch.keep(members.select(*_MEMBER))
+        members = _members(whole, classes, threshold, scratch)
         if count_links:
             links = scratch.keep(_search(_grid(members, members, tile_sets), threshold))
-        else:
-            links = _spanning_links(members, threshold, tile_sets, scratch)
-
-        labels = components(links.selectExpr("digest AS a", "root AS b"), scratch)
-        classes = classes.join(labels.withColumnRenamed("node", "digest"), "digest", "left")
-        classes = classes.withColumn("component", F.coalesce("component", "digest"))
-        totals = classes.groupBy("component").agg(
-            F.min("first").alias("component_id"), F.sum("copies").alias("group_size")
-        )
-        classes = join_back(classes, totals.where("group_size > 1"), ["component"])
-        if count_links:
             partners = links.groupBy("digest").agg(F.sum("partners").alias("partners"))
             classes = classes.join(partners, "digest", "left")
-        groups = rows.join(results.keep(classes), "digest", "left")
+        else:
+            links = _spanning_links(members, threshold, tile_sets, scratch)
+        groups = rows.join(reusable(_connect(classes, links, scratch)), "digest", "left")
 
     groups = groups.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     if count_links:
@@ -127,6 +108,39 @@ def _groups(
     return groups.withColumnRenamed("size", "n_shingles")
 
 
+def _screen(docs: DataFrame, n: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each row's set's digest and size, and an ``id`` for each set that may link with another.
+
+    The unshared shingles within part of the hash range are a lower bound on all unshared ones.
+    """
+    with Scratch(prepare(docs.sparkSession)) as scratch:
+        share = min(1, 2 * (1 - threshold))
+        sets, ordered = _ordered(_shingle_sets(docs, n, share), threshold, scratch)
+        representatives = ordered.groupBy("digest").agg(F.min("id").alias("id"))
+        return reusable(sets.drop("shingles")), keep_lookup(representatives.select("id"))
+
+
+def _members(
+    sets: DataFrame, classes: DataFrame, threshold: Fraction, scratch: Scratch
+) -> DataFrame:
+    """Each set, ordered, once for each of its homes."""
+    ordered = scratch.keep(_ordered(sets, threshold, scratch)[1])
+    homes = _homes(ordered, threshold).join(classes.select("digest", "copies"), "digest")
+    members = ordered.join(homes, "digest").withColumn("home", F.explode("homes"))
+    return scratch.keep(members.select(*_MEMBER))
+
+
+def _connect(classes: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The classes in groups of several documents, with ``component_id`` and ``group_size``."""
+    labels = components(links.selectExpr("digest AS a", "root AS b"), scratch)
+    classes = classes.join(labels.withColumnRenamed("node", "digest"), "digest", "left")
+    classes = classes.withColumn("component", F.coalesce("component", "digest"))
+    totals = classes.groupBy("component").agg(
+        F.min("first").alias("component_id"), F.sum("copies").alias("group_size")
+    )
+    return join_back(classes, totals.where("group_size > 1"), ["component"])
+
+
 def _shingle_sets(docs: DataFrame, n: int, share: Fraction | int) -> DataFrame:
     """Each row's set: ``digest``, ``size``, and ``shingles`` in the lowest ``share`` of hashes."""
     highest = int((share * (2**64 - 1)) - 2**63)
