@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm import arrays, words
 from airshed.llm.corpus import ROW_KEY, keep_lookup, packed, prepare, row_key, whole_text
+from airshed.operators.joins import join_back
 from airshed.runtime import settings
 from airshed.runtime.scratch import Scratch
 
@@ -126,7 +127,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
             | (score >= MATCH * criteria.long_words)
             | (score >= MATCH * criteria.min_words) & (similarity >= criteria.min_similarity)
         )
-        leaks = passages.drop("words", "seeds").join(aligned.where(is_leak), "passage")
+        leaks = join_back(passages.drop("words", "seeds"), aligned.where(is_leak), ["passage"])
         placed = {name: F.col(name) + F.col("offset") for name in ("start", "end")}
         return Scratch(spark).keep(leaks.withColumns(placed).drop("passage", "offset"))
 
