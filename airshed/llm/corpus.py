@@ -8,7 +8,7 @@ from airshed.runtime.session import configure
 from airshed.runtime.sizing import spread
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-MAX_BROADCAST_IDS = 3_000_000
+MAX_BROADCAST_IDS = 2_000_000
 ROW_KEY = ["id", "version"]
 
 
