@@ -67,12 +67,12 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) ->
         F.min(F.struct(F.isnull("doc_id"), *ROW_KEY)).alias("winner")
     )
     stays = "id = winner.id AND version = winner.version AS stays"
-    verdicts = join_back(groups, winners, ["component"]).selectExpr(*ROW_KEY, stays).distinct()
-    verdicts = Scratch(docs.sparkSession).keep(verdicts)
-    contested = keep_lookup(verdicts.select("id").distinct())
+    decisions = join_back(groups, winners, ["component"]).selectExpr(*ROW_KEY, stays)
+    decisions = reusable(decisions.distinct())
+    contested = keep_lookup(decisions.select("id").distinct())
     decided = (
         packed(among(docs, contested), *row_key())
-        .join(verdicts, ROW_KEY, "left")
+        .join(decisions, ROW_KEY, "left")
         .withColumn("copy", F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("id")))
         .where("stays IS NULL OR stays AND copy = 1")
     )

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from airshed.llm import corpus
 from airshed.llm.piece_codec import decode
 from airshed.llm.vocabulary import Vocabulary
 from tests.llm.support import documents, edited, odd_rows, prose, same_rows
@@ -29,7 +30,11 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_every_stage_takes_effect(spark, folder):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_every_stage_takes_effect(spark, folder, broadcast, monkeypatch, request):
+    if not broadcast:
+        monkeypatch.setattr(corpus, "MAX_BROADCAST_IDS", -1)
+        request.getfixturevalue("as_if_large")
     texts = decode(corpus_pipeline.run(spark, folder), Vocabulary.load())
     assert same_rows(texts.collect(), [*CLEAN, (63, SECRET[1].replace("made-up-1", "<SECRET>"))])
 
