@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm import arrays
-from airshed.llm.corpus import ROW_KEY, prepare, row_key
+from airshed.llm.corpus import ROW_KEY, keep_lookup, prepare, row_key
 from airshed.llm.run_length_index import RunLengthIndex, join_passages
 from airshed.operators.joins import join_back
 from airshed.runtime import settings
-from airshed.runtime.scratch import Scratch
+from airshed.runtime.scratch import Scratch, reusable
 
 _PASSAGE_KEY = [*ROW_KEY, "offset"]
 _SHARD_BYTES = 1 << 16
@@ -53,13 +53,21 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, crowd: int = 48) -> D
     prepare(docs.sparkSession)
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
     rows = docs.select(F.col("doc_id").cast("long"), *row_key(), content)
-    spans = _repeated_spans(rows.drop("doc_id"), min_length, crowd)
+    spans = _repeated_spans(_at_most_twice(rows.drop("doc_id")), min_length, crowd)
     marked = rows.join(spans, ROW_KEY, "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(
         _cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )
 
 
+def _at_most_twice(rows: DataFrame) -> DataFrame:
+    """No salt can part rows with one key, but two of them yield the spans that all of them get."""
+    common = keep_lookup(rows.groupBy("id").count().where("count > 2").select("id"))
+    counted = rows.join(common, "id", "left_semi").groupBy(*ROW_KEY, "text").count()
+    twice = counted.selectExpr(*ROW_KEY, "explode(array_repeat(text, int(least(count, 2)))) text")
+    return rows.join(common, "id", "left_anti").unionByName(reusable(twice))
+
+
 def _repeated_spans(rows: DataFrame, length: int, crowd: int) -> DataFrame:
     spark = rows.sparkSession
     pending, waiting = rows.withColumn("offset", F.lit(0).cast("long")), True

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airshed.llm import queries
+from airshed.llm import queries, repeats
 from airshed.llm.arrays import flat_bytes
 from airshed.llm.repeats import remove_repeats
 from airshed.llm.run_length_index import RunLengthIndex, join_passages
@@ -92,3 +92,19 @@ def test_query_on_the_sample(spark, sample_data):
     ]
     found = queries.repeat_removal(spark, str(sample_data / "sf0.001"))
     assert same_rows(found.collect(), expected)
+
+
+def test_thousands_of_copies_of_a_whole_row_fill_no_shard(spark, monkeypatch):
+    route, fullest = repeats._route, []
+
+    def watched(*arguments):
+        passages = route(*arguments)
+        fullest.extend(row["count"] for row in passages.groupBy("home").count().collect())
+        return passages
+
+    monkeypatch.setattr(repeats, "_route", watched)
+    copied, single = [(None, prose(1, 100)), (7, prose(2, 100))], [(None, "a"), (7, prose(3, 100))]
+    found = remove_repeats(documents(spark, copied * 2000 + single)).select("doc_id", "kept")
+    expected = [(None, b""), (7, b"")] * 2000 + [(n, text.encode()) for n, text in single]
+    assert same_rows([(row.doc_id, bytes(row.kept)) for row in found.collect()], expected)
+    assert max(fullest) <= 48
