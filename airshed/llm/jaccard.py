@@ -61,22 +61,22 @@ def similarity_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each of the ``similarity_groups``: the least id, and null ids last."""
+    """Keep one row of each of the ``similarity_groups``: the least id, and null ids last.
+
+    The texts meet the decisions in one anti-join. Only a row that stays and is itself repeated has
+    to be brought together with its copies, and each task first reduces those to one.
+    """
     groups = _groups(docs, n, Fraction(str(threshold))).where("group_size > 1")
-    winners = groups.groupBy("component").agg(
-        F.min(F.struct(F.isnull("doc_id"), *ROW_KEY)).alias("winner")
-    )
-    stays = "id = winner.id AND version = winner.version AS stays"
-    decisions = join_back(groups, winners, ["component"]).selectExpr(*ROW_KEY, stays)
-    decisions = reusable(decisions.distinct())
-    contested = keep_lookup(decisions.select("id").distinct())
-    decided = (
-        packed(among(docs, contested), *row_key())
-        .join(decisions, ROW_KEY, "left")
-        .withColumn("copy", F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("id")))
-        .where("stays IS NULL OR stays AND copy = 1")
-    )
-    return among(docs, contested, "left_anti").union(decided.select("doc.*"))
+    with Scratch(docs.sparkSession) as scratch:
+        members = scratch.keep(groups.groupBy("component", "doc_id", *ROW_KEY).count())
+        first = F.min(F.struct(F.isnull("doc_id"), *ROW_KEY, "count")).alias("first")
+        winners = members.groupBy("component").agg(first).select("first.*")
+        surplus = members.join(winners.where("count = 1"), ROW_KEY, "left_anti")
+        surplus = keep_lookup(surplus.select(*ROW_KEY))
+        repeated = keep_lookup(winners.where("count > 1").select(*ROW_KEY))
+    rows = packed(docs, *row_key())
+    once = rows.join(repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY)
+    return rows.join(surplus, ROW_KEY, "left_anti").unionByName(once).select("doc.*")
 
 
 def _groups(
@@ -166,7 +166,8 @@ def _shingle_sets(docs: DataFrame, n: int, share: Fraction | int) -> DataFrame:
 def _ordered(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The sets once stored, and the shared shingles of those that may link."""
     sets, figures = scratch.measure(sets, total="sum(size(shingles))")
-    return sets, order_shared(sets.where("size > 0"), figures["total"] or 0, threshold)
+    placed = sets.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    return sets, order_shared(placed.where("size > 0"), figures["total"] or 0, threshold)
 
 
 def _homes(ordered: DataFrame, threshold: Fraction) -> DataFrame:

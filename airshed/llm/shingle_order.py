@@ -24,8 +24,9 @@ _EXACT_UP_TO = 128
 def order_shared(sets: DataFrame, total_shingles: int, threshold: Fraction) -> DataFrame:
     """Reduce each set's ``shingles`` to those that another set has, by rising ``rarity`` level.
 
-    ``sets`` has ``digest``, ``id``, the full ``size`` and sorted ``shingles``. A set is left out if
-    its unshared shingles alone keep its similarity to every other set below ``threshold``.
+    ``sets`` has ``digest``, ``id``, the full ``size``, sorted ``shingles`` and a hashed ``place``
+    that differs even between equal rows. A set is left out if its unshared shingles alone keep its
+    similarity to every other set below ``threshold``.
     """
     n = max(-(-total_shingles // _BLOCK_SHINGLES), settings.shuffle_partitions(sets.sparkSession))
 
@@ -60,7 +61,7 @@ def order_shared(sets: DataFrame, total_shingles: int, threshold: Fraction) -> D
             .append_column("rarity", arrays.as_binary(levels[kept], offsets))
         )
 
-    block = F.pmod(F.xxhash64("digest", "id"), F.lit(n)).alias("block")
+    block = F.pmod("place", F.lit(n)).alias("block")
     blocks = sets.select("digest", "id", "size", "shingles", block).groupBy("block")
     asked = blocks.applyInArrow(ask, "bucket long, asker long, keys binary, counts binary")
     buckets = asked.groupBy("bucket")

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airshed.llm import queries
+from airshed.llm import jaccard, queries
 from airshed.llm.arrays import offsets_of
 from airshed.llm.jaccard import drop_near_duplicates, similarity_groups
 from airshed.llm.prefix_tree import PrefixTree
@@ -92,6 +92,20 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert same_rows(kept.collect(), documents(spark, stay).collect())
 
 
+def test_copies_of_a_whole_row_are_dealt_apart_and_one_stays(spark, monkeypatch):
+    order_shared, places = jaccard.order_shared, []
+
+    def watched(sets, *arguments):
+        places.append(sets.select("place").distinct().count())
+        return order_shared(sets, *arguments)
+
+    monkeypatch.setattr(jaccard, "order_shared", watched)
+    rows = [(None, prose(1, 50)), (4, prose(2, 50)), (5, prose(2, 50))]
+    kept = drop_near_duplicates(documents(spark, rows * 1000))
+    assert same_rows(kept.collect(), documents(spark, rows[:2]).collect())
+    assert places[0] == 3000
+
+
 def test_no_rows(spark):
     assert similarity_groups(documents(spark, [])).collect() == []
 
