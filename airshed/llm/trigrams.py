@@ -46,8 +46,8 @@ def query_for(pattern: str) -> Query:
 def postings(docs: DataFrame, only: set[str] | None = None) -> DataFrame:
     """The index: per ``trigram`` and ``segment`` of the id range, the ``ids`` that contain it.
 
-    Segments bound each list, however common the trigram. ``only`` restricts the index to the
-    trigrams that will be asked for; without it, the index can be stored and serve any later rule.
+    Segments bound each list, however common the trigram or an id. ``only`` restricts the index to
+    the trigrams that will be asked for; without it, the index can be stored for any later rule.
     """
     wanted = None if only is None else [int.from_bytes(t.encode(), "little") for t in only]
 
@@ -60,8 +60,9 @@ def postings(docs: DataFrame, only: set[str] | None = None) -> DataFrame:
             codes = (arrays.eight_bytes(data)[:-1] & 0xFFFFFF).view(np.int64)
             hits = np.flatnonzero(is_wanted.take(codes))
             rows = np.searchsorted(offsets, hits, side="right") - 1
-            entries = np.unique((codes[hits] << 32 | rows)[hits + 3 <= offsets[rows + 1]])
-            codes, ids = entries >> 32, batch["id"].to_numpy()[entries & 0xFFFFFFFF]
+            distinct, which = np.unique(batch["id"].to_numpy(), return_inverse=True)
+            entries = np.unique((codes[hits] << 32 | which[rows])[hits + 3 <= offsets[rows + 1]])
+            codes, ids = entries >> 32, distinct[entries & 0xFFFFFFFF]
             lists = arrays.run_offsets(codes, ids // SEGMENT_IDS)
             spelled = [code.to_bytes(3, "little") for code in codes[lists[:-1]].tolist()]
             yield pa.record_batch(
@@ -76,7 +77,7 @@ def postings(docs: DataFrame, only: set[str] | None = None) -> DataFrame:
     pieces = docs.select(join_id(), whole_text()).mapInArrow(
         run, "trigram string, segment long, ids array<long>"
     )
-    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("ids"))))
+    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_set("ids"))))
     return pieces.groupBy("trigram", "segment").agg(merged.alias("ids"))
 
 
