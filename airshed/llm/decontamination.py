@@ -6,7 +6,8 @@ stays findable however widely it has leaked. Passages around seeds are joined to
 them, and Smith-Waterman alignment over words scores each pair.
 
 Tasks are sent two tables of fixed size, word counts and a filter of the seeds. The benchmark itself
-is only ever joined, so it may be of any size.
+is only ever joined, so it may be of any size. Long items are aligned in overlapping windows, so
+neither a passage nor the cost of an alignment grows with the longest item.
 """
 
 from collections.abc import Iterable, Iterator
@@ -46,6 +47,12 @@ class Criteria:
     """A score worth so many matching words makes a leak, however long the item."""
     min_words: int = 5
     """A score worth fewer is chance, unless it is the whole item's."""
+    window_words: int = 256
+    """A longer item is aligned in windows of so many words, each overlapping the last by half."""
+
+    def __post_init__(self) -> None:
+        if self.seed_words < 1 or self.window_words < 2 * max(self.seed_words, self.long_words):
+            raise ValueError("a seed needs a word, and half a window must hold a seed and a leak")
 
 
 def contamination(
@@ -55,14 +62,16 @@ def contamination(
 
     That leak has the ``item_id``, alignment ``score``, ``similarity`` from 0 to 1, and the
     ``start`` and exclusive ``end`` among the document's words; ties go to the least item, then the
-    first place. A clean row has zero scores and nulls. Words are letters and digits in any case.
+    first place. Of an item longer than ``window_words``, these describe the best window. A clean
+    row has zero scores and nulls. Words are letters and digits in any case.
 
     Null and empty texts are clean, and items with fewer than ``seed_words`` words match only a
     whole text. Each row is judged by its own text where ids repeat or are null. Repeated items
     count once, and an item without an id still counts. No documents give no rows; no items leave
     all clean.
     """
-    best = "struct(item_id, score, similarity, start, end), struct(-score, item_id, start, item)"
+    order = "struct(-score, item_id, start, item, end)"
+    best = f"struct(item_id, score, similarity, start, end), {order}"
     leaks = _leaks(docs, benchmark, criteria).groupBy(*ROW_KEY).agg(
         F.count_distinct("item").alias("n_items"), F.expr(f"min_by({best}) AS best")
     )
@@ -108,7 +117,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
     """One row per passage of a document and item whose alignment meets the criteria."""
     spark = prepare(docs.sparkSession)
     with Scratch(spark) as scratch:
-        items, figures = scratch.measure(_items(benchmark), longest="max(size(item_words))")
+        items = _windows(_items(benchmark), criteria.window_words)
+        items, figures = scratch.measure(items, longest="max(size(item_words))")
         seeds = scratch.keep(_seeds(items, _surprisals(docs, items), criteria))
         # An alignment that strays further from a seed would have lost all its score to gaps.
         reach = (1 + MATCH // -GAP) * (figures["longest"] or 0)
@@ -116,10 +126,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
 
         distinct = passages.select("passage", "words", "seeds").dropDuplicates(["passage"])
         hits = distinct.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
-        pairs = hits.join(seeds, "seed").select("passage", "item").distinct()
-        pairs = pairs.join(items, "item").join(distinct.drop("seeds"), "passage")
+        pairs = hits.join(seeds, "seed").select("passage", "window").distinct()
+        pairs = pairs.join(items, "window").join(distinct.drop("seeds"), "passage")
         # Aligning is costly for its bytes, so these partitions must not be merged by size.
-        pairs = pairs.repartition(settings.shuffle_partitions(spark), "passage", "item")
+        pairs = pairs.repartition(settings.shuffle_partitions(spark), "passage", "window")
         aligned = pairs.mapInArrow(_align_pairs, f"passage string, item long, {_ALIGNMENT}")
         score, similarity = F.col("score"), F.col("similarity")
         is_leak = (
@@ -143,6 +153,18 @@ def _items(benchmark: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "item_id long, item long, item_words array<long>")
 
 
+def _windows(items: DataFrame, size: int) -> DataFrame:
+    """Each item's words as windows that cover them all; the last one ends where the item does."""
+    last = f"greatest(size(item_words) - {size}, 0)"
+    starts = f"explode(array_union(sequence(0, {last}, {size // 2}), array({last}))) AS start"
+    return items.selectExpr("*", starts).selectExpr(
+        "item_id",
+        "item",
+        "xxhash64(item, start) AS window",
+        f"slice(item_words, start + 1, {size}) AS item_words",
+    )
+
+
 def _surprisals(docs: DataFrame, items: DataFrame) -> np.ndarray:
     """Bits per occurrence in the whole corpus, for each hash slot that holds a word of an item."""
     slots = items.select(F.explode("item_words").alias("word"))
@@ -175,9 +197,10 @@ def _seeds(items: DataFrame, surprisals: np.ndarray, criteria: Criteria) -> Data
             bits = running[ends] - running[starts]
             medians = bits[np.lexsort([bits, owner])][(bounds[owner] + bounds[owner + 1] - 1) // 2]
             rare = bits >= np.minimum(medians, criteria.seed_bits)
-            yield pa.record_batch({"seed": grams[rare], "item": batch["item"].take(owner[rare])})
+            windows = batch["window"].take(owner[rare])
+            yield pa.record_batch({"seed": grams[rare], "window": windows})
 
-    return items.mapInArrow(run, "seed long, item long")
+    return items.mapInArrow(run, "seed long, window long")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:

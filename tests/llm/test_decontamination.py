@@ -69,6 +69,20 @@ def test_a_widespread_leak_odd_items_and_shared_ids(spark):
     assert same_rows(kept.collect(), documents(spark, clean).collect())
 
 
+def test_any_part_of_a_very_long_item_is_found_by_bounded_alignments(spark):
+    book = prose(20, 50_003).split()
+    excerpts = [book[:13], book[250:263], book[-13:], book, book[900:908], [ITEMS[0][1]]]
+    rows = [(n, " ".join(["before", *words, "after"])) for n, words in enumerate(excerpts)]
+    items = benchmark(spark, [*ITEMS, (9, " ".join(book))])
+    found = sorted(contamination(documents(spark, rows), items).collect())
+    assert [(row.n_items, row.item_id, row.score // MATCH) for row in found] == [
+        *[(1, 9, 13)] * 3,
+        (1, 9, 256),
+        (0, None, 0),
+        (1, 1, 40),
+    ]
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     found = contamination(documents(spark, [(1, "a b c")]), benchmark(spark, [])).collect()
