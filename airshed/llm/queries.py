@@ -16,12 +16,14 @@ from airshed.llm.piece_codec import encode
 from airshed.llm.pseudonyms import pseudonymize
 from airshed.llm.quality import fit_quality_model, score_quality
 from airshed.llm.repeats import remove_repeats
+from airshed.llm.rule_ensemble import RuleEnsemble
 from airshed.llm.secret_scan import BASE_RULES, find_secrets
 from airshed.llm.token_counts import count_tokens
 from airshed.llm.vocabulary import Vocabulary
 
 QUALITY_THRESHOLD = 0.3
 PSEUDONYM_SECRET = "spark.airshed.pseudonymSecret"
+_QUALITY_TEST_FOLD = (5, 0)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +110,17 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, data_dir, "documents"), Vocabulary.load())
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The classifier of a folder's labelled documents, with a fifth held out to measure it."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*_QUALITY_TEST_FOLD))
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the ``held_out`` fifth's labels."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
-    model = fit_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*_QUALITY_TEST_FOLD)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
-    scored = score_quality(docs, model)
+    scored = score_quality(docs, quality_model(spark, data_dir))
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 

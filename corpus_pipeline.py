@@ -12,17 +12,16 @@ from airshed.llm.corpus import read_table
 from airshed.llm.decontamination import decontaminate
 from airshed.llm.jaccard import drop_near_duplicates
 from airshed.llm.piece_codec import encode
-from airshed.llm.quality import filter_quality, fit_quality_model
-from airshed.llm.queries import QUALITY_THRESHOLD
+from airshed.llm.quality import filter_quality
+from airshed.llm.queries import QUALITY_THRESHOLD, quality_model
 from airshed.llm.secret_scan import redact_secrets
 from airshed.llm.vocabulary import Vocabulary
 from airshed.runtime.scratch import Scratch
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the labelled ones, rejects."""
-    model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return filter_quality(docs, model, QUALITY_THRESHOLD)
+    """Drop the documents that the folder's classifier rejects; ``docs`` need not have labels."""
+    return filter_quality(docs, quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

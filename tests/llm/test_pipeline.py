@@ -54,3 +54,9 @@ def test_stages_pass_odd_rows_and_extra_columns_on(spark, folder, rows):
         docs = spark.createDataFrame(kept.toArrow())
     assert same_rows(docs.collect(), documents(spark, list(dict.fromkeys(rows))).collect())
     assert corpus_pipeline.tokenize(spark, docs, folder).count() == docs.count()
+
+
+def test_a_batch_without_labelled_rows_is_judged_by_the_folder_s_model(spark, folder):
+    clean, junk = (1000, prose(1000, 120)), (1001, prose(1001, 120).replace(" ", "### "))
+    kept = corpus_pipeline.keep_quality(spark, documents(spark, [clean, junk]), folder)
+    assert same_rows(kept.select("doc_id", "text").collect(), [clean])
