@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by cosine: a projection forest per shard, then exact reranking.
 
-Vectors are dealt into shards of bounded size by a hash of their id, so neither clusters nor copies
-make a shard hot. Every shard indexes all its vectors and answers the queries in blocks, and Spark
-merges the shards' few best. How many leaves a query visits is not guessed: each shard compares
-some of its queries with brute force and visits as many as the wanted recall takes.
+A first projection tree divides the vectors into ``regions``, and a query goes to those near it. A
+region that clusters or copies make large is dealt into shards of bounded size by a hash. Every
+shard indexes all its vectors and answers its queries in blocks, and Spark merges the shards' few
+best. How many leaves a query visits is not guessed: each shard compares some of its queries with
+brute force and visits as many as the wanted recall takes.
 """
 
 from dataclasses import dataclass
@@ -11,15 +12,19 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from airshed.llm import arrays
 from airshed.llm.corpus import prepare
-from airshed.llm.projection_forest import ProjectionForest
+from airshed.llm.projection_forest import ProjectionForest, as_matrix, as_units
+from airshed.llm.regions import Regions
+from airshed.operators.joins import join_back
 from airshed.runtime import settings
+from airshed.runtime.scratch import reusable
 
 _FEWEST_COMPONENTS = 1 << 16
+_REGION = ["dimension", "region"]
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -34,6 +39,12 @@ class SearchOptions:
     calibration_queries: int = 96
     shard_components: int = 1 << 21
     """About the most vector components that a shard, or a block of queries, holds."""
+    sample_components: int = 1 << 22
+    """The most vector components that are brought together to draw the borders of the regions."""
+    region_recall: float = 0.99
+    """The share of the true nearest neighbours that must lie in the regions that queries visit."""
+    pilot_queries: int = 256
+    """How many queries are compared with all vectors to measure that share."""
     seed: int = 0
 
 
@@ -50,24 +61,38 @@ def nearest_neighbours(
     """
     spark = prepare(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries)
-    shards, blocks = (_n_parts(rows, options.shard_components) for rows in (vectors, queries))
-    key = ["dimension", "shard", "block"]
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        placed = rows.selectExpr(
-            "vec_id",
-            "embedding",
-            "size(embedding) AS dimension",
-            f"pmod(xxhash64(vec_id), {n_own}) AS {own}",
-            f"explode(sequence(0L, {n_other - 1})) AS {other}",
+    lengths = vectors.groupBy("dimension").agg(F.sum("dimension").alias("n"))
+    total, dimension = lengths.selectExpr("nvl(sum(n), 1)", "max_by(dimension, n)").first()
+    cores = spark.sparkContext.defaultParallelism
+    # Enough parts to bound each one, and up to a part per core while they stay worth indexing.
+    parts = max(-(-total // options.shard_components), min(cores, total // _FEWEST_COMPONENTS))
+
+    regions = Regions.fit(vectors, dimension or 1, parts, options.sample_components, options.seed)
+    vectors = reusable(regions.place(vectors).distinct())
+    reach = regions.reach(vectors, queries, k, options.region_recall, options.pilot_queries)
+    queries = reusable(regions.route(vectors, queries, k, reach))
+    queries = queries.withColumn("region", F.explode("regions")).drop("regions")
+
+    def divided(rows: DataFrame, name: str, components: float) -> DataFrame:
+        n = f"greatest(1, bigint(round(sum(dimension) / {components}))) AS {name}s"
+        return rows.groupBy(*_REGION).agg(F.expr(n))
+
+    shards = divided(vectors, "shard", total / parts)
+    grid = reusable(shards.join(divided(queries, "block", options.shard_components), _REGION))
+    key = [*_REGION, "shard", "block"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = join_back(rows, grid, _REGION).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64(vec_id, embedding), {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
         )
         # Searching is costly for its bytes, so these partitions must not be merged by size.
-        return placed.repartition(settings.shuffle_partitions(spark), *key)
+        return placed.repartition(settings.shuffle_partitions(spark), *key).groupBy(*key)
 
     found = (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .groupBy(*key)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(*key))
+        dealt(vectors, "shard", "block")
+        .cogroup(dealt(queries, "block", "shard"))
         .applyInArrow(
             lambda shard, block: _search(shard, block, k, options),
             "query_id long, vec_id long, score double",
@@ -82,16 +107,10 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     rows = rows.select(F.col("vec_id").cast("long"), "embedding")
+    rows = rows.withColumn("dimension", F.size("embedding"))
     return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
 
 
-def _n_parts(rows: DataFrame, components: int) -> int:
-    """Enough parts to bound each one, and up to a part per core while they stay worth indexing."""
-    total = rows.agg(F.sum(F.size("embedding"))).first()[0] or 1
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(-(-total // components), min(cores, total // _FEWEST_COMPONENTS))
-
-
 class _Shard:
     """A shard's distinct vectors, each with its ids in rising order, and their forest."""
 
@@ -103,12 +122,12 @@ class _Shard:
         self._norms = np.linalg.norm(self._vectors, axis=1)
         self._k = k
         self._forest = ProjectionForest(
-            _unit(self._vectors), options.n_trees, options.leaf_size, options.seed
+            as_units(self._vectors), options.n_trees, options.leaf_size, options.seed
         )
 
     def search(self, query_id: int, query: np.ndarray, n_leaves: int) -> tuple[np.ndarray, ...]:
         """Rerank the members of the best leaves, and of more if they hold too few."""
-        leaves, seen = self._forest.leaves(_unit(query)), np.zeros(len(self._vectors), bool)
+        leaves, seen = self._forest.leaves(as_units(query)), np.zeros(len(self._vectors), bool)
         while True:
             seen[np.concatenate(list(islice(leaves, n_leaves)))] = True
             _, ids, scores = self._rerank(query_id, query, np.flatnonzero(seen))
@@ -119,7 +138,7 @@ class _Shard:
         """After how many leaves the search meets each of the true nearest neighbours."""
         nearest, _, _ = self._rerank(query_id, query, np.arange(len(self._vectors)))
         missing, needed = set(nearest.tolist()), []
-        for visited, members in enumerate(self._forest.leaves(_unit(query)), 1):
+        for visited, members in enumerate(self._forest.leaves(as_units(query)), 1):
             met = missing.intersection(members.tolist())
             needed += [visited] * len(met)
             missing -= met
@@ -145,15 +164,8 @@ class _Shard:
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors by id. Scaling by a power of two changes no cosine, but prevents overflow."""
     rows = rows.sort_by("vec_id")
-    vectors = arrays.flat_lists(rows["embedding"])[0].astype(float).reshape(len(rows), -1)
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return rows["vec_id"].to_numpy(), np.ldexp(vectors, -exponents)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)).astype(np.float32)
+    return rows["vec_id"].to_numpy(), as_matrix(rows["embedding"])
 
 
 def _search(rows: pa.Table, block: pa.Table, k: int, options: SearchOptions) -> pa.Table:

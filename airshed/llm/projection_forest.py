@@ -6,6 +6,9 @@ from itertools import pairwise
 from math import ceil, log2
 
 import numpy as np
+import pyarrow as pa
+
+from airshed.llm import arrays
 
 
 class ProjectionForest:
@@ -37,7 +40,12 @@ class ProjectionForest:
                     members[start:end] = members[start:end][order]
 
     def leaves(self, unit: np.ndarray) -> Iterator[np.ndarray]:
-        """The members of every leaf of every tree, the most promising first.
+        """The members of each leaf, in the ``leaf_order`` of a query."""
+        for tree, leaf in self.leaf_order(unit):
+            yield self._members[tree, self._bounds[leaf] : self._bounds[leaf + 1]]
+
+    def leaf_order(self, unit: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The tree and number of every leaf, the most promising first.
 
         All trees share one queue. A branch's priority is the summed squared distance from the query
         to the planes that must be crossed to get there.
@@ -50,8 +58,27 @@ class ProjectionForest:
                 margin = margins[tree][node]
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (crossed + margin * margin, tree, node ^ 1))
-            leaf = node - self._n_leaves
-            yield self._members[tree, self._bounds[leaf] : self._bounds[leaf + 1]]
+            yield tree, node - self._n_leaves
+
+    def descend(self, units: np.ndarray) -> np.ndarray:
+        """The number of the first tree's leaf into which each vector falls."""
+        nodes = np.ones(len(units), np.int64)
+        for _ in range(self._n_leaves.bit_length() - 1):
+            heights = np.einsum("ij,ij->i", units, self._normals[0, nodes])
+            nodes = 2 * nodes + (heights > self._medians[0, nodes])
+        return nodes - self._n_leaves
+
+
+def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length. Scaling by a power of two changes no cosine, but prevents overflow."""
+    vectors = arrays.flat_lists(column)[0].astype(float).reshape(len(column), -1)
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    return np.ldexp(vectors, -exponents)
+
+
+def as_units(vectors: np.ndarray) -> np.ndarray:
+    """A vector, or each row of a matrix, at length 1 and in the precision of the trees."""
+    return (vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)).astype(np.float32)
 
 
 def _direction(units: np.ndarray, random: np.random.Generator) -> np.ndarray:

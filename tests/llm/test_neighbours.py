@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.llm import queries
 from airshed.llm.neighbours import SearchOptions, nearest_neighbours
 from airshed.llm.projection_forest import ProjectionForest
+from airshed.llm.regions import Regions
 
 
 def embeddings(spark, rows):
@@ -40,6 +41,30 @@ def test_recall_over_several_shards_and_blocks(spark):
     assert recall(found, vectors, range(0, 9000, 5)) >= 0.9
 
 
+def test_a_vector_falls_into_the_leaf_that_its_search_visits_first():
+    fitted, others = np.random.default_rng(0).normal(size=(2, 500, 8)).astype(np.float32)
+    tree = ProjectionForest(fitted, n_trees=1, leaf_size=16, seed=0)
+    assert tree.descend(others).tolist() == [next(tree.leaf_order(unit))[1] for unit in others]
+
+
+def test_queries_skip_most_regions_of_vectors_with_structure(spark, monkeypatch):
+    route, visits = Regions.route, []
+
+    def watched(*arguments):
+        routed = route(*arguments)
+        visits.extend(row.regions for row in routed.collect())
+        return routed
+
+    monkeypatch.setattr(Regions, "route", watched)
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(8000, 4)) @ random.normal(size=(4, 16))
+    frame = embeddings(spark, list(enumerate(vectors.tolist())))
+    options = SearchOptions(n_trees=4, shard_components=16 * 250, sample_components=16 * 1000)
+    found = nearest_neighbours(frame, frame.where("vec_id % 10 = 0"), 5, options).collect()
+    assert recall(found, vectors, range(0, 8000, 10)) >= 0.9
+    assert len(set().union(*visits)) == 32 and max(map(len, visits)) <= 6
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     others = np.random.default_rng(2).normal(size=(900, 3)).tolist()
     frame = embeddings(spark, [(n, others[n] if n % 3 else [1.0, 2.0, 3.0]) for n in range(900)])
