@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed import tables
+from airshed.operators.incremental import narrowed
 from airshed.plans.readings import parse_readings
+from airshed.runtime.scratch import Scratch
 from airshed.sources.warehouse import Warehouse
 
 # The columns that may be null; all others are required.
@@ -61,12 +63,11 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
-    """Per key value that several rows share, nulls included: ``first_id`` and ``copies``."""
+    """Each key that several rows share, nulls included, with its ``first_id`` and ``copies``."""
     return (
         rows.groupBy(*key)
         .agg(F.expr(f"min({row_id}) AS first_id"), F.expr("count(*) AS copies"))
         .where("copies > 1")
-        .select("first_id", "copies")
     )
 
 
@@ -101,13 +102,20 @@ def required_column_nulls(warehouse: Warehouse) -> DataFrame:
 
 
 def uniqueness_violations(warehouse: Warehouse) -> DataFrame:
-    """``repeated_keys`` for each of the ``UNIQUE_RULES``."""
-    return _by_rule(
-        {
-            rule: repeated_keys(warehouse.read(table), key, *table.key)
-            for rule, (table, key) in UNIQUE_RULES.items()
-        }
-    )
+    """The ``first_id`` and ``copies`` of the ``repeated_keys`` of each of the ``UNIQUE_RULES``.
+
+    Facts with one key also share a reading, so only those of repeated readings are grouped by it.
+    """
+    found = {
+        rule: repeated_keys(warehouse.read(table), key, *table.key)
+        for rule, (table, key) in UNIQUE_RULES.items()
+    }
+    readings, figures = Scratch(warehouse.spark).measure(found["fact_reading"], size="count(*)")
+    facts = warehouse.read(tables.FACT)
+    suspects = narrowed(facts, readings.select("fact_dedup_key"), figures["size"])
+    found["fact_reading"] = readings
+    found["fact_key"] = repeated_keys(suspects, tables.FACT_IDENTITY, "fact_id")
+    return _by_rule({rule: keys.select("first_id", "copies") for rule, keys in found.items()})
 
 
 def foreign_key_violations(warehouse: Warehouse) -> DataFrame:

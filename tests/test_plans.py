@@ -55,3 +55,9 @@ def test_deduplicating_and_checking_history_share_one_shuffle(spark, sample_data
 
 def test_the_foreign_key_check_reads_the_facts_once(plan_of):
     assert len(re.findall("FileScan.*fact_measurement", plan_of("check_foreign_keys"))) == 1
+
+
+def test_only_facts_of_repeated_readings_are_shuffled_by_their_whole_key(plan_of, as_if_large):
+    plan = plan_of("check_unique")
+    assert len(re.findall("FileScan.*fact_measurement", plan)) == 1
+    assert re.search("BroadcastHashJoin.*fact_dedup_key.*LeftSemi", plan)
