@@ -11,6 +11,7 @@ query plan, so plans and event logs need the same care as the key.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date, timedelta
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,10 @@ _DIGIT, _ALPHANUMERIC = "[0-9]", "[A-Za-z0-9]"
 _FIRST_DAY = "1900-01-01"
 # The 73,049 days of the years 1900 to 2099.
 _DAY_RADICES = (17, 4297)
+_SLASHED_DATE = "[0-9]{2}/[0-9]{2}/[0-9]{4}"
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+_COMMON_YEAR = [date(1900, 1, 1) + timedelta(days) for days in range(365)]
+_DAYS_PAST_THE_TWELFTH = [f"{day:%d/%m}" for day in _COMMON_YEAR if day.day > 12]
 
 
 @dataclass(frozen=True)
@@ -44,13 +49,18 @@ def pseudonymize(docs: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     card and account numbers of 13 to 19 digits. Look-alikes that fail their format's check stay.
     Where values overlap, the leftmost wins, then the first of ``FORMATS``. ``reverse`` undoes it.
 
+    Dates are numeric or name their month in English. Those with slashes are read month first where
+    they can be. One that cannot, such as 25/12/1990, becomes another that cannot, so it stays
+    linked with its equals in that spelling only.
+
     A null text stays null and has no kinds. Rows are independent, so null and repeated ids pass
     through, and no rows give no rows. Nothing is shuffled.
     """
     if not key:
         raise ValueError("the key must not be empty")
     secret, text = sha256(key.encode()).hexdigest(), F.col("text").cast("string")
-    anywhere = f"(?<!{_ALPHANUMERIC})(?:{'|'.join(form.pattern for form in FORMATS)})"
+    patterns = dict.fromkeys(form.pattern for form in FORMATS)
+    anywhere = f"(?<!{_ALPHANUMERIC})(?:{'|'.join(patterns)})"
 
     def classified(value: Column) -> Column:
         tests = [
@@ -201,10 +211,12 @@ def _ip_address() -> Format:
 
 
 def _date(pattern: str, iso_order: str, layout: str) -> Format:
-    columns, rows = _DAY_RADICES
+    (columns, rows), name = _DAY_RADICES, "[A-Za-z]+"
 
     def day_number(value: Column) -> Column:
-        day = F.regexp_replace(value, r"(\d+)\D(\d+)\D(\d+)", iso_order).try_cast("date")
+        month = F.array_position(F.split(F.lit(_MONTHS), r"\|"), F.regexp_extract(value, name, 0))
+        numeric = F.regexp_replace(value, name, month.cast("string"))
+        day = F.regexp_replace(numeric, r"(\d+)\D+(\d+)\D+(\d+)", iso_order).try_cast("date")
         return F.datediff(day, F.lit(_FIRST_DAY))
 
     def render(_: Column, symbols: Column) -> Column:
@@ -221,6 +233,40 @@ def _date(pattern: str, iso_order: str, layout: str) -> Format:
     )
 
 
+def _day_first_date(days: list[str], years: range, columns: int) -> Format:
+    """The dates ``dd/MM/yyyy`` of these days and years, whose number ``columns`` must divide."""
+
+    def every_day() -> Column:
+        return F.split(F.lit(" ".join(days)), " ")
+
+    def every_year() -> Column:
+        return F.sequence(F.lit(years[0]), F.lit(years[-1]), F.lit(years.step))
+
+    def day(value: Column) -> Column:
+        return F.array_position(every_day(), F.substring(value, 1, 5)) - 1
+
+    def year(value: Column) -> Column:
+        return F.array_position(every_year(), F.substring(value, 7, 4).cast("int")) - 1
+
+    def symbols(value: Column) -> Column:
+        number = day(value) * len(years) + year(value)
+        return F.array(number % columns, F.floor(number / columns))
+
+    def render(_: Column, parts: Column) -> Column:
+        number = parts[0] + parts[1] * columns
+        written = every_day()[F.floor(number / len(years))], every_year()[number % len(years)]
+        return F.concat_ws("/", *written)
+
+    return Format(
+        "date",
+        f"{_SLASHED_DATE}(?![0-9])",
+        symbols,
+        lambda _: F.lit([columns, len(days) * len(years) // columns]),
+        render,
+        lambda value: F.least(day(value), year(value)) >= 0,
+    )
+
+
 def _social_security_number() -> Format:
     def symbols(value: Column) -> Column:
         area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
@@ -264,7 +310,11 @@ FORMATS = (
     _ip_address(),
     _date(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", "$1-$2-$3", "yyyy-MM-dd"),
     _date(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", "$3-$2-$1", "dd.MM.yyyy"),
-    _date(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", "$3-$1-$2", "MM/dd/yyyy"),
+    _date(_SLASHED_DATE, "$3-$1-$2", "MM/dd/yyyy"),
+    _day_first_date(_DAYS_PAST_THE_TWELFTH, range(1900, 2100), columns=200),
+    _day_first_date(["29/02"], range(1904, 2100, 4), columns=7),
+    _date(f"(?:{_MONTHS}) [1-9][0-9]?, [0-9]{{4}}", "$3-$1-$2", "MMMM d, yyyy"),
+    _date(f"[1-9][0-9]? (?:{_MONTHS}) [0-9]{{4}}", "$3-$2-$1", "d MMMM yyyy"),
     _social_security_number(),
     _decimal(
         "phone",

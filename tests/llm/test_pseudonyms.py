@@ -21,6 +21,8 @@ VALUES = {
     "2024-02-29": "date",
     "29.02.2024": "date",
     "02/29/2024": "date",
+    "25/12/1990": "date",
+    "29/02/2024": "date",
     "078-05-1120": "ssn",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
@@ -81,6 +83,30 @@ def test_equal_values_stay_linked_across_spellings(pseudonym):
     assert len({datetime.strptime(pseudonym[day], layout) for day, layout in layouts.items()}) == 1
 
 
+def test_day_first_dates_are_permuted_among_themselves(spark):
+    days = [date(1900, 1, 1) + timedelta(n) for n in range(73049)]
+    leap_days = [day for day in days if (day.month, day.day) == (2, 29)]
+    late = sorted({day for day in (*days[::97], *days[-19:], *leap_days) if day.day > 12})
+    text = " ".join(f"{day:%d/%m/%Y}" for day in late)
+    (hidden,) = pseudonymize(documents(spark, [(1, text)]), "key").collect()
+    images = [datetime.strptime(value, "%d/%m/%Y").date() for value in hidden.text.split()]
+    assert len(set(images)) == len(late) and all(image.day > 12 for image in images)
+    assert sum(day == image for day, image in zip(late, images)) < 5
+    (restored,) = pseudonymize(documents(spark, [hidden[:2]]), "key", reverse=True).collect()
+    assert restored.text == text
+
+
+def test_dates_with_named_months_stay_linked_with_numeric_ones(spark):
+    impossible = "31/04/1990; 29/02/1900; 25/13/1990; 25/12/1899; 30 February 2020"
+    text = f"1990-03-05; March 5, 1990; 5 March 1990; {impossible}"
+    (hidden,) = pseudonymize(documents(spark, [(1, text)]), "key").collect()
+    day = date.fromisoformat(hidden.text[:10])
+    named = f"{day:%B} {day.day}, {day:%Y}; {day.day} {day:%B %Y}"
+    assert hidden.text == f"{day}; {named}; {impossible}" != text
+    (restored,) = pseudonymize(documents(spark, [hidden[:2]]), "key", reverse=True).collect()
+    assert restored.text == text
+
+
 def test_the_key_restores_the_texts(spark):
     days = [str(date(1900, 1, 1) + timedelta(n)) for n in (*range(0, 73049, 400), 73048)]
     numbers = [f"{area:03}-99-0001" for area in (1, 665, 667, 899)]
