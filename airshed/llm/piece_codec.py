@@ -2,16 +2,15 @@
 
 A sequence of pieces is what merging would produce exactly if each neighbouring pair is
 *compatible*: merging the two pieces' text gives back those two pieces. So each prefix of a text has
-one possible last piece, the match that is compatible with the last piece before it. One pass of an
-Aho-Corasick automaton fills that table, and the ids are read from it backwards.
+one possible last piece, the match that is compatible with the last piece before it. An automaton
+supplies the matches, one pass fills that table, and the ids are read from it backwards.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +18,13 @@ from pyspark.sql import functions as F
 
 from airshed.llm import arrays
 from airshed.llm.corpus import texts
+from airshed.llm.piece_automaton import FENCE, PieceAutomaton, fenced
 from airshed.llm.vocabulary import Vocabulary
 
-_CACHE_ENTRIES = 1 << 17
+# A prime, so that pairs with one piece in common spread over all slots.
+_PAIR_SLOTS = 1_048_573
+_RECENT_PAIRS = 1 << 16
+_FEWEST_IN_STEP = 16
 # Python decodes each stray byte to one of these surrogates; SentencePiece to a replacement mark.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
@@ -41,7 +44,6 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
             if round_trip:
                 columns["decoded"] = decoder.decode(columns["ids"])
             yield pa.record_batch(columns)
-        encoder.forget()
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
     return texts(docs).mapInArrow(run, schema)
@@ -64,70 +66,87 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Encoder:
-    """One task's automaton, with bounded memories of recent pre-tokens and pairs."""
+    """Encodes the distinct pre-tokens of a batch side by side, in one table of prefixes."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._scores = vocabulary.scores
-        self._automaton = ahocorasick.Automaton()
-        for piece in vocabulary.ids:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
-        self._history = cache(self._merge_history)
-        self._compatible = lru_cache(_CACHE_ENTRIES)(self._test_pair)
-        self._ids = lru_cache(_CACHE_ENTRIES)(self._encode_pre_token)
+        self._automaton = PieceAutomaton(vocabulary)
+        self._pairs = _PairTests(vocabulary)
 
     def encode(self, column: pa.Array) -> pa.Array:
         """The ids of each text."""
         distinct, positions, offsets = self._vocabulary.pre_tokens(column)
-        encoded = pa.array(list(map(self._ids, distinct)), pa.list_(pa.int32()))
-        ids, bounds = arrays.flat_lists(encoded)
+        data, fences = fenced(distinct)
+        last = self._last_pieces(data, fences[:-1] + 1)
+        chosen, ends = np.zeros(len(data), bool), fences[1:] - 1
+        while len(ends := ends[data[ends] != FENCE]):
+            chosen[ends] = True
+            ends -= self._automaton.lengths[last[ends]]
+        ids, bounds = last[chosen], arrays.offsets_of(chosen)[fences]
         lengths = np.diff(bounds)[positions]
         in_order = ids[arrays.ranges(bounds[positions], lengths)]
         return arrays.as_lists(in_order, arrays.offsets_of(lengths)[offsets])
 
-    def forget(self) -> None:
-        """Free the memories now, since the worker process outlives its task."""
-        for memory in (self._history, self._compatible, self._ids):
-            memory.cache_clear()
-        self._automaton.clear()
-
-    def _encode_pre_token(self, text: str) -> tuple[int, ...]:
-        # last[i] ends the prefix up to character i. It is empty for a character without a piece,
-        # and in the extra slot that stands, as last[-1], for the empty prefix.
-        last, compatible = [""] * (len(text) + 1), self._compatible
-        for end, piece in self._automaton.iter(text):
-            if not last[end] and compatible(last[end - len(piece)], piece):
-                last[end] = piece
-        vocabulary, backwards, end = self._vocabulary, [], len(text) - 1
-        while end >= 0:
-            if piece := last[end]:
-                backwards.append(vocabulary.ids[piece])
-            else:
-                backwards.extend(vocabulary.byte_ids[byte] for byte in text[end].encode()[::-1])
-            end -= len(piece) or 1
-        return tuple(backwards[::-1])
-
-    def _merge_history(self, piece: str) -> list[tuple[str, str, float]]:
-        """The first symbol, last symbol and next merge's score at each step of merging a piece."""
-        symbols, steps = list(piece), []
-        while True:
-            scores = [self._scores.get(a + b, -inf) for a, b in pairwise(symbols)]
-            best = max(scores, default=-inf)
-            steps.append((symbols[0], symbols[-1], best))
-            if best == -inf:
-                return steps
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    def _last_pieces(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The last piece of the prefix up to each byte of the pre-tokens that start at ``places``.
+
+        Matches are tried longest first. One of them must fit, so the shortest needs no test.
+        """
+        lengths, shorter = self._automaton.lengths, self._automaton.shorter
+        last = self._automaton.longest_matches(data)
+        while len(places := places[data[places] != FENCE]) >= _FEWEST_IN_STEP:
+            unsure = places
+            while len(unsure := unsure[shorter[last[unsure]] >= 0]):
+                pieces = last[unsure]
+                unsure = unsure[~self._pairs.test_all(last[unsure - lengths[pieces]], pieces)]
+                last[unsure] = shorter[last[unsure]]
+            places += 1
+
+        # Array operations do not pay for the few longest pre-tokens, which may be whole texts.
+        fits = lru_cache(_RECENT_PAIRS)(self._pairs.test)
+        text, table, lengths, shorter = map(memoryview, (data, last, lengths, shorter))
+        for place in places.tolist():
+            while text[place] != FENCE:
+                piece = table[place]
+                while shorter[piece] >= 0 and not fits(table[place - lengths[piece]], piece):
+                    piece = table[place] = shorter[piece]
+                place += 1
+        return last
+
+
+class _PairTests:
+    """Whether two ids are compatible, with a memory of fixed size for the verdicts."""
 
-    def _test_pair(self, left: str, right: str) -> bool:
-        """Replay both pieces' merges in order, and see that none across the seam comes first."""
-        rights = self._history(right)
-        if rights[-1][0] != right:
+    def __init__(self, vocabulary: Vocabulary):
+        self._scores, self._n_ids = vocabulary.scores, len(vocabulary.surfaces)
+        self._pieces = {number: piece for piece, number in vocabulary.ids.items()}
+        self._histories: dict[int, list[tuple[str, str, float]]] = {}
+        self._known, self._verdicts = np.full(_PAIR_SLOTS, -1), np.zeros(_PAIR_SLOTS, bool)
+
+    def test_all(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The ``test`` of many pairs. A new pair takes the slot of an older one."""
+        pairs = lefts.astype(np.int64) * self._n_ids + rights
+        slots = pairs % _PAIR_SLOTS
+        verdicts, unknown = self._verdicts[slots], self._known[slots] != pairs
+        if unknown.any():
+            new, which = np.unique(pairs[unknown], return_inverse=True)
+            tested = np.array([self.test(*divmod(pair, self._n_ids)) for pair in new.tolist()])
+            verdicts[unknown] = tested[which]
+            slots, first = np.unique(new % _PAIR_SLOTS, return_index=True)
+            self._known[slots], self._verdicts[slots] = new[first], tested[first]
+        return verdicts
+
+    def test(self, left: int, right: int) -> bool:
+        """Replay both pieces' merges in order, and see that none across the seam comes first.
+
+        Nothing merges with a ``left`` that is a byte, such as the fence before a pre-token.
+        """
+        rights = self._histories.get(right) or self._merge(right)
+        if rights[-1][0] != self._pieces[right]:
             return False
-        if not left:
+        if left not in self._pieces:
             return True
-        lefts, i, j = self._history(left), 0, 0
+        lefts, i, j = self._histories.get(left) or self._merge(left), 0, 0
         while True:
             (_, before, on_left), (after, _, on_right) = lefts[i], rights[j]
             across = self._scores.get(before + after, -inf)
@@ -137,6 +156,18 @@ class Encoder:
                 return True
             i, j = (i + 1, j) if on_left >= on_right else (i, j + 1)
 
+    def _merge(self, piece: int) -> list[tuple[str, str, float]]:
+        """Note the first symbol, last symbol and next score at each step of merging a piece."""
+        symbols, steps = list(self._pieces[piece]), self._histories.setdefault(piece, [])
+        while True:
+            scores = [self._scores.get(a + b, -inf) for a, b in pairwise(symbols)]
+            best = max(scores, default=-inf)
+            steps.append((symbols[0], symbols[-1], best))
+            if best == -inf:
+                return steps
+            at = scores.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+
 
 class Decoder:
     """Turns ids back into text as SentencePiece does."""

@@ -52,6 +52,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, trie_nodes: int = 600_
         trie = ForwardTrie(log_probabilities, trie_nodes)
         for batch in arrays.slices(batches, _SLICE_BYTES):
             distinct, positions, offsets = vocabulary.pre_tokens(batch["text"])
+            distinct = distinct.to_numpy(zero_copy_only=False)
             costs, counts = np.fromiter(map(trie.insert, distinct), (np.int64, 2), len(distinct)).T
             yield pa.record_batch(
                 {

@@ -61,7 +61,7 @@ class Vocabulary:
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
         return cls(ids, scores, byte_ids, surfaces, separable)
 
-    def pre_tokens(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    def pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Cut texts wherever no piece can reach across, so the parts can be tokenized alone.
 
         Returns the distinct pre-tokens, and each text as a ragged array of positions in that list.
@@ -74,5 +74,4 @@ class Vocabulary:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = arrays.as_binary(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return distinct, parts.indices.to_numpy(), np.searchsorted(cuts, offsets)
+        return parts.dictionary, parts.indices.to_numpy(), np.searchsorted(cuts, offsets)

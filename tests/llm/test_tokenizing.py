@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from airshed.llm import queries
+from airshed.llm import piece_codec, queries
 from airshed.llm.piece_codec import Decoder, Encoder, decode, encode
 from airshed.llm.token_counts import (
     UNKNOWN_PENALTY,
@@ -44,6 +44,19 @@ def test_every_piece_and_random_joins_encode_as_in_the_library(vocabulary, libra
     assert decoded.to_pylist() == list(map(library.decode, ids.to_pylist()))
 
 
+@pytest.mark.parametrize("fewest_in_step", [1, 16, 10**9])
+def test_ids_depend_neither_on_the_batch_nor_on_forgotten_pairs(
+    vocabulary, library, monkeypatch, fewest_in_step
+):
+    monkeypatch.setattr(piece_codec, "_FEWEST_IN_STEP", fewest_in_step)
+    monkeypatch.setattr(piece_codec, "_PAIR_SLOTS", 31)
+    draw, pieces, encoder = random.Random(2), list(vocabulary.ids), Encoder(vocabulary)
+    texts = [*HARD, *(prose(seed, 10 * seed).replace(" ", "") for seed in range(30))]
+    texts += ["".join(draw.choices([*pieces, *"𝔘\x00ÿ" * 999], k=20)) for _ in range(300)]
+    for batch in (texts, texts[::7], [""], texts[-1:]):
+        assert encoder.encode(pa.array(batch)).to_pylist() == library.encode(batch)
+
+
 def test_any_ids_decode_as_in_the_library(vocabulary, library):
     draw = random.Random(1)
     pool = [*range(300), *[0, 1, 2, 35, 259, 28705] * 20]
