@@ -23,6 +23,7 @@ _FIRST_DAY = "1900-01-01"
 # The 73,049 days of the years 1900 to 2099.
 _DAY_RADICES = (17, 4297)
 _SLASHED_DATE = "[0-9]{2}/[0-9]{2}/[0-9]{4}"
+_YEAR = "(?:19|20)[0-9]{2}"
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 _COMMON_YEAR = [date(1900, 1, 1) + timedelta(days) for days in range(365)]
 _DAYS_PAST_THE_TWELFTH = [f"{day:%d/%m}" for day in _COMMON_YEAR if day.day > 12]
@@ -313,8 +314,8 @@ FORMATS = (
     _date(_SLASHED_DATE, "$3-$1-$2", "MM/dd/yyyy"),
     _day_first_date(_DAYS_PAST_THE_TWELFTH, range(1900, 2100), columns=200),
     _day_first_date(["29/02"], range(1904, 2100, 4), columns=7),
-    _date(f"(?:{_MONTHS}) [1-9][0-9]?, [0-9]{{4}}", "$3-$1-$2", "MMMM d, yyyy"),
-    _date(f"[1-9][0-9]? (?:{_MONTHS}) [0-9]{{4}}", "$3-$2-$1", "d MMMM yyyy"),
+    _date(f"(?:{_MONTHS}) [1-9][0-9]?, {_YEAR}", "$3-$1-$2", "MMMM d, yyyy"),
+    _date(f"[1-9][0-9]? (?:{_MONTHS}) {_YEAR}", "$3-$2-$1", "d MMMM yyyy"),
     _social_security_number(),
     _decimal(
         "phone",

@@ -107,6 +107,12 @@ def test_dates_with_named_months_stay_linked_with_numeric_ones(spark):
     assert restored.text == text
 
 
+def test_a_day_without_a_year_does_not_hide_the_card_after_it(spark):
+    rows = [(1, "12 May 4111 1111 1111 1111"), (2, "May 12, 4111 1111 1111 1111")]
+    found = pseudonymize(documents(spark, rows), "key").collect()
+    assert [row.kinds for row in found] == [["card"], ["card"]]
+
+
 def test_the_key_restores_the_texts(spark):
     days = [str(date(1900, 1, 1) + timedelta(n)) for n in (*range(0, 73049, 400), 73048)]
     numbers = [f"{area:03}-99-0001" for area in (1, 665, 667, 899)]
