@@ -197,6 +197,10 @@ def _seeds(items: DataFrame, surprisals: np.ndarray, criteria: Criteria) -> Data
             bits = running[ends] - running[starts]
             medians = bits[np.lexsort([bits, owner])][(bounds[owner] + bounds[owner + 1] - 1) // 2]
             rare = bits >= np.minimum(medians, criteria.seed_bits)
+            # A widely copied excerpt makes its own words common, so each stretch keeps its rarest.
+            stretch = max(criteria.long_words - criteria.seed_words + 1, 1)
+            firsts = arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - stretch + 1, 0))
+            rare[firsts + bits[firsts[:, None] + np.arange(stretch)].argmax(axis=1)] = True
             windows = batch["window"].take(owner[rare])
             yield pa.record_batch({"seed": grams[rare], "window": windows})
 

@@ -69,6 +69,17 @@ def test_a_widespread_leak_odd_items_and_shared_ids(spark):
     assert same_rows(kept.collect(), documents(spark, clean).collect())
 
 
+def test_an_excerpt_is_found_although_a_third_of_the_documents_hold_it(spark):
+    item = prose(30, 60)
+    excerpt = " ".join(item.split()[16:29])
+    rows = [(n, f"{prose(n + 100, 20)} {'' if n % 3 else excerpt}") for n in range(300)]
+    docs, items = documents(spark, rows), benchmark(spark, [(1, item)])
+    found = contamination(docs, items).where("contaminated").collect()
+    assert len(found) == 100
+    assert {(row.doc_id % 3, row.score, row.start, row.end) for row in found} == {(0, 26, 20, 33)}
+    assert decontaminate(docs, items).count() == 200
+
+
 def test_any_part_of_a_very_long_item_is_found_by_bounded_alignments(spark):
     book = prose(20, 50_003).split()
     excerpts = [book[:13], book[250:263], book[-13:], book, book[900:908], [ITEMS[0][1]]]
