@@ -1,9 +1,11 @@
 """Finding test items in training text, even edited: seed by rare n-grams, then align.
 
-A *seed* is an n-gram of a test item whose words are so rare in the corpus that they would hardly
-meet by chance. Rarity goes by the words, not by how often the n-gram itself occurs, so an item
-stays findable however widely it has leaked. Passages around seeds are joined to the items that have
-them, and Smith-Waterman alignment over words scores each pair.
+An alignment raises its score only by matching a word at most two places after the last match, in
+both texts. So a leak shares bigrams with its item, adjacent or with one word between, whose *gains*
+make up its score beyond the first word. The *seeds* of an item are all these bigrams but the
+commonest, which together may gain at most half of what a leak needs. The rest must come from seeds,
+so no leak is missed, however it was edited and however widely it has spread. A passage whose seeds
+can gain that rest is scored against the item by Smith-Waterman alignment over words.
 
 Tasks are sent two tables of fixed size, word counts and a filter of the seeds. The benchmark itself
 is only ever joined, so it may be of any size. Long items are aligned in overlapping windows, so
@@ -31,16 +33,16 @@ _FILTER_WORDS = 1 << 20
 _ASCII_SEPARATORS = b" " + bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # A Han character is a word by itself; other non-ASCII marks separate words.
 _OTHER_SEPARATORS = r"(\p{Han})|[^\x00-\x7f\pL\pM\pN]"
+_PLACE = [*ROW_KEY, "offset"]
 _ALIGNMENT = "item_id long, score long, similarity double, start long, end long"
 
 
 @dataclass(frozen=True)
 class Criteria:
-    """Which n-grams are seeds, and which alignments count as a leak."""
+    """Which alignments count as a leak."""
 
-    seed_words: int = 3
-    seed_bits: float = 28.0
-    """The surprisal that makes an n-gram a seed. The rarer half of each item's always are."""
+    phrase_words: int = 3
+    """An item of fewer words matches only a whole text."""
     min_similarity: float = 0.5
     """The share of an item's best possible score that makes a leak."""
     long_words: int = 13
@@ -51,8 +53,10 @@ class Criteria:
     """A longer item is aligned in windows of so many words, each overlapping the last by half."""
 
     def __post_init__(self) -> None:
-        if self.seed_words < 1 or self.window_words < 2 * max(self.seed_words, self.long_words):
-            raise ValueError("a seed needs a word, and half a window must hold a seed and a leak")
+        if min(self.phrase_words, self.min_words, self.long_words) < 2:
+            raise ValueError("a leak within a text needs two words")
+        if self.window_words < 2 * max(self.phrase_words, self.long_words):
+            raise ValueError("half a window must hold a phrase and a leak")
 
 
 def contamination(
@@ -65,7 +69,7 @@ def contamination(
     first place. Of an item longer than ``window_words``, these describe the best window. A clean
     row has zero scores and nulls. Words are letters and digits in any case.
 
-    Null and empty texts are clean, and items with fewer than ``seed_words`` words match only a
+    Null and empty texts are clean, and items with fewer than ``phrase_words`` words match only a
     whole text. Each row is judged by its own text where ids repeat or are null. Repeated items
     count once, and an item without an id still counts. No documents give no rows; no items leave
     all clean.
@@ -120,14 +124,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
         items = _windows(_items(benchmark), criteria.window_words)
         items, figures = scratch.measure(items, longest="max(size(item_words))")
         seeds = scratch.keep(_seeds(items, _surprisals(docs, items), criteria))
-        # An alignment that strays further from a seed would have lost all its score to gaps.
-        reach = (1 + MATCH // -GAP) * (figures["longest"] or 0)
-        passages = scratch.keep(_passages(docs, _seed_filter(seeds), criteria.seed_words, reach))
-
-        distinct = passages.select("passage", "words", "seeds").dropDuplicates(["passage"])
-        hits = distinct.select("passage", F.explode(F.array_distinct("seeds")).alias("seed"))
-        pairs = hits.join(seeds, "seed").select("passage", "window").distinct()
-        pairs = pairs.join(items, "window").join(distinct.drop("seeds"), "passage")
+        # An alignment over more words than this would have lost all its score to gaps.
+        reach = (1 + MATCH // -GAP) * (figures["longest"] or 1)
+        rows = docs.select(*row_key(), whole_text())
+        candidates = scratch.keep(_candidates(rows, seeds, criteria.phrase_words, reach))
+        suspects = keep_lookup(candidates.select(*ROW_KEY).distinct())
+        passages = scratch.keep(_passages(rows.join(suspects, ROW_KEY, "left_semi"), reach))
+
+        distinct = passages.select("passage", "words").dropDuplicates(["passage"])
+        pairs = passages.join(candidates, _PLACE).select("passage", "window").distinct()
+        pairs = pairs.join(items, "window").join(distinct, "passage")
         # Aligning is costly for its bytes, so these partitions must not be merged by size.
         pairs = pairs.repartition(settings.shuffle_partitions(spark), "passage", "window")
         aligned = pairs.mapInArrow(_align_pairs, f"passage string, item long, {_ALIGNMENT}")
@@ -137,7 +143,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
             | (score >= MATCH * criteria.long_words)
             | (score >= MATCH * criteria.min_words) & (similarity >= criteria.min_similarity)
         )
-        leaks = join_back(passages.drop("words", "seeds"), aligned.where(is_leak), ["passage"])
+        leaks = join_back(passages.drop("words"), aligned.where(is_leak), ["passage"])
         placed = {name: F.col(name) + F.col("offset") for name in ("start", "end")}
         return Scratch(spark).keep(leaks.withColumns(placed).drop("passage", "offset"))
 
@@ -185,26 +191,58 @@ def _surprisals(docs: DataFrame, items: DataFrame) -> np.ndarray:
     return np.log2(counts[-1] / counts[:-1]).astype(np.float16)
 
 
+def _grams(hashes: np.ndarray, offsets: np.ndarray, phrase_words: int) -> list[np.ndarray]:
+    """The hash, first word, distance to the second word and gain of each bigram of the texts.
+
+    A bigram has the same hash with or without a word between. A text of fewer than
+    ``phrase_words`` words also has a hash of them all, with no gain.
+    """
+    owner, sizes, parts = arrays.owners(offsets), np.diff(offsets), []
+    unsigned = hashes.view(np.uint64)
+    mixed = arrays.mix(unsigned)
+    for distance, gain in (1, MATCH), (2, MATCH + max(MISMATCH, GAP)):
+        firsts = np.flatnonzero(owner[:-distance] == owner[distance:])
+        grams = arrays.mix(mixed[:-distance] + unsigned[distance:]).view(np.int64)
+        parts.append(np.broadcast_arrays(grams[firsts], firsts, np.int8(distance), np.int8(gain)))
+    short = np.flatnonzero((sizes > 0) & (sizes < phrase_words))
+    content = hashes[arrays.ranges(offsets[short], sizes[short])]
+    wholes, _ = words.ngram_hashes(content, arrays.offsets_of(sizes[short]), phrase_words)
+    parts.append(np.broadcast_arrays(wholes, offsets[short], np.int8(0), np.int8(0)))
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+def _least_scores(sizes: np.ndarray, criteria: Criteria) -> np.ndarray:
+    """For items of so many words, a score below which no alignment is a leak."""
+    similar = np.floor(MATCH * sizes * criteria.min_similarity).astype(np.int64)
+    enough = MATCH * np.minimum(sizes, criteria.long_words)
+    return np.minimum(np.maximum(similar, MATCH * criteria.min_words), enough)
+
+
 def _seeds(items: DataFrame, surprisals: np.ndarray, criteria: Criteria) -> DataFrame:
+    """Each window's seeds, the most that each is ``worth``, and the gain ``needed`` from them."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, offsets = arrays.flat_lists(batch["item_words"])
-            grams, bounds = words.ngram_hashes(hashes, offsets, criteria.seed_words)
-            owner = arrays.owners(bounds)
-            starts = arrays.ranges(offsets[:-1], np.diff(bounds))
-            ends = np.minimum(starts + criteria.seed_words, offsets[owner + 1])
-            running = np.append(0, surprisals[hashes & (_WORD_SLOTS - 1)].cumsum(dtype=float))
-            bits = running[ends] - running[starts]
-            medians = bits[np.lexsort([bits, owner])][(bounds[owner] + bounds[owner + 1] - 1) // 2]
-            rare = bits >= np.minimum(medians, criteria.seed_bits)
-            # A widely copied excerpt makes its own words common, so each stretch keeps its rarest.
-            stretch = max(criteria.long_words - criteria.seed_words + 1, 1)
-            firsts = arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - stretch + 1, 0))
-            rare[firsts + bits[firsts[:, None] + np.arange(stretch)].argmax(axis=1)] = True
-            windows = batch["window"].take(owner[rare])
-            yield pa.record_batch({"seed": grams[rare], "window": windows})
-
-    return items.mapInArrow(run, "seed long, window long")
+            grams, firsts, distances, gains = _grams(hashes, offsets, criteria.phrase_words)
+            bits = surprisals[hashes & (_WORD_SLOTS - 1)]
+            owner = arrays.owners(offsets)[firsts]
+            order = np.lexsort([bits[firsts] + bits[firsts + distances], owner])
+            grams, gains, owner = grams[order], gains[order], owner[order]
+            bounds = np.searchsorted(owner, np.arange(len(offsets)))
+
+            sizes, running = np.diff(offsets), arrays.offsets_of(gains)
+            is_phrase = sizes >= criteria.phrase_words
+            total = _least_scores(sizes, criteria) - MATCH
+            common = running[1:] - running[bounds[owner]] <= total[owner] // 2
+            needed = np.where(is_phrase, total - arrays.row_sums(gains * common, bounds), 0)
+            kept = np.where(is_phrase[owner], ~common, gains == 0)
+            yield pa.record_batch(
+                [grams[kept], gains[kept], batch["window"].take(owner[kept]), needed[owner[kept]]],
+                names=["seed", "worth", "window", "needed"],
+            )
+
+    return items.mapInArrow(run, "seed long, worth byte, window long, needed long")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -220,38 +258,54 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     return table
 
 
-def _passages(docs: DataFrame, seed_filter: np.ndarray, n: int, reach: int) -> DataFrame:
-    """The words within ``reach`` of each group of possible seeds, named by a digest."""
+def _cut(batch: pa.RecordBatch, reach: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The ``_PLACE`` and words of passages that overlap, so that any ``reach`` words are in one."""
+    hashes, offsets = _words(batch["text"])
+    lengths, stride = np.diff(offsets), 3 * reach
+    counts = np.maximum(-((reach - lengths) // stride), 1)
+    rows, starts = np.repeat(np.arange(len(batch)), counts), stride * arrays.ranges(0, counts)
+    sizes = np.minimum(lengths[rows] - starts, stride + reach)
+    places = batch.select(ROW_KEY).take(rows).append_column("offset", pa.array(starts))
+    return places, hashes[arrays.ranges(offsets[rows] + starts, sizes)], arrays.offsets_of(sizes)
+
+
+def _candidates(rows: DataFrame, seeds: DataFrame, phrase_words: int, reach: int) -> DataFrame:
+    """The ``_PLACE`` of each passage with each ``window`` of whose seeds it holds enough."""
+    seed_filter = _seed_filter(seeds)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.slices(batches):
-            hashes, offsets = _words(batch["text"])
-            grams, bounds = words.ngram_hashes(hashes, offsets, n)
+            places, hashes, offsets = _cut(batch, reach)
+            grams, firsts, _, gains = _grams(hashes, offsets, phrase_words)
             marks = seed_filter.take(grams & (_FILTER_WORDS - 1))
             hits = np.flatnonzero(marks >> (grams >> 32 & 63) & marks >> (grams >> 40 & 63) & 1)
             if not len(hits):
                 continue
-            rows = np.searchsorted(bounds, hits, side="right") - 1
-            places = hits - bounds[rows]
-            groups = arrays.run_offsets(rows, places // (8 * reach))
-            rows = rows[groups[:-1]]
-            starts = np.maximum(places[groups[:-1]] - reach, 0)
-            sizes = np.minimum(places[groups[1:] - 1] + reach, np.diff(offsets)[rows]) - starts
-            content = hashes[arrays.ranges(offsets[rows] + starts, sizes)]
+            owner = np.searchsorted(offsets, firsts[hits], side="right") - 1
+            grams, gains = grams[hits], gains[hits]
+            order = np.lexsort([-gains, grams, owner])
+            best = order[arrays.run_offsets(owner[order], grams[order])[:-1]]
             yield pa.record_batch(
-                [
-                    *batch.select(ROW_KEY).take(rows).columns,
-                    starts,
-                    arrays.as_lists(content, arrays.offsets_of(sizes)),
-                    arrays.as_lists(grams[hits], groups),
-                ],
-                names=[*ROW_KEY, "offset", "words", "seeds"],
+                [*places.take(owner[best]).columns, grams[best], gains[best]],
+                names=[*_PLACE, "seed", "gain"],
             )
 
-    passages = docs.select(*row_key(), whole_text()).mapInArrow(
-        run, "id long, version long, offset long, words array<long>, seeds array<long>"
-    )
-    return passages.withColumn("passage", F.md5(F.to_json(F.array("words", "seeds"))))
+    hits = rows.mapInArrow(run, "id long, version long, offset long, seed long, gain byte")
+    shared = hits.join(seeds, "seed").groupBy(*_PLACE, "window", "needed")
+    gained = shared.agg(F.sum(F.least("gain", "worth")).alias("gained"))
+    return gained.where("gained >= needed").select(*_PLACE, "window")
+
+
+def _passages(rows: DataFrame, reach: int) -> DataFrame:
+    """The ``_PLACE`` and ``words`` of each passage, named by a digest."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches):
+            places, hashes, offsets = _cut(batch, reach)
+            yield places.append_column("words", arrays.as_lists(hashes, offsets))
+
+    passages = rows.mapInArrow(run, "id long, version long, offset long, words array<long>")
+    return passages.withColumn("passage", F.md5(F.to_json("words")))
 
 
 def _align_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,3 +1,5 @@
+from itertools import cycle, product
+
 import numpy as np
 import pyarrow.parquet as pq
 from hypothesis import given, settings
@@ -80,6 +82,32 @@ def test_an_excerpt_is_found_although_a_third_of_the_documents_hold_it(spark):
     assert decontaminate(docs, items).count() == 200
 
 
+def test_regular_edits_are_judged_as_by_aligning_every_pair(spark):
+    # The edited copies are made up for the test: words are kept, replaced, dropped or added to.
+    edits = {"k": "{}", "r": "other", "d": "", "a": "{} other"}
+    patterns = ["kkr", "kkd", "ka", "a", "kr", "kd", "kkrr", "kkrrr", "krr", "akd", "ar"]
+    items = [(size, prose(size + 200, size)) for size in (3, 5, 9, 15, 26, 49, 60)]
+    rows, expected = [], []
+    for n, ((_, item), pattern) in enumerate(product(items, patterns)):
+        copy = " ".join(edits[how].format(w) for how, w in zip(cycle(pattern), item.split()))
+        rows.append((n, f"{'before ' * (490 + 3 * n)} {copy} {'after ' * 200}"))
+        for size, text in items:
+            score = int(best_score(text.split(), copy.split()))
+            if score >= min(MATCH * size, MATCH * 13, max(MATCH * 5, size)):
+                expected.append((n, size, score))
+    found = contamination(documents(spark, rows), benchmark(spark, items)).where("contaminated")
+    found = found.select("doc_id", "item_id", "score").collect()
+    assert len(found) == len(expected) > 0
+    assert same_rows(found, expected)
+
+
+def test_an_item_of_one_or_two_words_matches_only_a_whole_text(spark):
+    rows = list(enumerate(["Yes!", "no way", "yes yes", "there is no way", "way no"]))
+    found = contamination(documents(spark, rows), benchmark(spark, [(1, "yes"), (2, "No way.")]))
+    leaks = found.where("contaminated").select("doc_id", "item_id")
+    assert same_rows(leaks.collect(), [(0, 1), (1, 2)])
+
+
 def test_any_part_of_a_very_long_item_is_found_by_bounded_alignments(spark):
     book = prose(20, 50_003).split()
     excerpts = [book[:13], book[250:263], book[-13:], book, book[900:908], [ITEMS[0][1]]]
