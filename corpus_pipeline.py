@@ -43,8 +43,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, SentencePiece ``ids`` and their number, ``n_tokens``."""
-    return encode(docs, Vocabulary.load()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each document's ``doc_id``, SentencePiece ``ids`` and their number, ``n_tokens``.
+
+    The ids are decoded again, and ``decoded_sha256`` is the digest of that text.
+    """
+    return encode(docs, Vocabulary.load(), round_trip=True).selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [

@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,14 @@ def test_redaction_keeps_the_length_true(spark, folder):
     assert row.n_chars == len(row.text) == len(SECRET[1]) - 1
 
 
+def test_tokens_come_with_a_digest_of_what_they_decode_to(spark, folder):
+    rows = [CLEAN[0], (1, "ÄÖ 漢字 🙂"), (2, None), (3, "a▁b")]
+    decoded = [CLEAN[0][1], "ÄÖ 漢字 🙂", "", "a b"]
+    found = corpus_pipeline.tokenize(spark, documents(spark, rows), folder)
+    expected = [(n, sha256(text.encode()).hexdigest()) for n, text in enumerate(decoded)]
+    assert same_rows(found.select("doc_id", "decoded_sha256").collect(), expected)
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_stages_pass_odd_rows_and_extra_columns_on(spark, folder, rows):
     docs = documents(spark, rows)
