@@ -3,12 +3,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from airshed import Warehouse
 from airshed.runtime.session import configure
 from tests.awkward import write_export
-from tests.support import AS_IF_LARGE, session_settings
+from tests.support import AS_IF_LARGE, columns_through, session_settings
 
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -60,3 +60,18 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def shuffles(as_if_large: None, monkeypatch: pytest.MonkeyPatch) -> list[set[str]]:
+    """The columns of each shuffle that the test's writes have planned so far."""
+    found, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        found.extend(columns_through(writer._df, "Exchange"))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    # Only small inputs are dealt out before parsing.
+    monkeypatch.setattr("airshed.runtime.sizing._BYTES_TO_OCCUPY_A_CORE", 0)
+    return found

@@ -170,6 +170,19 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def columns_through(rows: DataFrame, operator: str) -> list[set[str]]:
+    """The columns that pass through each physical operator of this name in the plan."""
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == operator:
+            found.append(set(node.schema().fieldNames()))
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
 def run_sql(export: Path, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of an export."""
     with duckdb.connect() as connection:
