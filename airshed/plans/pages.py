@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 
 from airshed.functions.calendar import utc_day
 from airshed.operators.incremental import absent_from
+from airshed.operators.joins import as_lookup
 from airshed.plans.ingest import Ingested, ingest
+from airshed.plans.ledger import OK
+from airshed.plans.registry import loads_with_status
 from airshed.runtime.scratch import Scratch
 from airshed.sources import api_pages
 from airshed.sources.api_pages import FLATTENED, PAGE
 from airshed.sources.landing import Delivery
 from airshed.sources.warehouse import Warehouse, partitions_of
-from airshed.tables import API_ANSWERS, Table, by_month
+from airshed.tables import API_ANSWERS, REGISTRY, Table, by_month
 
 SET_ASIDE_ANSWERS = Table(
     "stg",
@@ -43,6 +46,12 @@ def ingest_answers(warehouse: Warehouse, answers: DataFrame) -> Ingested:
         pages = api_pages.choose_pages(read).where(f"outcome = '{FLATTENED}'")
         address = "concat(request, if(contains(request, '?'), '&', '?'), 'page=', page) AS src_ref"
         files = pages.selectExpr("load_id", "src", address, "fetched_at AS landed_at", "answer_id")
+        # ``ingest`` leaves published loads alone, so it needs no lines of theirs.
+        published = loads_with_status(warehouse.read(REGISTRY), OK)
+        unstaged, figures = scratch.measure(
+            files.select("load_id").join(published, "load_id", "left_anti"), size="count(*)"
+        )
+        pages = pages.join(as_lookup(unstaged, figures["size"]), "load_id", "left_semi")
         flat = api_pages.flatten(pages, api_pages.ANSWER_PATHS)
         lines = scratch.keep(flat.selectExpr("load_id", "item AS position", "payload"))
         return ingest(warehouse, Delivery(files, lines))

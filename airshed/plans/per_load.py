@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.identifiers import derived_uuid
 from airshed.operators.incremental import with_keys
+from airshed.operators.joins import as_lookup
 from airshed.plans.ledger import DONE, FAILED, LOAD_STAR, NORMALIZE, OK, WHOLE_RUN, logged_errors
 from airshed.plans.normalize import FIRST_FAULT, add_readings, parse_batch
 from airshed.plans.registry import read_loads
@@ -32,7 +33,12 @@ def run_each_load(warehouse: Warehouse, name: str, queue: DataFrame | None = Non
     """
     spark, times = warehouse.spark, [_now()]
     with logged_errors(warehouse, WHOLE_RUN), Scratch(spark) as scratch:
-        batch = parse_batch(warehouse, read_loads(warehouse, RAW, queue), scratch)
+        picked = None if queue is None else as_lookup(queue, queue.count())
+        raw = read_loads(warehouse, RAW, picked)
+        if queue is not None:
+            # Loads that were staged together lie in a few files, which a few tasks would parse.
+            raw = raw.hint("rebalance", "load_id")
+        batch = parse_batch(warehouse, raw, scratch)
         runs = scratch.keep(_plan_runs(batch.rows, queue).withColumn("name", F.lit(name)))
         _log(warehouse, RUN_EVENTS, runs, [{"kind": "'start'", "pipeline_name": "name"}])
 
@@ -40,7 +46,7 @@ def run_each_load(warehouse: Warehouse, name: str, queue: DataFrame | None = Non
         readings = batch.sound.join(sound, "load_id")
         normalized = add_readings(warehouse, batch, readings, order=("turn", "raw_id"))
         times.append(_now())
-        clean = read_loads(warehouse, CLEAN, queue).join(sound, "load_id")
+        clean = read_loads(warehouse, CLEAN, picked).join(sound, "load_id")
         loaded = load_rows(warehouse, clean, turn=["turn"])
         times.append(_now())
 

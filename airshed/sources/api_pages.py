@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import MICROS_PER_SECOND
-from airshed.functions.json_text import object_fields, quote_number, typed_members
+from airshed.functions.json_text import nested_fields, object_fields, quote_number, typed_members
 from airshed.operators.joins import join_back
 from airshed.runtime.scratch import reusable
 from airshed.runtime.sizing import spread
@@ -110,18 +110,11 @@ def flatten(pages: DataFrame, paths: dict[str, str]) -> DataFrame:
     Numbers keep their spelling. A field is left out if it, or anything on its path, is missing or
     no object, so a result that is no object gives an empty payload.
     """
-    nested: dict[str, set[str]] = {}
-    for path in paths.values():
-        column = "_result"
-        for key in path.split("."):
-            nested.setdefault(column, set()).add(key)
-            column = f"{column}_{key}"
     rows = pages.selectExpr("* EXCEPT (results)", "posexplode(results) AS (item, _result)")
     kept = rows.drop("_result", "payload").columns
-    for column, keys in nested.items():
-        rows = rows.selectExpr("*", f"explode(array({object_fields(column, sorted(keys))})) AS _of")
-        rows = rows.selectExpr("* EXCEPT (_of)", *(f"_of.{key} AS {column}_{key}" for key in keys))
-    fields = (f"_result_{path.replace('.', '_')} AS {key}" for key, path in paths.items())
+    parsed = nested_fields("_result", paths.values())
+    rows = rows.selectExpr("*", f"explode(array({parsed})) AS _of")
+    fields = (f"_of.{path} AS {key}" for key, path in paths.items())
     return rows.selectExpr(*kept, f"to_json(struct({', '.join(fields)})) AS payload")
 
 
