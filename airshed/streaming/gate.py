@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.operators.incremental import first_wins
+from airshed.operators.joins import as_lookup
 from airshed.plans.ledger import OK
 from airshed.runtime.scratch import Scratch
 from airshed.runtime.session import concurrently
@@ -35,7 +36,7 @@ def gate_loads(warehouse: Warehouse, raw: DataFrame, registry: DataFrame) -> Dat
     )
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
+        with warehouse.scratch() as scratch:
             _pass_batch(warehouse, arrivals, batch_id, scratch)
 
     both = raw.unionByName(entries, allowMissingColumns=True)
@@ -52,8 +53,8 @@ def _pass_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int, scratc
         if partitions:
             added = warehouse.read(table, partitions).where(f"batch_id = {batch_id}")
             stamps = {"batch_id": F.lit(batch_id), "label": F.expr(table.partitioning.expression)}
-            missing = rows.join(added, "raw_id", "left_anti").withColumns(stamps)
-            warehouse.append(table, missing.hint("rebalance", "label"))
+            missing = rows if added.isEmpty() else rows.join(added, "raw_id", "left_anti")
+            warehouse.append(table, missing.withColumns(stamps).hint("rebalance", "label"))
 
     arrivals, buckets = scratch.measure(
         arrivals, touched=_BY_LOAD.labels, with_news=labels(PUBLISHED, "raw_id IS NULL")
@@ -65,9 +66,15 @@ def _pass_batch(warehouse: Warehouse, arrivals: DataFrame, batch_id: int, scratc
 
     held = warehouse.read(HELD, buckets["with_news"]).where(f"batch_id < {batch_id}")
     rows = arrivals.where("raw_id IS NOT NULL").selectExpr(*RAW.columns, f"{batch_id} AS batch_id")
-    published = warehouse.read(PUBLISHED, buckets["touched"]).withColumn("free", F.lit(True))
+    rows = rows.unionByName(held)
+    loads = rows.select("load_id").distinct()
+    published, figures = scratch.measure(
+        warehouse.read(PUBLISHED, buckets["touched"]).join(loads, "load_id", "left_semi"),
+        size="count(*)",
+    )
+    published = as_lookup(published.withColumn("free", F.lit(True)), figures["size"])
     judged, found = scratch.measure(
-        rows.unionByName(held).join(published, "load_id", "left"),
+        rows.join(published, "load_id", "left"),
         days=labels(RELEASED, "free"),
         waiting=labels(HELD, "free IS NULL"),
         freed=labels(HELD, f"free AND batch_id < {batch_id}"),

@@ -176,3 +176,11 @@ def test_an_alert_stays_open_across_batches_silence_and_restarts(warehouse, memb
     facts.send(FACT, [fact(5, 20, 50.0), fact(6, 21, 24.0), fact(7, 22, 30.0), fact(8, 23, 40.0)])
     facts.run_with_crash(alerts.OPEN_ALERTS)
     assert stored() == [(2, NOON + timedelta(hours=21), 3, 50.0), (8, None, 1, 40.0)]
+
+
+def test_the_gate_shuffles_a_released_payload_once(warehouse, feed, shuffles):
+    both = feed(gate.gate_loads, RAW, REGISTRY)
+    for number in (1, 2):
+        both.send(RAW, [raw(number, number)]).send(REGISTRY, [entry(number)]).run()
+        assert sum("payload" in columns for columns in shuffles) == number
+    assert tuples(warehouse.read(gate.RELEASED), "raw_id") == [(1,), (2,)]
