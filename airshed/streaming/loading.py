@@ -74,8 +74,9 @@ def load_continuously(warehouse: Warehouse, name: str, raw: DataFrame) -> DataSt
 
     def handle(rows: DataFrame, _: int) -> None:
         run = Run.start(warehouse, name)
-        with run.failing_on_error():
-            normalize_leniently(warehouse, of_ok_loads(rows, warehouse.read(REGISTRY)), run.id)
+        with run.failing_on_error(), warehouse.scratch() as scratch:
+            published = of_ok_loads(rows, warehouse.read(REGISTRY), scratch)
+            normalize_leniently(warehouse, published, run.id)
             run_task(warehouse, LOAD_STAR, load_new_rows, run.id)
         run.finish(OK, DONE)
 

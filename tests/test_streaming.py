@@ -184,3 +184,12 @@ def test_the_gate_shuffles_a_released_payload_once(warehouse, feed, shuffles):
         both.send(RAW, [raw(number, number)]).send(REGISTRY, [entry(number)]).run()
         assert sum("payload" in columns for columns in shuffles) == number
     assert tuples(warehouse.read(gate.RELEASED), "raw_id") == [(1,), (2,)]
+
+
+def test_continuous_loading_shuffles_no_payload(warehouse, feed, shuffles):
+    store(warehouse, REGISTRY, [entry(1), entry(2, "running")])
+    rows = feed(lambda target, stream: loading.load_continuously(target, "live", stream), RAW)
+    rows.send(RAW, [raw(n, n, payload(value=str(n))) for n in (1, 2, 3)]).run()
+    assert tuples(warehouse.read(FACT), "value_num") == [(1.0,)]
+    assert not any("payload" in columns for columns in shuffles)
+    assert sum("value_num" in columns for columns in shuffles) == 2
