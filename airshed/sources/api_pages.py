@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.calendar import MICROS_PER_SECOND
 from airshed.functions.json_text import nested_fields, object_fields, quote_number, typed_members
-from airshed.operators.joins import join_back
+from airshed.operators.joins import as_lookup, join_back
 from airshed.runtime.scratch import reusable
 from airshed.runtime.sizing import spread
 
@@ -65,12 +65,21 @@ def read_answers(answers: DataFrame) -> DataFrame:
 
 
 def choose_pages(read: DataFrame) -> DataFrame:
-    """Of the pages in ``read_answers``, a load's first is ``flattened`` and others ``repeat``."""
+    """Of the pages in ``read_answers``, a load's first is ``flattened`` and others ``repeat``.
+
+    Only loads with several pages are looked up, so the bulky results are not sorted. ``read`` is
+    scanned more than once, and should be a written table.
+    """
     pages = read.where(f"outcome = '{PAGE}'")
-    firsts = pages.groupBy("load_id").agg(F.expr("min(answer_id) AS first_page"))
-    chosen = f"if(answer_id = first_page, '{FLATTENED}', '{REPEAT}')"
+    firsts = (
+        pages.groupBy("load_id")
+        .agg(F.expr("min(answer_id) AS first_page"), F.expr("count(*) AS copies"))
+        .where("copies > 1")
+        .drop("copies")
+    )
+    chosen = f"if(answer_id = nvl(first_page, answer_id), '{FLATTENED}', '{REPEAT}')"
     outcome = F.expr(f"if(outcome = '{PAGE}', {chosen}, outcome)")
-    joined = join_back(read, firsts, ["load_id"], "left")
+    joined = join_back(read, as_lookup(firsts, firsts.count()), ["load_id"], "left")
     return joined.withColumn("outcome", outcome).drop("first_page")
 
 
