@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.runtime.scratch import Scratch
+from airshed.sources.warehouse import CODEC
 from airshed.streaming.batches import drain, watch
 from airshed.tables import Table
 
+# Short files let many tasks share an instalment that few tasks wrote.
+_ROWS_PER_FILE = 50_000
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -34,12 +38,14 @@ def replay(job: Callable[..., DataStreamWriter], *backlogs: Backlog, instalments
     """Feed the backlogs to a job that takes one stream for each.
 
     After each instalment the job is started from its checkpoint, drained and stopped, so batches
-    follow the order of arrival exactly and none is larger than an instalment.
+    follow the order of arrival exactly and none is larger than an instalment. Rows are copied as
+    they lie, without a shuffle, so that those of a load stay together and compress well.
     """
     spark = backlogs[0].rows.sparkSession
     with Scratch(spark) as scratch:
         inboxes = {backlog.table: f"{scratch.folder}/{backlog.table.name}" for backlog in backlogs}
         for arrivals in zip(*(backlog.instalments(instalments) for backlog in backlogs)):
-            for (table, inbox), rows in zip(inboxes.items(), arrivals):
-                rows.hint("rebalance", *table.key).write.parquet(inbox, mode="append")
+            for inbox, rows in zip(inboxes.values(), arrivals):
+                writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+                writer.parquet(inbox, mode="append", compression=CODEC)
             drain(job(*(watch(spark, inbox, table) for table, inbox in inboxes.items())))
