@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.identifiers import derived_uuid
 from airshed.operators.incremental import with_keys
-from airshed.operators.joins import as_lookup
+from airshed.operators.joins import as_lookup, can_broadcast
 from airshed.plans.ledger import DONE, FAILED, LOAD_STAR, NORMALIZE, OK, WHOLE_RUN, logged_errors
 from airshed.plans.normalize import FIRST_FAULT, add_readings, parse_batch
 from airshed.plans.registry import read_loads
@@ -32,21 +32,26 @@ def run_each_load(warehouse: Warehouse, name: str, queue: DataFrame | None = Non
     of each load's run, its ``rows_in``, ``clean_added`` and ``facts_added``.
     """
     spark, times = warehouse.spark, [_now()]
-    with logged_errors(warehouse, WHOLE_RUN), Scratch(spark) as scratch:
+    with logged_errors(warehouse, WHOLE_RUN), warehouse.scratch() as scratch:
         picked = None if queue is None else as_lookup(queue, queue.count())
         raw = read_loads(warehouse, RAW, picked)
         if queue is not None:
             # Loads that were staged together lie in a few files, which a few tasks would parse.
             raw = raw.hint("rebalance", "load_id")
         batch = parse_batch(warehouse, raw, scratch)
-        runs = scratch.keep(_plan_runs(batch.rows, queue).withColumn("name", F.lit(name)))
+        runs, figures = scratch.measure(
+            _plan_runs(batch.rows, queue).withColumn("name", F.lit(name)), size="count(*)"
+        )
         _log(warehouse, RUN_EVENTS, runs, [{"kind": "'start'", "pipeline_name": "name"}])
 
-        sound = runs.where("fault IS NULL").select("load_id", "turn")
+        sound = as_lookup(runs.where("fault IS NULL").select("load_id", "turn"), figures["size"])
         readings = batch.sound.join(sound, "load_id")
         normalized = add_readings(warehouse, batch, readings, order=("turn", "raw_id"))
         times.append(_now())
         clean = read_loads(warehouse, CLEAN, picked).join(sound, "load_id")
+        if not can_broadcast(figures["size"]):
+            # Each of the passes below would otherwise shuffle the clean rows for their turns.
+            clean = scratch.keep(clean)
         loaded = load_rows(warehouse, clean, turn=["turn"])
         times.append(_now())
 
