@@ -5,6 +5,8 @@ table. ``Slicing`` finds such groups in a sample and cuts them into consecutive
 size. Windows run within the slices, and what a row needs from the other slices of its group (a
 running total, the last value) is carried over from a table with one row per slice. The sample
 decides only where the cuts fall; results are exact. Ordinary groups stay in one piece.
+
+The number of tasks follows the number of rows, so what a task sorts does not grow with the table.
 """
 
 import json
@@ -113,7 +115,9 @@ class Slicing:
         self._position = f"struct({self._hash} AS _hash, {', '.join(order)})"
         self._is_hot: Column | None = None
         self._slice: Column | None = None
-        self._find_cuts(rows)
+        total = max(rows.count(), 1)
+        self._tasks = -(-total // settings.sort_rows(rows.sparkSession))
+        self._find_cuts(rows, total)
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add the named scans as columns. ``order`` must identify a row within its group."""
@@ -143,11 +147,13 @@ class Slicing:
 
     def _within(self, rows: DataFrame, partition: list[str], scans: dict[str, Scan]) -> DataFrame:
         added = (f"{scan.within(partition, self.order)} AS {name}" for name, scan in scans.items())
+        # Spark sizes tasks by compressed bytes, of which sorted rows take many times as much.
+        if self._tasks > rows.sparkSession.sparkContext.defaultParallelism:
+            rows = rows.repartition(self._tasks, *partition)
         return rows.selectExpr("*", *added)
 
-    def _find_cuts(self, rows: DataFrame) -> None:
-        slices = _SLICES_PER_TASK * settings.shuffle_partitions(rows.sparkSession)
-        total = max(rows.count(), 1)
+    def _find_cuts(self, rows: DataFrame, total: int) -> None:
+        slices = _SLICES_PER_TASK * max(self._tasks, settings.shuffle_partitions(rows.sparkSession))
         samples = min(total, slices * _SAMPLES_PER_SLICE)
         step = -(-samples // slices)
         positions = rows.selectExpr(f"{self._position} AS position")
